@@ -48,16 +48,16 @@ def flow_rank(visits: DataFrame) -> DataFrame:
     A move is a change of place between two consecutive visit dates of one visitor.
     """
     places = daily_places(_individuals(visits.dropna(subset=list(PLACE))))
-    here = F.struct(*PLACE)
+    here = F.to_json(F.struct(*PLACE))
     before = F.lag(here).over(Window.partitionBy("visitor_id").orderBy("date"))
     steps = cut_lineage(
-        places.select(before.alias("source"), here.alias("target"))
-        .groupBy("source", "target")
+        places.select(before.alias("source"), here.alias("target"), *PLACE)
+        .groupBy("source", "target", *PLACE)
         .agg(F.count("*").alias("weight"))
     )
     is_move = F.col("source") != F.col("target")
     moves = steps.where(is_move)
-    arrivals = steps.groupBy(F.col("target").alias("node")).agg(
+    arrivals = steps.groupBy(F.col("target").alias("node"), *PLACE).agg(
         F.sum(F.when(is_move, F.col("weight")).otherwise(0)).alias("moves_in")
     )
     departures = moves.groupBy(F.col("source").alias("node")).agg(
@@ -65,8 +65,8 @@ def flow_rank(visits: DataFrame) -> DataFrame:
     )
     return (
         arrivals.join(departures, "node", "left")
-        .join(page_rank(arrivals.select("node"), moves), "node")
-        .select("node.*", "moves_in", F.zeroifnull("moves_out").alias("moves_out"), "score")
+        .join(page_rank(arrivals, moves), "node")
+        .select(*PLACE, "moves_in", F.zeroifnull("moves_out").alias("moves_out"), "score")
     )
 
 

@@ -4,7 +4,7 @@ Spark's JSON reader is more forgiving than a raw zone can afford. It silently dr
 follows the first value of a line, and turns a top-level array into any number of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,12 +76,16 @@ def _tagged_type(initial: Column) -> Column:
 
 def _parse_whole_line(line: Column, shape: DataType) -> Column:
     """Parse the line inside an array, where only a complete line leads up to the end mark."""
-    framed = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":1}}]'))
-    complete = F.filter(
-        F.array(F.from_json(framed, ArrayType(shape), _STRICT)),
-        lambda items: (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull(),
-    )
-    return F.get(F.get(complete, 0), 0)
+    framed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END}":1}}]}}'))
+    schema = text_schema("error").add("items", ArrayType(shape))
+    parsed = F.from_json(framed, schema, _STRICT | {"columnNameOfCorruptRecord": "error"})
+
+    def first_item(frame: Column) -> Column:
+        items = frame["items"]
+        ends_well = (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        return F.when(frame["error"].isNull() & ends_well, F.get(items, 0))
+
+    return _with_value(parsed, first_item)
 
 
 def _last_entries(fields: Column) -> Column:
@@ -92,4 +96,9 @@ def _last_entries(fields: Column) -> Column:
             entries, lambda entry, i: F.array_position(entries["key"], entry["key"]) == i + 1
         )
 
-    return F.get(F.transform(F.array(F.reverse(F.map_entries(fields))), without_repeats), 0)
+    return _with_value(F.reverse(F.map_entries(fields)), without_repeats)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -3,8 +3,8 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +23,9 @@ def predict_returns(
 ) -> DataFrame:
     """The ``probability`` that each visitor seen before ``cut_off`` visits within ``horizon``.
 
-    The model learns by moving the cut-off back by whole horizons, to where the outcome was
-    already known. Nothing dated from ``cut_off`` on affects it; such visits only fill in
-    ``returned``, so that the prediction can be scored.
+    A logistic regression learns by moving the cut-off back by whole horizons, to where the
+    outcome was already known. Nothing dated from ``cut_off`` on affects it; such visits only
+    fill in ``returned``, so that the prediction can be scored.
     """
     shifts = [horizon * period for period in range(TRAINING_PERIODS + 1)]
     snapshots = cut_lineage(_snapshots(visits, searches, cut_off, shifts, horizon))
@@ -35,8 +35,9 @@ def predict_returns(
     past, present = examples.where("shift > 0"), examples.where("shift = 0")
     cases, returns = past.agg(F.count("*"), F.count_if("returned")).first()
     if 0 < returns < cases:
-        present = LogisticRegression(regParam=PENALTY, tol=1e-5).fit(past).transform(present)
-        probability = vector_to_array("probability")[1]
+        # With so few features, Newton steps need far fewer passes than gradient methods.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=1e-4)
+        present, probability = logistic.fit(past).transform(present), F.col("prediction")
     else:
         probability = F.lit((returns + 1) / (cases + 2))
     return present.select("visitor_id", "idle_days", "returned", probability.alias("probability"))

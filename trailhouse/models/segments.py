@@ -1,19 +1,11 @@
 """Behavioural segments of visitors, found by k-means."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.identifiers import is_individual
-from trailhouse.session import cut_lineage, run_together
-
-RESTARTS = 4
-MAX_ITERATIONS = 100
-# Training ends when no centre moves farther than this many standard deviations.
-TOLERANCE = 0.01
+from trailhouse.models.k_means import cluster
+from trailhouse.session import cut_lineage
 
 
 def visitor_behaviour(visits: DataFrame, searches: DataFrame) -> DataFrame:
@@ -36,29 +28,19 @@ def visitor_behaviour(visits: DataFrame, searches: DataFrame) -> DataFrame:
 def segment_visitors(visits: DataFrame, searches: DataFrame, segments: int = 4) -> DataFrame:
     """:func:`visitor_behaviour` with each visitor's ``segment``, numbered from 0.
 
-    Volumes are taken as logarithms, so that a crawler doesn't claim a segment of its own. K-means
-    finds only local optima, so several starts run side by side and the tightest result wins.
+    Volumes are taken as logarithms, so that a crawler doesn't claim a segment of its own.
     """
     behaviour = cut_lineage(visitor_behaviour(visits, searches))
-    if behaviour.isEmpty():
-        return behaviour.withColumn("segment", F.lit(0))
     volumes = [F.log1p(name) for name in ("visit_rows", "search_rows", "mean_hits")]
     features = _standardised(behaviour, [*volumes, F.col("login_share")])
-    points = behaviour.withColumn("features", array_to_vector(F.array(*features)))
-    trainers = [
-        KMeans(
-            k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment"
-        )
-        for seed in range(RESTARTS)
-    ]
-    models = run_together(points.sparkSession, [partial(each.fit, points) for each in trainers])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    points = behaviour.withColumn("point", F.array(*features))
+    clustered = cluster(points, "visitor_id", segments, len(features))
+    return clustered.select(*behaviour.columns, F.col("cluster").alias("segment"))
 
 
 def _standardised(rows: DataFrame, features: list[Column]) -> list[Column]:
     moments = rows.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in features)).first()
     return [
-        (x - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (x - mean) / spread if (spread or 0) > 1e-12 else F.lit(0.0)
         for x, (mean, spread) in zip(features, moments)
     ]

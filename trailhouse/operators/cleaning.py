@@ -53,16 +53,14 @@ def clean_dates(feed: Feed, raw: DataFrame, dates: Collection[dt.date | None]) -
     A valid time begins with its date, so rows are first chosen by their raw text. Parquet
     checks that against its statistics, and other dates are skipped without being parsed.
     """
-    days = sorted(day for day in dates if day is not None)
-    wanted = F.col("date").isin(days)
+    days = sorted(day.isoformat() for day in dates if day is not None)
+    wanted = F.col("date").isin([F.expr(f"DATE '{day}'") for day in days])
     if None in dates:
         return clean(feed, raw).where(wanted | F.col("date").isNull())
-    prefixes = {day.isoformat() for day in days}
     if feed == VISITORS:
-        prefixes |= {prefix.removeprefix(times.CENTURY) for prefix in prefixes}
+        days += [day.removeprefix(times.CENTURY) for day in days]
     text = F.col(feed.time_column)
-    likely = raw.where(_any_of([text.startswith(prefix) for prefix in sorted(prefixes)]))
-    return clean(feed, likely).where(wanted)
+    return clean(feed, raw.where(_any_of([text.startswith(day) for day in days]))).where(wanted)
 
 
 def _any_of(conditions: list[Column]) -> Column:

@@ -1,17 +1,17 @@
 """Connected components and PageRank over an edge table with ``source`` and ``target``."""
 
-from itertools import count
+import math
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.session import cut_lineage
 
 DAMPING = 0.85
-STEPS_PER_CHECKPOINT = 8
-# Extrapolation can stall on rare graphs, so plain iteration, which can't, takes over after this.
-EXTRAPOLATED_CYCLES = 16
+EDGES_PER_BLOCK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,62 +31,63 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = 1e-12,
+    edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
-    """The long-run share of time, ``score``, that a random walker spends at each ``node``.
+    """The long-run share of time, ``score``, that a random walker spends at each text ``node``.
 
     With probability ``damping`` the walker follows an edge, chosen by ``weight``. Otherwise, and
     always from a node without edges, it jumps to any node. Since all jumps land uniformly, the
-    scores are proportional to the solution of ``score = 1 + damping * inflow``, which needs no
-    global sum between steps. Their errors add up to about ``tolerance`` at most.
-    """
-    share = damping * F.col("weight") / F.col("outflow")
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    # A loop that carries nothing keeps a node without inflow from dropping out of the join.
-    loops = nodes.select("node", "node", F.lit(0.0))
-    flows = cut_lineage(
-        edges.join(outflows, "source").select("source", "target", share.alias("share")).union(loops)
-    )
-    scores = nodes.withColumn("score", F.lit(1.0))
-    for cycle in count():
-        trails = scores.select("node", F.array("score").alias("trail"))
-        for _ in range(STEPS_PER_CHECKPOINT):
-            trails = _step(flows, trails)
-        trails = cut_lineage(trails)
-        total, moved, products = _progress(trails)
-        if not total or moved * damping / (1 - damping) < tolerance * total:
-            return trails.select("node", (F.col("trail")[0] / total).alias("score"))
-        score = _extrapolate(products) if cycle < EXTRAPOLATED_CYCLES else F.col("trail")[0]
-        scores = trails.select("node", score.alias("score"))
-
-
-def _step(flows: DataFrame, trails: DataFrame) -> DataFrame:
-    """Put each node's next score in front of the ``trail`` of its earlier ones."""
-    inflow = F.sum(F.col("share") * F.col("trail")[0])
-    own_trail = F.first(F.when(F.col("source") == F.col("target"), F.col("trail")), True)
-    return (
-        flows.join(trails.withColumnRenamed("node", "source"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.array_prepend(own_trail, 1 + inflow).alias("trail"))
-    )
-
+    scores are proportional to the solution of ``score = 1 + damping * inflow``.
 
-def _progress(trails: DataFrame) -> Row:
-    """The sum of the scores, the size of the last step, and the steps' inner products."""
-    steps = [f"(trail[{i}] - trail[{i + 1}])" for i in range(STEPS_PER_CHECKPOINT)]
-    products = ", ".join(f"sum({left} * {right})" for left in steps for right in steps)
-    return trails.selectExpr("sum(trail[0])", f"sum(abs{steps[0]})", f"array({products})").first()
-
-
-def _extrapolate(products: list[float]) -> Column:
-    """The mix of recent scores whose steps cancel best (reduced rank extrapolation).
-
-    It needs about a third of the joins that plain iteration does.
+    That is solved by block Jacobi iteration. Nodes are hashed into blocks of bounded size; a join
+    carries scores between blocks, and each block settles its inner edges in one task. It never
+    needs more passes than power iteration, and far fewer while there are few blocks.
     """
-    gram = np.reshape(products, (STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT))
-    ones = np.ones(STEPS_PER_CHECKPOINT)
-    weights = np.linalg.solve(gram / gram.trace() + np.diag(1e-14 * ones), ones)
-    return sum(float(w) * F.col("trail")[i] for i, w in enumerate(weights / weights.sum()))
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    flows = cut_lineage(edges.join(outflows, "source").select("source", "target", share))
+    blocks = 1 + (flows.count() + nodes.count()) // edges_per_block
+
+    def block(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    is_inner = block("source") == block("target")
+    inner, crossing = flows.where(is_inner), flows.where(~is_inner)
+    settle = _block_solver(steps=math.ceil(math.log(tolerance * (1 - damping), damping)))
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    while True:
+        received = crossing.join(scores, F.col("source") == F.col("node")).select(
+            F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
+        )
+        scores = cut_lineage(
+            scores.select("node", "score")
+            .unionByName(received, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.sum("score").alias("before"), F.zeroifnull(F.sum("inflow")).alias("inflow"))
+            .groupBy(block("node"))
+            .cogroup(inner.groupBy(block("target")))
+            .applyInPandas(settle, "node string, before double, score double")
+        )
+        total, moved = scores.selectExpr("sum(score)", "sum(abs(score - before))").first()
+        if blocks == 1 or moved * damping / (1 - damping) <= tolerance * total:
+            return scores.select("node", (F.col("score") / total).alias("score"))
+
+
+def _block_solver(steps: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        position = pd.Index(nodes["node"]).get_indexer
+        source, target = position(edges["source"]), position(edges["target"])
+        share = edges["share"].to_numpy(dtype=float)
+        score = given = 1 + nodes["inflow"].to_numpy(dtype=float)
+        for _ in range(steps):
+            score = given + np.bincount(target, share * score[source], minlength=len(nodes))
+        return nodes[["node", "before"]].assign(score=score)
+
+    return settle
 
 
 def _large_star(links: DataFrame) -> DataFrame:

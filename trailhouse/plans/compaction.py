@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailhouse.errors import IntegrityError
 from trailhouse.functions.filenames import batch_token
 from trailhouse.session import cut_lineage, work_folder
-from trailhouse.sources.parquet import COMPRESSION, store_table
+from trailhouse.sources.parquet import store_table, write_partitions
 from trailhouse.sources.zones import RawZone
 
 ROWS_PER_FILE = 5_000_000
@@ -26,14 +26,9 @@ def compact(rows: DataFrame, target: RawZone, rows_per_file: int = ROWS_PER_FILE
         work_folder(rows.sparkSession, "compaction-plan"),
     )
     spread = F.hash(target.feed.time_column, F.spark_partition_id())
-    (
-        batched.withColumn("spread", spread)
-        .join(plan, "batch_ts")
-        .repartition("batch_ts", F.pmod("spread", "files"))
-        .select(batched.columns)
-        .write.partitionBy("batch_ts")
-        .parquet(str(target.folder), compression=COMPRESSION)
-    )
+    planned = batched.withColumn("spread", spread).join(plan, "batch_ts")
+    by_file = planned.repartition("batch_ts", F.pmod("spread", "files"))
+    write_partitions(by_file.select(batched.columns), str(target.folder), "batch_ts")
     sizes = cut_lineage(batch_sizes(target))
     compared = plan.join(sizes, "batch_ts", "full")
     wrong = compared.where(~F.col("expected").eqNullSafe(F.col("row_count"))).first()

@@ -1,7 +1,5 @@
 """The daily job: from waiting JSON files to the CSV report."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.feeds import Feed, for_each_feed
@@ -12,8 +10,6 @@ from trailhouse.quality.checks import require_row_count
 from trailhouse.sources.report_csv import read_report, write_report
 from trailhouse.sources.zones import undelivered
 
-log = logging.getLogger(__name__)
-
 
 def run_daily_job(
     spark: SparkSession, landing: str, lake: str, archive: str, result: str
@@ -24,8 +20,7 @@ def run_daily_job(
     the report as read back from the file.
     """
     tables = Lake(spark, lake)
-    for feed, names in ingest(spark, landing, tables.raw_folder, archive).items():
-        log.info("loaded %d new files of %s", len(names), feed.name)
+    ingest(spark, landing, tables.raw_folder, archive)
     refresh(tables)
     write_report(tables.report.read(), result)
     return read_report(spark, result)
@@ -43,15 +38,18 @@ def refresh(lake: Lake) -> None:
     def pending(feed: Feed) -> DataFrame:
         return undelivered(raw[feed], facts[feed].read()) if facts[feed].exists() else raw[feed]
 
-    changes = lake.warehouse.prepare(for_each_feed(spark, pending))
+    new_rows = for_each_feed(spark, pending)
+    if all(rows.isEmpty() for rows in new_rows.values()):
+        lake.warehouse.require_complete(raw)
+        return
+    changes = lake.warehouse.prepare(new_rows)
     dates = {date for change in changes.values() for date in change.partitions}
 
     def checked_rows(feed: Feed) -> DataFrame:
         require_row_count(f"the {feed.name} fact", changes[feed].read().count(), raw[feed].count())
         return changes[feed].read(dates)
 
-    touched = for_each_feed(spark, checked_rows)
-    if dates:
-        lake.report.replace(report_from_facts(touched), dates)
-        for change in changes.values():
-            change.commit()
+    lake.report.replace(report_from_facts(for_each_feed(spark, checked_rows)), dates)
+    for change in changes.values():
+        change.commit()
+    lake.warehouse.compact()

@@ -1,11 +1,15 @@
 """From the landing folders into the raw zone, exactly once."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from trailhouse.feeds import Feed, for_each_feed
 from trailhouse.sources.landing import LandingFolder
 from trailhouse.sources.zones import RawZone
 
+log = logging.getLogger(__name__)
+
 
 def ingest(spark: SparkSession, landing: str, raw: str, archive: str) -> dict[Feed, list[str]]:
     """Load and archive the waiting files of both feeds; return the names that were loaded."""
@@ -29,4 +33,5 @@ def ingest_feed(landing: LandingFolder, zone: RawZone, archive: str) -> list[str
     if fresh:
         zone.append(zone.parse(landing.lines(fresh)))
     landing.archive(waiting, archive)
+    log.info("%s: loaded %d and archived %d files", zone.feed.name, len(fresh), len(waiting))
     return fresh

@@ -7,16 +7,17 @@ from trailhouse.operators.reports import REPORT_SCHEMA
 from trailhouse.plans.warehouse import Warehouse
 from trailhouse.sources.paths import LakePath
 from trailhouse.sources.versioned import VersionedTable
-from trailhouse.sources.zones import RawZone
+from trailhouse.sources.zones import CuratedZone, RawZone
 
 
 class Lake:
-    """The raw zone, the warehouse and the stored report, plus the batches withdrawn from them."""
+    """The raw and curated zones, the warehouse, the stored report, and withdrawn batches."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.raw_folder = f"{folder}/raw"
         self.raw = {feed: RawZone(spark, self.raw_folder, feed) for feed in FEEDS}
+        self.curated = {feed: CuratedZone(spark, f"{folder}/curated", feed) for feed in FEEDS}
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
         self.report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA, "date")
         self.withdrawn = LakePath(spark, f"{folder}/withdrawn")

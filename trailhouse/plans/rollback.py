@@ -1,7 +1,9 @@
 """Taking a faulty batch back out of the lake."""
 
 import uuid
+from collections.abc import Collection
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trailhouse.feeds import FEEDS, stack
@@ -9,11 +11,13 @@ from trailhouse.functions.filenames import batch_token
 from trailhouse.operators.cleaning import clean
 from trailhouse.operators.reports import report_for_dates
 from trailhouse.plans.lake import Lake
-from trailhouse.sources.zones import RawZone
+from trailhouse.sources.paths import LakePath
+from trailhouse.sources.versioned import Load
+from trailhouse.sources.zones import CuratedZone, RawZone
 
 
 def withdraw_batch(lake: Lake, token: str) -> None:
-    """Take a batch out of both raw feeds, and repair facts and report for the dates it touched.
+    """Take a batch out of both raw feeds, and out of the dates it touched in all lake tables.
 
     The batch is kept below ``withdrawn/``, where it can be examined and where a run that stopped
     before the repair finds it again. Withdrawing an absent batch changes nothing. Afterwards,
@@ -23,22 +27,38 @@ def withdraw_batch(lake: Lake, token: str) -> None:
     for feed, zone in lake.raw.items():
         zone.recover()
         for folder in zone.partition_folders([token]):
-            folder.move_to(shelf / feed.name / folder.name)
+            folder.move_to(shelf / "raw" / feed.name / folder.name)
     for withdrawal in lake.withdrawn.names():
-        if not lake.report.has(withdrawal):
-            _repair(lake, withdrawal)
+        if not lake.report.has(Load(withdrawal)):
+            _repair(lake, lake.withdrawn / withdrawal)
 
 
-def _repair(lake: Lake, withdrawal: str) -> None:
-    shelf = str(lake.withdrawn / withdrawal)
-    rows = stack({feed: clean(feed, RawZone(lake.spark, shelf, feed).read()) for feed in FEEDS})
+def _repair(lake: Lake, shelf: LakePath) -> None:
+    """Repair the report last, since its load is what marks the withdrawal as done."""
+    load = Load(shelf.name)
+    batch = {feed: clean(feed, RawZone(lake.spark, f"{shelf}/raw", feed).read()) for feed in FEEDS}
     # One batch of two feeds, so at most two rows per date.
-    touched = rows.select("feed", "batch_ts", "date").distinct().collect()
-    for feed, fact in lake.warehouse.facts.items():
-        own = [row for row in touched if row.feed == feed.name]
-        if own and fact.exists():
-            dates = [row.date for row in own]
-            kept = fact.read(dates).where(batch_token(F.col("source_file")) != own[0].batch_ts)
-            fact.replace(kept, dates, load=withdrawal)
+    touched = stack(batch).select("feed", "batch_ts", "date").distinct().collect()
+    for feed in FEEDS:
+        dates = [row.date for row in touched if row.feed == feed.name]
+        if dates:
+            is_kept = batch_token(F.col("source_file")) != touched[0].batch_ts
+            if (fact := lake.warehouse.facts[feed]).exists():
+                fact.replace(fact.read(dates).where(is_kept), dates, load)
+            if lake.curated[feed].folder.exists():
+                _filter_curated(lake.curated[feed], dates, is_kept, shelf)
     dates = {row.date for row in touched}
-    lake.report.replace(report_for_dates(lake.read_raw(), dates), dates, load=withdrawal)
+    lake.report.replace(report_for_dates(lake.read_raw(), dates), dates, load)
+
+
+def _filter_curated(zone: CuratedZone, dates: Collection, is_kept: Column, shelf: LakePath) -> None:
+    """Set the dates aside with the batch, and bring back the rows of all other batches."""
+    aside = CuratedZone(zone.spark, f"{shelf}/curated", zone.feed)
+    all_moved = aside.folder / "_COMPLETE"
+    zone.recover()
+    if not all_moved.exists():
+        for folder in zone.partition_folders(dates):
+            folder.move_to(aside.folder / folder.name)
+        all_moved.write_text("")
+    if not zone.partition_folders(dates):
+        zone.append(aside.read().where(is_kept))

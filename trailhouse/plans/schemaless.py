@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,39 +48,42 @@ class SchemalessZone(RawZone):
             .drop("line_text")
         )
 
-    def infer_schema(self) -> StructType:
-        """Every field of every record, nested ones too. A field whose types conflict is text."""
-        described = self.read().agg(F.schema_of_variant_agg("record")).first()[0]
-        ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", described)
-        return _conflicts_as_text(DataType.fromDDL(ddl)) if ddl != "VOID" else StructType()
-
-    def read_typed(self) -> DataFrame:
-        """All rows, with ``record`` as a struct of the inferred schema."""
-        typed = F.col("record").try_cast(self.infer_schema())
-        return self.read().select(*_OWN_COLUMNS, typed.alias("record"))
-
 
 def ingest_schemaless(
     spark: SparkSession, landing: str, raw: str, archive: str
-) -> dict[Feed, SchemalessZone]:
-    """Load and archive the waiting files of both feeds, with all their fields."""
+) -> dict[Feed, DataFrame]:
+    """Load and archive the waiting files with all their fields; return both stored feeds."""
 
-    def load(feed: Feed) -> SchemalessZone:
+    def load(feed: Feed) -> DataFrame:
         zone = SchemalessZone(spark, raw, feed)
         ingest_feed(LandingFolder(spark, landing, feed), zone, archive)
-        return zone
+        return zone.read()
 
     return for_each_feed(spark, load)
 
 
-def all_fields(zones: Mapping[Feed, SchemalessZone]) -> DataFrame:
-    """The rows of both feeds, each with its typed record in the column named after its feed."""
-    spark = next(iter(zones.values())).spark
-    return stack(
-        for_each_feed(
-            spark, lambda feed: zones[feed].read_typed().withColumnRenamed("record", feed.name)
-        )
-    )
+def infer_schema(rows: DataFrame) -> StructType:
+    """Every field of every ``record``, nested ones too. A field whose types conflict is text."""
+    described = rows.agg(F.schema_of_variant_agg("record")).first()[0]
+    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", described)
+    return StructType() if ddl == "VOID" else _conflicts_as_text(DataType.fromDDL(ddl))
+
+
+def expand_records(rows: DataFrame) -> DataFrame:
+    """Replace ``record`` by one typed column per top-level field.
+
+    A field whose name is taken, even in another letter case, gains a trailing underscore.
+    """
+    schema, others = infer_schema(rows), [name for name in rows.columns if name != "record"]
+    taken, columns = {name.lower() for name in others}, StructType()
+    for field in schema:
+        name = field.name
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.add(name, field.dataType)
+    typed = rows.withColumn("record", F.col("record").try_cast(schema).cast(columns))
+    return typed.select(*others, "record.*")
 
 
 def _conflicts_as_text(kind: DataType) -> DataType:

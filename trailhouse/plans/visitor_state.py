@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.functions.places import PLACE, latest_place
-from trailhouse.sources.versioned import VersionedTable
+from trailhouse.sources.versioned import Load, VersionedTable
 
 SCHEMA = (
     "visitor_id string, visit_rows bigint, first_visit timestamp, last_visit timestamp, "
@@ -26,8 +26,8 @@ class VisitorState:
         """The current row of every visitor."""
         return self.table.read()
 
-    def upsert(self, visits: DataFrame, load: str) -> None:
-        """Merge cleaned visits into the table, unless a load of this name was merged before."""
+    def upsert(self, visits: DataFrame, load: Load) -> None:
+        """Merge cleaned visits into the table, unless ``load`` was merged before."""
         arrivals = visits.select(
             "visitor_id",
             F.lit(1).alias("visit_rows"),

@@ -11,7 +11,7 @@ from trailhouse.operators.cleaning import clean, clean_both
 from trailhouse.operators.star import Star
 from trailhouse.quality.checks import require_row_count, require_unique
 from trailhouse.session import cut_lineage, run_together
-from trailhouse.sources.versioned import Change, VersionedTable
+from trailhouse.sources.versioned import Change, Load, VersionedTable
 
 VISITOR_DIMENSION = "visitor_id string, visitorkey bigint, inferred boolean"
 DATE_DIMENSION = "date date, datekey bigint"
@@ -22,7 +22,7 @@ class Warehouse:
     """A star schema that grows load by load. A key, once given, never changes.
 
     Dimensions are committed before the facts that use them, so no fact ever refers to a missing
-    key. A load with a name may be repeated after a failure: each table takes it only once.
+    key. A named load may be repeated after a failure: each table takes it only once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -43,34 +43,34 @@ class Warehouse:
         facts = {feed: table.read() for feed, table in self.facts.items()}
         return Star(self.visitors.read(), self.dates.read(), facts)
 
-    def load(self, raw: PerFeed, name: str | None = None) -> None:
+    def load(self, raw: PerFeed, load: Load | None = None) -> None:
         """Clean raw rows of both feeds, extend the dimensions and append to the facts."""
-        for change in self.prepare(raw, name).values():
-            change.commit(name)
+        for change in self.prepare(raw, load).values():
+            change.commit(load)
 
-    def prepare(self, raw: PerFeed, name: str | None = None) -> dict[Feed, Change]:
+    def prepare(self, raw: PerFeed, load: Load | None = None) -> dict[Feed, Change]:
         """Do all of :meth:`load` except publishing the new fact rows.
 
         Fails if the key lookups lose or multiply rows, as a repeated dimension row would.
         """
-        self.extend_dimensions(*clean_both(raw), name)
-        changes = for_each_feed(self.spark, lambda feed: self._prepare_fact(feed, raw[feed], name))
+        self.extend_dimensions(*clean_both(raw), load)
+        changes = for_each_feed(self.spark, lambda feed: self._prepare_fact(feed, raw[feed], load))
         return {feed: change for feed, change in changes.items() if change}
 
     def extend_dimensions(
-        self, visits: DataFrame, searches: DataFrame, name: str | None = None
+        self, visits: DataFrame, searches: DataFrame, load: Load | None = None
     ) -> None:
         """Give keys to the ids and dates of cleaned rows that have none yet."""
         run_together(
             self.spark,
             [
-                lambda: self.merge_visitors(visits, searches, name),
-                lambda: self.extend_dates(visits, searches, name),
+                lambda: self.merge_visitors(visits, searches, load),
+                lambda: self.extend_dates(visits, searches, load),
             ],
         )
 
     def merge_visitors(
-        self, visits: DataFrame, searches: DataFrame, name: str | None = None, verify: bool = False
+        self, visits: DataFrame, searches: DataFrame, load: Load | None = None, verify: bool = False
     ) -> None:
         """Add unseen ids to the visitor dimension and confirm those that have now visited.
 
@@ -78,7 +78,7 @@ class Warehouse:
         partition of their own, so a merge rewrites only them and appends to the confirmed rest.
         ``verify`` checks the whole merged dimension for repeated ids and keys before publishing.
         """
-        if self.visitors.has(name):
+        if self.visitors.has(load):
             return
         observed = dimensions.observed_visitors(visits, searches)
         if self.visitors.exists():
@@ -90,13 +90,13 @@ class Warehouse:
         change = self.visitors.prepare(rows, replacing=[True])
         if verify:
             require_unique("the visitor dimension", change.read(), "visitor_id", "visitorkey")
-        change.commit(name)
+        change.commit(load)
 
-    def extend_dates(self, visits: DataFrame, searches: DataFrame, name: str | None = None) -> None:
+    def extend_dates(self, visits: DataFrame, searches: DataFrame, load: Load | None = None) -> None:
         """Add unseen dates to the date dimension."""
         stored = self.dates.read()
         unseen = dimensions.key_dates(dimensions.observed_dates(visits, searches), stored)
-        self.dates.replace(stored.union(unseen.select(stored.columns)).hint("rebalance"), load=name)
+        self.dates.replace(stored.union(unseen.select(stored.columns)).hint("rebalance"), load=load)
 
     def add_keys(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """Cleaned rows with the keys that the stored dimensions give them."""
@@ -116,8 +116,8 @@ class Warehouse:
         for table in (self.visitors, *self.facts.values()):
             table.compact()
 
-    def _prepare_fact(self, feed: Feed, raw: DataFrame, name: str | None) -> Change | None:
-        if self.facts[feed].has(name):
+    def _prepare_fact(self, feed: Feed, raw: DataFrame, load: Load | None) -> Change | None:
+        if self.facts[feed].has(load):
             return None
         change = self.facts[feed].prepare(self.add_keys(feed, clean(feed, raw)), replacing=())
         require_row_count(f"the {feed.name} fact", change.added().count(), raw.count())

@@ -92,11 +92,11 @@ SPLIT_VISITOR_IDS_SQL = rf"""{WITH_CLEAN_FEEDS}, ids AS (
     SELECT visitor_id, count(*) FILTER (feed = 'visitors') AS visit_rows,
            count(*) FILTER (feed = 'searches') AS search_rows,
            translate(trim(visitor_id, ' ' || chr(9) || chr(160)),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain,
+           regexp_extract(plain, '^(\d+)(?:\.(\d+))?(?:e(\d\d?))?$', ['a', 'b', 'e']) AS part
     FROM events GROUP BY visitor_id
 ), numbers AS (
-    SELECT *, regexp_extract(plain, '^(\d+)(?:\.(\d+))?(?:e(\d\d?))?$', ['a', 'b', 'e']) AS part,
-           TRY_CAST(part.a || part.b AS HUGEINT) AS digits,
+    SELECT *, TRY_CAST(part.a || part.b AS HUGEINT) AS digits,
            coalesce(TRY_CAST(part.e AS INTEGER), 0) - length(part.b) AS shift,
            TRY_CAST('1' || repeat('0', abs(shift)) AS HUGEINT) AS scale,
            CASE WHEN digits = 0 THEN 0 WHEN shift >= 0 THEN TRY(digits * scale)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +28,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_tuning_lock = threading.Lock()
+_tuning_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -34,6 +40,28 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Use a tuning setting within a block, unless the session's owner has chosen a value.
+
+    Blocks may overlap across threads; the last one to end leaves the session as it was.
+    """
+    with _tuning_lock:
+        is_ours = _tuning_users[spark, key] > 0 or spark.conf.get(key, None) is None
+        if is_ours:
+            _tuning_users[spark, key] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _tuning_lock:
+                _tuning_users[spark, key] -= 1
+                if not _tuning_users[spark, key]:
+                    del _tuning_users[spark, key]
+                    spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

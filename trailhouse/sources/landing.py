@@ -93,13 +93,13 @@ class LandingFolder:
 
     def archive(self, file_names: Sequence[str], archive: str) -> None:
         """Move files to ``<archive>/<feed>/``, keeping any earlier copy of the same name."""
-        shelf = LakePath(self.spark, archive) / self.feed.name
-        for name in file_names:
-            target, copy = shelf / name, 0
-            while target.exists():
-                copy += 1
-                target = shelf / f"redelivered-{copy}" / name
-            (self.folder / name).move_to(target)
+        shelf, copy = LakePath(self.spark, archive) / self.feed.name, 0
+        remaining = set(file_names)
+        while remaining:
+            target = (shelf / f"redelivered-{copy}" if copy else shelf).create_folder()
+            taken = remaining & set(target.names())
+            self.folder.move_children(remaining - taken, target)
+            remaining, copy = taken, copy + 1
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:

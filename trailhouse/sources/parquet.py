@@ -1,14 +1,17 @@
 """How the lake lays out its Parquet files."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailhouse.session import tuned
+from trailhouse.sources.paths import escape_glob
+
 COMPRESSION = "snappy"
 DIMENSION_RANGES = 20
-MAX_ROWS_PER_FILE = 20_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -20,16 +23,35 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     splits a value that holds much of the table over many tasks.
     """
     if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        write_partitions(rows.hint("rebalance", partition_by), path, partition_by)
     else:
-        writer = rows.write
-    writer.options(compression=COMPRESSION, maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
+
+
+def write_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Write rows that are already spread over tasks as they should be over files."""
+    # Spark merges tasks by bytes alone, which would leave one task to create every small file.
+    with tuned(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
+
+
+def read_folders(
+    spark: SparkSession, schema: StructType, root: str, folders: Sequence[str]
+) -> DataFrame:
+    """The rows in ``folders``, with partition values taken from their paths below ``root``."""
+    if not folders:
+        return empty_table(spark, schema)
+    # By default Spark lists each folder in a task of its own.
+    tasks = spark.sparkContext.defaultParallelism
+    with tuned(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        reader = spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*map(escape_glob, folders)).select(schema.names)
 
 
 def store_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as :func:`write_table` does, and return them as stored."""
     write_table(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return read_folders(rows.sparkSession, rows.schema, path, [path])
 
 
 def store_dimension(

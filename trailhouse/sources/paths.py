@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -34,26 +35,22 @@ class LakePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._text = str(path).rstrip("/")
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> LakePath:
-        return LakePath(self.spark, f"{self._text}/{name}")
+        child = LakePath.__new__(LakePath)
+        vars(child).update(vars(self), _text=f"{self._text}/{name}")
+        return child
 
     @property
     def name(self) -> str:
         """The last part of the path."""
         return self._text.rpartition("/")[2]
 
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-
-    @cached_property
-    def _system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
@@ -83,15 +80,20 @@ class LakePath:
         if target.exists():
             raise FileExistsError(str(target))
         self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+        self._rename(target)
+
+    def move_children(self, names: Iterable[str], target: LakePath) -> None:
+        """Move items of this folder into the existing folder ``target``, which lacks them."""
+        for name in names:
+            (self / name)._rename(target / name)
 
     def replace(self, target: LakePath) -> None:
-        """Put this file in the place of the file ``target`` in one step."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        """Put this file in the place of the file ``target``."""
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        files = self._java("org.apache.hadoop.fs.FileContext")
+        context = files.getFileContext(self._system.getUri(), self._system.getConf())
         context.rename(self._path, target._path, options)
 
     def read_text(self) -> str:
@@ -112,8 +114,19 @@ class LakePath:
             stream.close()
         draft.move_to(self)
 
-    def _statuses(self) -> list:
-        return list(self._system.listStatus(self._path)) if self.exists() else []
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self._text)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
+    def _statuses(self) -> Iterable[JavaObject]:
+        return self._system.listStatus(self._path) if self.exists() else ()
+
+    def _rename(self, target: LakePath) -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
 
 
 class StagingFolder(LakePath):

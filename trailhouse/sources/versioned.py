@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trailhouse.sources.parquet import empty_table, folder_partition, partition_text, write_table
-from trailhouse.sources.paths import LakePath, escape_glob
+from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
+from trailhouse.sources.paths import LakePath
 
 MAX_FOLDERS_PER_PARTITION = 48
 
@@ -19,6 +20,22 @@ MAX_FOLDERS_PER_PARTITION = 48
 Folders = dict[str, list[str]]
 
 
+class Load(NamedTuple):
+    """Names a change so that it is applied once. The loads of one ``source`` come in order."""
+
+    source: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: its data folders, and each source's last load."""
+
+    number: int = 0
+    folders: Folders = field(default_factory=dict)
+    loads: dict[str, int] = field(default_factory=dict)
+
+
 class VersionedTable:
     """A table whose every change is written to a new folder and then switched to.
 
@@ -39,25 +56,26 @@ class VersionedTable:
         self.folder = LakePath(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._seen: Version | None = None
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
-        return self._latest()["number"] > 0
+        return self._latest().number > 0
 
-    def has(self, load: str | None) -> bool:
-        """Whether a change was committed under this name."""
-        return load in self._latest()["loads"]
+    def has(self, load: Load | None) -> bool:
+        """Whether this load has been committed."""
+        return load is not None and load.number <= self._latest().loads.get(load.source, -1)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes don't affect the frame."""
-        return self._scan(self._latest()["folders"], partitions)
+        return self._scan(self._latest().folders, partitions)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, unless ``load`` was applied before."""
         self.replace(rows, partitions=(), load=load)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection | None = None, load: str | None = None
+        self, rows: DataFrame, partitions: Collection | None = None, load: Load | None = None
     ) -> None:
         """:meth:`prepare` and commit a change, unless ``load`` was applied before."""
         if not self.has(load):
@@ -77,15 +95,15 @@ class VersionedTable:
             written = {folder_partition(name): [f"{target}/{name}"] for name in names}
         else:
             written = {"": [target]}
-        emptied = _among(base["folders"], replacing)
-        folders = {part: held for part, held in base["folders"].items() if part not in emptied}
+        emptied = _among(base.folders, replacing)
+        folders = {part: held for part, held in base.folders.items() if part not in emptied}
         for part, added in written.items():
             folders[part] = folders.get(part, []) + added
         return Change(self, base, written, folders)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite the partitions that many small appends have scattered."""
-        folders = self._latest()["folders"]
+        folders = self._latest().folders
         scattered = [part for part, held in folders.items() if len(held) > max_folders]
         if scattered:
             partitions = scattered if self.partition_by else None
@@ -93,24 +111,28 @@ class VersionedTable:
 
     def data_folders(self) -> list[str]:
         """The folders of the current version. Any other below ``data/`` may be purged."""
-        return self._paths(self._latest()["folders"])
+        return self._paths(self._latest().folders)
 
-    def _latest(self) -> dict:
-        versions = self.folder / "versions"
-        names = [name for name in versions.names() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "loads": [], "folders": {}}
-        return json.loads((versions / names[-1]).read_text())
+    def _version_file(self, number: int) -> LakePath:
+        return self.folder / "versions" / f"{number:010d}.json"
+
+    def _latest(self) -> Version:
+        if self._seen is None:
+            names = [name for name in (self.folder / "versions").names() if name.endswith(".json")]
+            number = int(names[-1].removesuffix(".json")) if names else 1
+            self._seen = Version()
+        else:
+            number = self._seen.number + 1
+        while (file := self._version_file(number)).exists():
+            self._seen, number = Version(**json.loads(file.read_text())), number + 1
+        return self._seen
 
     def _paths(self, folders: Folders) -> list[str]:
         return [f"{self.folder}/data/{name}" for held in folders.values() for name in held]
 
     def _scan(self, folders: Folders, partitions: Collection | None = None) -> DataFrame:
         paths = self._paths(_among(folders, partitions))
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.folder}/data")
-        return reader.parquet(*map(escape_glob, paths)).select(self.schema.names)
+        return read_folders(self.spark, self.schema, f"{self.folder}/data", paths)
 
 
 @dataclass(frozen=True)
@@ -118,7 +140,7 @@ class Change:
     """Rows written for a :class:`VersionedTable`, invisible until they are committed."""
 
     table: VersionedTable
-    base: dict
+    base: Version
     written: Folders
     folders: Folders
 
@@ -135,12 +157,11 @@ class Change:
         """The table as it will be after the commit."""
         return self.table._scan(self.folders, partitions)
 
-    def commit(self, load: str | None = None) -> None:
+    def commit(self, load: Load | None = None) -> None:
         """Publish the change. This fails if the table has changed since it was prepared."""
-        number = self.base["number"] + 1
-        loads = self.base["loads"] + ([load] if load else [])
-        version = {"number": number, "loads": loads, "folders": self.folders}
-        (self.table.folder / "versions" / f"{number:010d}.json").write_text(json.dumps(version))
+        loads = self.base.loads | ({load.source: load.number} if load else {})
+        version = Version(self.base.number + 1, self.folders, loads)
+        self.table._version_file(version.number).write_text(json.dumps(asdict(version)))
 
 
 def _among(folders: Folders, partitions: Collection | None) -> Folders:

@@ -13,8 +13,8 @@ from trailhouse.functions.filenames import batch_token
 from trailhouse.operators.cleaning import clean
 from trailhouse.operators.joins import keep_matching
 from trailhouse.sources.landing import parse_lines
-from trailhouse.sources.parquet import empty_table, folder_partition, partition_text, write_table
-from trailhouse.sources.paths import LakePath, StagingFolder, escape_glob
+from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
+from trailhouse.sources.paths import LakePath, StagingFolder
 
 _COMPLETE = "_COMPLETE"
 
@@ -41,10 +41,7 @@ class Zone:
             paths = [self.folder] if self.folder.exists() else []
         else:
             paths = self.partition_folders(partitions)
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", str(self.folder))
-        return reader.parquet(*(escape_glob(str(path)) for path in paths))
+        return read_folders(self.spark, self.schema, str(self.folder), list(map(str, paths)))
 
     def partition_folders(self, partitions: Collection) -> list[LakePath]:
         """The folders that exist for the given values of the partition column."""
@@ -67,13 +64,11 @@ class Zone:
                 self._move_in(staging)
 
     def _move_in(self, staging: LakePath) -> None:
-        present = set(self.folder.names())
-        for partition in self._partition_names(staging):
-            if partition in present:
-                for name in (staging / partition).names():
-                    (staging / partition / name).move_to(self.folder / partition / name)
-            else:
-                (staging / partition).move_to(self.folder / partition)
+        written, present = set(self._partition_names(staging)), set(self.folder.names())
+        staging.move_children(written - present, self.folder)
+        for partition in written & present:
+            source = staging / partition
+            source.move_children(source.names(), self.folder / partition)
 
     def _partition_names(self, folder: LakePath) -> list[str]:
         return [name for name in folder.names() if name.startswith(f"{self.partition_by}=")]
@@ -132,11 +127,13 @@ class CuratedZone(Zone):
         self.recover()
         if self.folder.exists():
             raw = undelivered(raw, self.read())
-        self.append(clean(self.feed, raw).select(self.schema.names))
+        if not raw.isEmpty():
+            self.append(clean(self.feed, raw).select(self.schema.names))
 
     def contents(self) -> DataFrame:
         """Per stored date: its rows, its visitors, and its first and last event time."""
-        return self.read().groupBy("date").agg(
+        by_date = self.read().groupBy("date")
+        return by_date.agg(
             F.count("*").alias("row_count"),
             F.count_distinct("visitor_id").alias("visitors"),
             F.min(self.feed.time_column).alias("first_time"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trailhouse.feeds import FEEDS, Feed, PerFeed
 from trailhouse.sources.landing import ANY_FILE_AGE
 from trailhouse.sources.paths import LakePath
+from trailhouse.sources.versioned import Load
 
 DEFAULT_INTERVAL = "10 minutes"
 
@@ -34,6 +35,16 @@ def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataS
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def cached(handle: BatchHandler) -> BatchHandler:
     """Let ``handle`` use its micro-batch several times without reading the source again."""
 
@@ -62,7 +73,7 @@ class StreamJob(ABC):
         """The one stream that this job needs from the two raw feeds."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, batch: DataFrame, load: Load) -> None:
         """Bring the tables up to date with one micro-batch of that stream."""
 
     def start(self, raw: PerFeed, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -73,4 +84,4 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start over with a new checkpoint, so the name includes the checkpoint's id.
         stream_id = json.loads((self.checkpoint / "metadata").read_text())["id"]
-        self.apply(batch, f"{stream_id}-{batch_id}")
+        self.apply(batch, Load(stream_id, batch_id))

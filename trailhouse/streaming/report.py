@@ -9,7 +9,7 @@ from trailhouse.operators.attribution import VISITOR_DAY, latest_visit_counts, s
 from trailhouse.operators.cleaning import clean
 from trailhouse.operators.reports import REPORT_SCHEMA, count_by_place
 from trailhouse.sources.parquet import partition_values
-from trailhouse.sources.versioned import VersionedTable
+from trailhouse.sources.versioned import Load, VersionedTable
 from trailhouse.streaming.job import StreamJob
 
 # A row sums up either searches or tied latest visits of one visitor, day and micro-batch.
@@ -36,18 +36,14 @@ class LiveReport(StreamJob):
         both = stack({feed: clean(feed, rows) for feed, rows in raw.items()})
         return both.select("feed", *VISITOR_DAY, "visit_start", *PLACE)
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, batch: DataFrame, load: Load) -> None:
         feeds = unstack(batch)
         visited, searched = latest_visit_counts(feeds[VISITORS]), searches_per_day(feeds[SEARCHES])
         self.summaries.append(searched.unionByName(visited, allowMissingColumns=True), load)
 
         dates = partition_values(batch, "date")
         summaries = self.summaries.read(dates)
-        is_visit = F.col("copies").isNotNull()
-        latest = latest_visit_counts(summaries.where(is_visit), weight=F.col("copies"))
-        self.table.replace(count_by_place(_searches(summaries), latest), dates, load)
+        latest = latest_visit_counts(summaries.dropna(subset="copies"), weight=F.col("copies"))
+        searches = summaries.dropna(subset="searches").select(*VISITOR_DAY, "searches")
+        self.table.replace(count_by_place(searches, latest), dates, load)
         self.summaries.compact()
-
-
-def _searches(summaries: DataFrame) -> DataFrame:
-    return summaries.where(F.col("searches").isNotNull()).select(*VISITOR_DAY, "searches")

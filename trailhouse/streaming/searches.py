@@ -10,7 +10,7 @@ from trailhouse.operators.cleaning import clean, clean_searches
 from trailhouse.operators.joins import null_safe_join
 from trailhouse.session import run_together
 from trailhouse.sources.parquet import partition_values
-from trailhouse.sources.versioned import VersionedTable
+from trailhouse.sources.versioned import Load, VersionedTable
 from trailhouse.streaming.job import StreamJob
 
 
@@ -39,7 +39,7 @@ class SearchWindows(StreamJob):
             .select(F.col("window.start").alias("window_start"), "searches", "anonymous_searches")
         )
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, batch: DataFrame, load: Load) -> None:
         # The state store commits only if the whole batch is computed, even when it is a repeat.
         if batch.count():
             unchanged = self.table.read().join(batch, "window_start", "left_anti")
@@ -62,7 +62,7 @@ class DistinctSearches(StreamJob):
     def select(self, raw: PerFeed) -> DataFrame:
         return dated(clean_searches(raw[SEARCHES])).select(*self.IDENTITY, "date")
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, batch: DataFrame, load: Load) -> None:
         stored = self.table.read(partition_values(batch, "date")).select(*self.IDENTITY)
         distinct = batch.dropDuplicates(list(self.IDENTITY))
         self.table.append(null_safe_join(distinct, stored, self.IDENTITY, "left_anti"), load)
@@ -88,7 +88,7 @@ class UnmatchedSearches(StreamJob):
         both = stack({feed: dated(clean(feed, rows)) for feed, rows in raw.items()})
         return both.select("feed", *VISITOR_DAY, "date_time")
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, batch: DataFrame, load: Load) -> None:
         dates, feeds = partition_values(batch, "date"), unstack(batch)
         visited_now = feeds[VISITORS].select(*VISITOR_DAY).distinct()
         arrivals = feeds[SEARCHES].select(

@@ -8,7 +8,7 @@ from trailhouse.functions.places import PLACE, ranked_place
 from trailhouse.operators.attribution import VISITOR_DAY, dated, latest_visit_counts
 from trailhouse.operators.cleaning import clean_visitors
 from trailhouse.sources.parquet import partition_values
-from trailhouse.sources.versioned import VersionedTable
+from trailhouse.sources.versioned import Load, VersionedTable
 from trailhouse.streaming.job import StreamJob
 
 SCHEMA = (
@@ -31,7 +31,7 @@ class LiveLatestVisits(StreamJob):
     def select(self, raw: PerFeed) -> DataFrame:
         return dated(clean_visitors(raw[VISITORS])).select(*VISITOR_DAY, "visit_start", *PLACE)
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, batch: DataFrame, load: Load) -> None:
         dates = partition_values(batch, "date")
         stored = self.table.read(dates).withColumnRenamed("date_time", "visit_start")
         contenders = stored.unionByName(batch.withColumn("tied_rows", F.lit(1)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.feeds import PerFeed, stack, unstack
 from trailhouse.plans.warehouse import Warehouse
+from trailhouse.sources.versioned import Load
 from trailhouse.streaming.job import StreamJob
 
 
@@ -20,7 +21,7 @@ class LiveWarehouse(StreamJob):
     def select(self, raw: PerFeed) -> DataFrame:
         return stack(raw)
 
-    def apply(self, batch: DataFrame, load: str) -> None:
+    def apply(self, batch: DataFrame, load: Load) -> None:
         raw = {feed: rows.select(feed.raw_schema.names) for feed, rows in unstack(batch).items()}
         self.warehouse.load(raw, load)
         self.warehouse.compact()
