@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from trailhouse.feeds import SEARCHES
-from trailhouse.functions.json_lines import field_types, parse_variant
+from trailhouse.functions.json_lines import field_types, outline, parse_variant
 from trailhouse.sources.landing import parse_lines
 
 SOUND_LINES = [
@@ -75,7 +75,7 @@ def test_fields_are_kept_as_written_and_anything_else_is_corrupt(lines):
 
 
 def test_field_types(lines):
-    for line, found in lines.select("original", field_types(F.col("line_text"))).collect():
+    for line, found in lines.select("original", field_types(outline(lines.line_text))).collect():
         expected = expected_object(line)
         if expected is None:
             assert found is None, line

@@ -160,7 +160,8 @@ def test_every_visitor_is_scored_and_only_the_automated_leave_the_report(spark,
     assert rows(models.report_without_crawlers(spark, tables)) == rows(expected)
 
 
-def test_the_busiest_searcher_is_the_only_machine_in_the_generated_data(spark, medium):
-    busiest = sql_rows(medium, f"{WITH_CLEAN_FEEDS} SELECT mode(visitor_id) FROM searches")
-    machines = models.detect_automated_visitors(spark, medium).where("automated")
+@pytest.mark.parametrize("tables", ["small", "medium"], indirect=True)
+def test_the_busiest_searcher_is_the_only_machine_in_the_generated_data(spark, tables):
+    busiest = sql_rows(tables, f"{WITH_CLEAN_FEEDS} SELECT mode(visitor_id) FROM searches")
+    machines = models.detect_automated_visitors(spark, tables).where("automated")
     assert rows(machines.select("visitor_id")) == rows(busiest)

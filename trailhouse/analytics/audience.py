@@ -34,7 +34,7 @@ def visitor_profiles(visits: DataFrame, searches: DataFrame) -> DataFrame:
         .groupBy("visitor_id")
         .agg(F.count("*").alias("countries"), most_visited.alias("home_country"))
     )
-    return history.join(homes, "visitor_id", "left").select(
+    return history.join(homes.hint("merge"), "visitor_id", "left").select(
         *history.columns[:-1],
         F.zeroifnull("countries").alias("countries"),
         "home_country",

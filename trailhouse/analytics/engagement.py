@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.times import time_slot
-from trailhouse.operators.attribution import VISITOR_DAY, daily_places, dated, searches_per_day
+from trailhouse.operators.attribution import (
+    VISITOR_DAY,
+    daily_places,
+    dated,
+    join_days,
+    searches_per_day,
+)
 from trailhouse.operators.joins import null_safe_join
 from trailhouse.operators.reports import REPORT_KEY
 
@@ -16,8 +22,7 @@ SESSION_GAP_MINUTES = 30
 def search_rate_by_location(visits: DataFrame, searches: DataFrame) -> DataFrame:
     """Per date and place, the share of the visitors placed there who searched that day."""
     return (
-        daily_places(visits)
-        .join(searches_per_day(searches), list(VISITOR_DAY), "left")
+        join_days(daily_places(visits), searches_per_day(searches), "left")
         .groupBy(*REPORT_KEY)
         .agg(
             F.count("*").alias("visitors"),
@@ -29,13 +34,11 @@ def search_rate_by_location(visits: DataFrame, searches: DataFrame) -> DataFrame
 
 
 def engagement_by_login(visits: DataFrame, searches: DataFrame) -> DataFrame:
-    """Per country and login flag: visits, visitors, page hits, and visits on a day with a search."""
+    """Per country and login flag: visits, visitors, page hits, and visits on a search day."""
     group = ("country", "logged_in")
     rows = F.col("count")
     reach = (
-        visits.groupBy(*group, *VISITOR_DAY)
-        .count()
-        .join(searches_per_day(searches), list(VISITOR_DAY), "left")
+        join_days(visits.groupBy(*group, *VISITOR_DAY).count(), searches_per_day(searches), "left")
         .groupBy(*group)
         .agg(
             F.sum(rows).alias("visit_rows"),

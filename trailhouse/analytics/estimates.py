@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.feeds import SEARCHES, VISITORS, stack
 from trailhouse.functions.times import month_start, week_start
-from trailhouse.operators.attribution import VISITOR_DAY, dated, latest_visit_counts
+from trailhouse.operators.attribution import VISITOR_DAY, dated, join_days, latest_visit_counts
 from trailhouse.operators.reports import daily_search_report
 
 # 2^14 registers: about 8 KiB per sketch, with a standard error below one percent.
@@ -17,11 +17,9 @@ DELAY_PERCENTILES = (50, 90, 99)
 
 def searchers_by_country(visits: DataFrame, searches: DataFrame) -> DataFrame:
     """About how many different visitors searched from each country in each month."""
+    search_days = dated(searches).select(*VISITOR_DAY).distinct()
     return (
-        dated(searches)
-        .select(*VISITOR_DAY)
-        .distinct()
-        .join(latest_visit_counts(visits), list(VISITOR_DAY), "left")
+        join_days(search_days, latest_visit_counts(visits), "left")
         .groupBy(month_start(F.col("date")).alias("month"), "country")
         .agg(F.hll_sketch_estimate(_audience_sketch()).alias("searchers"))
     )
@@ -66,8 +64,7 @@ def search_delay_quantiles(visits: DataFrame, searches: DataFrame) -> DataFrame:
     delay = F.col("date_time") - F.col("visit_start")
     shares = [percentile / 100 for percentile in DELAY_PERCENTILES]
     return (
-        first(visits, "visit_start")
-        .join(first(searches, "date_time"), list(VISITOR_DAY))
+        join_days(first(visits, "visit_start"), first(searches, "date_time"), "inner")
         .groupBy("date")
         .agg(
             F.count("*").alias("visitors"),

@@ -12,7 +12,9 @@ _DECIMAL_NUMBER = r"\A\s*([+-]?\d+)(?:\.\d*)?\s*\z"
 
 def lenient_int(value: Column) -> Column:
     """A decimal number cut toward zero; null for other text and beyond 32 bits."""
-    return F.regexp_extract(value.cast("string"), _DECIMAL_NUMBER, 1).try_cast("int")
+    whole_part = F.regexp_extract(value.cast("string"), _DECIMAL_NUMBER, 1)
+    # A cast that fails costs an exception, so junk is made null before it gets there.
+    return F.nullif(whole_part, F.lit("")).try_cast("int")
 
 
 def lenient_boolean(value: Column) -> Column:

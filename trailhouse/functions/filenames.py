@@ -15,7 +15,7 @@ def batch_token(file_name: Column) -> Column:
 def batch_date(file_name: Column) -> Column:
     """The day that a batch token of the form yyyyMMdd names; null for any other token."""
     token = batch_token(file_name)
-    dashed = F.concat_ws("-", token.substr(1, 4), token.substr(5, 2), token.substr(7, 2))
+    dashed = F.overlay(F.overlay(token, F.lit("-"), 7, 0), F.lit("-"), 5, 0)
     return F.when(token.rlike(r"\A(?!0000)\d{8}\z"), dashed.try_cast("date"))
 
 

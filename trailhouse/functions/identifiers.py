@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MISSING_ID = "na"
 
+# Nearly all ids are already canonical, and this spares them the costly rest.
+_PLAIN_ID = r"\A(?:[1-9]\d*+|[a-z][a-z\d]*+)\z"
 _OUTER_PADDING = " \t\N{NO-BREAK SPACE}"
 _NUMBER = r"\A(\d+)(?:\.(\d+))?(?:e(\d{1,2}))?\z"
 _LONGEST_NUMBER = 24
@@ -41,4 +43,5 @@ def canonical_id(visitor_id: Column) -> Column:
         & F.substr(digits, point + 1).rlike(r"\A0*\z")
         & (F.length(integer) <= _MOST_DIGITS)
     )
-    return F.when(is_whole_number, integer).otherwise(text)
+    is_plain = visitor_id.rlike(_PLAIN_ID)
+    return F.when(is_plain, visitor_id).when(is_whole_number, integer).otherwise(text)

@@ -46,19 +46,24 @@ def numbers_as_written(line: Column, fields: Sequence[str]) -> Column:
 def parse_variant(line: Column) -> Column:
     """The whole object, nested values and types included; null if the line is malformed."""
     fields = _parse_whole_line(line, MapType(StringType(), VariantType()))
-    return F.to_variant_object(F.map_from_entries(_last_entries(fields)))
+    return F.to_variant_object(F.map_from_entries(_last_entries(F.map_entries(fields))))
 
 
-def field_types(line: Column) -> Column:
-    """An array of ``(field, json_type)`` for the top level; null if the line is malformed."""
+def outline(line: Column) -> Column:
+    """A line without its values, for :func:`field_types`. Most lines of a file share one."""
     # Read as text, "1" and 1 would look alike, so every string first gains a leading "s".
     tagged = F.regexp_replace(line, f'"({_STRING_BODY})"', '"s$1"')
     fields = _parse_whole_line(tagged, MapType(StringType(), StringType()))
+    return F.map_entries(F.transform_values(fields, lambda _, value: value.substr(1, 1)))
+
+
+def field_types(line_outline: Column) -> Column:
+    """An array of ``(field, json_type)`` for the top level; null if the line is malformed."""
     return F.transform(
-        _last_entries(fields),
+        _last_entries(line_outline),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field"),
-            _tagged_type(entry["value"].substr(1, 1)).alias("json_type"),
+            _tagged_type(entry["value"]).alias("json_type"),
         ),
     )
 
@@ -88,7 +93,7 @@ def _parse_whole_line(line: Column, shape: DataType) -> Column:
     return _with_value(parsed, first_item)
 
 
-def _last_entries(fields: Column) -> Column:
+def _last_entries(in_order: Column) -> Column:
     """The entries of a parsed object, keeping only the last of a repeated key."""
 
     def without_repeats(entries: Column) -> Column:
@@ -96,7 +101,7 @@ def _last_entries(fields: Column) -> Column:
             entries, lambda entry, i: F.array_position(entries["key"], entry["key"]) == i + 1
         )
 
-    return _with_value(F.reverse(F.map_entries(fields)), without_repeats)
+    return _with_value(F.reverse(in_order), without_repeats)
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -16,20 +16,20 @@ MIN_SPREAD = 0.5
 MIN_PAUSES = 10
 AUTOMATED_SCORE = 0.5
 
-_MEASURES = ("searches_per_day", "hours_per_day", "regularity", "typical_hits")
+_MEASURES = ("searches_per_day", "search_days", "hours_per_day", "regularity", "typical_hits")
 
 
 def score_visitors(visits: DataFrame, searches: DataFrame) -> DataFrame:
     """Each visitor's ``score`` from 0 (like a person) to 1 (like a machine), with its evidence.
 
     The score is the mean of three signals, each judged against the other visitors: search volume,
-    rhythm (searching around the clock, or at even intervals) and page hits. It takes two of them
-    to be ``automated``, so a keen person isn't. The ids that pool many people never are.
+    rhythm (searching every day, around the clock, or at even intervals) and page hits. It takes
+    two of them to be ``automated``, so a keen person isn't. Ids that pool many people never are.
     """
     measures = cut_lineage(_measures(visits, searches))
     quantiles = [F.percentile_approx(F.log1p(name), [0.5, 0.9]) for name in _MEASURES]
-    volume, hours, regularity, hits = map(_signal, _MEASURES, measures.agg(*quantiles).first())
-    score = (volume + F.greatest(hours, regularity) + hits) / 3
+    volume, *rhythm, hits = map(_signal, _MEASURES, measures.agg(*quantiles).first())
+    score = (volume + F.greatest(*rhythm) + hits) / 3
     automated = (score >= AUTOMATED_SCORE) & is_individual(F.col("visitor_id"))
     return measures.withColumns({"score": score, "automated": automated})
 
@@ -65,6 +65,7 @@ def _measures(visits: DataFrame, searches: DataFrame) -> DataFrame:
     searching = moments.groupBy("visitor_id").agg(
         F.sum("count").alias("search_rows"),
         F.try_divide(dated_searches, days).alias("searches_per_day"),
+        days.alias("search_days"),
         F.try_divide(F.count_if("opens_hour"), days).alias("hours_per_day"),
         F.when(F.count("pause") >= MIN_PAUSES, regularity).alias("regularity"),
     )

@@ -1,10 +1,10 @@
 """Predicting the country of a day's searches from the visitor's other days."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.identifiers import is_individual
-from trailhouse.operators.attribution import VISITOR_DAY, visitor_days
+from trailhouse.operators.attribution import VISITOR_DAY
 from trailhouse.session import cut_lineage
 
 # Each clue names a country: the visitor's most frequent on other days, that of their previous
@@ -30,8 +30,8 @@ def impute_countries(visits: DataFrame, searches: DataFrame) -> DataFrame:
     evidence = [*CLUES, "other_days"]
     # At most 2 folds x 16 sets of clues x 5 numbers of days.
     records = proposals.groupBy((~F.col("fold")).alias("fold"), *evidence).agg(
-        F.count("country").alias("tried"),
-        F.count_if(F.col("proposal") == F.col("country")).alias("right"),
+        F.count("actual_country").alias("tried"),
+        F.count_if(F.col("proposal") == F.col("actual_country")).alias("right"),
     )
     prior = F.when(F.col("usual"), PRIOR_RATES["usual"]).otherwise(PRIOR_RATES["other"])
     rate = (F.zeroifnull("right") + PRIOR_EXAMPLES * prior) / (
@@ -40,13 +40,13 @@ def impute_countries(visits: DataFrame, searches: DataFrame) -> DataFrame:
     best = F.min(F.struct((-rate).alias("doubt"), "proposal"))["proposal"]
     return (
         proposals.join(F.broadcast(records), ["fold", *evidence], "left")
-        .groupBy(*VISITOR_DAY, F.col("country").alias("actual_country"))
+        .groupBy(*VISITOR_DAY, "actual_country")
         .agg(best.alias("predicted_country"))
     )
 
 
 def _clues(visits: DataFrame, searches: DataFrame) -> DataFrame:
-    """The clues for each visitor and day with a search. Windows see one row per day."""
+    """The clues for each visitor and day with a search. The calendar bounds the windows."""
     country = F.col("country")
     history = Window.partitionBy("visitor_id")
     earlier, later = (
@@ -60,8 +60,7 @@ def _clues(visits: DataFrame, searches: DataFrame) -> DataFrame:
         .count()
         .agg(F.min(F.struct(-F.col("count"), country))["country"])
     )
-    days = visitor_days(visits, searches).where(is_individual(F.col("visitor_id")))
-    days = days.withColumns(
+    days = _visitor_days(visits, searches).withColumns(
         {
             "previous": F.last(country, ignorenulls=True).over(earlier),
             "next": F.last(country, ignorenulls=True).over(later),
@@ -70,27 +69,46 @@ def _clues(visits: DataFrame, searches: DataFrame) -> DataFrame:
             "fold": F.xxhash64("visitor_id") > 0,
         }
     )
-    return (
-        _with_usual_country(days)
-        .where(F.col("search_rows") > 0)
-        .select(*VISITOR_DAY, "country", *CLUES, "other_days", "fold")
-    )
+    searched = days.where("searched")
+    return searched.select(*VISITOR_DAY, "actual_country", *CLUES, "other_days", "fold")
 
 
-def _with_usual_country(days: DataFrame) -> DataFrame:
-    """Add the country that the visitor has on most of their other days.
+def _visitor_days(visits: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each day's ``actual_country``, the last ``country`` it names at all, and the ``usual`` one.
 
-    Leaving one day out costs one country one day, so only the two leaders can come first.
+    That is whichever of the visitor's two most visited countries has more visits on other days.
+    Visits without a valid time still say where a visitor was, so they count as one more day.
     """
-    country, history = F.col("country"), Window.partitionBy("visitor_id")
-    days_there = F.count(country).over(Window.partitionBy("visitor_id", "country"))
-    standing = F.when(country.isNotNull(), F.struct((-days_there).alias("rank"), country))
-    leader, is_leader = F.col("leader"), country == F.col("leader.country")
-    weakened = F.when(leader["rank"] < -1, leader.withField("rank", leader["rank"] + 1))
-    usual = F.when(is_leader, F.least(weakened, F.col("runner_up"))).otherwise(leader)
+    country, rows, time = F.col("country"), F.col("rows"), F.col("visit_start")
+    history = Window.partitionBy("visitor_id")
+    total = F.sum(rows).over(Window.partitionBy("visitor_id", "country"))
+    standing = F.when(rows > 0, F.struct((-total).alias("rank"), country))
+    is_rival = country != F.col("leader.country")
+
+    def on_other_days(name: str) -> Column:
+        own_rows = F.sum(F.when(country == F.col(name)["country"], rows).otherwise(0))
+        rank = F.min(name)["rank"] + own_rows
+        return F.when(rank < 0, F.min(name).withField("rank", rank))
+
+    latest = F.struct(-F.unix_seconds(time), country.isNull(), country)
     return (
-        days.withColumn("standing", standing)
+        visits.unionByName(searches, allowMissingColumns=True)
+        .where(is_individual(F.col("visitor_id")))
+        .groupBy(*VISITOR_DAY, country)
+        .agg(
+            F.count(country).alias("rows"),
+            F.max(time).alias("visit_start"),
+            F.count("date_time").alias("searches"),
+        )
+        .repartition("visitor_id")
+        .withColumn("standing", standing)
         .withColumn("leader", F.min("standing").over(history))
-        .withColumn("runner_up", F.min(F.when(~is_leader, F.col("standing"))).over(history))
-        .withColumn("usual", usual["country"])
+        .withColumn("runner_up", F.min(F.when(is_rival, F.col("standing"))).over(history))
+        .groupBy(*VISITOR_DAY)
+        .agg(
+            F.min(F.when(time.isNotNull(), latest))["country"].alias("actual_country"),
+            F.max(F.when(rows > 0, F.struct(time, country)))["country"].alias("country"),
+            F.least(on_other_days("leader"), on_other_days("runner_up"))["country"].alias("usual"),
+            (F.sum("searches") > 0).alias("searched"),
+        )
     )

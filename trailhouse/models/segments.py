@@ -19,7 +19,7 @@ def visitor_behaviour(visits: DataFrame, searches: DataFrame) -> DataFrame:
             F.greatest(F.avg("hits_avg"), F.lit(0.0)).alias("mean_hits"),
             (F.count_if("logged_in") / F.count("*")).alias("login_share"),
         )
-        .join(searched, "visitor_id", "left")
+        .join(searched.hint("merge"), "visitor_id", "left")
         .withColumn("search_rows", F.zeroifnull("count"))
         .select("visitor_id", "visit_rows", "search_rows", "mean_hits", "login_share")
     )

@@ -32,6 +32,17 @@ def searches_per_day(searches: DataFrame, keys: Sequence[str] = VISITOR_DAY) ->
     return searches.groupBy(*keys).agg(F.count("*").alias("searches"))
 
 
+def join_days(
+    left: DataFrame, right: DataFrame, how: str, keys: Sequence[str] = VISITOR_DAY
+) -> DataFrame:
+    """Join two summaries per visitor and day where their aggregations have left them.
+
+    Both are already partitioned by ``keys``, so merging moves no rows. Left to itself, Spark may
+    broadcast one instead, since compressed files make it look far smaller than it is.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def last_visit_times(visits: DataFrame) -> DataFrame:
     """The greatest ``visit_start`` of each visitor and day."""
     return dated(visits).groupBy(*VISITOR_DAY).agg(F.max("visit_start").alias("visit_start"))
@@ -89,8 +100,7 @@ def visitor_days(visits: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per visitor and date of either feed: its row counts and its place, if any."""
     searched = searches_per_day(dated(searches)).withColumnRenamed("searches", "search_rows")
     return (
-        daily_places(visits)
-        .join(searched, list(VISITOR_DAY), "full")
+        join_days(daily_places(visits), searched, "full")
         .fillna({"visit_rows": 0, "search_rows": 0})
         .select(*VISITOR_DAY, "visit_rows", "search_rows", *PLACE)
     )

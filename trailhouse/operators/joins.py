@@ -58,16 +58,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def keep_matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, wanted: DataFrame, column: str, implied: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose ``column`` is among the values of that column in ``wanted``.
 
-    A short list of values becomes a filter that reaches the scan. A long one is joined, and
-    adaptive execution splits any value that holds too many rows.
+    A short list of values becomes a filter that reaches the scan, along with filters on the
+    ``implied`` partition columns that follow from it. A long list is joined, and adaptive
+    execution splits any value that holds too many rows.
     """
-    values = wanted.select(column).take(MAX_LISTED_VALUES + 1)
-    if len(values) <= MAX_LISTED_VALUES:
-        return rows.where(F.col(column).isin([row[0] for row in values]))
-    return rows.join(cut_lineage(wanted.select(column)), column, "left_semi").select(rows.columns)
+    listed = wanted.select(column, *implied).take(MAX_LISTED_VALUES + 1)
+    if len(listed) > MAX_LISTED_VALUES:
+        values = cut_lineage(wanted.select(column))
+        return rows.join(values, column, "left_semi").select(rows.columns)
+    for name in (column, *implied):
+        rows = rows.where(F.col(name).isin({row[name] for row in listed}))
+    return rows
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame:

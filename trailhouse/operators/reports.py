@@ -15,6 +15,7 @@ from trailhouse.operators.attribution import (
     VISITOR_DAY,
     daily_places,
     dated,
+    join_days,
     latest_visit_counts,
     searches_per_day,
 )
@@ -54,7 +55,7 @@ def count_by_place(
 ) -> DataFrame:
     """The report from per-day summaries: ``searches`` times the ``copies`` of each place."""
     counted = F.col("searches") * F.coalesce("copies", F.lit(1))
-    placed = searched.join(latest, list(keys), "left")
+    placed = join_days(searched, latest, "left", keys)
     return placed.groupBy(*group_by).agg(F.sum(counted).alias("count"))
 
 
@@ -75,7 +76,7 @@ def report_last_known_location(visits: DataFrame, searches: DataFrame) -> DataFr
     runs over a visitor's days, not their rows, so the calendar bounds it.
     """
     visited = daily_places(visits).select(*VISITOR_DAY, F.struct(*PLACE).alias("place"))
-    days = searches_per_day(searches).join(visited, list(VISITOR_DAY), "full")
+    days = join_days(searches_per_day(searches), visited, "full")
     # Undated searches sort first, where there is nothing to inherit.
     so_far = Window.partitionBy("visitor_id").orderBy(F.asc_nulls_first("date"))
     known = days.withColumn("known", F.last("place", ignorenulls=True).over(so_far))
@@ -99,17 +100,15 @@ def report_at_search_time(visits: DataFrame, searches: DataFrame) -> DataFrame:
     places are carried forward within each day. Each day then shrinks to its distinct places,
     and searches made before the day's first visit take the place in which an earlier day ended.
     """
-    arrivals = dated(visits).select(
-        *VISITOR_DAY, F.unix_seconds("visit_start").alias("second"), ranked_place().alias("place")
+    arrivals = (
+        dated(visits)
+        .groupBy(*VISITOR_DAY, F.unix_seconds("visit_start").alias("second"))
+        .agg(F.min(ranked_place()).alias("place"))
     )
-    asked = searches.select(
-        *VISITOR_DAY, F.unix_seconds("date_time").alias("second"), F.lit(1).alias("searches")
-    )
-    moments = (
-        arrivals.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*VISITOR_DAY, "second")
-        .agg(F.min("place").alias("place"), F.count("searches").alias("searches"))
+    asked = searches.groupBy(*VISITOR_DAY, F.unix_seconds("date_time").alias("second")).agg(
+        F.count("*").alias("searches")
     )
+    moments = arrivals.unionByName(asked, allowMissingColumns=True)
     stays = (
         _carry_place_forward(moments, VISITOR_DAY)
         .groupBy(*VISITOR_DAY, "place")
@@ -124,5 +123,6 @@ def report_at_search_time(visits: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _carry_place_forward(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Give each row the last place known up to and including its own second."""
     so_far = Window.partitionBy(*within).orderBy(F.asc_nulls_first("second"))
     return rows.withColumn("place", F.last("place", ignorenulls=True).over(so_far))

@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from trailhouse.errors import IntegrityError
 from trailhouse.functions.filenames import batch_token
-from trailhouse.session import cut_lineage, work_folder
+from trailhouse.session import cut_lineage, shuffle_partitions, work_folder
 from trailhouse.sources.parquet import store_table, write_partitions
 from trailhouse.sources.zones import RawZone
 
-ROWS_PER_FILE = 5_000_000
+MIN_ROWS_PER_FILE = 100_000
+MAX_ROWS_PER_FILE = 5_000_000
 
 
-def compact(rows: DataFrame, target: RawZone, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(rows: DataFrame, target: RawZone, rows_per_file: int | None = None) -> DataFrame:
     """Write one feed's raw ``rows`` into the new zone ``target``; return its batches' sizes.
 
     A batch gets as many files as its size calls for, each written by its own task, but never
     more than were delivered. The source is left as it is. Fails if a batch's row count changes.
     """
+    if rows_per_file is None:
+        fair_share = rows.count() // shuffle_partitions(rows.sparkSession)
+        rows_per_file = min(max(fair_share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
     batched = rows.withColumn("batch_ts", batch_token(F.col("source_file")))
     wanted = F.least(F.ceil(F.count("*") / rows_per_file), F.count_distinct("source_file"))
     # Stored, the plan has a known size, by which Spark decides whether to broadcast it.

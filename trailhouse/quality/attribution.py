@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.attribution import VISITOR_DAY, latest_visit_counts, searches_per_day
+from trailhouse.operators.attribution import (
+    VISITOR_DAY,
+    join_days,
+    latest_visit_counts,
+    searches_per_day,
+)
 
 OUTCOMES = ("undated", "never_visited", "no_visit_that_day", "no_country", "located")
 
@@ -33,9 +38,8 @@ def attribution_audit(visits: DataFrame, searches: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("searches")).otherwise(0))
 
     return (
-        searches_per_day(searches)
-        .join(latest, list(VISITOR_DAY), "left")
-        .join(visited, "visitor_id", "left")
+        join_days(searches_per_day(searches), latest, "left")
+        .join(visited.hint("merge"), "visitor_id", "left")
         .groupBy("date")
         .agg(
             F.sum("searches").alias("searches"),

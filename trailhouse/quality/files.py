@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.feeds import FEEDS, PerFeed, stack
 from trailhouse.functions.filenames import batch_date, batch_token, file_stem
-from trailhouse.functions.json_lines import field_types
+from trailhouse.functions.json_lines import field_types, outline
 from trailhouse.sources.landing import is_delivery
 
 _ARCHIVE = "archive/"
@@ -129,11 +129,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("feed", "field"))
     return (
         lines.where(is_delivery())
-        .select(
-            F.col("folder").alias("feed"), "file_name", F.inline(field_types(F.col("line_text")))
-        )
+        .groupBy(F.col("folder").alias("feed"), "file_name", outline(lines.line_text).alias("shape"))
+        .count()
+        .select("feed", "file_name", "count", F.inline(field_types(F.col("shape"))))
         .groupBy("feed", "field", "json_type")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("files"))
+        .agg(F.sum("count").alias("line_count"), F.count_distinct("file_name").alias("files"))
         .withColumns({"declared": F.greatest(*declared), "conflicting": types > 1})
     )
 

@@ -35,7 +35,7 @@ def late_member_waits(visits: DataFrame, searches: DataFrame) -> DataFrame:
     search_batches = searches.groupBy("visitor_id", delivered.alias("batch")).count()
     is_early = F.coalesce(F.col("batch") < F.col("first_visit_batch"), F.col("batch").isNotNull())
     return (
-        search_batches.join(first_visits, "visitor_id", "left")
+        search_batches.join(first_visits.hint("merge"), "visitor_id", "left")
         .where(is_early)
         .groupBy("visitor_id")
         .agg(

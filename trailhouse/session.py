@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results never depend on these settings, so any other session works too.
 SETTINGS = {
@@ -92,7 +93,7 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

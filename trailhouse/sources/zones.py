@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -104,10 +105,11 @@ class RawZone(Zone):
         self.recover()
         if not file_names or not self.folder.exists():
             return sorted(file_names)
-        offered = self.spark.range(1).select(F.explode(F.lit(list(file_names))).alias("name"))
-        tokens = {row[0] for row in offered.select(batch_token(F.col("name"))).collect()}
-        loaded = self.read(tokens).select("source_file").distinct().collect()
-        return sorted(set(file_names) - {row.source_file for row in loaded})
+        names = self.spark.createDataFrame(pa.table({"name": list(file_names)}))
+        tokens = {token for (token,) in names.select(batch_token(F.col("name"))).collect()}
+        own_rows = self.read(tokens).where(F.col("source_file").isin(list(file_names)))
+        loaded = {name for (name,) in own_rows.select("source_file").distinct().collect()}
+        return sorted(set(file_names) - loaded)
 
 
 class CuratedZone(Zone):
@@ -143,5 +145,7 @@ class CuratedZone(Zone):
 
 def undelivered(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``raw`` whose ``source_file`` has no rows in ``stored``."""
-    offered, held = (rows.select("source_file").distinct() for rows in (raw, stored))
-    return keep_matching(raw, offered.join(held, "source_file", "left_anti"), "source_file")
+    batch = [name for name in raw.columns if name == "batch_ts"]
+    offered = raw.select("source_file", *batch).distinct()
+    missing = offered.join(stored.select("source_file").distinct(), "source_file", "left_anti")
+    return keep_matching(raw, missing, "source_file", implied=batch)

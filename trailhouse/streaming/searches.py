@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trailhouse.feeds import SEARCHES, VISITORS, PerFeed, stack, unstack
 from trailhouse.functions.identifiers import MISSING_ID
 from trailhouse.operators.attribution import VISITOR_DAY, dated
 from trailhouse.operators.cleaning import clean, clean_searches
 from trailhouse.operators.joins import null_safe_join
-from trailhouse.session import run_together
+from trailhouse.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
 from trailhouse.sources.parquet import partition_values
 from trailhouse.sources.versioned import Load, VersionedTable
-from trailhouse.streaming.job import StreamJob
+from trailhouse.streaming.job import DEFAULT_INTERVAL, StreamJob
 
 
 class SearchWindows(StreamJob):
@@ -22,12 +23,23 @@ class SearchWindows(StreamJob):
     """
 
     SCHEMA = "window_start timestamp, searches bigint, anonymous_searches bigint"
+    STATE_PARTITIONS = 4
 
     def __init__(self, spark: SparkSession, folder: str, length: str = "10 minutes") -> None:
         super().__init__(spark, folder)
         self.length = length
         self.table = VersionedTable(spark, f"{folder}/search_windows", self.SCHEMA)
 
+    def start(self, raw: PerFeed, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        # A query copies the session's settings as it starts, and would otherwise keep a state
+        # store for every shuffle partition. Reading and counting still use all tasks.
+        usual = shuffle_partitions(self.spark)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.STATE_PARTITIONS)
+        try:
+            return super().start(raw, every)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
     def select(self, raw: PerFeed) -> DataFrame:
         return (
             clean_searches(raw[SEARCHES])
