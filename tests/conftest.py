@@ -36,7 +36,7 @@ def small() -> str:
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    """A generated data set that is large enough to judge estimates and models by."""
+    """A generated data set that is large enough to measure estimates and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

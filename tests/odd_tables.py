@@ -51,7 +51,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
     visits = [_visit(pick) for _ in range(500)]
     searches = [_search(pick) for _ in range(1200)]
     listed = [(folder, name) for folder in _folders() for name in WAITING_NAMES + ["empty-1.json"]]
-    listed += [(f"archive/{feed.name}", name) for feed in FEEDS for name in LOADED_NAMES[3:] + ["z"]]
+    archived = [*LOADED_NAMES[3:], "empty-2.json"]
+    listed += [(f"archive/{feed.name}", name) for feed in FEEDS for name in archived]
     mark = dt.datetime(2021, 5, 17, tzinfo=dt.timezone.utc)
     stored_ids = {"42": True, "na": False, "only searches": True, "gone": True, " 42 ": False}
     return {
@@ -112,7 +113,8 @@ def _visit(pick: random.Random) -> dict:
 def _search(pick: random.Random) -> dict:
     if pick.random() < 0.01:
         return {"visitor_id": "only searches", "date_time": "2021-06-01T12:00:00.000Z"}
-    ending = pick.choices([".000Z", ".001Z", ".5Z", "Z", ".0000Z", ".000z"], [60, 20, 9, 1, 1, 1])[0]
+    endings = [".000Z", ".001Z", ".5Z", "Z", ".0000Z", ".000z"]
+    ending = pick.choices(endings, [60, 20, 9, 1, 1, 1])[0]
     return {
         "visitor_id": _visitor(pick),
         "date_time": _time(pick, "{}T{}" + ending),

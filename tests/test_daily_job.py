@@ -96,7 +96,7 @@ def test_a_withdrawn_batch_leaves_every_table_and_can_be_delivered_again(site):
 
 
 def test_streams_carry_files_from_landing_to_the_live_report(spark, site):
-    site.command("watch --once", "landing")
+    site.command("watch --once", "landing", "archive")
     site.command("live report --once")
     live = LiveReport(spark, f"{site.folders['lake']}/live/report")
     assert rows(live.table.read()) == rows(sample.REPORT)

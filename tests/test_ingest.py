@@ -62,8 +62,8 @@ class Site:
         return ingest(self.spark, self.landing, self.lake.raw_folder, self.archive)
 
     def watch(self):
-        checkpoint = str(self.root / "checkpoint")
-        await_all(watch_landing(self.spark, self.landing, self.lake.raw_folder, checkpoint, None))
+        folders = (self.landing, self.lake.raw_folder, str(self.root / "checkpoint"))
+        await_all(watch_landing(self.spark, *folders, every=None, archive=self.archive))
 
     def stored(self):
         return rows(self.lake.raw[SEARCHES].read().select(*COLUMNS))
@@ -132,10 +132,12 @@ def test_the_stream_loads_each_file_once_across_stops(site):
     assert site.stored() == rows(LOADED)
 
     deliver(site.searches, "a-01-0409.json", [{"visitor_id": 9}])
+    deliver(site.searches, "empty[2].json", [])
     os.utime(deliver(site.searches, "old-1.json", [{"visitor_id": 4}]), (1e9, 1e9))
     site.watch()
     everything = rows([*LOADED, ("old-1.json", "1", "4", None)])
     assert site.stored() == everything
+    assert sorted(os.listdir(site.root / "archive" / "searches")) == sorted(FILES)[:3]
     site.ingest()
     assert site.stored() == everything
 

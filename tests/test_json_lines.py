@@ -85,7 +85,8 @@ def test_field_types(lines):
 
 
 def test_a_variant_holds_the_whole_object(lines):
-    for line, found in lines.select("original", F.to_json(parse_variant(lines.line_text))).collect():
+    as_json = F.to_json(parse_variant(lines.line_text))
+    for line, found in lines.select("original", as_json).collect():
         if expected_object(line) is None:
             assert found is None, line
         elif "Infinity" not in found:

@@ -86,7 +86,8 @@ def test_return_probabilities_beat_recency_and_any_constant_without_the_future(s
     visits, searches = clean_feeds(spark, medium)
     found = models.return_visit_model(spark, medium).orderBy("visitor_id").toPandas()
     outcomes = found.returned
-    assert area_under_curve(found.probability, outcomes) > area_under_curve(-found.idle_days, outcomes)
+    by_recency = area_under_curve(-found.idle_days, outcomes)
+    assert area_under_curve(found.probability, outcomes) > by_recency
     assert ((found.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)
 
     is_past = F.col("date") < F.lit(models.RETURN_CUT_OFF)
@@ -109,7 +110,7 @@ def test_imputed_countries_match_the_most_frequent_one_on_other_days(spark, medi
     found = models.impute_search_location(spark, medium).toPandas()
     known = found.dropna(subset="actual_country")
     assert found.predicted_country.notna().all()
-    assert (known.predicted_country == known.actual_country).mean() >= rival - 0.01
+    assert (known.predicted_country == known.actual_country).mean() >= rival - 0.002
 
 
 def test_a_days_own_visits_do_not_affect_its_imputed_country(spark):

@@ -118,7 +118,8 @@ def test_a_hot_key_is_spread_without_changing_the_join(shuffling):
     key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 7 > 0, F.col("id") % 1000)
     big = shuffling.range(0, 30_000, 1, 4).withColumn("key", key)
     lookup = frame(shuffling, "key bigint, value string", [(-1, "a"), (-1, "b"), (1, "c")])
-    plain, salted = big.join(lookup, "key", "left"), joins.salted_left_join(big, lookup, ["key"], "id")
+    plain = big.join(lookup, "key", "left")
+    salted = joins.salted_left_join(big, lookup, ["key"], "id")
     assert rows(salted) == rows(plain)
     assert largest_share(plain) > 0.6
     assert largest_share(salted) < 0.25
@@ -142,3 +143,26 @@ def test_a_much_repeated_row_is_expanded_by_many_tasks(shuffling):
 def test_keep_matching_with_few_and_many_values(spark, wanted):
     kept = joins.keep_matching(spark.range(5000), spark.range(wanted), "id")
     assert rows(kept) == rows(spark.range(wanted))
+
+
+@pytest.mark.parametrize("limit, likely_rows", [(3, 3), (2, 100)], ids=["few keys", "too many"])
+def test_history_is_split_by_arriving_keys_only_if_they_are_few(
+    shuffling, monkeypatch, limit, likely_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    history = shuffling.range(100)
+    likely, rest = joins.split_by_keys(history, shuffling.range(3), ["id"])
+    assert rows(likely) == rows(shuffling.range(likely_rows))
+    assert rows(likely.union(rest)) == rows(history)
+    assert ("Broadcast" in plan(likely)) == (limit == 3)
+
+
+def test_the_location_history_can_be_read_as_of_any_date(spark):
+    stays = {"02": "esp", "03": "esp", "05": "fra", "07": "esp"}
+    visits = [visit(1, f"2021-01-{number} 10:00:00", country) for number, country in stays.items()]
+    history = dimensions.location_history(clean_both(raw(spark, visits))[0]).cache()
+    versions = [
+        [row.version for row in dimensions.locations_on(history, day(f"2021-01-0{n}")).collect()]
+        for n in (1, 2, 4, 5, 9)
+    ]
+    assert versions == [[], [1], [1], [2], [3]]

@@ -71,7 +71,7 @@ def test_compacting_a_table_keeps_its_rows_and_loads(spark, table):
 
 
 def test_curated_loads_touch_only_their_dates_and_can_be_repeated(spark, tmp_path):
-    early = [search(1, "2021-03-01 10:00:00", "a-1.json"), search(1, "2021-03-02 10:00:00", "a-1.json")]
+    early = [search(1, f"{date} 10:00:00", "a-1.json") for date in (MONDAY, TUESDAY)]
     late = [search(2, "2021-03-01 11:00:00", "a-2.json")] * 2 + [search(2, "junk", "a-2.json")]
     zone = CuratedZone(spark, str(tmp_path), SEARCHES)
     zone.load(raw(spark, searches=early)[SEARCHES])
@@ -118,8 +118,8 @@ def test_compaction_fails_if_rows_get_lost(spark, tmp_path, monkeypatch):
 
 
 def test_the_csv_report_keeps_any_text(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#a"]
-    texts += ["null", "\\N", "ñ😀", "\t", "\0", "x" * 50_000]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
+    texts += ["#a", "null", "\\N", "ñ😀", "\t", "\0", "x" * 50_000]
     report = [(None, None, None, 1)] + [(MONDAY, text, text, 2**40) for text in texts]
     write_report(frame(spark, REPORT_SCHEMA, report), str(tmp_path))
     assert rows(read_report(spark, str(tmp_path))) == rows(report)

@@ -76,11 +76,12 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     raw = Lake(spark, options.lake).read_raw()
     listing = list_feed_files(spark, options.landing, options.archive)
     drift = files.schema_drift(read_landing_lines(spark, options.landing))
+    loaded = files.archive_reconciliation(listing, raw)
     sections = {
         "Raw zone": files.load_profile(raw),
         "Missing batches": files.missing_batches(raw),
         "New files": files.new_files(listing, raw),
-        "Loaded files": files.archive_reconciliation(listing, raw).groupBy("feed", "status").count(),
+        "Loaded files": loaded.groupBy("feed", "status").count(),
         "Undeclared fields": drift.where("NOT declared"),
     }
     for title, table in sections.items():
@@ -94,9 +95,10 @@ def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load files into the raw zone as they arrive."""
+    """Load files into the raw zone as they arrive, and archive them."""
     raw, checkpoint = Lake(spark, options.lake).raw_folder, f"{options.lake}/live/landing"
-    await_all(watch_landing(spark, options.landing, raw, checkpoint, options.every))
+    queries = watch_landing(spark, options.landing, raw, checkpoint, options.every, options.archive)
+    await_all(queries)
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     for printing in (show, status):
         printing.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to print")
 
-    watch = command("watch", _watch, "landing", "lake")
+    watch = command("watch", _watch, "landing", "lake", "archive")
     live = command("live", _live, "lake")
     live.add_argument("table", choices=LIVE_TABLES)
     for streaming in (watch, live):

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTURY = "20"
-SECONDS_PER_DAY = 86_400
 
 _DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -55,11 +54,6 @@ def time_slot(time: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
-def utc_date(time: Column) -> Column:
-    """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(time_slot(time, SECONDS_PER_DAY).cast("int"))
-
-
 def week_start(date: Column) -> Column:
     """The Monday of the date's week."""
     return F.trunc(date, "week")

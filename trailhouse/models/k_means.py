@@ -50,7 +50,7 @@ def cluster(points: DataFrame, key: str, k: int, dimensions: int) -> DataFrame:
 
 
 def _nearest(k: int, dimensions: int) -> Column:
-    """The ``cluster`` in ``centres`` that is nearest to ``point``, with its squared ``distance``."""
+    """The ``cluster`` in ``centres`` nearest to ``point``, with its squared ``distance``."""
 
     def candidate(number: int) -> Column:
         gaps = [f"(point[{axis}] - centres[{number}][{axis}])" for axis in range(dimensions)]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.feeds import Feed
 from trailhouse.functions.places import PLACE
 from trailhouse.operators.attribution import daily_places
-from trailhouse.operators.joins import null_safe_join, salted_left_join
+from trailhouse.operators.joins import null_safe_join, salted_left_join, split_by_keys
 from trailhouse.operators.keys import assign_keys, largest_key
 
 
@@ -48,14 +50,29 @@ def geo_dimension(rows: DataFrame) -> DataFrame:
     return assign_keys(rows.select(*PLACE).distinct(), PLACE, "geokey")
 
 
-def key_visitors(observed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The observed visitors that ``stored`` lacks, with keys above all stored keys."""
-    return _key_unseen(observed, stored, "visitor_id", "visitorkey")
+def key_visitors(observed: DataFrame, after: Column | int = 0) -> DataFrame:
+    """Give each observed visitor a ``visitorkey`` above ``after``."""
+    return assign_keys(observed, ["visitor_id"], "visitorkey", after=after, last=F.col("inferred"))
+
+
+def key_dates(observed: DataFrame, after: Column | int = 0) -> DataFrame:
+    """Give each observed date a ``datekey`` above ``after``."""
+    return assign_keys(
+        observed, ["date"], "datekey", after=after, last=F.col("inferred"), bucket=F.year("date")
+    )
+
+
+def new_visitors(observed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The observed visitors that the dimension ``stored`` lacks, with keys above all its keys."""
+    likely, _ = split_by_keys(stored, observed, ["visitor_id"])
+    unseen = observed.join(likely, "visitor_id", "left_anti")
+    return key_visitors(unseen, after=largest_key(stored, "visitorkey"))
 
 
-def key_dates(observed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The observed dates that ``stored`` lacks, with keys above all stored keys."""
-    return _key_unseen(observed, stored, "date", "datekey", bucket=F.year("date"))
+def new_dates(observed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The observed dates that the dimension ``stored`` lacks, with keys above all its keys."""
+    unseen = observed.join(stored, "date", "left_anti")
+    return key_dates(unseen, after=largest_key(stored, "datekey"))
 
 
 def confirm_visitors(placeholders: DataFrame, observed: DataFrame) -> DataFrame:
@@ -123,6 +140,12 @@ def location_history(visits: DataFrame) -> DataFrame:
     )
 
 
+def locations_on(history: DataFrame, date: dt.date) -> DataFrame:
+    """The version of :func:`location_history` that each visitor known by ``date`` had then."""
+    ended = F.coalesce(F.col("valid_to") <= date, F.lit(False))
+    return history.where((F.col("valid_from") <= date) & ~ended)
+
+
 def search_only_members(visits: DataFrame, searches: DataFrame) -> DataFrame:
     """The ids and dates that searches have and visits lack, with their number of searches."""
 
@@ -140,19 +163,3 @@ def search_only_members(visits: DataFrame, searches: DataFrame) -> DataFrame:
 def _observed(visits: DataFrame, searches: DataFrame, key: str) -> DataFrame:
     members = member_rows(visits, searches, key)
     return members.select(key, (F.col("visit_rows") == 0).alias("inferred"))
-
-
-def _key_unseen(
-    observed: DataFrame,
-    stored: DataFrame | None,
-    natural_key: str,
-    key: str,
-    bucket: Column | None = None,
-) -> DataFrame:
-    after = 0
-    if stored is not None:
-        observed = observed.join(stored, natural_key, "left_anti")
-        after = largest_key(stored, key)
-    return assign_keys(
-        observed, [natural_key], key, after=after, last=F.col("inferred"), bucket=bucket
-    )

@@ -12,6 +12,7 @@ from trailhouse.session import cut_lineage, shuffle_partitions
 MAX_HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.02
 MAX_LISTED_VALUES = 2_000
+MAX_BROADCAST_KEYS = 5_000_000
 COPIES_PER_CHUNK = 10_000
 
 
@@ -76,6 +77,23 @@ def keep_matching(
     return rows
 
 
+def split_by_keys(
+    stored: DataFrame, arriving: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``stored`` into the rows that may share a key with ``arriving``, and the rest.
+
+    This keeps a long history out of the shuffles of a small load. The load's key hashes are
+    counted, and broadcast only if they are few. Otherwise every stored row may match.
+    """
+    if stored.isEmpty():
+        return stored, stored
+    hashes = cut_lineage(arriving.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return stored, stored.limit(0)
+    hashes, same = F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash")
+    return stored.join(hashes, same, "left_semi"), stored.join(hashes, same, "left_anti")
+
+
 def repeat_rows(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame:
     """Each row as often as its positive column ``copies`` says, without that column.
 

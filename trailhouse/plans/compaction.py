@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from trailhouse.errors import IntegrityError
 from trailhouse.functions.filenames import batch_token
-from trailhouse.session import cut_lineage, shuffle_partitions, work_folder
-from trailhouse.sources.parquet import store_table, write_partitions
+from trailhouse.operators.joins import MAX_BROADCAST_KEYS
+from trailhouse.session import cut_lineage, shuffle_partitions
+from trailhouse.sources.parquet import write_partitions
 from trailhouse.sources.zones import RawZone
 
 MIN_ROWS_PER_FILE = 100_000
@@ -24,13 +25,14 @@ def compact(rows: DataFrame, target: RawZone, rows_per_file: int | None = None)
         rows_per_file = min(max(fair_share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
     batched = rows.withColumn("batch_ts", batch_token(F.col("source_file")))
     wanted = F.least(F.ceil(F.count("*") / rows_per_file), F.count_distinct("source_file"))
-    # Stored, the plan has a known size, by which Spark decides whether to broadcast it.
-    plan = store_table(
-        batched.groupBy("batch_ts").agg(F.count("*").alias("expected"), wanted.alias("files")),
-        work_folder(rows.sparkSession, "compaction-plan"),
+    plan = cut_lineage(
+        batched.groupBy("batch_ts").agg(F.count("*").alias("expected"), wanted.alias("files"))
     )
+    large = plan.where(F.col("files") > 1)
+    if large.count() <= MAX_BROADCAST_KEYS:
+        large = F.broadcast(large)
     spread = F.hash(target.feed.time_column, F.spark_partition_id())
-    planned = batched.withColumn("spread", spread).join(plan, "batch_ts")
+    planned = batched.withColumn("spread", spread).join(large, "batch_ts", "left")
     by_file = planned.repartition("batch_ts", F.pmod("spread", "files"))
     write_partitions(by_file.select(batched.columns), str(target.folder), "batch_ts")
     sizes = cut_lineage(batch_sizes(target))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailhouse.feeds import FEEDS, Feed, PerFeed, for_each_feed
 from trailhouse.operators import dimensions
@@ -84,7 +83,7 @@ class Warehouse:
         if self.visitors.exists():
             observed = cut_lineage(observed)
             placeholders = dimensions.confirm_visitors(self.visitors.read([True]), observed)
-            rows = placeholders.unionByName(dimensions.key_visitors(observed, self.visitors.read()))
+            rows = placeholders.unionByName(dimensions.new_visitors(observed, self.visitors.read()))
         else:
             rows = dimensions.key_visitors(observed)
         change = self.visitors.prepare(rows, replacing=[True])
@@ -92,10 +91,12 @@ class Warehouse:
             require_unique("the visitor dimension", change.read(), "visitor_id", "visitorkey")
         change.commit(load)
 
-    def extend_dates(self, visits: DataFrame, searches: DataFrame, load: Load | None = None) -> None:
+    def extend_dates(
+        self, visits: DataFrame, searches: DataFrame, load: Load | None = None
+    ) -> None:
         """Add unseen dates to the date dimension."""
         stored = self.dates.read()
-        unseen = dimensions.key_dates(dimensions.observed_dates(visits, searches), stored)
+        unseen = dimensions.new_dates(dimensions.observed_dates(visits, searches), stored)
         self.dates.replace(stored.union(unseen.select(stored.columns)).hint("rebalance"), load=load)
 
     def add_keys(self, feed: Feed, rows: DataFrame) -> DataFrame:

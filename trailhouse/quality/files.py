@@ -127,9 +127,10 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     feed, field = F.col("feed"), F.col("field")
     declared = [(feed == known.name) & field.isin(*known.fields) for known in FEEDS]
     types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("feed", "field"))
+    shape = outline(F.col("line_text")).alias("shape")
     return (
         lines.where(is_delivery())
-        .groupBy(F.col("folder").alias("feed"), "file_name", outline(lines.line_text).alias("shape"))
+        .groupBy(F.col("folder").alias("feed"), "file_name", shape)
         .count()
         .select("feed", "file_name", "count", F.inline(field_types(F.col("shape"))))
         .groupBy("feed", "field", "json_type")

@@ -100,7 +100,8 @@ FROM (VALUES ('visitors'), ('searches')) feeds(feed) LEFT JOIN batches USING (fe
 def compact_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite both feeds into few files per batch, and report what each batch takes up."""
     raw, folder = raw_feeds(spark, tables), work_folder(spark, "compact")
-    return stack(for_each_feed(spark, lambda feed: compact(raw[feed], RawZone(spark, folder, feed))))
+    sizes = for_each_feed(spark, lambda feed: compact(raw[feed], RawZone(spark, folder, feed)))
+    return stack(sizes)
 
 
 # Without the number and size of the stored files.

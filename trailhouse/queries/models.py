@@ -25,7 +25,8 @@ def visitor_segments(spark: SparkSession, tables: str) -> DataFrame:
 VISITOR_BEHAVIOUR_SQL = f"""{WITH_CLEAN_FEEDS}
 SELECT visitor_id, count(*) AS visit_rows,
        (SELECT count(*) FROM searches s WHERE s.visitor_id = v.visitor_id) AS search_rows,
-       greatest(avg(hits_avg), 0) AS mean_hits, count(*) FILTER (logged_in) / count(*) AS login_share
+       greatest(avg(hits_avg), 0) AS mean_hits,
+       count(*) FILTER (logged_in) / count(*) AS login_share
 FROM visits v WHERE visitor_id NOT IN ('na', '') GROUP BY visitor_id
 """
 

@@ -14,8 +14,9 @@ from trailhouse.functions.json_lines import is_blank, numbers_as_written, parse_
 from trailhouse.sources.parquet import empty_table
 from trailhouse.sources.paths import LakePath, escape_glob
 
-# A stream otherwise ignores a file that is a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
+# By default a file stream ignores files a week older than the newest one it has seen, and takes
+# a backlog of any size in one micro-batch.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 2**30}
 
 # Spark never reads files with such names; by convention they are still being written.
 _HIDDEN_PREFIXES = (".", "_")
@@ -87,7 +88,7 @@ class LandingFolder:
     def stream(self) -> DataFrame:
         """The rows of each file as it arrives, however old its modification time."""
         reader = self.spark.readStream.options(
-            pathGlobFilter=f"*{DELIVERY_MARK}*", maxFileAge=ANY_FILE_AGE
+            pathGlobFilter=f"*{DELIVERY_MARK}*", **FILE_STREAM_OPTIONS
         )
         return parse_lines(_named_lines(reader.text(str(self.folder.create_folder()))), self.feed)
 

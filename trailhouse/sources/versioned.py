@@ -87,7 +87,7 @@ class VersionedTable:
         It empties the partitions in ``replacing``, or all of them for None, and adds ``rows``.
         """
         base = self._latest()
-        target = f"write={uuid.uuid4().hex}"
+        target = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
         path = self.folder / "data" / target
         write_table(rows.select(self.schema.names), str(path), self.partition_by)
         if self.partition_by:

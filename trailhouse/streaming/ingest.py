@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailhouse.feeds import FEEDS
+from trailhouse.feeds import FEEDS, Feed
 from trailhouse.sources.landing import LandingFolder
 from trailhouse.sources.paths import escape_glob
 from trailhouse.sources.zones import RawZone
@@ -19,34 +19,33 @@ def watch_landing(
     raw: str,
     checkpoint: str,
     every: str | None = DEFAULT_INTERVAL,
+    archive: str | None = None,
 ) -> list[StreamingQuery]:
     """Start or resume one stream per feed from its landing folder into the raw zone.
 
     The checkpoint records the files that were seen, and the raw zone refuses a name that it
     holds. So neither a repeated micro-batch nor a repeated delivery adds rows, and the batch job
-    can take over the same zone once the streams are stopped. Files stay where they are.
+    can take over the same zone once the streams are stopped. If there is an ``archive``, a file
+    moves there during the micro-batch after its own, when Spark can no longer need it again.
     """
-    return [
-        _watch(
-            LandingFolder(spark, landing, feed),
-            RawZone(spark, raw, feed),
-            f"{checkpoint}/{feed.name}",
-            every,
-        )
-        for feed in FEEDS
-    ]
-
-
-def _watch(
-    landing: LandingFolder, zone: RawZone, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    def load(batch: DataFrame, batch_id: int) -> None:
-        arrived = [row[0] for row in batch.select("source_file").distinct().collect()]
-        fresh = zone.unloaded(arrived)
-        if any(escape_glob(name) != name for name in arrived):
+
+    def start(feed: Feed) -> StreamingQuery:
+        folder, zone = LandingFolder(spark, landing, feed), RawZone(spark, raw, feed)
+        writer = checkpointed(folder.stream(), f"{checkpoint}/{feed.name}", every)
+        load = cached(lambda batch, _: _load(batch, folder, zone, archive))
+        return writer.foreachBatch(load).start()
+
+    return [start(feed) for feed in FEEDS]
+
+
+def _load(batch: DataFrame, landing: LandingFolder, zone: RawZone, archive: str | None) -> None:
+    arrived = {name for (name,) in batch.select("source_file").distinct().collect()}
+    others = set(landing.waiting()) - arrived
+    unloaded = set(zone.unloaded(arrived | others if archive else arrived))
+    if fresh := sorted(arrived & unloaded):
+        if any(escape_glob(name) != name for name in arrived | others):
             # Next to a name that looks like a pattern, Spark's file stream reads others twice.
             batch = zone.parse(landing.lines(fresh))
-        if fresh:
-            zone.append(batch.where(F.col("source_file").isin(fresh)))
-
-    return checkpointed(landing.stream(), checkpoint, every).foreachBatch(cached(load)).start()
+        zone.append(batch.where(F.col("source_file").isin(fresh)))
+    if archive:
+        landing.archive(sorted(others - unloaded), archive)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailhouse.feeds import FEEDS, Feed, PerFeed
-from trailhouse.sources.landing import ANY_FILE_AGE
+from trailhouse.sources.landing import FILE_STREAM_OPTIONS
 from trailhouse.sources.paths import LakePath
 from trailhouse.sources.versioned import Load
 
@@ -23,7 +23,7 @@ def stream_raw_zone(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
     """Both feeds as streams of the Parquet files that appear below ``<folder>/<feed>/``."""
     return {
         feed: spark.readStream.schema(feed.raw_schema)
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        .options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
         .parquet(str(LakePath(spark, f"{folder}/{feed.name}").create_folder()))
         for feed in FEEDS
     }

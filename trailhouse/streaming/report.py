@@ -7,7 +7,9 @@ from trailhouse.feeds import SEARCHES, VISITORS, PerFeed, stack, unstack
 from trailhouse.functions.places import PLACE
 from trailhouse.operators.attribution import VISITOR_DAY, latest_visit_counts, searches_per_day
 from trailhouse.operators.cleaning import clean
-from trailhouse.operators.reports import REPORT_SCHEMA, count_by_place
+from trailhouse.operators.joins import split_by_keys
+from trailhouse.operators.reports import REPORT_KEY, REPORT_SCHEMA, count_by_place
+from trailhouse.session import cut_lineage, run_together
 from trailhouse.sources.parquet import partition_values
 from trailhouse.sources.versioned import Load, VersionedTable
 from trailhouse.streaming.job import StreamJob
@@ -23,8 +25,8 @@ class LiveReport(StreamJob):
     """After every micro-batch, the stored report equals the report over all rows so far.
 
     A late visit moves all of its visitor's searches of that day, so counts can't just be added.
-    Each micro-batch appends its summaries per visitor and day, and the dates that it touches are
-    computed again from the summaries. Raw rows are read once.
+    Each micro-batch appends its summaries per visitor and day. For just those visitor days, the
+    report loses what they contributed before and gains what they contribute now.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -37,12 +39,36 @@ class LiveReport(StreamJob):
         return both.select("feed", *VISITOR_DAY, "visit_start", *PLACE)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
+        if self.summaries.has(load):
+            return
         dates, feeds = partition_values(batch, "date"), unstack(batch)
         visited, searched = latest_visit_counts(feeds[VISITORS]), searches_per_day(feeds[SEARCHES])
-        self.summaries.append(searched.unionByName(visited, allowMissingColumns=True), load)
+        arrived = cut_lineage(searched.unionByName(visited, allowMissingColumns=True))
 
-        summaries = self.summaries.read(dates)
-        latest = latest_visit_counts(summaries.dropna(subset="copies"), weight=F.col("copies"))
-        searches = summaries.dropna(subset="searches").select(*VISITOR_DAY, "searches")
-        self.table.replace(count_by_place(searches, latest), dates, load)
+        def correct_report() -> None:
+            earlier, _ = split_by_keys(self.summaries.read(dates), arrived, VISITOR_DAY)
+            self.table.replace(_corrected(self.table.read(dates), earlier, arrived), dates, load)
+
+        appended, _ = run_together(
+            self.spark, [lambda: self.summaries.prepare(arrived, replacing=()), correct_report]
+        )
+        # Published last, so that a repeated correction doesn't find its own rows among the earlier.
+        appended.commit(load)
         self.summaries.compact()
+
+
+def _corrected(report: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``report``, minus the report over ``earlier``, plus that over ``earlier`` and ``arrived``."""
+    signed = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+        arrived.withColumn("sign", F.lit(1))
+    )
+    keys = ("sign", *VISITOR_DAY)
+    searched = signed.dropna(subset="searches").select(*keys, "searches")
+    latest = latest_visit_counts(signed.dropna(subset="copies"), keys, weight=F.col("copies"))
+    return (
+        count_by_place(searched, latest, keys, group_by=("sign", *REPORT_KEY))
+        .unionByName(report.withColumn("sign", F.lit(1)))
+        .groupBy(*REPORT_KEY)
+        .agg(F.sum(F.col("sign") * F.col("count")).alias("count"))
+        .where(F.col("count") > 0)
+    )

@@ -8,7 +8,7 @@ from trailhouse.feeds import SEARCHES, VISITORS, PerFeed, stack, unstack
 from trailhouse.functions.identifiers import MISSING_ID
 from trailhouse.operators.attribution import VISITOR_DAY, dated
 from trailhouse.operators.cleaning import clean, clean_searches
-from trailhouse.operators.joins import null_safe_join
+from trailhouse.operators.joins import null_safe_join, split_by_keys
 from trailhouse.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
 from trailhouse.sources.parquet import partition_values
 from trailhouse.sources.versioned import Load, VersionedTable
@@ -76,8 +76,9 @@ class DistinctSearches(StreamJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         stored = self.table.read(partition_values(batch, "date")).select(*self.IDENTITY)
-        distinct = batch.dropDuplicates(list(self.IDENTITY))
-        self.table.append(null_safe_join(distinct, stored, self.IDENTITY, "left_anti"), load)
+        likely, _ = split_by_keys(stored, batch, self.IDENTITY)
+        unseen = null_safe_join(batch.distinct(), likely, self.IDENTITY, "left_anti")
+        self.table.append(unseen, load)
         self.table.compact()
 
 
@@ -109,10 +110,11 @@ class UnmatchedSearches(StreamJob):
             F.col("date_time").alias("first_search"),
             F.col("date_time").alias("last_search"),
         )
+        visited_before, _ = split_by_keys(self.visited.read(dates), arrivals, VISITOR_DAY)
         waiting = (
             self.table.read(dates)
             .unionByName(arrivals)
-            .unionByName(self.visited.read(dates).union(visited_now), allowMissingColumns=True)
+            .unionByName(visited_before.union(visited_now), allowMissingColumns=True)
             .groupBy(*VISITOR_DAY)
             .agg(
                 F.sum("searches").alias("searches"),

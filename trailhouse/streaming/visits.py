@@ -7,6 +7,7 @@ from trailhouse.feeds import VISITORS, PerFeed
 from trailhouse.functions.places import PLACE, ranked_place
 from trailhouse.operators.attribution import VISITOR_DAY, dated, latest_visit_counts
 from trailhouse.operators.cleaning import clean_visitors
+from trailhouse.operators.joins import split_by_keys
 from trailhouse.sources.parquet import partition_values
 from trailhouse.sources.versioned import Load, VersionedTable
 from trailhouse.streaming.job import StreamJob
@@ -33,11 +34,13 @@ class LiveLatestVisits(StreamJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         dates = partition_values(batch, "date")
-        stored = self.table.read(dates).withColumnRenamed("date_time", "visit_start")
+        changing, unchanged = split_by_keys(self.table.read(dates), batch, VISITOR_DAY)
+        stored = changing.withColumnRenamed("date_time", "visit_start")
         contenders = stored.unionByName(batch.withColumn("tied_rows", F.lit(1)))
         winners = (
             latest_visit_counts(contenders, weight=F.col("tied_rows"))
             .groupBy(*VISITOR_DAY, F.col("visit_start").alias("date_time"))
             .agg(F.min(ranked_place()).alias("place"), F.sum("copies").alias("tied_rows"))
+            .select(*VISITOR_DAY, "date_time", "place.country", "place.region", "tied_rows")
         )
-        self.table.replace(winners.select("*", "place.country", "place.region"), dates, load)
+        self.table.replace(unchanged.unionByName(winners), dates, load)
