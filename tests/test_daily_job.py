@@ -24,10 +24,13 @@ class Site:
     def __init__(self, spark, root):
         self.spark, self.root = spark, root
         self.folders = {name: str(root / name) for name in ("landing", "lake", "archive", "result")}
-        self.lake = Lake(spark, self.folders["lake"])
         self.deliver("visitors", "v-20210127.json", sample.VISITS)
         self.deliver("searches", "s-20210128.json", sample.SEARCH_ROWS)
 
+    @property
+    def lake(self):
+        return Lake(self.spark, self.folders["lake"])
+
     def deliver(self, feed, name, lines):
         deliver(self.root / "landing" / feed, name, lines)
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import crash_at, data_files, deliver, rows
+from trailhouse.errors import ConcurrentWriteError
 from trailhouse.feeds import SEARCHES, VISITORS
 from trailhouse.plans.ingest import ingest
 from trailhouse.plans.lake import Lake
@@ -22,6 +23,7 @@ from trailhouse.sources.landing import (
     read_landing_lines,
 )
 from trailhouse.sources.paths import LakePath
+from trailhouse.sources.zones import RawZone
 from trailhouse.streaming.ingest import watch_landing
 from trailhouse.streaming.job import await_all
 
@@ -109,7 +111,7 @@ def test_a_later_compressed_file_joins_its_batch(site):
 
 
 STOPS = {
-    "after writing": (LakePath, "write_text"),
+    "after writing": (LakePath, "write_record"),
     "between two batches": (LakePath, "_rename", lambda path, to: to.name == "batch_ts=409"),
     "before archiving": (LandingFolder, "archive"),
 }
@@ -125,6 +127,32 @@ def test_a_stopped_run_neither_loses_nor_repeats_rows(site, stop):
     assert sorted(os.listdir(site.searches)) == LEFT_ALONE
 
 
+def test_later_jobs_never_see_half_an_append(site):
+    with crash_at(*STOPS["between two batches"]):
+        site.ingest()
+    assert rows(site.lake.read_raw()[SEARCHES].select(*COLUMNS)) == rows(LOADED)
+
+
+def test_of_two_overlapping_runs_only_one_adds_rows(site, monkeypatch):
+    def let_the_other_run_finish_first(landing, names):
+        monkeypatch.undo()
+        other = RawZone(site.spark, site.lake.raw_folder, SEARCHES)
+        other.append(other.parse(landing.lines(other.unloaded(names))))
+        return landing.lines(names)
+
+    monkeypatch.setattr(LandingFolder, "lines", let_the_other_run_finish_first)
+    with pytest.raises(ConcurrentWriteError):
+        site.ingest()
+    site.ingest()
+    assert site.stored() == rows(LOADED)
+
+
+def test_a_mistyped_landing_folder_is_an_error(site):
+    site.landing += "s"
+    with pytest.raises(FileNotFoundError, match="landings"):
+        site.ingest()
+
+
 def test_the_stream_loads_each_file_once_across_stops(site):
     with crash_at(*STOPS["between two batches"]):
         site.watch()

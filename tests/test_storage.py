@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import crash_at, data_files, day, frame, plan, raw, rows, search
-from trailhouse.errors import IntegrityError
+from trailhouse.errors import ConcurrentWriteError, IntegrityError
 from trailhouse.feeds import SEARCHES
 from trailhouse.operators.cleaning import clean_searches
 from trailhouse.operators.reports import REPORT_SCHEMA
@@ -42,7 +42,7 @@ def test_a_load_is_applied_once_even_by_a_new_process(spark, table, tmp_path):
     more = frame(spark, SCHEMA, [(None, 5)])
     for number in (0, 1, 1, 0):
         VersionedTable(spark, str(tmp_path), SCHEMA, "date").append(more, Load("feed", number))
-    assert rows(table.read([None])) == rows([(None, 3), (None, 5)])
+    assert rows(table.refresh().read([None])) == rows([(None, 3), (None, 5)])
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(table):
@@ -54,12 +54,14 @@ def test_a_failed_change_leaves_the_table_as_it_was(table):
     assert not table.has(Load("feed", 1))
 
 
-def test_a_second_writer_is_refused(table):
-    first, second = (table.prepare(table.read().limit(size), None) for size in (1, 2))
-    first.commit()
-    with pytest.raises(FileExistsError):
-        second.commit()
-    assert table.read().count() == 1
+@pytest.mark.parametrize("same_instance", [True, False])
+def test_a_second_writer_is_refused(spark, table, tmp_path, same_instance):
+    rival = table if same_instance else VersionedTable(spark, str(tmp_path), SCHEMA, "date")
+    late = rival.prepare(rival.read().limit(2), None)
+    table.replace(table.read().limit(1))
+    with pytest.raises(ConcurrentWriteError):
+        late.commit()
+    assert table.refresh().read().count() == rival.refresh().read().count() == 1
 
 
 def test_compacting_a_table_keeps_its_rows_and_loads(spark, table):

@@ -78,7 +78,7 @@ def test_a_staged_build_resumes_with_its_keys_and_ignores_half_written_output(sp
         feeds = raw(spark, sample.VISITS, sample.SEARCH_ROWS)
         return StagedStarBuild(spark, str(tmp_path), feeds).run()
 
-    with crash_at(LakePath, "write_text", lambda path, text: path.name == "date_keys"):
+    with crash_at(LakePath, "write_record", lambda path, text: path.name == "date_keys"):
         build()
     (abandoned,) = tmp_path.glob("date_keys-*")
     for file in abandoned.rglob("*.parquet"):

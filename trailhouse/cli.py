@@ -62,7 +62,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the raw files that the curated zone lacks to it, cleaned."""
     lake = Lake(spark, options.lake)
-    for_each_feed(spark, lambda feed: lake.curated[feed].load(lake.raw[feed].read()))
+    raw = lake.read_raw()
+    for_each_feed(spark, lambda feed: lake.curated[feed].load(raw[feed]))
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:

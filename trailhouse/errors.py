@@ -3,3 +3,7 @@
 
 class IntegrityError(RuntimeError):
     """Rows were lost or multiplied, or keys are missing or repeated."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another run changed the same table first. Nothing was added, and a new run is safe."""

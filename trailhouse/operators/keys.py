@@ -33,16 +33,10 @@ def assign_keys(
         bucket = F.pmod(F.xxhash64(*natural_key), F.lit(KEY_BUCKETS))
     tier = F.lit(False) if last is None else last
     slotted = members.withColumn("_slot", F.struct(tier.alias("tier"), bucket.alias("bucket")))
-    slots_so_far = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
-    starts = (
-        slotted.groupBy("_slot")
-        .count()
-        .select("_slot", (F.sum("count").over(slots_so_far) - F.col("count")).alias("_start"))
-    )
     rank = F.row_number().over(Window.partitionBy("_slot").orderBy(*natural_key))
     return (
         slotted.withColumn("_rank", rank)
-        .join(F.broadcast(starts), "_slot")
+        .join(F.broadcast(_slot_starts(slotted)), "_slot")
         .select(*members.columns, (F.col("_start") + F.col("_rank") + after).alias(key))
     )
 
@@ -50,3 +44,15 @@ def assign_keys(
 def largest_key(dimension: DataFrame, key: str) -> Column:
     """The largest key in use, at least 0, as a subquery that runs with the job that needs it."""
     return dimension.agg(F.greatest(F.max(key), F.lit(0))).scalar()
+
+
+def _slot_starts(slotted: DataFrame) -> DataFrame:
+    """For each ``_slot``, the number of members in all slots before it."""
+    sizes = F.sort_array(F.collect_list(F.struct("_slot", "count"))).alias("sizes")
+    running_totals = F.aggregate(
+        "sizes",
+        F.array(F.lit(0).cast("long")),
+        lambda totals, size: F.array_append(totals, F.element_at(totals, -1) + size["count"]),
+    )
+    starts = F.arrays_zip(F.col("sizes._slot").alias("_slot"), running_totals.alias("_start"))
+    return slotted.groupBy("_slot").count().agg(sizes).select(F.inline(starts))

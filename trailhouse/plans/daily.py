@@ -16,23 +16,23 @@ def run_daily_job(
 ) -> DataFrame:
     """Ingest, bring the star schema and the report up to date, and write the report as CSV.
 
-    It may be triggered any number of times, and again after a failure at any point. Returns
-    the report as read back from the file.
+    It may be triggered any number of times, and again after a failure at any point. Runs that
+    overlap may fail, but never load a row twice. Returns the report as read from the file.
     """
     tables = Lake(spark, lake)
     ingest(spark, landing, tables.raw_folder, archive)
-    refresh(tables)
+    update_tables(tables)
     write_report(tables.report.read(), result)
     return read_report(spark, result)
 
 
-def refresh(lake: Lake) -> None:
+def update_tables(lake: Lake) -> None:
     """Load the raw files that the facts lack, and recompute the report dates that they touch.
 
     History is neither cleaned nor written again. The facts are published last: until then the
     files count as not loaded, so a run that fails is repeated in full by the next.
     """
-    spark, facts = lake.spark, lake.warehouse.facts
+    spark, facts, report = lake.spark, lake.warehouse.facts, lake.report.refresh()
     raw = lake.read_raw()
 
     def pending(feed: Feed) -> DataFrame:
@@ -49,7 +49,7 @@ def refresh(lake: Lake) -> None:
         require_row_count(f"the {feed.name} fact", changes[feed].read().count(), raw[feed].count())
         return changes[feed].read(dates)
 
-    lake.report.replace(report_from_facts(for_each_feed(spark, checked_rows)), dates)
+    report.replace(report_from_facts(for_each_feed(spark, checked_rows)), dates)
     for change in changes.values():
         change.commit()
     lake.warehouse.compact()

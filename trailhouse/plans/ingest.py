@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from trailhouse.feeds import Feed, for_each_feed
 from trailhouse.sources.landing import LandingFolder
+from trailhouse.sources.paths import LakePath
 from trailhouse.sources.zones import RawZone
 
 log = logging.getLogger(__name__)
@@ -13,6 +14,8 @@ log = logging.getLogger(__name__)
 
 def ingest(spark: SparkSession, landing: str, raw: str, archive: str) -> dict[Feed, list[str]]:
     """Load and archive the waiting files of both feeds; return the names that were loaded."""
+    if not LakePath(spark, landing).exists():
+        raise FileNotFoundError(f"there is no landing folder at {landing}")
     return for_each_feed(
         spark,
         lambda feed: ingest_feed(

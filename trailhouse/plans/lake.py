@@ -23,8 +23,8 @@ class Lake:
         self.withdrawn = LakePath(spark, f"{folder}/withdrawn")
 
     def read_raw(self) -> dict[Feed, DataFrame]:
-        """All batches of both feeds."""
-        return for_each_feed(self.spark, lambda feed: self.raw[feed].read())
+        """All batches of both feeds, with every delivery whole."""
+        return for_each_feed(self.spark, lambda feed: self.raw[feed].read_settled())
 
     def import_raw(self, raw: PerFeed) -> None:
         """Add rows that were loaded elsewhere, such as an export of an older raw zone."""

@@ -1,5 +1,6 @@
 """Taking a faulty batch back out of the lake."""
 
+import logging
 import uuid
 from collections.abc import Collection
 
@@ -15,6 +16,8 @@ from trailhouse.sources.paths import LakePath
 from trailhouse.sources.versioned import Load
 from trailhouse.sources.zones import CuratedZone, RawZone
 
+log = logging.getLogger(__name__)
+
 
 def withdraw_batch(lake: Lake, token: str) -> None:
     """Take a batch out of both raw feeds, and out of the dates it touched in all lake tables.
@@ -25,8 +28,10 @@ def withdraw_batch(lake: Lake, token: str) -> None:
     """
     shelf = lake.withdrawn / uuid.uuid4().hex
     for feed, zone in lake.raw.items():
-        zone.recover()
-        for folder in zone.partition_folders([token]):
+        zone.catch_up()
+        folders = zone.partition_folders([token])
+        log.info("%s: batch %s %s", feed.name, token, "is withdrawn" if folders else "is absent")
+        for folder in folders:
             folder.move_to(shelf / "raw" / feed.name / folder.name)
     for withdrawal in lake.withdrawn.names():
         if not lake.report.has(Load(withdrawal)):
@@ -54,11 +59,11 @@ def _repair(lake: Lake, shelf: LakePath) -> None:
 def _filter_curated(zone: CuratedZone, dates: Collection, is_kept: Column, shelf: LakePath) -> None:
     """Set the dates aside with the batch, and bring back the rows of all other batches."""
     aside = CuratedZone(zone.spark, f"{shelf}/curated", zone.feed)
-    all_moved = aside.folder / "_COMPLETE"
-    zone.recover()
+    all_moved = aside.folder / "_all_moved"
+    zone.catch_up()
     if not all_moved.exists():
         for folder in zone.partition_folders(dates):
             folder.move_to(aside.folder / folder.name)
-        all_moved.write_text("")
+        all_moved.write_record("")
     if not zone.partition_folders(dates):
         zone.append(aside.read().where(is_kept))

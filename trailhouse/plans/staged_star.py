@@ -51,8 +51,8 @@ class StagedStarBuild:
         if not record.exists():
             attempt = f"{name}-{uuid.uuid4().hex}"
             build(str(self.folder / attempt))
-            record.write_text(attempt)
-        return str(self.folder / record.read_text())
+            record.write_record(attempt)
+        return str(self.folder / record.read_record())
 
     def _add_visitor_keys(self, output: str) -> None:
         members = dimensions.visitor_dimension(*clean_both(self.raw))

@@ -11,7 +11,10 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from trailhouse.errors import ConcurrentWriteError
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_RECORD = "record"
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -97,22 +100,31 @@ class LakePath:
         context.rename(self._path, target._path, options)
 
     def read_text(self) -> str:
-        """The content of a small marker file."""
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small marker file. It appears whole or not at all, and only once."""
-        draft = LakePath(self.spark, f"{self._text}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft._path, False)
+    def read_record(self) -> str:
+        """The text that :meth:`write_record` left here."""
+        return (self / _RECORD).read_text()
+
+    def write_record(self, text: str) -> None:
+        """Leave a short text here, whole or not at all. Of competing writers, one succeeds.
+
+        A record is a folder, since renaming a file would replace a rival's on a local disk,
+        whereas a folder that comes second ends up inside the first.
+        """
+        draft = LakePath(self.spark, f"{self._text}.draft-{uuid.uuid4().hex}")
+        stream = self._system.create((draft / _RECORD)._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        if not self._system.rename(draft._path, self._path) or (self / draft.name).exists():
+            raise ConcurrentWriteError(f"another run wrote {self} first")
 
     @property
     def _path(self) -> JavaObject:
@@ -129,17 +141,40 @@ class LakePath:
             raise OSError(f"could not move {self} to {target}")
 
 
+class Ledger:
+    """Numbered records in a folder, by which writers notice that they aren't alone.
+
+    A writer adds the record after the last one it has read, which fails if another came first.
+    """
+
+    def __init__(self, folder: LakePath) -> None:
+        self.folder = folder
+        self.number: int | None = None
+
+    def read_last(self) -> str | None:
+        """The newest record, if there is any."""
+        if self.number and self._entry(self.number).exists():
+            while self._entry(self.number + 1).exists():
+                self.number += 1
+        else:
+            self.number = max(map(int, filter(str.isdigit, self.folder.names())), default=0)
+        return self._entry(self.number).read_record() if self.number else None
+
+    def add(self, text: str) -> None:
+        """Add a record, or raise :class:`~trailhouse.errors.ConcurrentWriteError`."""
+        self._entry(self.number + 1).write_record(text)
+        self.number += 1
+
+    def _entry(self, number: int) -> LakePath:
+        return self.folder / f"{number:010d}"
+
+
 class StagingFolder(LakePath):
     """A folder under a fresh name: the only kind of path that the library ever removes."""
 
     def __init__(self, parent: LakePath) -> None:
         super().__init__(parent.spark, f"{parent}/_staging-{uuid.uuid4().hex}")
 
-    @staticmethod
-    def left_in(parent: LakePath) -> list[LakePath]:
-        """The staging folders that stopped runs have left behind."""
-        return [parent / name for name in parent.names() if name.startswith("_staging-")]
-
     def discard(self) -> None:
         """Remove the folder, once its content has been moved into place."""
         self._system.delete(self._path, True)

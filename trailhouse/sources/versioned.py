@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trailhouse.errors import ConcurrentWriteError
 from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
-from trailhouse.sources.paths import LakePath
+from trailhouse.sources.paths import LakePath, Ledger
 
 MAX_FOLDERS_PER_PARTITION = 48
 
@@ -31,7 +32,6 @@ class Load(NamedTuple):
 class Version:
     """One state of a table: its data folders, and each source's last load."""
 
-    number: int = 0
     folders: Folders = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
@@ -39,10 +39,13 @@ class Version:
 class VersionedTable:
     """A table whose every change is written to a new folder and then switched to.
 
-    ``versions/<n>.json`` names the folders that make up version ``n`` and the loads applied so
-    far. Creating that file is the only step that changes what readers see. So a failed change
-    leaves the earlier table readable, a job may read the table it is replacing, and a load that
-    comes twice is recognised by its name. Earlier versions are kept. One writer at a time.
+    A ledger entry names the folders that make up each version and the loads applied so far, and
+    making it is the only step that changes what readers see. So a failed change leaves the
+    earlier table readable, a job may read the table it is replacing, and a load that comes twice
+    is recognised. Earlier versions are kept.
+
+    An instance sees the version that it first found, and its own changes, until it is refreshed.
+    It can't commit on top of a version that it hasn't seen.
     """
 
     def __init__(
@@ -56,19 +59,26 @@ class VersionedTable:
         self.folder = LakePath(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._versions = Ledger(self.folder / "versions")
         self._seen: Version | None = None
 
+    def refresh(self) -> VersionedTable:
+        """Move on to the newest version, and return the table."""
+        record = self._versions.read_last()
+        self._seen = Version(**json.loads(record)) if record else Version()
+        return self
+
     def exists(self) -> bool:
-        """Whether any change has been committed."""
-        return self._latest().number > 0
+        """Whether the table has any data folders."""
+        return bool(self._current().folders)
 
     def has(self, load: Load | None) -> bool:
         """Whether this load has been committed."""
-        return load is not None and load.number <= self._latest().loads.get(load.source, -1)
+        return load is not None and load.number <= self._current().loads.get(load.source, -1)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes don't affect the frame."""
-        return self._scan(self._latest().folders, partitions)
+        return self._scan(self._current().folders, partitions)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, unless ``load`` was applied before."""
@@ -86,8 +96,8 @@ class VersionedTable:
 
         It empties the partitions in ``replacing``, or all of them for None, and adds ``rows``.
         """
-        base = self._latest()
-        target = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
+        base = self._current()
+        target = f"write=v{self._versions.number + 1}-{uuid.uuid4().hex}"
         path = self.folder / "data" / target
         write_table(rows.select(self.schema.names), str(path), self.partition_by)
         if self.partition_by:
@@ -103,7 +113,7 @@ class VersionedTable:
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
         """Rewrite the partitions that many small appends have scattered."""
-        folders = self._latest().folders
+        folders = self._current().folders
         scattered = [part for part, held in folders.items() if len(held) > max_folders]
         if scattered:
             partitions = scattered if self.partition_by else None
@@ -111,21 +121,16 @@ class VersionedTable:
 
     def data_folders(self) -> list[str]:
         """The folders of the current version. Any other below ``data/`` may be purged."""
-        return self._paths(self._latest().folders)
+        return self._paths(self._current().folders)
 
-    def _version_file(self, number: int) -> LakePath:
-        return self.folder / "versions" / f"{number:010d}.json"
+    def _current(self) -> Version:
+        return self._seen or self.refresh()._seen
 
-    def _latest(self) -> Version:
-        if self._seen is None:
-            names = [name for name in (self.folder / "versions").names() if name.endswith(".json")]
-            number = int(names[-1].removesuffix(".json")) if names else 1
-            self._seen = Version()
-        else:
-            number = self._seen.number + 1
-        while (file := self._version_file(number)).exists():
-            self._seen, number = Version(**json.loads(file.read_text())), number + 1
-        return self._seen
+    def _publish(self, version: Version, base: Version) -> None:
+        if base != self._current():
+            raise ConcurrentWriteError(f"{self.folder} has changed since this change was prepared")
+        self._versions.add(json.dumps(asdict(version)))
+        self._seen = version
 
     def _paths(self, folders: Folders) -> list[str]:
         return [f"{self.folder}/data/{name}" for held in folders.values() for name in held]
@@ -160,8 +165,7 @@ class Change:
     def commit(self, load: Load | None = None) -> None:
         """Publish the change. This fails if the table has changed since it was prepared."""
         loads = self.base.loads | ({load.source: load.number} if load else {})
-        version = Version(self.base.number + 1, self.folders, loads)
-        self.table._version_file(version.number).write_text(json.dumps(asdict(version)))
+        self.table._publish(Version(self.folders, loads), self.base)
 
 
 def _among(folders: Folders, partitions: Collection | None) -> Folders:

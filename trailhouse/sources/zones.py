@@ -9,23 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailhouse.errors import ConcurrentWriteError
 from trailhouse.feeds import Feed, text_schema
 from trailhouse.functions.filenames import batch_token
 from trailhouse.operators.cleaning import clean
 from trailhouse.operators.joins import keep_matching
 from trailhouse.sources.landing import parse_lines
 from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
-from trailhouse.sources.paths import LakePath, StagingFolder
-
-_COMPLETE = "_COMPLETE"
+from trailhouse.sources.paths import LakePath, Ledger, StagingFolder
 
 
 class Zone:
-    """A partitioned Parquet folder to which one writer at a time adds rows, all or none.
+    """A partitioned Parquet folder to which rows are added all or none.
 
     Spark's own append can stop with only some of its files in place, and the next run would
-    take a half-loaded delivery for a loaded one. So rows are written aside, marked complete and
-    then moved in, and :meth:`recover` finishes a move that was interrupted.
+    take a half-loaded delivery for a loaded one. So rows are written aside, entered in a ledger
+    and then moved in. Of two runs that overlap, only the first to make its entry adds anything.
     """
 
     def __init__(
@@ -35,6 +34,7 @@ class Zone:
         self.folder = LakePath(spark, folder)
         self.schema = schema
         self.partition_by = partition_by
+        self._appends = Ledger(self.folder / "_appends")
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions without even listing the others."""
@@ -44,6 +44,15 @@ class Zone:
             paths = self.partition_folders(partitions)
         return read_folders(self.spark, self.schema, str(self.folder), list(map(str, paths)))
 
+    def read_settled(self) -> DataFrame:
+        """All rows as of a moment at which no append was half in place."""
+        while True:
+            self.catch_up()
+            appends, rows = self._appends.number, self.read()
+            self._appends.read_last()
+            if self._appends.number == appends:
+                return rows
+
     def partition_folders(self, partitions: Collection) -> list[LakePath]:
         """The folders that exist for the given values of the partition column."""
         wanted = {partition_text(value) for value in partitions}
@@ -51,18 +60,23 @@ class Zone:
         return [self.folder / name for name in names if folder_partition(name) in wanted]
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Files that are already in the zone stay as they are."""
+        """Add ``rows``, unless another run has added any since this one last caught up."""
+        if self._appends.number is None:
+            self.catch_up()
         staging = StagingFolder(self.folder)
         write_table(rows, str(staging), self.partition_by)
-        (staging / _COMPLETE).write_text("")
+        try:
+            self._appends.add(staging.name)
+        except ConcurrentWriteError:
+            staging.discard()
+            raise
         self._move_in(staging)
         staging.discard()
 
-    def recover(self) -> None:
-        """Finish appends that stopped after all their rows were written; ignore the others."""
-        for staging in StagingFolder.left_in(self.folder):
-            if (staging / _COMPLETE).exists():
-                self._move_in(staging)
+    def catch_up(self) -> None:
+        """Finish the last append if it was interrupted. Call this before deciding what to add."""
+        if staging := self._appends.read_last():
+            self._move_in(self.folder / staging)
 
     def _move_in(self, staging: LakePath) -> None:
         written, present = set(self._partition_names(staging)), set(self.folder.names())
@@ -102,7 +116,7 @@ class RawZone(Zone):
 
     def unloaded(self, file_names: Collection[str]) -> list[str]:
         """Those of ``file_names`` that have no rows here. Only their own batches are read."""
-        self.recover()
+        self.catch_up()
         if not file_names or not self.folder.exists():
             return sorted(file_names)
         names = self.spark.createDataFrame(pa.table({"name": list(file_names)}))
@@ -126,7 +140,7 @@ class CuratedZone(Zone):
         ``raw`` must hold whole files. Late rows become new files in the folder of their date,
         so nothing stored is rewritten, and repeating a load adds nothing.
         """
-        self.recover()
+        self.catch_up()
         if self.folder.exists():
             raw = undelivered(raw, self.read())
         if not raw.isEmpty():
