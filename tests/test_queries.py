@@ -12,6 +12,7 @@ CASES = [
     (cleaning.clean_visitors, cleaning.CLEAN_VISITORS_SQL),
     (cleaning.clean_searches, cleaning.CLEAN_SEARCHES_SQL),
     (cleaning.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
+    (cleaning.rejected_value_patterns, cleaning.REJECTED_VALUE_PATTERNS_SQL),
     (cleaning.quarantine_bad_rows, cleaning.QUARANTINE_BAD_ROWS_SQL),
     (cleaning.drop_resent_visits, cleaning.DROP_RESENT_VISITS_SQL),
     (reports.searches_by_location, reports.DAILY_SEARCH_REPORT_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (lake.rollback_batch, lake.REPORT_WITHOUT_BATCH_SQL),
     (audits.attribution_audit, audits.ATTRIBUTION_AUDIT_SQL),
     (audits.report_restatements, audits.REPORT_RESTATEMENTS_SQL),
+    (audits.report_without_resends, audits.REPORT_WITHOUT_RESENDS_SQL),
     (audits.late_arrival_profile, audits.LATE_ARRIVAL_PROFILE_SQL),
     (audits.late_member_waits, audits.LATE_MEMBER_WAITS_SQL),
     (audits.split_visitor_ids, audits.SPLIT_VISITOR_IDS_SQL),

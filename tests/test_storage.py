@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import crash_at, data_files, day, frame, plan, raw, rows, search
+from tests.helpers import crash_at, data_files, day, frame, raw, rows, search
 from trailhouse.errors import ConcurrentWriteError, IntegrityError
 from trailhouse.feeds import SEARCHES
 from trailhouse.operators.cleaning import clean_searches
@@ -96,7 +96,7 @@ def test_a_range_of_batches_is_read_by_pruning(spark, tmp_path):
         file.write_text("made-up junk, on which reading this batch would fail")
     in_range = zone.read_range("", "409")
     assert sorted(row.batch_ts for row in in_range.collect()) == ["", "0409", "409"]
-    assert "PartitionFilters" in plan(in_range)
+    assert not any("batch_ts=5" in file for file in in_range.inputFiles())
 
 
 @pytest.mark.parametrize("rows_per_file", [1_000_000, 10])

@@ -64,6 +64,12 @@ def test_a_repeated_dimension_row_stops_the_load(spark, warehouse):
         require_reconciled(feeds, facts)
 
 
+def test_a_row_without_a_dimension_member_stops_the_load(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse, "extend_dates", lambda *_: None)
+    with pytest.raises(IntegrityError, match="6 rows that the dimensions don't know"):
+        warehouse.load(raw(spark, sample.VISITS))
+
+
 def test_an_early_search_gets_the_key_that_the_visit_will_share(spark, warehouse):
     warehouse.load(raw(spark, searches=sample.SEARCH_ROWS))
     key, inferred = members(warehouse)["1"]

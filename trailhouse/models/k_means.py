@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STARTS = 16
+# After the first passes, only the tightest few starts are worth refining.
+TRIAL_PASSES = 5
+FINALISTS = 3
 MAX_PASSES = 100
 # Training ends when no centre of the tightest start moves farther than this.
 TOLERANCE = 0.01
@@ -36,16 +39,17 @@ def cluster(points: DataFrame, key: str, k: int, dimensions: int) -> DataFrame:
             centres[start, drawn] = point
 
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(dimensions)))
-    for _ in range(MAX_PASSES):
-        before, costs = centres.copy(), np.zeros(STARTS)
+    for passes in range(1, MAX_PASSES + 1):
+        before, costs = centres.copy(), np.zeros(len(centres))
         clusters = assigned().groupBy("start", "nearest.cluster")
         for start, number, centre, cost in clusters.agg(mean, F.sum("nearest.distance")).collect():
             centres[start, number] = centre
             costs[start] += cost
-        best = costs.argmin()
-        if np.abs(centres[best] - before[best]).max() <= TOLERANCE:
+        ranking = costs.argsort(kind="stable")[: STARTS if passes < TRIAL_PASSES else FINALISTS]
+        centres = centres[ranking]
+        if passes >= TRIAL_PASSES and np.abs(centres[0] - before[ranking[0]]).max() <= TOLERANCE:
             break
-    final = points.withColumn("centres", _literal(centres[best]))
+    final = points.withColumn("centres", _literal(centres[0]))
     return final.withColumn("cluster", nearest["cluster"]).drop("centres")
 
 

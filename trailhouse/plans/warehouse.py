@@ -8,7 +8,7 @@ from trailhouse.feeds import FEEDS, Feed, PerFeed, for_each_feed
 from trailhouse.operators import dimensions
 from trailhouse.operators.cleaning import clean, clean_both
 from trailhouse.operators.star import Star
-from trailhouse.quality.checks import require_row_count, require_unique
+from trailhouse.quality.checks import require_keyed, require_row_count, require_unique
 from trailhouse.session import cut_lineage, run_together
 from trailhouse.sources.versioned import Change, Load, VersionedTable
 
@@ -50,7 +50,7 @@ class Warehouse:
     def prepare(self, raw: PerFeed, load: Load | None = None) -> dict[Feed, Change]:
         """Do all of :meth:`load` except publishing the new fact rows.
 
-        Fails if the key lookups lose or multiply rows, as a repeated dimension row would.
+        Fails if a lookup finds no key, or multiplies rows as a repeated dimension row would.
         """
         self.extend_dimensions(*clean_both(raw), load)
         changes = for_each_feed(self.spark, lambda feed: self._prepare_fact(feed, raw[feed], load))
@@ -121,5 +121,5 @@ class Warehouse:
         if self.facts[feed].has(load):
             return None
         change = self.facts[feed].prepare(self.add_keys(feed, clean(feed, raw)), replacing=())
-        require_row_count(f"the {feed.name} fact", change.added().count(), raw.count())
+        require_keyed(f"the {feed.name} fact", change.added(), raw.count())
         return change

@@ -14,6 +14,15 @@ def require_row_count(what: str, found: int, expected: int) -> None:
         raise IntegrityError(f"{what} has {found} rows instead of {expected}")
 
 
+def require_keyed(what: str, fact: DataFrame, expected_rows: int) -> None:
+    """Fail unless a fact has the expected rows, and a key for each visitor and each date."""
+    is_unkeyed = F.isnull("visitorkey") | (F.isnull("datekey") != F.isnull("date"))
+    rows, unkeyed = fact.agg(F.count("*"), F.count_if(is_unkeyed)).first()
+    require_row_count(what, rows, expected_rows)
+    if unkeyed:
+        raise IntegrityError(f"{what} has {unkeyed} rows that the dimensions don't know")
+
+
 def require_unique(what: str, rows: DataFrame, *columns: str) -> None:
     """Fail if any of ``columns``, taken by itself, holds a value twice."""
     cells = [

@@ -35,6 +35,24 @@ def cleaning_audit(raw: PerFeed) -> DataFrame:
     return stack({feed: _audit(feed, rows) for feed, rows in raw.items()})
 
 
+def rejected_patterns(raw: PerFeed) -> DataFrame:
+    """What the rejected values of each column look like, so that the sender can find the cause.
+
+    A ``pattern`` is a value with every digit written as 9. It comes with its rows, its files and
+    its smallest value as an ``example``.
+    """
+    value = F.col("value")
+    return (
+        stack({feed: _rejected_values(feed, rows) for feed, rows in raw.items()})
+        .groupBy("feed", "column_name", F.regexp_replace(value, r"\d", "9").alias("pattern"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("files"),
+            F.min(value).alias("example"),
+        )
+    )
+
+
 def rejection_reason(feed: Feed) -> Column:
     """Why a raw row can't be tied to a visitor and a time; null if it can."""
     time = F.col(feed.time_column)
@@ -54,6 +72,23 @@ def drop_resent_visits(raw_visits: DataFrame) -> DataFrame:
     )
 
 
+def without_resends(raw: PerFeed) -> dict[Feed, DataFrame]:
+    """Each feed's distinct raw rows, whichever files delivered them and however often."""
+    return {feed: rows.select(*feed.fields).distinct() for feed, rows in raw.items()}
+
+
+def _rejected_values(feed: Feed, rows: DataFrame) -> DataFrame:
+    cells = [
+        F.when(
+            _outcome(F.col(name), _RULES[name]) == "rejected",
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")),
+        )
+        for name in feed.fields
+        if name in _RULES
+    ]
+    return rows.select("source_file", F.inline(F.array(*cells))).dropna(subset="value")
+
+
 def _audit(feed: Feed, rows: DataFrame) -> DataFrame:
     names = [name for name in feed.fields if name in _RULES]
     outcomes = rows.select(

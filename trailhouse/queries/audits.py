@@ -1,10 +1,17 @@
-"""Audits of the report's inputs: attribution, visitor ids and late deliveries."""
+"""Audits of the report's inputs: attribution, visitor ids, and late or repeated deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.quality import attribution, identities, lateness
-from trailhouse.queries.common_sql import BATCH_DATE_SQL, WITH_CLEAN_FEEDS, report_sql
-from trailhouse.sources.tables import clean_feeds
+from trailhouse.operators.cleaning import clean_both
+from trailhouse.operators.reports import daily_search_report
+from trailhouse.quality import attribution, identities, lateness, values
+from trailhouse.queries.common_sql import (
+    BATCH_DATE_SQL,
+    WITH_CLEAN_FEEDS,
+    report_sql,
+    with_clean_feeds,
+)
+from trailhouse.sources.tables import clean_feeds, raw_feeds
 
 
 def attribution_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,6 +56,20 @@ WHERE a.count IS DISTINCT FROM b.count
 """
 
 
+def report_without_resends(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily search report as it would be had no visit or search been delivered twice."""
+    return daily_search_report(*clean_both(values.without_resends(raw_feeds(spark, tables))))
+
+
+REPORT_WITHOUT_RESENDS_SQL = (
+    with_clean_feeds(
+        "(SELECT DISTINCT * REPLACE ('' AS source_file) FROM raw_visitors)",
+        "(SELECT DISTINCT * REPLACE ('' AS source_file) FROM raw_searches)",
+    )
+    + " SELECT * FROM report"
+)
+
+
 def late_arrival_profile(spark: SparkSession, tables: str) -> DataFrame:
     """How many days after the event rows are delivered, and so how far back a refresh reaches."""
     return lateness.late_arrival_profile(*clean_feeds(spark, tables))

@@ -38,7 +38,7 @@ def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
     return values.cleaning_audit(raw_feeds(spark, tables))
 
 
-CLEANING_AUDIT_SQL = f"""
+_WITH_CELLS = f"""
 WITH cells(feed, source_file, column_name, raw, accepted, altered) AS (
     SELECT 'visitors', source_file, 'visitor_id', visitor_id,
            true, visitor_id <> trim(visitor_id, ' ') FROM raw_visitors
@@ -60,7 +60,8 @@ WITH cells(feed, source_file, column_name, raw, accepted, altered) AS (
     UNION ALL
     SELECT 'searches', source_file, 'date_time', date_time,
            {SEARCH_TIME_SQL} IS NOT NULL, false FROM raw_searches
-)
+)"""
+CLEANING_AUDIT_SQL = f"""{_WITH_CELLS}
 SELECT feed, {batch_token_sql()} AS batch_ts, column_name, count(*) AS row_count,
        count(*) FILTER (raw IS NULL) AS missing,
        count(raw) FILTER (NOT accepted) AS rejected,
@@ -69,6 +70,18 @@ FROM cells GROUP BY ALL
 """
 
 
+def rejected_value_patterns(spark: SparkSession, tables: str) -> DataFrame:
+    """The layouts of the values that cleaning turns into null, each with an example."""
+    return values.rejected_patterns(raw_feeds(spark, tables))
+
+
+REJECTED_VALUE_PATTERNS_SQL = f"""{_WITH_CELLS}
+SELECT feed, column_name, translate(raw, '012345678', '999999999') AS pattern,
+       count(*) AS row_count, count(DISTINCT source_file) AS files, min(raw) AS example
+FROM cells WHERE raw IS NOT NULL AND NOT accepted GROUP BY ALL
+"""
+
+
 def quarantine_bad_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Split both feeds into usable and unusable rows; return the unusable ones and why."""
     folder = work_folder(spark, "quarantine")

@@ -73,12 +73,13 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 
 def partition_text(value: object) -> str:
-    """A date, flag or text as Spark spells it in the name of a partition folder."""
-    if value is None or value == "":
-        return _NULL_PARTITION
+    """A date, flag or text as it identifies a partition. Null and empty text share one."""
+    if value is None:
+        return ""
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
 def folder_partition(folder_name: str) -> str:
     """The :func:`partition_text` of the value that a ``column=value`` folder holds."""
-    return unquote(folder_name.partition("=")[2])
+    text = unquote(folder_name.partition("=")[2])
+    return "" if text == _NULL_PARTITION else text

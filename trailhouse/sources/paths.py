@@ -35,19 +35,20 @@ class Entry:
 class LakePath:
     """A file or folder, in the manner of :class:`pathlib.Path`. It never carries table rows."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, parent: LakePath | None = None) -> None:
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if parent:
+            self._hadoop_path, self._system = parent._hadoop_path, parent._system
+        else:
+            self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
+            self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> LakePath:
-        child = LakePath.__new__(LakePath)
-        vars(child).update(vars(self), _text=f"{self._text}/{name}")
-        return child
+        return LakePath(self.spark, f"{self._text}/{name}", parent=self)
 
     @property
     def name(self) -> str:
@@ -91,7 +92,10 @@ class LakePath:
             (self / name)._rename(target / name)
 
     def replace(self, target: LakePath) -> None:
-        """Put this file in the place of the file ``target``."""
+        """Put this file in the place of the file ``target``, if there is one."""
+        if not target.exists():
+            self._rename(target)
+            return
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -141,34 +145,6 @@ class LakePath:
             raise OSError(f"could not move {self} to {target}")
 
 
-class Ledger:
-    """Numbered records in a folder, by which writers notice that they aren't alone.
-
-    A writer adds the record after the last one it has read, which fails if another came first.
-    """
-
-    def __init__(self, folder: LakePath) -> None:
-        self.folder = folder
-        self.number: int | None = None
-
-    def read_last(self) -> str | None:
-        """The newest record, if there is any."""
-        if self.number and self._entry(self.number).exists():
-            while self._entry(self.number + 1).exists():
-                self.number += 1
-        else:
-            self.number = max(map(int, filter(str.isdigit, self.folder.names())), default=0)
-        return self._entry(self.number).read_record() if self.number else None
-
-    def add(self, text: str) -> None:
-        """Add a record, or raise :class:`~trailhouse.errors.ConcurrentWriteError`."""
-        self._entry(self.number + 1).write_record(text)
-        self.number += 1
-
-    def _entry(self, number: int) -> LakePath:
-        return self.folder / f"{number:010d}"
-
-
 class StagingFolder(LakePath):
     """A folder under a fresh name: the only kind of path that the library ever removes."""
 
@@ -176,5 +152,5 @@ class StagingFolder(LakePath):
         super().__init__(parent.spark, f"{parent}/_staging-{uuid.uuid4().hex}")
 
     def discard(self) -> None:
-        """Remove the folder, once its content has been moved into place."""
+        """Remove the folder and whatever is left in it."""
         self._system.delete(self._path, True)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trailhouse.errors import ConcurrentWriteError
+from trailhouse.sources.ledger import Ledger
 from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
-from trailhouse.sources.paths import LakePath, Ledger
+from trailhouse.sources.paths import LakePath
 
 MAX_FOLDERS_PER_PARTITION = 48
 

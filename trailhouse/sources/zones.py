@@ -15,8 +15,9 @@ from trailhouse.functions.filenames import batch_token
 from trailhouse.operators.cleaning import clean
 from trailhouse.operators.joins import keep_matching
 from trailhouse.sources.landing import parse_lines
+from trailhouse.sources.ledger import Ledger
 from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
-from trailhouse.sources.paths import LakePath, Ledger, StagingFolder
+from trailhouse.sources.paths import LakePath, StagingFolder
 
 
 class Zone:
@@ -104,7 +105,8 @@ class RawZone(Zone):
 
     def read_range(self, first: str, last: str) -> DataFrame:
         """The batches whose token lies from ``first`` to ``last``, compared as text."""
-        return self.read().where(F.col("batch_ts").between(first, last))
+        tokens = map(folder_partition, self._partition_names(self.folder))
+        return self.read([token for token in tokens if first <= token <= last])
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The rows that this zone keeps for ``source_file`` and ``line_text``."""
