@@ -103,3 +103,20 @@ def test_streams_carry_files_from_landing_to_the_live_report(spark, site):
     site.command("live report --once")
     live = LiveReport(spark, f"{site.folders['lake']}/live/report")
     assert rows(live.table.read()) == rows(sample.REPORT)
+
+
+def test_undeclared_fields_can_be_loaded_from_the_archive(site, capsys):
+    site.deliver("visitors", "v-20210301.json", [LATE_VISIT | {"device": {"width": 480}}])
+    site.command("ingest", "landing", "archive")
+    site.command("all-fields", "archive")
+    assert "width: long" in capsys.readouterr().out
+    assert (site.root / "archive" / "visitors" / "v-20210301.json").exists()
+
+
+def test_a_compacted_raw_zone_can_take_the_place_of_the_old_one(site):
+    site.command("ingest", "landing", "archive")
+    site.command(f"compact --target={site.root}/new_lake/raw")
+    site.folders["lake"] = f"{site.root}/new_lake"
+    site.deliver("searches", "s-20210128.json", sample.SEARCH_ROWS)
+    site.deliver("visitors", "v-20210301.json", [LATE_VISIT])
+    assert site.run() == rows(CORRECTED)

@@ -114,6 +114,14 @@ def test_rows_share_a_key_exactly_when_they_share_the_member(spark, odd, query):
         assert all(value is None if member == (None,) else value > 0 for value, member in pairs)
 
 
+def test_a_dimension_is_stored_in_ranges_of_its_key(spark, small):
+    stored = star_queries.dim_visitor(spark, small).groupBy(F.input_file_name())
+    files = stored.agg(F.min("visitorkey"), F.max("visitorkey")).collect()
+    ranges = sorted(row[1:] for row in files)
+    assert len(ranges) == 20
+    assert all(last + 1 == first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+
+
 def test_a_hot_key_is_spread_without_changing_the_join(shuffling):
     key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 7 > 0, F.col("id") % 1000)
     big = shuffling.range(0, 30_000, 1, 4).withColumn("key", key)

@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 
 from trailhouse.feeds import for_each_feed
 from trailhouse.operators.reports import PREVIEW_ROWS, preview
+from trailhouse.plans.compaction import compact
 from trailhouse.plans.daily import run_daily_job
 from trailhouse.plans.ingest import ingest
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.rollback import withdraw_batch
+from trailhouse.plans.schemaless import infer_schema, ingest_schemaless
 from trailhouse.quality import files
 from trailhouse.session import build_session
 from trailhouse.sources.landing import list_feed_files, read_landing_lines
+from trailhouse.sources.zones import RawZone
 from trailhouse.streaming.ingest import watch_landing
 from trailhouse.streaming.job import DEFAULT_INTERVAL, await_all, stream_raw_zone
 from trailhouse.streaming.report import LiveReport
@@ -30,6 +33,7 @@ FOLDERS = {
     "lake": "the root of the raw zone, the warehouse and the stored report",
     "archive": "where loaded deliveries are moved",
     "result": "where the CSV report is written",
+    "target": "the new folder to write",
 }
 LIVE_TABLES = {
     "report": LiveReport,
@@ -66,6 +70,19 @@ def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
     for_each_feed(spark, lambda feed: lake.curated[feed].load(raw[feed]))
 
 
+def _all_fields(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load archived files with every field they hold, and print the inferred schemas."""
+    stored = ingest_schemaless(spark, options.archive, f"{options.lake}/all_fields")
+    for feed, rows in stored.items():
+        print(feed.name, infer_schema(rows).treeString(), sep="\n")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the raw zone into few large files, in a new folder that can then take its place."""
+    raw = Lake(spark, options.lake).read_raw()
+    for_each_feed(spark, lambda feed: compact(raw[feed], RawZone(spark, options.target, feed)))
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the first rows of the stored report, for all dates or some."""
     report = Lake(spark, options.lake).report.read(options.dates or None)
@@ -123,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily, "landing", "lake", "archive", "result")
     command("ingest", _ingest, "landing", "lake", "archive")
     command("curate", _curate, "lake")
+    command("all-fields", _all_fields, "lake", "archive")
+    command("compact", _compact, "lake", "target")
     command("withdraw", _withdraw, "lake").add_argument("batch", help="the batch token")
 
     show = command("show", _show, "lake")

@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailhouse.feeds import FEEDS, PerFeed
+from trailhouse.feeds import SEARCHES, VISITORS, PerFeed
 from trailhouse.functions.places import PLACE, ranked_place
 from trailhouse.operators.attribution import (
     VISITOR_DAY,
@@ -61,7 +61,8 @@ def count_by_place(
 
 def report_for_dates(raw: PerFeed, dates: Collection[dt.date | None]) -> DataFrame:
     """The daily report for some dates only, computed from just their raw rows."""
-    return daily_search_report(*(clean_dates(feed, raw[feed], dates) for feed in FEEDS))
+    visits = clean_dates(VISITORS, raw[VISITORS], [day for day in dates if day is not None])
+    return daily_search_report(visits, clean_dates(SEARCHES, raw[SEARCHES], dates))
 
 
 def preview(report: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -24,8 +24,8 @@ def ingest(spark: SparkSession, landing: str, raw: str, archive: str) -> dict[Fe
     )
 
 
-def ingest_feed(landing: LandingFolder, zone: RawZone, archive: str) -> list[str]:
-    """Load one feed's waiting files in one parallel job, then archive them.
+def ingest_feed(landing: LandingFolder, zone: RawZone, archive: str | None) -> list[str]:
+    """Load one feed's waiting files in one parallel job, then move them to any ``archive``.
 
     The raw zone itself is the record of what is loaded. A file that it already holds, because
     it was delivered again or a run stopped before archiving it, is archived without loading.
@@ -35,6 +35,7 @@ def ingest_feed(landing: LandingFolder, zone: RawZone, archive: str) -> list[str
     fresh = zone.unloaded(waiting)
     if fresh:
         zone.append(zone.parse(landing.lines(fresh)))
-    landing.archive(waiting, archive)
-    log.info("%s: loaded %d and archived %d files", zone.feed.name, len(fresh), len(waiting))
+    if archive:
+        landing.archive(waiting, archive)
+    log.info("%s: loaded %d of %d waiting files", zone.feed.name, len(fresh), len(waiting))
     return fresh

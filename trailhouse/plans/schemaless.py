@@ -50,9 +50,12 @@ class SchemalessZone(RawZone):
 
 
 def ingest_schemaless(
-    spark: SparkSession, landing: str, raw: str, archive: str
+    spark: SparkSession, landing: str, raw: str, archive: str | None = None
 ) -> dict[Feed, DataFrame]:
-    """Load and archive the waiting files with all their fields; return both stored feeds."""
+    """Load the files in ``landing`` with all their fields, and return both stored feeds.
+
+    Without an ``archive`` the files stay, so this can follow the daily job on its archive.
+    """
 
     def load(feed: Feed) -> DataFrame:
         zone = SchemalessZone(spark, raw, feed)

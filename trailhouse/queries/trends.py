@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.analytics import trends
+from trailhouse.feeds import VISITORS
 from trailhouse.operators.dimensions import observed_dates
 from trailhouse.queries.common_sql import WITH_CLEAN_FEEDS
 from trailhouse.queries.reports import searches_by_location
-from trailhouse.sources.tables import clean_feeds
+from trailhouse.session import cut_lineage
+from trailhouse.sources.tables import clean_feed
 
 _WITH_COUNTRY_DAYS = f"""{WITH_CLEAN_FEEDS}, days AS (
     SELECT date, country, sum(count)::BIGINT AS searches
@@ -61,8 +63,9 @@ GROUP BY d.date, d.country, d.searches
 
 def search_volume_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The days on which a country's searches jump or collapse against earlier weeks."""
-    observed = observed_dates(*clean_feeds(spark, tables))
-    return trends.volume_alerts(searches_by_location(spark, tables), observed)
+    report = cut_lineage(searches_by_location(spark, tables))
+    # The report has every search date, so only the visits are read a second time.
+    return trends.volume_alerts(report, observed_dates(clean_feed(spark, tables, VISITORS), report))
 
 
 SEARCH_VOLUME_ALERTS_SQL = f"""{_WITH_COUNTRY_DAYS}, observed AS (
