@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.operators.joins import salted_left_join
 from trailhouse.session import cut_lineage
 
 DAMPING = 0.85
@@ -93,7 +94,7 @@ def _block_solver(steps: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node at the smallest neighbour of its smaller neighbour."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = links.join(lowest, "root", "left")
+    moved = salted_left_join(links, lowest, ["root"], "node")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 

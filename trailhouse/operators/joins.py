@@ -4,52 +4,61 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.session import cut_lineage, shuffle_partitions
 
-MAX_HOT_KEYS = 256
-HOT_KEY_SAMPLE = 0.02
+MIN_SLICE_ROWS = 500
 MAX_LISTED_VALUES = 2_000
 MAX_BROADCAST_KEYS = 5_000_000
 COPIES_PER_CHUNK = 10_000
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    """Hashes of the keys that seem to hold at least ``min_share`` of the rows.
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_hash`` of each key with too many rows for one task, and the ``_slices`` it needs.
 
-    The estimate only steers where rows are processed; no result depends on it.
+    ``sizes`` has the ``count`` of rows of each key. A slice is a quarter of a task's fair share, so
+    there are at most four hot keys and eight slices per shuffle partition, whatever the data.
     """
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-        .take(1 + MAX_HOT_KEYS)
+    fair_share = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(sizes.sparkSession)
+    per_slice = F.greatest(fair_share / 4, F.lit(MIN_SLICE_ROWS))
+    return (
+        sizes.where(F.col("count") > MIN_SLICE_ROWS)
+        .groupBy(F.xxhash64(*keys).alias("_hash"))
+        .agg(F.max("count").alias("count"))
+        .select("_hash", F.ceil(F.col("count") / per_slice).cast("int").alias("_slices"))
+        .where(F.col("_slices") > 1)
     )
-    # The rollup's grand total sorts first.
-    return [row.key_hash for row in counts[1:] if row["count"] >= min_share * counts[0]["count"]]
 
 
 def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    sizes: DataFrame | None = None,
+    by_split: bool = True,
 ) -> DataFrame:
-    """``rows.join(lookup, keys, "left")`` with each hot key of ``rows`` spread over all tasks.
+    """``rows.join(lookup, keys, "left")`` with each hot key of ``rows`` spread over many tasks.
 
-    Only the lookup rows of hot keys are copied. A row's salt comes from ``spread_by`` and from
-    the input split it lies in, so identical rows spread too and a retried task repeats itself.
+    Only the lookup rows of hot keys are copied. A caller that has the ``count`` of rows per key at
+    hand saves a pass over ``rows`` by giving it as ``sizes``.
+
+    A row's salt comes from ``spread_by`` and the input split it lies in, so identical rows spread
+    too and a retried task repeats itself. Without ``by_split``, identical rows are left to
+    adaptive execution, and in return filters on the result reach the scan.
     """
-    slices = 4 * shuffle_partitions(rows.sparkSession)
-    hashes = hot_key_hashes(rows, keys, min_share=1 / slices)
-    if not hashes:
-        return rows.join(lookup, list(keys), "left")
-    is_hot = F.xxhash64(*keys).isin(hashes)
-    key_slices = F.when(is_hot, slices).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), key_slices))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_slices - 1)))
-    return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    hot = F.broadcast(hot_keys(rows.groupBy(*keys).count() if sizes is None else sizes, keys))
+    is_same, slices = F.xxhash64(*keys) == F.col("_hash"), F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, is_same, "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    lot = F.hash(spread_by, F.spark_partition_id()) if by_split else F.hash(spread_by)
+    spread = salted(rows, F.pmod(lot, slices))
+    return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

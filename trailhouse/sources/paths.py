@@ -55,6 +55,10 @@ class LakePath:
         """The last part of the path."""
         return self._text.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The absolute path, with the name of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
