@@ -27,12 +27,13 @@ from trailhouse.llm.arrays import (
     lists,
     offsets,
     owners,
+    records,
     slices,
     substitute,
     text_bytes,
     text_function,
 )
-from trailhouse.llm.words import MARK, OTHER, WHITE_SPACE, Words, byte_classes, positions
+from trailhouse.llm.words import MARK, OTHER, WHITE_SPACE, Encodings, Words, byte_classes, positions
 
 # The endings that byte-level tokenizers split off after an apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -52,7 +53,7 @@ class BytePairCodec:
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
         _require_byte_level(spec)
-        vocabulary, byte_of = spec["model"]["vocab"], _byte_alphabet()
+        vocabulary, byte_of = spec["model"]["vocab"], byte_alphabet()
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         spelling = {i: text.translate(byte_of).encode("latin-1") for text, i in vocabulary.items()}
         rules = spec["model"]["merges"]
@@ -64,6 +65,7 @@ class BytePairCodec:
         self.trie = Trie({spelling[i]: i for i in self.merges.whole_tokens().tolist()})
         spelling |= {i: token.encode() for token, i in self._specials.items()}
         self._spellings = pa.array([spelling.get(i, b"") for i in range(max(spelling) + 2)])
+        self._encodings = Encodings(self._encode_words, pa.binary())
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of each whole text, as ``array<int>``. Null and empty text give none."""
@@ -83,19 +85,19 @@ class BytePairCodec:
 
         return F.arrow_udf(apply, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``struct<ids, decoded>``: :meth:`encode` and then :meth:`decode`, in one worker."""
+
+        def both(texts: pa.StringArray) -> pa.StructArray:
+            ids = self.encode_texts(texts)
+            return records(ids=ids, decoded=self.decode_ids(ids))
+
+        return text_function(both, "ids array<int>, decoded string", text)
+
     def encode_texts(self, texts: pa.StringArray) -> pa.ListArray:
         """:meth:`encode` for one batch."""
         words = split_words(texts, list(self._specials))
-        proposed = self.trie.longest_matches(words.distinct)
-        failed = self.merges.failing_rows(proposed)
-        merged = self.merges.merge(words.distinct.take(failed))
-        reserved = pa.array([[i] for i in self._specials.values()], proposed.type)
-        special = positions(words.distinct, pa.array(list(self._specials), pa.binary()))
-        chosen = np.arange(len(proposed))
-        chosen[failed] = len(proposed) + np.arange(len(failed))
-        chosen[special >= 0] = len(proposed) + len(merged) + special[special >= 0]
-        encodings = pa.concat_arrays([proposed, merged, reserved]).take(chosen)
-        return substitute(words.codes, words.edges, encodings)
+        return substitute(words.codes, words.edges, self._encodings.of(words.distinct))
 
     def decode_ids(self, rows: pa.ListArray) -> pa.StringArray:
         """:meth:`decode` for one batch."""
@@ -105,6 +107,17 @@ class BytePairCodec:
         texts = cut_bytes(text_bytes(tokens), offsets(tokens)[offsets(rows)], pa.binary())
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        proposed = self.trie.longest_matches(words)
+        failed = self.merges.failing_rows(proposed)
+        merged = self.merges.merge(words.take(failed))
+        reserved = pa.array([[i] for i in self._specials.values()], proposed.type)
+        special = positions(words, pa.array(list(self._specials), pa.binary()))
+        chosen = np.arange(len(proposed))
+        chosen[failed] = len(proposed) + np.arange(len(failed))
+        chosen[special >= 0] = len(proposed) + len(merged) + special[special >= 0]
+        return pa.concat_arrays([proposed, merged, reserved]).take(chosen)
+
 
 class Merges:
     """The merge rules ``(left, right, result)`` in rank order, and the id of each byte."""
@@ -274,6 +287,13 @@ def split_words(texts: pa.StringArray, specials: list[str]) -> Words:
     return Words.of(cut_bytes(data, cuts, pa.binary()), np.searchsorted(cuts, edges))
 
 
+def byte_alphabet() -> dict[int, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return dict(zip(printable, printable)) | dict(enumerate(others, 256))
+
+
 def _find_specials(texts: pa.StringArray, specials: list[str]) -> np.ndarray:
     """The start and end of each special token, in bytes from the start of the first text."""
     spans = []
@@ -289,13 +309,6 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """The byte that each character of a byte-level vocabulary stands for."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return dict(zip(printable, printable)) | dict(enumerate(others, 256))
-
-
 def _require_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -21,12 +21,13 @@ BACKFILL_LOADS = 2
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     codec = BytePairCodec(tokenizer_file(corpus.BYTE_TOKENIZER))
-    encoded = _documents(spark, tables).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = _documents(spark, tables).select("doc_id", codec.round_trip("text").alias("coded"))
+    decimal_ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -1,5 +1,6 @@
 """Splitting batches of texts into words, and choosing a vocabulary from word counts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,12 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.llm.arrays import cut_bytes, offsets, text_bytes
+from trailhouse.llm.arrays import cut_bytes, offsets, slices, text_bytes
 
 LETTER, MARK, NUMBER, WHITE_SPACE, OTHER = range(5)
 
 _WHITE_SPACE_PATTERN = r"[\t-\r\x{85}\pZ]"
 _LEVELS_PER_DOUBLING = 64
+_REMEMBERED_BYTES = 6 << 20
+_BYTES_PER_CALL = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,25 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), edges)
 
 
+class Encodings:
+    """The token ids that ``encode`` gives distinct words, remembered for a task's first words."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], kind: pa.DataType) -> None:
+        self._encode = encode
+        self._words, self._ids = pa.array([], kind), pa.array([], pa.list_(pa.int32()))
+
+    def of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        known = positions(words, self._words)
+        new = words.filter(known < 0)
+        parts = (new[part] for part in slices(np.diff(offsets(new)), _BYTES_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._encode, parts)])
+        place = np.where(known < 0, len(self._words) + np.cumsum(known < 0) - 1, known)
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(place)
+
+
 def spaced_words(texts: pa.StringArray) -> Words:
     """The runs of characters between ASCII white space."""
     trimmed = pc.ascii_trim_whitespace(texts)
