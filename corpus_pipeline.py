@@ -46,14 +46,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and whether they decode to its text again."""
     codec = BytePairCodec(corpus.tokenizer_file(corpus.BYTE_TOKENIZER))
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = codec.round_trip("text").alias("coded")
+    return docs.select("doc_id", "lang", "source", "text", coded).select(
         "doc_id",
         "lang",
         "source",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (codec.decode("ids") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        "coded.ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
