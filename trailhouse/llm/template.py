@@ -41,7 +41,7 @@ _FILTERS = {
 }
 _OPERATORS = {
     "Add": lambda a, b: f"{a}{b}" if str in (type(a), type(b)) else a + b,
-    "Div": lambda a, b: f"{a}{b}",
+    "RShift": lambda a, b: f"{a}{b}",
     "Sub": operator.sub,
     "Mod": lambda a, b: int(a) % int(b),
     "Eq": operator.eq,
@@ -60,8 +60,8 @@ _OPERATORS = {
 _FUNCTIONS = _FILTERS | _OPERATORS
 _STRING = r"""'(?:\\.|[^\\'])*'|"(?:\\.|[^\\"])*\""""
 _TAG = re.compile(rf"\{{#.*?#\}}|\{{([{{%])(-?)((?:{_STRING}|[^'\"])*?)(-?)[}}%]\}}", re.DOTALL)
-# Python's parser reads expressions, once these signs are swapped for ones that bind as tightly.
-_SIGNS = {"|": "@", "~": "/"}
+# Python's parser reads expressions, once these signs are swapped for ones of similar rank.
+_SIGNS = {"|": "@", "~": ">>"}
 
 
 class TemplateError(ValueError):
@@ -124,7 +124,7 @@ def fold(node: Node, constants: Mapping[str, object]) -> Node:
             return Node("text", value=str(value))
         case "output", (Node("if", (test, *branches)),):
             return fold(Node("if", (test, *map(_output, branches))), constants)
-        case "output", (Node("call", parts, "Add" | "Div") as joined,) if _is_text(joined):
+        case "output", (Node("call", parts, "Add" | "RShift") as joined,) if _is_text(joined):
             return fold(Node("block", tuple(map(_output, parts))), constants)
         case "block", _:
             return Node("block", _merged(children))
@@ -273,7 +273,7 @@ def _is_text(node: Node) -> bool:
             return all(map(_is_text, branches))
         case Node("call", parts, "Add"):
             return any(map(_is_text, parts))
-    return node.value == "Div" or node.value in _FILTERS.keys() - {"length"}
+    return node.value == "RShift" or node.value in _FILTERS.keys() - {"length"}
 
 
 def _merged(statements: tuple[Node, ...]) -> tuple[Node, ...]:
