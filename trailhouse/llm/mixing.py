@@ -59,11 +59,11 @@ def mix(
     cells = rows.groupBy(*targets).agg(tokens).orderBy(*targets).limit(max_cells + 1).toArrow()
     if len(cells) > max_cells:
         raise ValueError(f"{', '.join(targets)} combine in more than {max_cells} ways")
-    cell = cells.select(list(targets)).to_struct_array()
-    calibrated = pa.table({"_cell": cell, "probability": calibrate(cells, targets, token_share)})
-    lookup = F.broadcast(docs.sparkSession.createDataFrame(calibrated))
+    cells = cells.append_column("probability", [calibrate(cells, targets, token_share)])
+    cell = F.struct(*targets)
+    lookup = docs.sparkSession.createDataFrame(cells).select(cell.alias("_cell"), "probability")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(2**53)
-    return rows.join(lookup, F.struct(*targets) == F.col("_cell")).select(
+    return rows.join(F.broadcast(lookup), cell == F.col("_cell")).select(
         *rows.columns, "probability", (draw < F.col("probability")).alias("sampled")
     )
 
