@@ -122,29 +122,28 @@ def _sparse_rows(texts: pa.StringArray, features: pa.StringArray) -> tuple[np.nd
     return row, entries.astype(np.int32), np.sqrt(per_hundred)
 
 
-def _grades_by_feature(batch: pa.RecordBatch) -> dict:
-    """For each feature, the number of texts that have it and the sum of their grades."""
-    words, grades = letter_words(batch["text"]), batch["grade"].to_numpy()
+def _count_features(batch: pa.RecordBatch) -> dict:
+    """For each feature, the number of ``texts`` that have it, and of ``toxic`` ones among them."""
+    words, is_toxic = letter_words(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
     names = pa.concat_arrays(_word_features(words)).dictionary_encode()
     feature = names.indices.to_numpy().reshape(2, -1)[:, words.codes].astype(np.int64)
     pairs = np.sort(feature << 32 | owners(words.edges), axis=None)
     feature, row = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-    grade_sum = np.bincount(feature, grades[row]).astype(float)
-    return {"feature": names.dictionary, "texts": np.bincount(feature), "grade_sum": grade_sum}
+    toxic = np.bincount(feature[is_toxic[row]], minlength=len(names.dictionary))
+    return {"feature": names.dictionary, "texts": np.bincount(feature), "toxic": toxic}
 
 
 def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> pa.StringArray:
-    """The features whose texts' mean grade lies the most standard errors above that of all."""
+    """The features whose texts are above the lowest grade more often than chance explains."""
     if len(sizes) < 2:
         return pa.array([], pa.string())
-    grades, counts = np.array(list(sizes.items())).T
-    mean, variance = np.average(grades, weights=counts), np.cov(grades, fweights=counts, ddof=0)
-    texts = F.sum("texts")
-    excess = F.sum("grade_sum") - float(mean) * texts
+    marked = examples.select("text", (F.col("grade") > min(sizes)).alias("toxic"))
+    share, texts = 1 - sizes[min(sizes)] / sum(sizes.values()), F.sum("texts")
+    standard_errors = (F.sum("toxic") - share * texts) / F.sqrt(share * (1 - share) * (texts + 2))
     evidence = (
-        map_texts(examples, _grades_by_feature, "feature string, texts long, grade_sum double")
+        map_texts(marked, _count_features, "feature string, texts long, toxic long")
         .groupBy("feature")
-        .agg((excess / F.sqrt(float(variance) * (texts + 2))).alias("evidence"))
+        .agg(standard_errors.alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
     return heaviest(cut_lineage(evidence), "evidence", limit)["feature"].combine_chunks().sort()
