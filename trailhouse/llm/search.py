@@ -17,7 +17,7 @@ from trailhouse.session import shuffle_partitions
 TOP_K = 10
 SCALE = 1024
 SHARD_ROWS = 16_000
-BLOCK_QUERIES = 2_000
+BLOCK_QUERIES = 16_000
 
 _WINNERS = "query_id long, vec_id long, score long"
 
@@ -56,7 +56,8 @@ def top_k(
     """
     queries, corpus = _usable(queries), _usable(corpus)
     blocks = max(1, -(-queries.count() // block_queries))
-    shards = max(1, -(-corpus.count() // shard_rows))
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    shards = max(-(-cores // blocks), -(-corpus.count() // shard_rows))
     tasks = shuffle_partitions(corpus.sparkSession)
 
     def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
