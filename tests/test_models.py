@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import day, frame, raw, rows, search, sql_rows, visit
-from trailhouse.models import automation
+from trailhouse.errors import ConvergenceError
+from trailhouse.models import automation, k_means
 from trailhouse.models.forecast import forecast_searches
 from trailhouse.models.return_visits import predict_returns
 from trailhouse.models.search_location import impute_countries
@@ -56,6 +57,12 @@ def test_identical_visitors_share_one_segment(spark):
     assert [row.segment for row in segment_visitors(*feeds).collect()] == [0, 0, 0]
 
 
+def test_centres_that_still_move_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(k_means, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        k_means.cluster(spark.range(9).selectExpr("id", "array(id / 9) AS point"), "id", 2, 1)
+
+
 def test_the_forecast_beats_the_recent_mean(spark, medium):
     means = sql_rows(
         medium,
@@ -82,6 +89,16 @@ def test_the_forecast_ignores_outages_campaigns_stray_dates_and_the_future(spark
     assert [row.forecast for row in week] == pytest.approx([usual(n) for n in range(7)], rel=1e-3)
 
 
+def test_the_forecast_learns_a_weekend_country_from_a_history_that_ended_long_ago(spark):
+    start = day("2021-05-03")
+    dates = [start - dt.timedelta(back) for back in range(57, 401)]
+    report = [(date, "esp", None, 1_000) for date in dates]
+    report += [(date, "fra", None, 300) for date in dates if date.weekday() >= 5]
+    week = forecast_searches(frame(spark, REPORT_SCHEMA, report), start).orderBy("country", "date")
+    expected = [1_000] * 7 + [0] * 5 + [300] * 2
+    assert [row.forecast for row in week.collect()] == pytest.approx(expected, abs=0.01)
+
+
 def test_return_probabilities_beat_recency_and_any_constant_without_the_future(spark, medium):
     visits, searches = clean_feeds(spark, medium)
     found = models.return_visit_model(spark, medium).orderBy("visitor_id").toPandas()
@@ -123,6 +140,13 @@ def test_a_days_own_visits_do_not_affect_its_imputed_country(spark):
         assert rows(found) == rows([("1", actual, "fra"), ("3", actual, "esp")])
 
 
+def test_a_days_own_visits_do_not_count_towards_the_commonest_country(spark):
+    visits = [visit(2, "2021-01-01 10:00:00", "esp")] * 20
+    visits += [visit(3, "2021-01-02 10:00:00", country) for country in ("deu", "fra", "ita")] * 21
+    feeds = clean_both(raw(spark, visits, [search(3, "2021-01-02 11:00:00")]))
+    assert rows(impute_countries(*feeds).drop("date")) == rows([("3", "deu", "esp")])
+
+
 def test_machines_are_told_from_people(spark):
     pick, midnight = random.Random(0), dt.datetime(2021, 1, 1)
     habits = {

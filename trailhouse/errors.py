@@ -7,3 +7,7 @@ class IntegrityError(RuntimeError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the same table first. Nothing was added, and a new run is safe."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative method has not settled, so its result would be arbitrary."""

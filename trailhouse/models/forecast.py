@@ -1,73 +1,115 @@
 """A forecast of each country's daily searches."""
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.analytics.trends import country_days
 from trailhouse.session import cut_lineage
 
-HISTORY_DAYS = 56
-# A day whose total is this many times above or below its weekday's median teaches nothing.
+HALF_LIFE_DAYS = 28
+# A day is an outage or a campaign if its total is this many times above or below the median of
+# the same weekday in the weeks around it.
 UNUSUAL_FACTOR = 1.5
+WEEKS_AROUND = 4
+# However long ago the history ends, its trend changes a level by this factor at most.
+TREND_LIMIT = 10
 
+# Spark's weighted percentile takes whole numbers as weights.
+_WEIGHT_UNITS = 10**9
 
-def forecast_searches(report: DataFrame, start: dt.date, days: int = 7) -> DataFrame:
+
+def forecast_searches(
+    report: DataFrame, start: dt.date, days: int = 7, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """``forecast`` and ``actual`` searches for ``days`` dates from ``start``, per country.
 
-    A single country is too noisy to show a pattern, so the site's total is forecast from its
-    weekday levels and its growth, and each country gets its median share of that. Outages and
-    campaigns are left out of the history. Only dates before ``start`` affect a forecast.
+    The site's total is forecast from its weekday levels and its growth, and each country gets its
+    share of that weekday. Both are learned from all dates before ``start``, with weights that halve
+    every ``half_life`` days, apart from outages and campaigns. Later dates affect no forecast.
     """
     daily = cut_lineage(
         country_days(report.where(F.col("country").isNotNull())).select(
             "country", F.datediff("date", F.lit(start)).alias("day"), "searches"
         )
     )
-    day, searches = F.col("day"), F.zeroifnull("searches")
-    usual_days = _usual_days(daily.where(day.between(-HISTORY_DAYS, -1)))
-    calendar = (
-        daily.where(day < 0)
-        .select("country")
+    day, history = F.col("day"), daily.where(F.col("day") < 0)
+    usual_days = cut_lineage(_usual_days(history, half_life))
+    limit = F.lit(math.log(TREND_LIMIT))
+    trend = F.greatest(-limit, F.least(F.col("growth") * (day - F.col("centre")), limit))
+    return (
+        history.select("country")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(days - 1))))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("weekday", F.pmod(day, 7))
         .join(daily, ["country", "day"], "left")
-        .join(F.broadcast(usual_days.select("day", "total")), "day", "left")
-    )
-    share = F.median(searches / F.col("total")).over(Window.partitionBy("country"))
-    total = F.exp(F.col("level") + F.col("growth") * (day - F.col("centre")))
-    return (
-        calendar.withColumns({"share": share, "weekday": F.pmod(day, 7)})
-        .where(day >= 0)
+        .join(_weekday_shares(history, usual_days), ["country", "weekday"], "left")
         .join(F.broadcast(_weekday_pattern(usual_days)), "weekday", "left")
         .select(
             "country",
             F.date_add(F.lit(start), day).alias("date"),
-            searches.alias("actual"),
-            F.zeroifnull(F.col("share") * total).alias("forecast"),
+            F.zeroifnull("searches").alias("actual"),
+            F.zeroifnull(F.col("share") * F.exp(F.col("level") + trend)).alias("forecast"),
         )
     )
 
 
-def _usual_days(history: DataFrame) -> DataFrame:
-    """The site's ``total`` on each ordinary day: at most :data:`HISTORY_DAYS` rows."""
-    ratio = F.col("total") / F.percentile_approx("total", 0.5).over(Window.partitionBy("weekday"))
-    return (
+def _usual_days(history: DataFrame, half_life: float) -> DataFrame:
+    """The site's ``total`` and the ``weight`` of each ordinary day. The calendar bounds them."""
+    weeks = Window.partitionBy("weekday").orderBy("day").rowsBetween(-WEEKS_AROUND, WEEKS_AROUND)
+    usual = (
         history.groupBy("day", F.pmod("day", 7).alias("weekday"))
         .agg(F.sum("searches").alias("total"))
-        .withColumn("ratio", ratio)
+        .withColumn("ratio", F.col("total") / F.percentile_approx("total", 0.5).over(weeks))
         .where(F.col("ratio").between(1 / UNUSUAL_FACTOR, UNUSUAL_FACTOR))
     )
+    age = usual.agg(F.max("day")).scalar() - F.col("day")
+    weight = F.greatest(F.pow(0.5, age / half_life), F.lit(1e-100))
+    return usual.select("day", "weekday", "total", weight.alias("weight"))
 
 
 def _weekday_pattern(usual_days: DataFrame) -> DataFrame:
-    """Least squares on log totals, with one ``level`` per weekday and one daily ``growth``."""
+    """Weighted least squares on log totals: a ``level`` per weekday and one daily ``growth``."""
+    day, level, mass = F.col("day").cast("double"), F.log("total"), F.sum("weight")
     weekdays = usual_days.groupBy("weekday").agg(
-        F.avg(F.log("total")).alias("level"),
-        F.avg("day").alias("centre"),
-        F.regr_sxy(F.log("total"), "day").alias("covariation"),
-        F.regr_sxx(F.log("total"), "day").alias("variation"),
+        _mean(level).alias("level"),
+        _mean(day).alias("centre"),
+        (mass * (_mean(day * level) - _mean(day) * _mean(level))).alias("covariation"),
+        (mass * (_mean(day * day) - _mean(day) ** 2)).alias("variation"),
     )
-    growth = weekdays.agg(F.try_divide(F.sum("covariation"), F.sum("variation"))).scalar()
-    return weekdays.withColumn("growth", F.zeroifnull(growth))
+    growth = weekdays.agg(F.sum("covariation") / (F.sum("variation") + 1)).scalar()
+    return weekdays.withColumn("growth", growth)
+
+
+def _weekday_shares(history: DataFrame, usual_days: DataFrame) -> DataFrame:
+    """Each country's median ``share`` of the site's searches on each weekday.
+
+    Most countries are too noisy to show a week of their own. So the weekday medians are shrunk to
+    the overall median, and thus to the site's week, as far as chance explains their spread.
+    """
+    share, country = F.col("share"), Window.partitionBy("country")
+    median = F.percentile(share, 0.5, F.ceil(F.col("weight") * _WEIGHT_UNITS))
+    calendar = usual_days.agg(F.collect_list(F.struct(*usual_days.columns))).scalar()
+    sample_size = F.sum("weight") ** 2 / F.sum(F.col("weight") ** 2)
+    variance = _mean(share * share) - _mean(share) ** 2
+    weekdays = (
+        history.select("country")
+        .distinct()
+        .withColumn("calendar", calendar)
+        .select("country", F.inline("calendar"))
+        .join(history, ["country", "day"], "left")
+        .withColumn("share", F.zeroifnull("searches") / F.col("total"))
+        .withColumn("overall", median.over(country))
+        .groupBy("country", "weekday", "overall")
+        .agg(median.alias("own"), (math.pi / 2 * variance / sample_size).alias("noise"))
+    )
+    gap = F.col("own") - F.col("overall")
+    by_chance = F.try_divide(F.sum("noise").over(country), F.sum(gap * gap).over(country))
+    trust = F.least(F.greatest(1 - by_chance, F.lit(0.0)), F.lit(1.0))
+    return weekdays.select("country", "weekday", (F.col("overall") + trust * gap).alias("share"))
+
+
+def _mean(value: Column) -> Column:
+    return F.sum(F.col("weight") * value) / F.sum("weight")

@@ -10,11 +10,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.errors import ConvergenceError
+
 STARTS = 16
 # After the first passes, only the tightest few starts are worth refining.
 TRIAL_PASSES = 5
 FINALISTS = 3
-MAX_PASSES = 100
+MAX_PASSES = 300
 # Training ends when no centre of the tightest start moves farther than this.
 TOLERANCE = 0.01
 
@@ -22,7 +24,8 @@ TOLERANCE = 0.01
 def cluster(points: DataFrame, key: str, k: int, dimensions: int) -> DataFrame:
     """Add ``cluster``, from 0, to rows with a unique ``key`` and a standardised array ``point``.
 
-    ``points`` is read once per pass, so it should be stored or checkpointed.
+    ``points`` is read once per pass, so it should be stored or checkpointed. Raises
+    :class:`~trailhouse.errors.ConvergenceError` if the centres still move after ``MAX_PASSES``.
     """
     nearest = _nearest(k, dimensions)
     centres = np.zeros((STARTS, k, dimensions))
@@ -49,6 +52,8 @@ def cluster(points: DataFrame, key: str, k: int, dimensions: int) -> DataFrame:
         centres = centres[ranking]
         if passes >= TRIAL_PASSES and np.abs(centres[0] - before[ranking[0]]).max() <= TOLERANCE:
             break
+    else:
+        raise ConvergenceError(f"the centres still move after {MAX_PASSES} passes")
     final = points.withColumn("centres", _literal(centres[0]))
     return final.withColumn("cluster", nearest["cluster"]).drop("centres")
 

@@ -19,15 +19,22 @@ PENALTY = 0.001
 
 
 def predict_returns(
-    visits: DataFrame, searches: DataFrame, cut_off: dt.date, horizon: int = HORIZON_DAYS
+    visits: DataFrame,
+    searches: DataFrame,
+    cut_off: dt.date,
+    horizon: int = HORIZON_DAYS,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """The ``probability`` that each visitor seen before ``cut_off`` visits within ``horizon``.
 
     A logistic regression learns by moving the cut-off back by whole horizons, to where the
     outcome was already known. Nothing dated from ``cut_off`` on affects it; such visits only
     fill in ``returned``, so that the prediction can be scored.
+
+    ``training_periods`` is the number of earlier cut-offs, and so bounds the labelled rows at that
+    many per visitor. The features at each of them cover the visitor's whole history.
     """
-    shifts = [horizon * period for period in range(TRAINING_PERIODS + 1)]
+    shifts = [horizon * period for period in range(training_periods + 1)]
     snapshots = cut_lineage(_snapshots(visits, searches, cut_off, shifts, horizon))
     examples = snapshots.withColumns(
         {"features": array_to_vector("features"), "label": F.col("returned").cast("double")}

@@ -54,18 +54,22 @@ def _clues(visits: DataFrame, searches: DataFrame) -> DataFrame:
         for order in (F.asc("date"), F.desc("date"))
     )
     other_days = F.count(country).over(history) - country.isNotNull().cast("int")
-    commonest = (
+    days = cut_lineage(_visitor_days(visits, searches))
+    # A day's own visits can unseat only as many of the site's leaders as it has countries.
+    contenders = 1 + days.agg(F.zeroifnull(F.max(F.size("own")))).first()[0]
+    standings = (
         visits.where(country.isNotNull())
         .groupBy(country)
-        .count()
-        .agg(F.min(F.struct(-F.col("count"), country))["country"])
+        .agg(F.struct((-F.count("*")).alias("rank"), country).alias("standing"))
     )
-    days = _visitor_days(visits, searches).withColumns(
+    leaders = standings.orderBy("standing").limit(contenders)
+    ranked = leaders.agg(F.sort_array(F.collect_list("standing"))).scalar()
+    days = days.withColumn("ranked", ranked).withColumns(
         {
             "previous": F.last(country, ignorenulls=True).over(earlier),
             "next": F.last(country, ignorenulls=True).over(later),
             "other_days": F.least(other_days, F.lit(4)),
-            "commonest": commonest.scalar(),
+            "commonest": _leader_on_other_days()["country"],
             "fold": F.xxhash64("visitor_id") > 0,
         }
     )
@@ -76,21 +80,16 @@ def _clues(visits: DataFrame, searches: DataFrame) -> DataFrame:
 def _visitor_days(visits: DataFrame, searches: DataFrame) -> DataFrame:
     """Each day's ``actual_country``, the last ``country`` it names at all, and the ``usual`` one.
 
-    That is whichever of the visitor's two most visited countries has more visits on other days.
-    Visits without a valid time still say where a visitor was, so they count as one more day.
+    That is the visitor's most visited country on other days. ``own`` maps the day's countries to
+    their visits. Visits without a valid time still say where a visitor was, so they count as one
+    more day.
     """
     country, rows, time = F.col("country"), F.col("rows"), F.col("visit_start")
     history = Window.partitionBy("visitor_id")
     total = F.sum(rows).over(Window.partitionBy("visitor_id", "country"))
     standing = F.when(rows > 0, F.struct((-total).alias("rank"), country))
-    is_rival = country != F.col("leader.country")
-
-    def on_other_days(name: str) -> Column:
-        own_rows = F.sum(F.when(country == F.col(name)["country"], rows).otherwise(0))
-        rank = F.min(name)["rank"] + own_rows
-        return F.when(rank < 0, F.min(name).withField("rank", rank))
-
     latest = F.struct(-F.unix_seconds(time), country.isNull(), country)
+    usual = _leader_on_other_days()
     return (
         visits.unionByName(searches, allowMissingColumns=True)
         .where(is_individual(F.col("visitor_id")))
@@ -102,13 +101,29 @@ def _visitor_days(visits: DataFrame, searches: DataFrame) -> DataFrame:
         )
         .repartition("visitor_id")
         .withColumn("standing", standing)
-        .withColumn("leader", F.min("standing").over(history))
-        .withColumn("runner_up", F.min(F.when(is_rival, F.col("standing"))).over(history))
+        .withColumn("standings", F.collect_set("standing").over(history))
         .groupBy(*VISITOR_DAY)
         .agg(
             F.min(F.when(time.isNotNull(), latest))["country"].alias("actual_country"),
             F.max(F.when(rows > 0, F.struct(time, country)))["country"].alias("country"),
-            F.least(on_other_days("leader"), on_other_days("runner_up"))["country"].alias("usual"),
+            F.sort_array(F.first("standings")).alias("ranked"),
+            F.collect_list(F.when(rows > 0, F.struct(country, rows))).alias("own"),
             (F.sum("searches") > 0).alias("searched"),
         )
+        .withColumn("own", F.map_from_entries("own"))
+        .withColumn("usual", F.when(usual["rank"] < 0, usual["country"]))
+        .drop("ranked")
     )
+
+
+def _leader_on_other_days() -> Column:
+    """The first of ``ranked`` once the day's ``own`` visits are taken off their countries.
+
+    ``ranked`` is a sorted array of ``rank``, the negated number of visits, and ``country``.
+    """
+
+    def without_own(standing: Column) -> Column:
+        own = F.zeroifnull(F.try_element_at("own", standing["country"]))
+        return standing.withField("rank", standing["rank"] + own)
+
+    return F.array_min(F.transform(F.slice("ranked", 1, F.size("own") + 1), without_own))
