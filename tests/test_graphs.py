@@ -27,15 +27,16 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert roots == dict.fromkeys(range(1, 100), 0) | {201: 200, 202: 200}
 
 
-@pytest.mark.parametrize("edges_per_block", [1000, 30], ids=["one block", "several blocks"])
-def test_page_rank_of_a_random_graph(spark, edges_per_block):
+@pytest.mark.parametrize("shape", ["random", "chain into a ring"])
+def test_page_rank_at_its_defaults(spark, shape):
     pick, names = random.Random(0), [f"node {number}" for number in range(25)]
     weights = {tuple(pick.sample(names[:22], 2)): pick.randint(1, 9) for _ in range(45)}
+    if shape != "random":
+        weights = dict.fromkeys(zip(names[:6], [*names[1:6], names[3]]), 1)
     nodes = frame(spark, "node string", [(name,) for name in names])
     links = [(*pair, weight) for pair, weight in weights.items()]
-    edges = frame(spark, "source string, target string, weight int", links)
-    scores = page_rank(nodes, edges, damping=0.4, tolerance=1e-4, edges_per_block=edges_per_block)
-    assert dict(scores.collect()) == pytest.approx(stationary_shares(names, weights, 0.4), abs=1e-4)
+    scores = page_rank(nodes, frame(spark, "source string, target string, weight int", links))
+    assert dict(scores.collect()) == pytest.approx(stationary_shares(names, weights), abs=1e-12)
 
 
 @pytest.mark.parametrize("tables", ["odd", "small"], indirect=True)

@@ -1,10 +1,8 @@
 """Connected components and PageRank over an edge table with ``source`` and ``target``."""
 
-import math
-from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from trailhouse.operators.joins import salted_left_join
 from trailhouse.session import cut_lineage
 
 DAMPING = 0.85
-EDGES_PER_BLOCK = 500_000
+STEPS_PER_PASS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,63 +30,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-12,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12
 ) -> DataFrame:
-    """The long-run share of time, ``score``, that a random walker spends at each text ``node``.
+    """The long-run share of time, ``score``, that a random walker spends at each ``node``.
 
     With probability ``damping`` the walker follows an edge, chosen by ``weight``. Otherwise, and
     always from a node without edges, it jumps to any node. Since all jumps land uniformly, the
     scores are proportional to the solution of ``score = 1 + damping * inflow``.
 
-    That is solved by block Jacobi iteration. Nodes are hashed into blocks of bounded size; a join
-    carries scores between blocks, and each block settles its inner edges in one task. It never
-    needs more passes than power iteration, and far fewer while there are few blocks.
+    Each step towards it is a join and an aggregation, and several share one checkpoint. The next
+    pass starts from the blend of those steps that has the least residual (reduced rank
+    extrapolation), for as long as that does better than plain steps are sure to. The summed error
+    of the result is below ``tolerance``.
     """
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    flows = cut_lineage(edges.join(outflows, "source").select("source", "target", share))
-    blocks = 1 + (flows.count() + nodes.count()) // edges_per_block
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    is_inner = block("source") == block("target")
-    inner, crossing = flows.where(is_inner), flows.where(~is_inner)
-    settle = _block_solver(steps=math.ceil(math.log(tolerance * (1 - damping), damping)))
-    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    # A loop without a share carries each node's earlier scores through the steps of a pass.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    moves = salted_left_join(edges, outflows, ["source"], "target").select(*loops.columns, share)
+    flows = cut_lineage(moves.unionByName(loops, allowMissingColumns=True))
+
+    names = [f"score_{step}" for step in range(STEPS_PER_PASS + 1)]
+    residuals = [F.col(after) - F.col(before) for before, after in zip(names, names[1:])]
+    scores, blending, promised = nodes.select("node", F.lit(1.0).alias(names[0])), True, np.inf
     while True:
-        received = crossing.join(scores, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
-        )
-        scores = cut_lineage(
-            scores.select("node", "score")
-            .unionByName(received, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("score").alias("before"), F.zeroifnull(F.sum("inflow")).alias("inflow"))
-            .groupBy(block("node"))
-            .cogroup(inner.groupBy(block("target")))
-            .applyInPandas(settle, "node string, before double, score double")
-        )
-        total, moved = scores.selectExpr("sum(score)", "sum(abs(score - before))").first()
-        if blocks == 1 or moved * damping / (1 - damping) <= tolerance * total:
-            return scores.select("node", (F.col("score") / total).alias("score"))
-
-
-def _block_solver(steps: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        position = pd.Index(nodes["node"]).get_indexer
-        source, target = position(edges["source"]), position(edges["target"])
-        share = edges["share"].to_numpy(dtype=float)
-        score = given = 1 + nodes["inflow"].to_numpy(dtype=float)
-        for _ in range(steps):
-            score = given + np.bincount(target, share * score[source], minlength=len(nodes))
-        return nodes[["node", "before"]].assign(score=score)
-
-    return settle
+        steps = cut_lineage(reduce(partial(_step, flows), names[1:], scores))
+        total, moved = steps.agg(F.sum(names[-1]), F.sum(F.abs(residuals[-1]))).first()
+        if not total or moved * damping / (1 - damping) <= tolerance * total / 2:
+            return steps.select("node", (F.col(names[-1]) / F.lit(total)).alias("score"))
+        blending, promised = blending and moved <= promised, moved * damping**STEPS_PER_PASS
+        start = F.col(names[0]) + _best_blend(steps, residuals) if blending else F.col(names[-1])
+        scores = steps.select("node", start.alias(names[0]))
+
+
+def _step(flows: DataFrame, scores: DataFrame, name: str) -> DataFrame:
+    """``scores`` with one more column: the step that follows from its last."""
+    earlier = scores.columns[1:]
+    carried = [F.max(F.when(F.isnull("share"), F.col(old))).alias(old) for old in earlier]
+    inflow = F.zeroifnull(F.sum(F.col("share") * F.col(earlier[-1])))
+    sent = flows.join(scores.withColumnRenamed("node", "source"), "source")
+    return sent.groupBy(F.col("target").alias("node")).agg(*carried, (1 + inflow).alias(name))
+
+
+def _best_blend(steps: DataFrame, residuals: list[Column]) -> Column:
+    """The combination of residuals that, added to the first scores, leaves the least squares."""
+    terms = [before - after for before, after in zip(residuals, residuals[1:])]
+    products = [F.sum(a * b) for a in terms for b in (*terms, residuals[0])]
+    sums = np.reshape(steps.agg(*products).first(), (len(terms), -1))
+    weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-14)
+    return sum(weight * residual for weight, residual in zip(weights.tolist(), residuals))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
