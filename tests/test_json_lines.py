@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from trailhouse.feeds import SEARCHES
-from trailhouse.functions.json_lines import field_types, outline, parse_variant
+from trailhouse.functions.json_lines import field_types, outline, parse_variant, scalars
 from trailhouse.sources.landing import parse_lines
 
 SOUND_LINES = [
@@ -20,9 +20,11 @@ SOUND_LINES = [
     '{"Visitor_id": 1, "": "ß", "corrupt_record": "x", "source_file": "y", "search_text": "[1"}',
     '{"search_text": "' + "\\n1" * 20_000 + '", "visitor_id": 1.0}',
     "{}",
+    r'{"n": "n1", "s": ["[s]", -0.10, {"\"n2\"": 1E+2, "": {}}], "n": {"t": true}, "\u00e9": "\\"}',
 ]
 UNSOUND_LINES = ["null", "12", '"text"', "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{}}", "\f"]
 UNSOUND_LINES += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', "{a: 1}"]
+UNSOUND_LINES += ['{"visitor_id":"7"},{"_end_of_line":1}]} junk']
 
 
 class Number(str):
@@ -52,7 +54,7 @@ def lines(spark):
     pick = random.Random(0)
     texts = SOUND_LINES + UNSOUND_LINES
     for _ in range(3000):
-        line = pick.choice(SOUND_LINES[:6])
+        line = pick.choice([*SOUND_LINES[:6], SOUND_LINES[-1]])
         at = pick.randrange(1, len(line))
         inserted = pick.choice(["", *'{}[]",:\\ 0.e-'])
         texts.append(line[:at] + inserted + line[at + pick.choice([0, 1, 1, 2, 999]) :])
@@ -74,6 +76,21 @@ def test_fields_are_kept_as_written_and_anything_else_is_corrupt(lines):
                 assert row[field] == value, row.original
 
 
+def test_undeclared_fields_keep_their_types_and_spelling(lines):
+    for row in parse_lines(lines, SEARCHES).collect():
+        fields = expected_object(row.original) or {}
+        expected = {name: value for name, value in fields.items() if name not in SEARCHES.fields}
+        assert expected_object(row.other_fields or "") == (expected or None), row.original
+        if expected:
+            assert json.loads(row.other_fields).items() <= json.loads(row.original).items()
+
+
+def test_scalars_are_listed_by_path(spark):
+    document = F.lit(r'{"a": [1.50, null, {"b": "x", "b": "\n"}], "c": false, "d": {}}')
+    found = spark.range(1).select(F.inline(scalars(document))).collect()
+    assert found == [("a.0", "1.50"), ("a.2.b", "\n"), ("c", "false")]
+
+
 def test_field_types(lines):
     for line, found in lines.select("original", field_types(outline(lines.line_text))).collect():
         expected = expected_object(line)

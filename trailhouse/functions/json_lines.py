@@ -4,16 +4,22 @@ Spark's JSON reader is more forgiving than a raw zone can afford. It silently dr
 follows the first value of a line, and turns a top-level array into any number of rows.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import secrets
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
 from trailhouse.feeds import text_schema
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_line"
+# A sender who knew the end mark could pass off a line with text after its object as complete.
+_END = f"end_{secrets.token_hex(8)}"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
@@ -43,8 +49,56 @@ def numbers_as_written(line: Column, fields: Sequence[str]) -> Column:
     )
 
 
+def other_fields(line: Column, declared: Sequence[str]) -> Column:
+    """A well-formed line's undeclared fields as the text of one object; null if it has none.
+
+    Values keep their types and nesting, and numbers their spelling. To that end strings gain a
+    leading "s", and numbers become strings with a leading "n", for as long as the line is parsed.
+    """
+    tagged = F.regexp_replace(_tag_strings(line), _NEXT_NUMBER, '$1"n$2"')
+    entries = F.map_entries(F.from_json(tagged, MapType(StringType(), StringType()), _STRICT))
+    others = F.filter(entries, lambda entry: ~entry["key"].isin([f"s{name}" for name in declared]))
+
+    def member(entry: Column) -> Column:
+        value = F.when(entry["value"].rlike("^[sn]"), _quoted(entry["value"]))
+        value = F.coalesce(value, entry["value"], F.lit("null"))
+        return F.concat(_quoted(entry["key"]), F.lit(":"), value)
+
+    members = F.array_join(F.transform(_last_entries(others), member), ",")
+    untagged = F.regexp_replace(members, f'(")s({_STRING_BODY}")|"n([^"]++)"', "$1$2$3")
+    has_others = F.size(F.array_except(F.json_object_keys(line), F.lit(list(declared)))) > 0
+    return F.when(has_others, F.concat(F.lit("{"), untagged, F.lit("}")))
+
+
+def scalars(document: Column) -> Column:
+    """An array of ``(path, value)`` for each non-null scalar in JSON text, at any depth.
+
+    A path joins names and array positions with dots. Strings are unescaped, numbers and booleans
+    are as written, and of a repeated name the last counts.
+    """
+
+    def leaves(text: str | None) -> Iterator[tuple[str, str]]:
+        waiting = [((), json.loads(text, parse_int=str, parse_float=str))] if text else []
+        while waiting:
+            path, value = waiting.pop()
+            if isinstance(value, (dict, list)):
+                children = value.items() if isinstance(value, dict) else enumerate(value)
+                waiting += reversed([((*path, str(step)), child) for step, child in children])
+            elif value is not None:
+                yield ".".join(path), value if isinstance(value, str) else json.dumps(value)
+
+    def flatten(texts: pa.Array) -> pa.Array:
+        pairs = pa.list_(pa.struct({"path": pa.string(), "value": pa.string()}))
+        return pa.array([list(leaves(text)) for text in texts.to_pylist()], pairs)
+
+    return F.arrow_udf(flatten, "array<struct<path: string, value: string>>")(document)
+
+
 def parse_variant(line: Column) -> Column:
-    """The whole object, nested values and types included; null if the line is malformed."""
+    """The whole object, nested values and types included; null if the line is malformed.
+
+    Of a name repeated in a nested object the last counts, if ``REPEATED_KEYS_SETTING`` is on.
+    """
     fields = _parse_whole_line(line, MapType(StringType(), VariantType()))
     return F.to_variant_object(F.map_from_entries(_last_entries(F.map_entries(fields))))
 
@@ -52,8 +106,7 @@ def parse_variant(line: Column) -> Column:
 def outline(line: Column) -> Column:
     """A line without its values, for :func:`field_types`. Most lines of a file share one."""
     # Read as text, "1" and 1 would look alike, so every string first gains a leading "s".
-    tagged = F.regexp_replace(line, f'"({_STRING_BODY})"', '"s$1"')
-    fields = _parse_whole_line(tagged, MapType(StringType(), StringType()))
+    fields = _parse_whole_line(_tag_strings(line), MapType(StringType(), StringType()))
     return F.map_entries(F.transform_values(fields, lambda _, value: value.substr(1, 1)))
 
 
@@ -68,6 +121,14 @@ def field_types(line_outline: Column) -> Column:
     )
 
 
+def _tag_strings(line: Column) -> Column:
+    return F.regexp_replace(line, f'"({_STRING_BODY})"', '"s$1"')
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def _tagged_type(initial: Column) -> Column:
     return (
         F.when(initial.isNull(), "null")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Collection, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +13,20 @@ from pyspark.sql import functions as F
 
 from trailhouse.feeds import FEEDS, Feed, for_each_feed, stack, text_schema
 from trailhouse.functions.filenames import DELIVERY_MARK, batch_token, scanned_file_name
-from trailhouse.functions.json_lines import is_blank, numbers_as_written, parse_object
+from trailhouse.functions.json_lines import is_blank, numbers_as_written, other_fields, parse_object
+from trailhouse.session import run_together, work_folder
 from trailhouse.sources.parquet import empty_table
 from trailhouse.sources.paths import LakePath, escape_glob
 
+log = logging.getLogger(__name__)
+
 # By default a file stream ignores files a week older than the newest one it has seen, and takes
 # a backlog of any size in one micro-batch.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": 256 * 2**30}
 
-# Spark never reads files with such names; by convention they are still being written.
-_HIDDEN_PREFIXES = (".", "_")
-_COPY_IN_PROGRESS = "._COPYING_"
+# Spark's readers skip files with such names, or fail on them.
+_UNREADABLE_NAME = r"^[._]|:|\._COPYING_$"
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 
 _LISTING = pa.schema(
     {"file_name": pa.string(), "folder": pa.string(), "modified_at": pa.timestamp("us", "UTC")}
@@ -33,10 +39,16 @@ def is_delivery() -> Column:
     return in_landing & F.col("file_name").contains(DELIVERY_MARK)
 
 
+def name_table(spark: SparkSession, file_names: Collection[str]) -> DataFrame:
+    """File names as a frame with the column ``source_file``."""
+    return spark.createDataFrame(pa.table({"source_file": pa.array(list(file_names), pa.string())}))
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Replace ``line_text`` by the feed's fields as uncleaned text, and ``corrupt_record``.
+    """Replace ``line_text`` by the feed's fields as uncleaned text.
 
-    Blank lines give no row. A malformed line gives null fields and keeps its text.
+    Undeclared fields are kept as one JSON object in ``other_fields``. Blank lines give no row. A
+    malformed line gives null fields and keeps its text in ``corrupt_record``.
     """
     line = F.col("line_text")
     parsed = lines.where(~is_blank(line)).withColumns(
@@ -51,6 +63,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return parsed.select(
         *map(value, feed.fields),
         *(name for name in lines.columns if name != "line_text"),
+        F.when(F.col("parsed").isNotNull(), other_fields(line, feed.fields)).alias("other_fields"),
         F.when(F.col("parsed").isNull(), line).alias("corrupt_record"),
     )
 
@@ -64,33 +77,48 @@ class LandingFolder:
         self.folder = LakePath(spark, landing) / feed.name
 
     def waiting(self) -> list[str]:
-        """The names of the deliveries that are in the folder now."""
-        return sorted(
-            entry.name
-            for entry in self.folder.entries()
-            if not entry.is_folder
-            and DELIVERY_MARK in entry.name
-            and not entry.name.startswith(_HIDDEN_PREFIXES)
-            and not entry.name.endswith(_COPY_IN_PROGRESS)
-        )
+        """The names of the deliveries that are in the folder now.
+
+        One whose name the file system itself can't handle is logged as an error and left there.
+        """
+        files = [entry.name for entry in self.folder.entries() if not entry.is_folder]
+        names = {name for name in files if DELIVERY_MARK in name}
+        for name in sorted(filter(_needs_stand_in, names)):
+            if not (self.folder / name).can_be_opened():
+                log.error("%s can't be opened and is not loaded; rename it", self.folder / name)
+                names.remove(name)
+        return sorted(names)
 
     def lines(self, file_names: Sequence[str]) -> DataFrame:
-        """``source_file`` and ``line_text`` of the named files; large files are read in splits."""
-        if not file_names:
-            return empty_table(self.spark, text_schema("source_file", "line_text"))
-        paths = [escape_glob(str(self.folder / name)) for name in file_names]
-        return _named_lines(self.spark.read.text(paths))
+        """``source_file`` and ``line_text`` of the named files; large files are read in splits.
+
+        A file whose name Spark refuses is read from a copy in the shared working folder.
+        """
+        lines = self._text([self.folder / name for name in file_names if not _needs_stand_in(name)])
+        if refused := list(filter(_needs_stand_in, file_names)):
+            work = LakePath(self.spark, work_folder(self.spark, "stand-ins"))
+            copies = {self.folder / name: work / _stand_in_name(name) for name in refused}
+            run_together(self.spark, [partial(file.copy_to, to) for file, to in copies.items()])
+            original = F.url_decode(F.substr("source_file", F.lit(2)))
+            lines = lines.union(self._text(copies.values()).withColumn("source_file", original))
+        return lines
 
     def read(self) -> DataFrame:
         """The rows of all waiting files."""
         return parse_lines(self.lines(self.waiting()), self.feed)
 
     def stream(self) -> DataFrame:
-        """The rows of each file as it arrives, however old its modification time."""
+        """The :meth:`lines` of each new path whose name Spark can read, however old the file."""
+        # Only a recursive lookup keeps Spark from taking a key=value subfolder for a partition.
         reader = self.spark.readStream.options(
-            pathGlobFilter=f"*{DELIVERY_MARK}*", **FILE_STREAM_OPTIONS
+            pathGlobFilter=f"*{DELIVERY_MARK}*", recursiveFileLookup=True, **FILE_STREAM_OPTIONS
         )
-        return parse_lines(_named_lines(reader.text(str(self.folder.create_folder()))), self.feed)
+        depth = re.sub(_SCHEME_AND_HOST, "", self.folder.qualified()).count("/")
+        path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+        is_direct = F.regexp_count(path, F.lit("/")) == depth + 1
+        is_readable = ~scanned_file_name().rlike(_UNREADABLE_NAME)
+        text = reader.text(str(self.folder.create_folder()))
+        return _named_lines(text.where(is_direct & is_readable))
 
     def archive(self, file_names: Sequence[str], archive: str) -> None:
         """Move files to ``<archive>/<feed>/``, keeping any earlier copy of the same name."""
@@ -102,6 +130,11 @@ class LandingFolder:
             self.folder.move_children(remaining - taken, target)
             remaining, copy = taken, copy + 1
 
+    def _text(self, files: Collection[LakePath]) -> DataFrame:
+        if not files:
+            return empty_table(self.spark, text_schema("source_file", "line_text"))
+        return _named_lines(self.spark.read.text([escape_glob(str(file)) for file in files]))
+
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The uncleaned rows of both feeds' waiting files. Fields of the other feed are null."""
@@ -111,14 +144,15 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return rows.select("feed", "source_file", token, *fields, "corrupt_record")
 
 
-def list_feed_files(spark: SparkSession, landing: str, archive: str) -> DataFrame:
-    """``file_name``, ``folder`` and ``modified_at`` of each file in landing or archive.
+def list_feed_files(spark: SparkSession, landing: str, archive: str | None = None) -> DataFrame:
+    """``file_name``, ``folder`` and ``modified_at`` of each file in landing or in any archive.
 
     ``folder`` is the feed's name, or ``archive/`` and the feed's name.
     """
     files = [
         {"file_name": entry.name, "folder": label + feed.name, "modified_at": entry.modified_at}
         for label, root in (("", landing), ("archive/", archive))
+        if root
         for feed in FEEDS
         for entry in (LakePath(spark, root) / feed.name).entries()
         if not entry.is_folder
@@ -136,5 +170,14 @@ def read_landing_lines(spark: SparkSession, landing: str) -> DataFrame:
     return lines.withColumnsRenamed({"feed": "folder", "source_file": "file_name"})
 
 
+def _needs_stand_in(name: str) -> bool:
+    return bool(re.search(_UNREADABLE_NAME, name))
+
+
+def _stand_in_name(name: str) -> str:
+    """A letter, then the name with a few signs percent-encoded. The extension is kept."""
+    return "x" + re.sub(r"[%+:]|_$", lambda sign: f"%{ord(sign[0]):02X}", name)
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(scanned_file_name().alias("source_file"), F.col("value").alias("line_text"))

@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from trailhouse.errors import ConcurrentWriteError
@@ -33,7 +35,7 @@ class Entry:
 
 
 class LakePath:
-    """A file or folder, in the manner of :class:`pathlib.Path`. It never carries table rows."""
+    """A file or folder, in the manner of :class:`pathlib.Path`."""
 
     def __init__(self, spark: SparkSession, path: str, parent: LakePath | None = None) -> None:
         self.spark = spark
@@ -63,6 +65,20 @@ class LakePath:
         """Whether anything is at this path."""
         return self._system.exists(self._path)
 
+    def can_be_opened(self) -> bool:
+        """Whether the file system lets this file be read."""
+        try:
+            self._system_for(self).open(self._path).close()
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
+    def copy_to(self, target: LakePath) -> None:
+        """Stream this file into the new file ``target``."""
+        source, settings = self._system_for(self), self._system.getConf()
+        files = self._java("org.apache.hadoop.fs.FileUtil")
+        files.copy(source, self._path, target._system, target._path, False, False, settings)
+
     def create_folder(self) -> LakePath:
         """Make sure that this folder exists, and return it."""
         self._system.mkdirs(self._path)
@@ -70,7 +86,12 @@ class LakePath:
 
     def names(self) -> list[str]:
         """The sorted names directly in this folder; none if it doesn't exist."""
-        return sorted(status.getPath().getName() for status in self._statuses())
+        if not self.exists():
+            return []
+        # Joined in the JVM, since each call into it costs more than listing a file.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._statuses())
+        joined = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def entries(self) -> list[Entry]:
         """What lies directly in this folder; nothing if it doesn't exist."""
@@ -115,6 +136,14 @@ class LakePath:
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Write a small file, which must not exist yet."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def read_record(self) -> str:
         """The text that :meth:`write_record` left here."""
         return (self / _RECORD).read_text()
@@ -126,11 +155,7 @@ class LakePath:
         whereas a folder that comes second ends up inside the first.
         """
         draft = LakePath(self.spark, f"{self._text}.draft-{uuid.uuid4().hex}")
-        stream = self._system.create((draft / _RECORD)._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        (draft / _RECORD).write_text(text)
         if not self._system.rename(draft._path, self._path) or (self / draft.name).exists():
             raise ConcurrentWriteError(f"another run wrote {self} first")
 
@@ -139,13 +164,19 @@ class LakePath:
         return self._hadoop_path(self._text)
 
     def _java(self, name: str) -> JavaClass:
-        return getattr(self.spark._jvm, name)
+        return JavaClass(name, self.spark.sparkContext._gateway._gateway_client)
 
     def _statuses(self) -> Iterable[JavaObject]:
         return self._system.listStatus(self._path) if self.exists() else ()
 
+    def _system_for(self, *paths: LakePath) -> JavaObject:
+        """Hadoop's local file system can't name the checksum file of a name with a colon."""
+        if any(":" in path.name for path in paths) and self.qualified().startswith("file:"):
+            return self._system.getRawFileSystem()
+        return self._system
+
     def _rename(self, target: LakePath) -> None:
-        if not self._system.rename(self._path, target._path):
+        if not self._system_for(self, target).rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
 
