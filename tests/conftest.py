@@ -31,13 +31,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small() -> str:
     """The smallest of the generated data sets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """A generated data set that is large enough to measure estimates and models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +56,9 @@ def empty(tmp_path_factory) -> str:
 def tables(request) -> str:
     """The folder of tables that a test's indirect parameter names."""
     return request.getfixturevalue(request.param)
+
+
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

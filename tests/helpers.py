@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,4 +116,19 @@ def plan(result: DataFrame) -> str:
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+    """The files of the tables below ``folder``, without manifests and the log of runs."""
+    files = folder.rglob("*.parquet")
+    return {file for file in files if not {"_manifest", "run_log"} & set(file.parts)}
+
+
+def stored_rows(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def spoil(folder: Path, *patterns: str) -> None:
+    """Overwrite the data files of matching subfolders, so that a job fails if it opens one."""
+    for pattern in patterns:
+        files = list(folder.rglob(f"{pattern}/*.parquet"))
+        assert files
+        for file in files:
+            file.write_text("made-up junk in the place of a Parquet file")

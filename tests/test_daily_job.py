@@ -1,16 +1,21 @@
 """From JSON files to the CSV report and back out again, mostly through the command line."""
 
+import json
+
 import pytest
 
 from tests import sample
-from tests.helpers import crash_at, data_files, day, deliver, rows, search, visit
-from trailhouse.cli import main
+from tests.helpers import crash_at, data_files, day, deliver, rows, search, spoil, visit
+from trailhouse.cli import LIVE_TABLES, main
 from trailhouse.errors import IntegrityError
-from trailhouse.feeds import FEEDS, SEARCHES
+from trailhouse.feeds import FEEDS, SEARCHES, VISITORS
+from trailhouse.operators.star import report_from_facts
 from trailhouse.plans.daily import run_daily_job
 from trailhouse.plans.lake import Lake
+from trailhouse.plans.restore import restore_from_archive
+from trailhouse.sources.paths import LakePath
 from trailhouse.sources.report_csv import read_report
-from trailhouse.sources.versioned import Change
+from trailhouse.sources.versioned import Change, Load
 from trailhouse.sources.zones import CuratedZone
 from trailhouse.streaming.report import LiveReport
 
@@ -40,6 +45,11 @@ class Site:
     def command(self, line, *folders):
         main([*line.split(), *(f"--{name}={self.folders[name]}" for name in ("lake", *folders))])
 
+    def live_report(self):
+        self.command("watch --once", "landing", "archive")
+        self.command("live report --once")
+        return rows(LiveReport(self.spark, f"{self.folders['lake']}/live/report").read())
+
 
 @pytest.fixture
 def site(spark, tmp_path):
@@ -65,6 +75,42 @@ def test_reruns_write_nothing_and_a_late_visit_corrects_only_its_date(spark, sit
     shown = capsys.readouterr().out
     assert "prt" in shown and "fra" not in shown
 
+    visitor_runs = site.lake.runs.read().where("feed = 'visitors'").orderBy("run").drop("feed")
+    assert visitor_runs.collect() == [
+        (1, 1, 0, 7, 2, 7, 7, 8, 1),
+        (2, 0, 0, 0, 0, 7, 7, 8, 0),
+        (3, 1, 0, 1, 1, 8, 8, 8, 1),
+    ]
+    for line in ("rebalance --ranges=2", "verify", "runs"):
+        site.command(line)
+    assert "report_total" in capsys.readouterr().out
+    assert site.lake.warehouse.visitors.table.partitions == ["1", "2"]
+
+
+def test_a_run_opens_only_the_batches_and_dates_that_it_changes(site):
+    site.deliver("visitors", "v-20210301.json", [visit(6, "2021-03-01 09:00:00", "prt", "li")])
+    site.run()
+    site.command("curate")
+    stored_dates = ["date=2021-01-*", "date=__HIVE_DEFAULT_PARTITION__"]
+    spoil(site.root / "lake" / "raw", "batch_ts=202101*")
+    spoil(site.root / "lake" / "warehouse", *stored_dates)
+    spoil(site.root / "lake" / "curated", *stored_dates)
+    assert site.run() == rows(sample.REPORT)
+
+    site.deliver("searches", "s-20210302.json", [search(6, "2021-03-01 10:00:00"), search(6, None)])
+    added = [(day("2021-03-01"), "prt", "li", 1), (None, None, None, 2)]
+    assert site.run() == rows([*sample.REPORT[:-1], *added])
+    site.command("curate")
+    assert site.lake.curated[SEARCHES].read([day("2021-03-01")]).count() == 1
+
+
+def test_withdrawing_undated_rows_opens_no_other_batch(site):
+    site.deliver("searches", "s-20210302.json", [search(6, "2021-03-01 10:00:00"), search(6, None)])
+    site.run()
+    spoil(site.root / "lake" / "raw", "batch_ts=202101*")
+    site.command("withdraw 20210302")
+    assert rows(site.lake.report.read()) == rows(sample.REPORT)
+
 
 def test_a_run_that_stops_between_the_facts_is_finished_by_the_next(site):
     with crash_at(Change, "commit", lambda change, *_: change.table.folder.name == "fact_searches"):
@@ -85,7 +131,7 @@ def test_a_withdrawn_batch_leaves_every_table_and_can_be_delivered_again(site):
     site.command("curate")
     untouched = [name for name in site.lake.report.data_folders() if name.endswith("2021-01-27")]
 
-    with crash_at(CuratedZone, "append"):
+    with crash_at(CuratedZone, "swap"):
         site.command("withdraw 20210301")
     for token in ("20210301", "20210301", "absent"):
         site.command(f"withdraw {token}")
@@ -98,11 +144,73 @@ def test_a_withdrawn_batch_leaves_every_table_and_can_be_delivered_again(site):
     assert site.run() == rows(CORRECTED)
 
 
-def test_streams_carry_files_from_landing_to_the_live_report(spark, site):
-    site.command("watch --once", "landing", "archive")
-    site.command("live report --once")
-    live = LiveReport(spark, f"{site.folders['lake']}/live/report")
-    assert rows(live.table.read()) == rows(sample.REPORT)
+def test_the_live_report_survives_compaction_withdrawal_and_redelivery(site):
+    site.deliver("visitors", "v-20210301.json", [LATE_VISIT | {"country": "wrong"}])
+    site.deliver("searches", "s-20210301.json", [search(6, None)])
+    loaded = site.live_report()
+    assert (day("2021-01-28"), "wrong", "li", 1) in loaded and (None, None, None, 2) in loaded
+
+    with crash_at(LakePath, "move_to"):
+        site.command("compact")
+    assert site.live_report() == loaded
+    raw = site.root / "lake" / "raw"
+    site.command(f"compact --target={site.root}/compacted")
+    raw.rename(site.root / "uncompacted")
+    (site.root / "compacted").rename(raw)
+    assert site.live_report() == loaded
+
+    site.command("withdraw 20210301")
+    with crash_at(LiveReport, "apply"):
+        site.live_report()
+    assert site.live_report() == rows(sample.REPORT)
+    site.deliver("visitors", "v-20210301.json", [LATE_VISIT])
+    assert site.live_report() == site.live_report() == rows(CORRECTED)
+    assert site.lake.raw[VISITORS].read().count() == 8
+
+
+def test_the_other_live_tables_forget_a_withdrawn_batch_too(spark, site):
+    site.deliver("visitors", "v-20210301.json", [LATE_VISIT])
+    site.deliver("searches", "s-20210301.json", [search(6, "2021-01-28 12:01:00")])
+    site.command("poll", "landing")
+    others = sorted(LIVE_TABLES.keys() - {"report"})
+    for change in ("compact", "withdraw 20210301"):
+        site.command(change)
+        for name in others:
+            site.command(f"live {name} --once")
+    for name in others:
+        live = LIVE_TABLES[name](spark, f"{site.folders['lake']}/live/{name}")
+        if name == "warehouse":
+            assert rows(report_from_facts(live.warehouse.read().facts)) == rows(sample.REPORT)
+        else:
+            fresh = LIVE_TABLES[name](spark, str(site.root / name))
+            fresh.apply(fresh.select(site.lake.read_raw()), Load("test"))
+            assert rows(live.read()) == rows(fresh.read())
+
+
+def test_restoring_rewrites_only_damaged_batches_and_brings_back_no_withdrawn_one(site):
+    def restore():
+        outcomes = restore_from_archive(site.lake, site.folders["archive"])
+        return rows(outcomes.select("source_file", "outcome", "rows_before", "rows_after"))
+
+    site.deliver("visitors", "v-20210301.json", [LATE_VISIT])
+    site.run()
+    site.command("withdraw 20210301")
+    raw = site.root / "lake" / "raw"
+    (raw / "searches" / "batch_ts=20210128").rename(site.root / "lost")
+    visits, intact = data_files(raw / "visitors"), ("v-20210127.json", "intact", 7, 7)
+    assert restore() == rows([intact, ("s-20210128.json", "restored", 0, 7)])
+    assert restore() == rows([intact, ("s-20210128.json", "intact", 7, 7)])
+    assert data_files(raw / "visitors") == visits
+    assert site.run() == rows(sample.REPORT)
+    site.command("verify")
+
+
+def test_undeclared_fields_reach_the_facts(site):
+    extra = {"device": {"width": 480}, "date": "mine", "visitorkey": [1.5, None]}
+    site.deliver("visitors", "v-20210301.json", [{"visitor_id": 77} | extra])
+    site.run()
+    (row,) = site.lake.warehouse.facts[VISITORS].read().where("visitor_id = '77'").collect()
+    assert (json.loads(row.other_fields), row.date) == (extra, None)
 
 
 def test_undeclared_fields_can_be_loaded_from_the_archive(site, capsys):

@@ -11,6 +11,7 @@ import pytest
 from tests.helpers import crash_at, data_files, deliver, rows
 from trailhouse.errors import ConcurrentWriteError
 from trailhouse.feeds import SEARCHES, VISITORS
+from trailhouse.plans.daily import run_daily_job
 from trailhouse.plans.ingest import ingest
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.polling import Poller
@@ -25,7 +26,7 @@ from trailhouse.sources.landing import (
 from trailhouse.sources.paths import LakePath
 from trailhouse.sources.zones import RawZone
 from trailhouse.streaming.ingest import watch_landing
-from trailhouse.streaming.job import await_all
+from trailhouse.streaming.job import await_all, checkpointed
 
 # Made-up deliveries; one line is cut off on purpose.
 FILES = {
@@ -61,7 +62,8 @@ class Site:
             deliver(self.searches / name, "c-1.json", ["{}"])
 
     def ingest(self):
-        return ingest(self.spark, self.landing, self.lake.raw_folder, self.archive)
+        taken = ingest(self.spark, self.landing, self.lake.raw_folder, self.archive)
+        return {feed: intake.loaded for feed, intake in taken.items()}
 
     def watch(self):
         folders = (self.landing, self.lake.raw_folder, str(self.root / "checkpoint"))
@@ -165,11 +167,68 @@ def test_the_stream_loads_each_file_once_across_stops(site):
     site.watch()
     everything = rows([*LOADED, ("old-1.json", "1", "4", None)])
     assert site.stored() == everything
-    assert sorted(os.listdir(site.root / "archive" / "searches")) == sorted(FILES)[:3]
+    assert set(os.listdir(site.root / "archive" / "searches")) > {*FILES, "old-1.json"}
+    assert sorted(os.listdir(site.searches)) == LEFT_ALONE
     site.ingest()
     assert site.stored() == everything
 
 
+ODD_NAMES = ["ok-1.json", "_u-1.json", ".h+%41-1.json", "c-1.json._COPYING_", "s-10T10:00.json"]
+
+
+@pytest.mark.parametrize("job", ["scan", "ingest", "watch", "daily", "schemaless"])
+def test_every_job_takes_odd_names_and_no_partition_folder(spark, tmp_path, job):
+    landing, lake, archive = (str(tmp_path / name) for name in ("landing", "lake", "archive"))
+    searches, zone = tmp_path / "landing" / "searches", RawZone(spark, f"{lake}/raw", SEARCHES)
+
+    def run():
+        if job == "scan":
+            return read_landing(spark, landing)
+        if job == "schemaless":
+            return ingest_schemaless(spark, landing, f"{lake}/all", archive)[SEARCHES]
+        if job == "ingest":
+            ingest(spark, landing, f"{lake}/raw", archive)
+        elif job == "watch":
+            await_all(watch_landing(spark, landing, f"{lake}/raw", f"{lake}/watch", None, archive))
+        else:
+            run_daily_job(spark, landing, lake, archive, f"{lake}/result")
+        return zone.read()
+
+    delivered = []
+    for number, names in enumerate([ODD_NAMES[:3], ODD_NAMES[3:]]):
+        delivered += [deliver(searches, name, [{"visitor_id": 1}]).name for name in names]
+        deliver(searches / f"try={number}", "z-2.json", ["{}"])
+        assert sorted(row.source_file for row in run().collect()) == sorted(delivered)
+    if job != "scan":
+        assert sorted(os.listdir(tmp_path / "archive" / "searches")) == sorted(ODD_NAMES)
+
+
+def test_the_file_stream_itself_reads_the_deliveries_and_no_subfolder(spark, tmp_path):
+    for name in ODD_NAMES:
+        deliver(tmp_path / "searches", name, ["{}"])
+    deliver(tmp_path / "searches" / "try=2", "z-2.json", ["{}"])
+    seen, lines = [], LandingFolder(spark, str(tmp_path), SEARCHES).stream()
+    writer = checkpointed(lines, str(tmp_path / "checkpoint"), every=None)
+    await_all([writer.foreachBatch(lambda batch, _: seen.extend(batch.collect())).start()])
+    assert seen == [("ok-1.json", "{}")]
+
+
+def test_a_file_that_cannot_be_opened_is_named_and_the_rest_is_loaded(site, monkeypatch, caplog):
+    deliver(site.searches, "a:1.json", ["{}"])
+    monkeypatch.setattr(LakePath, "can_be_opened", lambda _: False)
+    site.ingest()
+    assert site.stored() == rows(LOADED)
+    assert "a:1.json" in caplog.text and (site.searches / "a:1.json").exists()
+
+
+def test_without_a_schema_repeated_nested_keys_and_long_ids_survive(spark, tmp_path):
+    lines = ['{"k": 12345678901234567, "f": {"x": 1, "x": 2}}', '{"k": 1.2E11}']
+    deliver(tmp_path / "searches", "a-1.json", lines)
+    stored = ingest_schemaless(spark, str(tmp_path), str(tmp_path / "raw"))[SEARCHES]
+    expected = [("12345678901234567", 2, None), ("1.2E11", None, None)]
+    assert rows(expand_records(stored).select("k", "f.x", "corrupt_record")) == rows(expected)
+
+
 def test_without_a_schema_every_field_survives_type_drift(spark, tmp_path):
     folders = [str(tmp_path / name) for name in ("landing", "raw", "archive")]
     searches = tmp_path / "landing" / "searches"
@@ -209,3 +268,17 @@ def test_polling_reads_only_what_changed_since_each_feeds_mark(spark, tmp_path):
     assert poll() == {}
     drop("visitors", "c.json", 3, ["{}", "{}"])
     assert poll() == {"c.json": (2, 3)}
+
+
+def test_a_poll_that_stops_before_its_mark_loads_nothing_twice(spark, site):
+    def poll():
+        poller = Poller(spark, str(site.root / "marks"))
+        return poller.load(list_feed_files(spark, site.landing), site.landing, site.lake.raw_folder)
+
+    with crash_at(Poller, "_advance"):
+        poll()
+    assert sorted(row.file_name for row in poll().collect()) == sorted(FILES)
+    written = data_files(site.root)
+    assert poll().isEmpty()
+    assert (site.stored(), data_files(site.root)) == (rows(LOADED), written)
+    assert set(FILES) <= set(os.listdir(site.searches))

@@ -153,16 +153,20 @@ def test_keep_matching_with_few_and_many_values(spark, wanted):
     assert rows(kept) == rows(spark.range(wanted))
 
 
-@pytest.mark.parametrize("limit, likely_rows", [(3, 3), (2, 100)], ids=["few keys", "too many"])
-def test_history_is_split_by_arriving_keys_only_if_they_are_few(
-    shuffling, monkeypatch, limit, likely_rows
-):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    history = shuffling.range(100)
-    likely, rest = joins.split_by_keys(history, shuffling.range(3), ["id"])
-    assert rows(likely) == rows(shuffling.range(likely_rows))
-    assert rows(likely.union(rest)) == rows(history)
-    assert ("Broadcast" in plan(likely)) == (limit == 3)
+@pytest.mark.parametrize("words, most", [(5_000_000, 1_000), (100, 11_000)], ids=["roomy", "full"])
+def test_history_is_narrowed_to_the_arriving_keys_however_many(shuffling, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    likely = joins.likely_matches(shuffling.range(100_000), shuffling.range(1_000), ["id"])
+    assert likely.where("id < 1000").count() == 1_000
+    assert likely.count() <= most
+    assert "BroadcastHashJoin" in plan(likely) and "SortMergeJoin" not in plan(likely)
+
+
+def test_any_number_of_keys_can_be_hot_but_unique_ones_never_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 8_000)
+    sizes = spark.range(100_000).withColumn("count", F.when(F.col("id") < 300, 2_000).otherwise(1))
+    assert rows(joins.hot_keys(sizes, ["id"]).select("_slices")) == {(4,): 300}
+    assert joins.hot_keys(sizes.where("count = 1"), ["id"]).isEmpty()
 
 
 def test_the_location_history_can_be_read_as_of_any_date(spark):

@@ -37,6 +37,7 @@ CASES = [
     (star.resume_star_build, star.DAILY_ACTIVITY_SQL),
     (star.merge_late_members, star.MERGED_MEMBERS_SQL, "visitorkey"),
     (star.extend_date_dimension, star.EXTENDED_DATES_SQL),
+    (star.rebalance_dimensions, star.EXTENDED_MEMBERS_SQL, "surrogate_key", "range_no"),
     (star.fact_visitor_day, star.VISITOR_DAYS_SQL, *KEYS, "geokey"),
     (star.visitor_location_history, star.LOCATION_HISTORY_SQL),
     (lake.loaded_files, lake.LOADED_FILES_SQL),

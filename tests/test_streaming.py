@@ -13,7 +13,7 @@ from trailhouse.operators.star import report_from_facts
 from trailhouse.queries.common_sql import WITH_CLEAN_FEEDS
 from trailhouse.sources.tables import SCHEMAS, raw_feeds, read_table, stored_dates
 from trailhouse.sources.versioned import Change, Load
-from trailhouse.streaming.job import await_all, stream_raw_zone
+from trailhouse.streaming.job import await_all, stream_inbox
 from trailhouse.streaming.messages import MessageRouter
 from trailhouse.streaming.report import LiveReport
 from trailhouse.streaming.searches import DistinctSearches, SearchWindows, UnmatchedSearches
@@ -51,7 +51,7 @@ def stream_odd_rows(job, folder, last_table):
         (folder / feed.name).mkdir(parents=True)
 
     def catch_up():
-        await_all([job.start(stream_raw_zone(job.spark, str(folder)), every=None)])
+        await_all([job.start(stream_inbox(job.spark, str(folder)), every=None)])
 
     apply = job.apply
     for part in range(3):
@@ -71,7 +71,7 @@ def stream_odd_rows(job, folder, last_table):
 def test_the_stored_table_equals_the_batch_result(spark, odd, tmp_path, kind):
     job = kind(spark, str(tmp_path / "job"))
     stream_odd_rows(job, tmp_path / "raw", job.table)
-    assert rows(job.table.read()) == rows(sql_rows(odd, WITH_CLEAN_FEEDS + BATCH_RESULTS[kind]))
+    assert rows(job.read()) == rows(sql_rows(odd, WITH_CLEAN_FEEDS + BATCH_RESULTS[kind]))
 
 
 def test_the_live_warehouse_keeps_stored_keys_and_every_row(spark, odd, tmp_path):

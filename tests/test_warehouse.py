@@ -1,20 +1,25 @@
 """The stored star schema, its staged build and the visitor state, through failures and reruns."""
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import sample
-from tests.helpers import crash_at, frame, raw, rows, search, visit
+from tests.helpers import crash_at, data_files, frame, plan, raw, rows, search, visit
 from trailhouse.errors import IntegrityError
-from trailhouse.feeds import FEEDS, SEARCHES, VISITORS
+from trailhouse.feeds import SEARCHES, VISITORS
 from trailhouse.operators.cleaning import clean, clean_both
 from trailhouse.operators.star import report_from_facts
 from trailhouse.plans.staged_star import StagedStarBuild
 from trailhouse.plans.visitor_state import VisitorState
 from trailhouse.plans.warehouse import VISITOR_DIMENSION, Warehouse
 from trailhouse.quality.checks import require_reconciled
+from trailhouse.queries.star import fact_searches
 from trailhouse.sources.paths import LakePath
+from trailhouse.sources.tables import raw_feeds
 from trailhouse.sources.versioned import Change, Load
 
 
@@ -59,13 +64,13 @@ def test_a_repeated_dimension_row_stops_the_load(spark, warehouse):
     with pytest.raises(IntegrityError, match="the searches fact has 8 rows instead of 7"):
         warehouse.load(feeds)
     assert not any(fact.exists() for fact in warehouse.facts.values())
-    facts = {feed: warehouse.add_keys(feed, clean(feed, feeds[feed])) for feed in FEEDS}
+    facts = {feed: keyed.rows for feed, keyed in warehouse.add_keys(feeds).items()}
     with pytest.raises(IntegrityError, match="the searches fact has 8 rows instead of 7"):
         require_reconciled(feeds, facts)
 
 
 def test_a_row_without_a_dimension_member_stops_the_load(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse, "extend_dates", lambda *_: None)
+    monkeypatch.setattr(warehouse, "extend_dates", lambda *_: warehouse.dates.read())
     with pytest.raises(IntegrityError, match="6 rows that the dimensions don't know"):
         warehouse.load(raw(spark, sample.VISITS))
 
@@ -79,6 +84,42 @@ def test_an_early_search_gets_the_key_that_the_visit_will_share(spark, warehouse
     assert rows(report_from_facts(warehouse.read().facts)) == rows(sample.REPORT)
 
 
+def assert_even_ranges(dimension, ranges):
+    files = [file for folder in dimension.table.data_folders() for file in data_files(Path(folder))]
+    stored = sorted(pq.ParquetFile(file).read()[dimension.key].to_pylist() for file in files)
+    keys = sum(stored, [])
+    assert len(stored) == ranges
+    assert keys == sorted(set(keys))
+    assert max(map(len, stored)) <= 2 * len(keys) / ranges
+
+
+def test_both_dimensions_are_stored_in_sorted_ranges_and_can_be_evened_out(spark, warehouse, small):
+    warehouse.load(raw_feeds(spark, small))
+    for dimension in (warehouse.visitors, warehouse.dates):
+        assert_even_ranges(dimension, 20)
+
+    placeholder = next(name for name, (_, inferred) in members(warehouse).items() if inferred)
+    warehouse.load(raw(spark, [visit(placeholder, None), visit("new", "2050-01-01 10:00:00")]))
+    before = members(warehouse)
+    warehouse.rebalance(7)
+    for dimension in (warehouse.visitors, warehouse.dates):
+        assert_even_ranges(dimension, 7)
+    assert members(warehouse) == before and not before[placeholder][1]
+
+
+def test_a_load_reads_each_feed_twice(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    feeds = raw(spark, sample.VISITS, sample.SEARCH_ROWS)
+    warehouse.load({feed: rows.where(counting()) for feed, rows in feeds.items()})
+    assert reads.value == 2 * (len(sample.VISITS) + len(sample.SEARCH_ROWS))
+
+
+def test_a_filter_on_a_fact_reaches_the_scan(spark, small):
+    filtered = fact_searches(spark, small).where("search_text = 'rome'")
+    assert "EqualTo(search_text,rome)" in plan(filtered)
+
+
 def test_a_staged_build_resumes_with_its_keys_and_ignores_half_written_output(spark, tmp_path):
     def build():
         feeds = raw(spark, sample.VISITS, sample.SEARCH_ROWS)

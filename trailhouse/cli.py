@@ -11,18 +11,22 @@ from pyspark.sql import SparkSession
 
 from trailhouse.feeds import for_each_feed
 from trailhouse.operators.reports import PREVIEW_ROWS, preview
-from trailhouse.plans.compaction import compact
+from trailhouse.plans.compaction import compact_copy, compact_in_place
 from trailhouse.plans.daily import run_daily_job
 from trailhouse.plans.ingest import ingest
 from trailhouse.plans.lake import Lake
+from trailhouse.plans.polling import Poller
+from trailhouse.plans.restore import restore_from_archive
 from trailhouse.plans.rollback import withdraw_batch
 from trailhouse.plans.schemaless import infer_schema, ingest_schemaless
 from trailhouse.quality import files
 from trailhouse.session import build_session
 from trailhouse.sources.landing import list_feed_files, read_landing_lines
+from trailhouse.sources.parquet import DIMENSION_RANGES
 from trailhouse.sources.zones import RawZone
+from trailhouse.streaming.follow import follow_raw_zone
 from trailhouse.streaming.ingest import watch_landing
-from trailhouse.streaming.job import DEFAULT_INTERVAL, await_all, stream_raw_zone
+from trailhouse.streaming.job import DEFAULT_INTERVAL, await_all
 from trailhouse.streaming.report import LiveReport
 from trailhouse.streaming.searches import DistinctSearches, SearchWindows, UnmatchedSearches
 from trailhouse.streaming.visits import LiveLatestVisits
@@ -33,7 +37,6 @@ FOLDERS = {
     "lake": "the root of the raw zone, the warehouse and the stored report",
     "archive": "where loaded deliveries are moved",
     "result": "where the CSV report is written",
-    "target": "the new folder to write",
 }
 LIVE_TABLES = {
     "report": LiveReport,
@@ -63,11 +66,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest(spark, options.landing, Lake(spark, options.lake).raw_folder, options.archive)
 
 
+def _poll(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the files modified since the last poll into the raw zone, and leave them in place."""
+    listing, raw = list_feed_files(spark, options.landing), Lake(spark, options.lake).raw_folder
+    Poller(spark, f"{options.lake}/poll_marks").load(listing, options.landing, raw)
+
+
 def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the raw files that the curated zone lacks to it, cleaned."""
     lake = Lake(spark, options.lake)
-    raw = lake.read_raw()
-    for_each_feed(spark, lambda feed: lake.curated[feed].load(raw[feed]))
+    for_each_feed(spark, lambda feed: lake.curated[feed].load_from(lake.raw[feed]))
 
 
 def _all_fields(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,9 +86,36 @@ def _all_fields(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the raw zone into few large files, in a new folder that can then take its place."""
-    raw = Lake(spark, options.lake).read_raw()
-    for_each_feed(spark, lambda feed: compact(raw[feed], RawZone(spark, options.target, feed)))
+    """Rewrite the raw zone into few large files."""
+    lake, target = Lake(spark, options.lake), options.target
+    for feed, zone in lake.raw.items():
+        if target:
+            compact_copy(zone, RawZone(spark, target, feed))
+        else:
+            compact_in_place(zone, lake.new_shelf())
+
+
+def _rebalance(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the warehouse's dimensions in even ranges of their keys again."""
+    Lake(spark, options.lake).warehouse.rebalance(options.ranges)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the archived files again whose raw rows were lost, doubled or altered."""
+    outcomes = restore_from_archive(Lake(spark, options.lake), options.archive)
+    outcomes.groupBy("feed", "outcome").count().orderBy("feed", "outcome").show()
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count all stored raw and fact rows, and fail if they differ."""
+    lake = Lake(spark, options.lake)
+    lake.warehouse.require_complete(lake.read_raw())
+
+
+def _runs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the log of the latest daily runs."""
+    runs = Lake(spark, options.lake).runs.read()
+    runs.orderBy(runs["run"].desc(), "feed").show(options.rows)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,8 +157,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table below <lake>/live/ current as the raw zone grows."""
     job = LIVE_TABLES[options.table](spark, f"{options.lake}/live/{options.table}")
-    raw = stream_raw_zone(spark, Lake(spark, options.lake).raw_folder)
-    await_all([job.start(raw, options.every)])
+    await_all([follow_raw_zone(job, Lake(spark, options.lake).raw_folder, options.every)])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,13 +175,19 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "landing", "lake", "archive")
     command("curate", _curate, "lake")
     command("all-fields", _all_fields, "lake", "archive")
-    command("compact", _compact, "lake", "target")
+    command("poll", _poll, "landing", "lake")
+    command("restore", _restore, "lake", "archive")
+    command("verify", _verify, "lake")
+    command("compact", _compact, "lake").add_argument("--target", help="write a copy there instead")
+    command("rebalance", _rebalance, "lake").add_argument(
+        "--ranges", type=int, default=DIMENSION_RANGES, help="default: %(default)s"
+    )
     command("withdraw", _withdraw, "lake").add_argument("batch", help="the batch token")
 
     show = command("show", _show, "lake")
     show.add_argument("dates", nargs="*", type=dt.date.fromisoformat, help="as yyyy-MM-dd")
     status = command("status", _status, "landing", "lake", "archive")
-    for printing in (show, status):
+    for printing in (show, status, command("runs", _runs, "lake")):
         printing.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to print")
 
     watch = command("watch", _watch, "landing", "lake", "archive")

@@ -4,6 +4,9 @@ A pattern fixes the layout and the clock, and a cast then rejects days that don'
 come straight from the text, so a job that needs only the date never builds the timestamp.
 """
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +52,12 @@ def search_date(text: Column) -> Column:
     return F.when(text.rlike(_SEARCH_TIME), text.try_cast("date"))
 
 
+def is_among(date: Column, dates: Collection[dt.date | None]) -> Column:
+    """Whether ``date`` is one of ``dates``, in which None stands for null."""
+    listed = date.isin([F.expr(f"DATE '{day.isoformat()}'") for day in dates if day is not None])
+    return listed | date.isNull() if None in dates else listed
+
+
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the slot that holds ``time``, in slots of equal length from the epoch."""
     return F.floor(F.unix_seconds(time) / seconds)

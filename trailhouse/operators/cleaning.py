@@ -53,10 +53,10 @@ def clean_dates(feed: Feed, raw: DataFrame, dates: Collection[dt.date | None]) -
     A valid time begins with its date, so rows are first chosen by their raw text. Parquet
     checks that against its statistics, and other dates are skipped without being parsed.
     """
-    days = sorted(day.isoformat() for day in dates if day is not None)
-    wanted = F.col("date").isin([F.expr(f"DATE '{day}'") for day in days])
+    wanted = times.is_among(F.col("date"), dates)
     if None in dates:
-        return clean(feed, raw).where(wanted | F.col("date").isNull())
+        return clean(feed, raw).where(wanted)
+    days = sorted(day.isoformat() for day in dates)
     if feed == VISITORS:
         days += [day.removeprefix(times.CENTURY) for day in days]
     text = F.col(feed.time_column)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from trailhouse.feeds import Feed
 from trailhouse.functions.places import PLACE
 from trailhouse.operators.attribution import daily_places
-from trailhouse.operators.joins import null_safe_join, salted_left_join, split_by_keys
-from trailhouse.operators.keys import assign_keys, largest_key
+from trailhouse.operators.joins import null_safe_join, salted_left_join
+from trailhouse.operators.keys import assign_keys
 
 
 def member_rows(visits: DataFrame, searches: DataFrame, *keys: str) -> DataFrame:
@@ -62,25 +62,6 @@ def key_dates(observed: DataFrame, after: Column | int = 0) -> DataFrame:
     )
 
 
-def new_visitors(observed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The observed visitors that the dimension ``stored`` lacks, with keys above all its keys."""
-    likely, _ = split_by_keys(stored, observed, ["visitor_id"])
-    unseen = observed.join(likely, "visitor_id", "left_anti")
-    return key_visitors(unseen, after=largest_key(stored, "visitorkey"))
-
-
-def new_dates(observed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The observed dates that the dimension ``stored`` lacks, with keys above all its keys."""
-    unseen = observed.join(stored, "date", "left_anti")
-    return key_dates(unseen, after=largest_key(stored, "datekey"))
-
-
-def confirm_visitors(placeholders: DataFrame, observed: DataFrame) -> DataFrame:
-    """The ``inferred`` members of a dimension, no longer marked so if they have now visited."""
-    seen = placeholders.drop("inferred").join(observed, "visitor_id", "left")
-    return seen.fillna({"inferred": True})
-
-
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The merged visitor dimension, each member ``inserted``, ``confirmed`` or ``unchanged``."""
     earlier = before.select("visitor_id", F.col("inferred").alias("was_inferred"))
@@ -93,12 +74,16 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.withColumn("outcome", outcome).drop("was_inferred")
 
 
-def add_visitor_key(rows: DataFrame, visitors: DataFrame, spread_by: str) -> DataFrame:
-    """Look up ``visitorkey``. Crawlers and the pooled missing id are spread by ``spread_by``."""
-    lookup = visitors.select("visitor_id", "visitorkey")
-    return salted_left_join(rows, lookup, ["visitor_id"], spread_by).select(
-        *rows.columns, "visitorkey"
-    )
+def add_visitor_key(
+    rows: DataFrame, visitors: DataFrame, time: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Look up ``visitorkey``. Crawlers and the pooled missing id are spread by time and file.
+
+    ``sizes`` has the ``count`` of rows per visitor, if that is known.
+    """
+    lookup, spread_by = visitors.select("visitor_id", "visitorkey"), F.struct(time, "source_file")
+    keyed = salted_left_join(rows, lookup, ["visitor_id"], spread_by, sizes, by_split=False)
+    return keyed.select(*rows.columns, "visitorkey")
 
 
 def add_date_key(rows: DataFrame, dates: DataFrame) -> DataFrame:
@@ -115,9 +100,11 @@ def add_geo_key(rows: DataFrame, places: DataFrame) -> DataFrame:
     return null_safe_join(rows, places.select(*PLACE, "geokey"), PLACE, "left")
 
 
-def fact_table(feed: Feed, rows: DataFrame, visitors: DataFrame, dates: DataFrame) -> DataFrame:
+def fact_table(
+    feed: Feed, rows: DataFrame, visitors: DataFrame, dates: DataFrame, sizes: DataFrame
+) -> DataFrame:
     """A cleaned feed with both surrogate keys, one row for each of its rows."""
-    return add_date_key(add_visitor_key(rows, visitors, feed.time_column), dates)
+    return add_date_key(add_visitor_key(rows, visitors, feed.time_column, sizes), dates)
 
 
 def location_history(visits: DataFrame) -> DataFrame:

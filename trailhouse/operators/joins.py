@@ -12,6 +12,7 @@ from trailhouse.session import cut_lineage, shuffle_partitions
 MIN_SLICE_ROWS = 500
 MAX_LISTED_VALUES = 2_000
 MAX_BROADCAST_KEYS = 5_000_000
+FILTER_WORDS = 5_000_000
 COPIES_PER_CHUNK = 10_000
 
 
@@ -68,54 +69,47 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def keep_matching(
-    rows: DataFrame, wanted: DataFrame, column: str, implied: Sequence[str] = ()
-) -> DataFrame:
+def keep_matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is among the values of that column in ``wanted``.
 
-    A short list of values becomes a filter that reaches the scan, along with filters on the
-    ``implied`` partition columns that follow from it. A long list is joined, and adaptive
-    execution splits any value that holds too many rows.
+    A short list of values becomes a filter that reaches the scan. A long list is joined, and
+    adaptive execution splits any value that holds too many rows.
     """
-    listed = wanted.select(column, *implied).take(MAX_LISTED_VALUES + 1)
+    listed = wanted.select(column).take(MAX_LISTED_VALUES + 1)
     if len(listed) > MAX_LISTED_VALUES:
         values = cut_lineage(wanted.select(column))
         return rows.join(values, column, "left_semi").select(rows.columns)
-    for name in (column, *implied):
-        rows = rows.where(F.col(name).isin({row[name] for row in listed}))
-    return rows
+    return rows.where(F.col(column).isin({value for (value,) in listed}))
 
 
-def split_by_keys(
-    stored: DataFrame, arriving: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Split ``stored`` into the rows that may share a key with ``arriving``, and the rest.
+def likely_matches(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` that share a key with ``arriving``, and a few that don't.
 
-    This keeps a long history out of the shuffles of a small load. The load's key hashes are
-    counted, and broadcast only if they are few. Otherwise every stored row may match.
+    This keeps a long history out of the shuffles of a load. The load's keys are broadcast as a
+    Bloom filter of at most ``FILTER_WORDS`` 64-bit words, in which a key sets four bits of one
+    word. Of the other rows, under 0.1% pass for 5 million keys, and about 5% for 50 million.
     """
-    if stored.isEmpty():
-        return stored, stored
-    hashes = cut_lineage(arriving.select(F.xxhash64(*keys).alias("_hash")).distinct())
-    if hashes.count() > MAX_BROADCAST_KEYS:
-        return stored, stored.limit(0)
-    hashes, same = F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash")
-    return stored.join(hashes, same, "left_semi"), stored.join(hashes, same, "left_anti")
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, low).bitwiseAND(63).cast("int") for low in (40, 46, 52, 58))
+    masks = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda mask, other: mask.bitwiseOR(other), masks)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    words = arriving.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return stored.join(F.broadcast(words), is_set, "left_semi")
 
 
 def repeat_rows(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame:
     """Each row as often as its positive column ``copies`` says, without that column.
 
     Copies are made a chunk at a time, so memory doesn't grow with their number. With ``spread``
-    the chunks of much-repeated rows, and only those, are dealt out over all tasks.
+    the chunks are dealt out over all tasks, so that no task alone expands a much-repeated row.
     """
     total = F.col(copies)
     offsets = F.sequence(F.lit(0).cast("long"), total - 1, F.lit(COPIES_PER_CHUNK).cast("long"))
     chunks = rows.withColumn("_offset", F.explode(offsets))
     if spread:
-        many = total > COPIES_PER_CHUNK
-        tasks = shuffle_partitions(rows.sparkSession)
-        chunks = chunks.where(~many).union(chunks.where(many).repartition(tasks, *chunks.columns))
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     size = F.least(total - F.col("_offset"), F.lit(COPIES_PER_CHUNK)).cast("int")
     repeated = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
     return repeated.drop(copies, "_offset", "_copy")

@@ -65,6 +65,16 @@ def report_for_dates(raw: PerFeed, dates: Collection[dt.date | None]) -> DataFra
     return daily_search_report(visits, clean_dates(SEARCHES, raw[SEARCHES], dates))
 
 
+def undated_report(search_counts: DataFrame) -> DataFrame:
+    """The report's row for the null date, if any, from each ``date``'s ``row_count`` of searches.
+
+    An undated search never has a place, so no visit and no search has to be read.
+    """
+    nowhere = [F.lit(None).cast("string").alias(name) for name in PLACE]
+    undated = search_counts.where(F.col("date").isNull())
+    return undated.groupBy("date", *nowhere).agg(F.sum("row_count").alias("count"))
+
+
 def preview(report: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of a report: earliest date first, and its busiest places first."""
     return report.orderBy(F.asc_nulls_last("date"), F.desc("count"), *PLACE).limit(rows)

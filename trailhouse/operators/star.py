@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.feeds import SEARCHES, VISITORS, PerFeed
+from trailhouse.feeds import SEARCHES, VISITORS, PerFeed, stack
+from trailhouse.functions.json_lines import scalars
 from trailhouse.operators import dimensions
 from trailhouse.operators.attribution import KEYED_VISITOR_DAY
 from trailhouse.operators.reports import daily_search_report
@@ -61,6 +62,17 @@ class Star:
             .fillna({"is_new": True})
         )
 
+    def undeclared_values(self) -> DataFrame:
+        """Each fact row once per scalar in its undeclared fields, or once with nulls if none."""
+        events = stack(
+            {
+                feed: fact.withColumnRenamed(feed.time_column, "event_time")
+                for feed, fact in self.facts.items()
+            }
+        )
+        values = F.inline_outer(scalars(F.col("other_fields")))
+        return events.select("feed", "source_file", "visitor_id", "event_time", values)
+
     def _visitor_days(self) -> DataFrame:
         visits, searches = self.facts[VISITORS], self.facts[SEARCHES]
         return dimensions.member_rows(visits, searches, "datekey", "visitorkey")

@@ -8,6 +8,7 @@ from trailhouse.functions.filenames import batch_token
 from trailhouse.operators.joins import MAX_BROADCAST_KEYS
 from trailhouse.session import cut_lineage, shuffle_partitions
 from trailhouse.sources.parquet import write_partitions
+from trailhouse.sources.paths import LakePath, StagingFolder
 from trailhouse.sources.zones import RawZone
 
 MIN_ROWS_PER_FILE = 100_000
@@ -45,6 +46,24 @@ def compact(rows: DataFrame, target: RawZone, rows_per_file: int | None = None)
     return sizes
 
 
+def compact_in_place(zone: RawZone, shelf: LakePath) -> DataFrame:
+    """Replace the zone's files, which move below ``shelf``, by their :func:`compact` rewrite.
+
+    The manifest stays as it is, so no job takes the new files for deliveries.
+    """
+    rows, staging = zone.read_settled(), StagingFolder(zone.folder)
+    sizes = compact(rows, zone.staged(staging))
+    zone.swap(staging, zone.partitions(), zone.manifest.read(), shelf)
+    return sizes
+
+
+def compact_copy(zone: RawZone, target: RawZone) -> DataFrame:
+    """Write a :func:`compact` copy with the zone's manifest, so that it can take its place."""
+    sizes = compact(zone.read_settled(), target)
+    target.inherit_manifest(zone)
+    return sizes
+
+
 def batch_sizes(zone: RawZone) -> DataFrame:
     """Per batch of a stored zone: its rows, delivered files, stored files and stored bytes."""
     parts = (

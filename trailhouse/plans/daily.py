@@ -1,55 +1,118 @@
 """The daily job: from waiting JSON files to the CSV report."""
 
+import logging
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailhouse.feeds import Feed, for_each_feed
+from trailhouse.feeds import FEEDS, SEARCHES, Feed, for_each_feed, stack
+from trailhouse.operators.reports import undated_report
 from trailhouse.operators.star import report_from_facts
-from trailhouse.plans.ingest import ingest
-from trailhouse.plans.lake import Lake
+from trailhouse.plans.ingest import Intake, ingest
+from trailhouse.plans.lake import RAW_ZONE, Lake
+from trailhouse.plans.warehouse import NewFacts
 from trailhouse.quality.checks import require_row_count
+from trailhouse.sources.parquet import partition_text
 from trailhouse.sources.report_csv import read_report, write_report
-from trailhouse.sources.zones import undelivered
+from trailhouse.sources.versioned import Load
+
+log = logging.getLogger(__name__)
+
+_RUNS = "runs"
+
+
+class Update(NamedTuple):
+    """A fact's rows after a run, and the number of stored pieces in which its feed was read."""
+
+    fact_rows: int
+    partitions: int
 
 
 def run_daily_job(
     spark: SparkSession, landing: str, lake: str, archive: str, result: str
 ) -> DataFrame:
-    """Ingest, bring the star schema and the report up to date, and write the report as CSV.
+    """Ingest, bring the star schema and the report up to date, write the CSV and log the run.
 
     It may be triggered any number of times, and again after a failure at any point. Runs that
     overlap may fail, but never load a row twice. Returns the report as read from the file.
     """
     tables = Lake(spark, lake)
-    ingest(spark, landing, tables.raw_folder, archive)
-    update_tables(tables)
+    intake = ingest(spark, landing, tables.raw_folder, archive)
+    updates = update_tables(tables)
     write_report(tables.report.read(), result)
-    return read_report(spark, result)
+    report = read_report(spark, result)
+    _log_run(tables, intake, updates, report)
+    return report
+
 
+def update_tables(lake: Lake) -> dict[Feed, Update]:
+    """Apply the raw zone's changes since the last run to the facts, and to the report's dates.
 
-def update_tables(lake: Lake) -> None:
-    """Load the raw files that the facts lack, and recompute the report dates that they touch.
+    The zone's manifest says what changed, so a run opens only the new files' batches and the dates
+    they touch, and an idle run opens nothing. The facts are published last: until then the changes
+    count as not applied, so a run that fails is repeated in full by the next.
 
-    History is neither cleaned nor written again. The facts are published last: until then the
-    files count as not loaded, so a run that fails is repeated in full by the next.
+    Fails if a fact doesn't have as many rows as the manifest lists.
     """
-    spark, facts, report = lake.spark, lake.warehouse.facts, lake.report.refresh()
-    raw = lake.read_raw()
-
-    def pending(feed: Feed) -> DataFrame:
-        return undelivered(raw[feed], facts[feed].read()) if facts[feed].exists() else raw[feed]
-
-    new_rows = for_each_feed(spark, pending)
-    if all(rows.isEmpty() for rows in new_rows.values()):
-        lake.warehouse.require_complete(raw)
-        return
-    changes = lake.warehouse.prepare(new_rows)
-    dates = {date for change in changes.values() for date in change.partitions}
-
-    def checked_rows(feed: Feed) -> DataFrame:
-        require_row_count(f"the {feed.name} fact", changes[feed].read().count(), raw[feed].count())
-        return changes[feed].read(dates)
-
-    report.replace(report_from_facts(for_each_feed(spark, checked_rows)), dates)
-    for change in changes.values():
-        change.commit()
+    spark, facts = lake.spark, lake.warehouse.facts
+    for_each_feed(spark, lambda feed: lake.raw[feed].catch_up())
+    loads = {feed: Load(RAW_ZONE, zone.last_change) for feed, zone in lake.raw.items()}
+    if all([facts[feed].refresh().has(loads[feed]) for feed in FEEDS]):
+        return for_each_feed(spark, lambda feed: Update(_checked_total(lake, feed, 0), 0))
+
+    def backlog(feed: Feed) -> DataFrame:
+        return lake.raw[feed].deliveries(after=facts[feed].last(RAW_ZONE)).rows()
+
+    withdrawn_dates = lake.drop_withdrawn_facts()
+    new_rows = for_each_feed(spark, backlog)
+    new = lake.warehouse.prepare(new_rows)
+    totals = for_each_feed(spark, lambda feed: _checked_total(lake, feed, new[feed].row_count))
+    _update_report(lake, new, withdrawn_dates)
+    for feed in FEEDS:
+        new[feed].change.commit(loads[feed], str(totals[feed]))
     lake.warehouse.compact()
+    return {feed: Update(totals[feed], len(new_rows[feed].inputFiles())) for feed in FEEDS}
+
+
+def _update_report(lake: Lake, new: Mapping[Feed, NewFacts], withdrawn_dates: set) -> None:
+    """Recompute the touched dates. The manifest counts the undated searches of all history."""
+    dates = {partition_text(date) for date in withdrawn_dates}
+    dates.update(*(facts.change.partitions for facts in new.values()))
+    days = dates - {partition_text(None)}
+    report = report_from_facts(for_each_feed(lake.spark, lambda feed: new[feed].change.read(days)))
+    if days != dates:
+        report = report.unionByName(undated_report(lake.raw[SEARCHES].files()))
+    lake.report.refresh().replace(report, dates)
+
+
+def _checked_total(lake: Lake, feed: Feed, added: int) -> int:
+    """A fact's rows with ``added`` more. It is counted only if another job has changed it."""
+    fact = lake.warehouse.facts[feed]
+    total = added + (int(fact.note) if fact.note else fact.read().count())
+    require_row_count(f"the {feed.name} fact", total, lake.raw[feed].deliveries().row_count())
+    return total
+
+
+def _log_run(
+    lake: Lake, intake: Mapping[Feed, Intake], updates: Mapping[Feed, Update], report: DataFrame
+) -> None:
+    run = max(lake.runs.last(_RUNS), 0) + 1
+
+    def entry(feed: Feed) -> DataFrame:
+        log.info("%s: %d rows stored, %d partitions read", feed.name, *updates[feed])
+        is_new = F.col("added") == F.lit(intake[feed].change)
+        given = updates[feed]._asdict() | {"files_skipped": len(intake[feed].skipped)}
+        counted = lake.raw[feed].files().agg(
+            F.count_distinct(F.when(is_new, F.col("source_file"))).alias("files_loaded"),
+            F.zeroifnull(F.sum(F.when(is_new, F.col("row_count")))).alias("rows_added"),
+            F.count_distinct(F.when(is_new, F.col("date"))).alias("dates_touched"),
+            F.zeroifnull(F.sum("row_count")).alias("raw_rows"),
+        )
+        return counted.withColumns({name: F.lit(n).cast("long") for name, n in given.items()})
+
+    total = report.agg(F.zeroifnull(F.sum("count"))).scalar()
+    entries = stack({feed: entry(feed) for feed in FEEDS}).withColumn("run", F.lit(run))
+    lake.runs.append(entries.withColumn("report_total", total), Load(_RUNS, run))
+    lake.runs.compact()

@@ -1,8 +1,10 @@
 """From the landing folders into the raw zone, exactly once."""
 
 import logging
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.feeds import Feed, for_each_feed
 from trailhouse.sources.landing import LandingFolder
@@ -12,8 +14,16 @@ from trailhouse.sources.zones import RawZone
 log = logging.getLogger(__name__)
 
 
-def ingest(spark: SparkSession, landing: str, raw: str, archive: str) -> dict[Feed, list[str]]:
-    """Load and archive the waiting files of both feeds; return the names that were loaded."""
+class Intake(NamedTuple):
+    """The names that one run loaded, those that were loaded before, and the zone's change."""
+
+    loaded: list[str]
+    skipped: list[str]
+    change: int | None
+
+
+def ingest(spark: SparkSession, landing: str, raw: str, archive: str) -> dict[Feed, Intake]:
+    """Load and archive the waiting files of both feeds."""
     if not LakePath(spark, landing).exists():
         raise FileNotFoundError(f"there is no landing folder at {landing}")
     return for_each_feed(
@@ -24,18 +34,24 @@ def ingest(spark: SparkSession, landing: str, raw: str, archive: str) -> dict[Fe
     )
 
 
-def ingest_feed(landing: LandingFolder, zone: RawZone, archive: str | None) -> list[str]:
+def ingest_feed(
+    landing: LandingFolder,
+    zone: RawZone,
+    archive: str | None,
+    lines: Callable[[list[str]], DataFrame] | None = None,
+) -> Intake:
     """Load one feed's waiting files in one parallel job, then move them to any ``archive``.
 
-    The raw zone itself is the record of what is loaded. A file that it already holds, because
+    The zone's manifest is the record of what is loaded. A file that it already lists, because
     it was delivered again or a run stopped before archiving it, is archived without loading.
-    A file that arrives while this runs waits for the next run.
+    A file that arrives while this runs waits for the next run. ``lines`` gives the lines of
+    named files, if they aren't simply to be read from the folder.
     """
     waiting = landing.waiting()
     fresh = zone.unloaded(waiting)
     if fresh:
-        zone.append(zone.parse(landing.lines(fresh)))
+        zone.append(zone.parse((lines or landing.lines)(fresh)))
     if archive:
         landing.archive(waiting, archive)
     log.info("%s: loaded %d of %d waiting files", zone.feed.name, len(fresh), len(waiting))
-    return fresh
+    return Intake(fresh, sorted(set(waiting) - set(fresh)), zone.last_change if fresh else None)

@@ -1,17 +1,28 @@
 """Where everything lies below the lake's root folder."""
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.feeds import FEEDS, Feed, PerFeed, for_each_feed
 from trailhouse.operators.reports import REPORT_SCHEMA
 from trailhouse.plans.warehouse import Warehouse
 from trailhouse.sources.paths import LakePath
-from trailhouse.sources.versioned import VersionedTable
+from trailhouse.sources.versioned import Load, VersionedTable
 from trailhouse.sources.zones import CuratedZone, RawZone
 
+# The source of the facts' loads, which have the numbers of their raw zone's changes.
+RAW_ZONE = "raw zone"
+RUN_LOG = (
+    "run int, feed string, files_loaded bigint, files_skipped bigint, rows_added bigint, "
+    "dates_touched bigint, raw_rows bigint, fact_rows bigint, report_total bigint, "
+    "partitions bigint"
+)
+
 
 class Lake:
-    """The raw and curated zones, the warehouse, the stored report, and withdrawn batches."""
+    """The raw and curated zones, the warehouse, the stored report and the log of daily runs."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -20,7 +31,9 @@ class Lake:
         self.curated = {feed: CuratedZone(spark, f"{folder}/curated", feed) for feed in FEEDS}
         self.warehouse = Warehouse(spark, f"{folder}/warehouse")
         self.report = VersionedTable(spark, f"{folder}/report", REPORT_SCHEMA, "date")
+        self.runs = VersionedTable(spark, f"{folder}/run_log", RUN_LOG)
         self.withdrawn = LakePath(spark, f"{folder}/withdrawn")
+        self.replaced = LakePath(spark, f"{folder}/replaced")
 
     def read_raw(self) -> dict[Feed, DataFrame]:
         """All batches of both feeds, with every delivery whole."""
@@ -29,3 +42,17 @@ class Lake:
     def import_raw(self, raw: PerFeed) -> None:
         """Add rows that were loaded elsewhere, such as an export of an older raw zone."""
         for_each_feed(self.spark, lambda feed: self.raw[feed].append(raw[feed]))
+
+    def new_shelf(self) -> LakePath:
+        """An unused folder for the files that a rewrite of the raw zone replaces."""
+        return self.replaced / uuid.uuid4().hex
+
+    def drop_withdrawn_facts(self) -> set[dt.date | None]:
+        """Take the files that have left the raw zone out of the facts; return their dates."""
+
+        def drop(feed: Feed) -> list[dt.date | None]:
+            zone, reached = self.raw[feed], self.warehouse.facts[feed].refresh().last(RAW_ZONE)
+            load = Load("withdrawals", zone.last_change)
+            return self.warehouse.remove(zone.withdrawals(reached), load) if reached >= 0 else []
+
+        return set().union(*for_each_feed(self.spark, drop).values())

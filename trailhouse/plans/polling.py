@@ -1,4 +1,4 @@
-"""Finding deliveries by modification time, for senders that correct a file under its name."""
+"""Finding deliveries by modification time, for landing folders from which nothing may be moved."""
 
 from __future__ import annotations
 
@@ -7,26 +7,34 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhouse.feeds import Feed, for_each_feed, unstack
 from trailhouse.functions.json_lines import is_blank
 from trailhouse.operators.joins import keep_matching
 from trailhouse.session import cut_lineage
-from trailhouse.sources.landing import is_delivery
+from trailhouse.sources.landing import LandingFolder, is_delivery
+from trailhouse.sources.parquet import partition_values
 from trailhouse.sources.versioned import VersionedTable
+from trailhouse.sources.zones import RawZone
 
 
 class Poller:
-    """Remembers, per feed, the modification time up to which files have been picked up."""
+    """Remembers, per feed, the modification time up to which files have been picked up.
 
-    def __init__(self, spark: SparkSession, folder: str, start: dt.datetime) -> None:
+    The first poll takes the files modified after ``start``, or all of them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, start: dt.datetime | None = None) -> None:
+        self.spark = spark
         self.marks = VersionedTable(spark, folder, "feed string, mark timestamp")
         self.start = start
 
     def changed_files(self, listing: DataFrame) -> DataFrame:
-        """The listed deliveries modified after their feed's mark, or after ``start`` at first."""
+        """The listed deliveries modified after their feed's mark."""
         files = listing.where(is_delivery()).withColumnRenamed("folder", "feed")
+        mark = F.coalesce("mark", F.lit(self.start))
         return (
             files.join(F.broadcast(self.marks.read()), "feed", "left")
-            .where(F.col("modified_at") > F.coalesce("mark", F.lit(self.start)))
+            .where(mark.isNull() | (F.col("modified_at") > mark))
             .select("feed", "file_name", "modified_at")
         )
 
@@ -42,8 +50,28 @@ class Poller:
             .groupBy(F.col("folder").alias("feed"), "file_name")
             .agg(F.count_if(~is_blank(F.col("line_text"))).alias("row_count"))
         )
-        taken = cut_lineage(changed.join(row_counts, ["feed", "file_name"], "left").fillna(0))
-        times = self.marks.read().union(taken.select("feed", "modified_at"))
-        self.marks.replace(times.groupBy("feed").agg(F.max("mark").alias("mark")))
+        taken = changed.join(row_counts, ["feed", "file_name"], "left").fillna(0)
+        return self._advance(cut_lineage(taken))
+
+    def load(self, listing: DataFrame, landing: str, raw: str) -> DataFrame:
+        """Load the changed files into the raw zone, and return them with their ``next_mark``.
+
+        The marks move only after the rows are stored. A poll that stops in between finds the same
+        files again, and the zone refuses the names that it holds.
+        """
+        changed = cut_lineage(self.changed_files(listing))
+
+        def load_feed(feed: Feed) -> None:
+            zone = RawZone(self.spark, raw, feed)
+            if fresh := zone.unloaded(partition_values(unstack(changed)[feed], "file_name")):
+                zone.append(zone.parse(LandingFolder(self.spark, landing, feed).lines(fresh)))
+
+        for_each_feed(self.spark, load_feed)
+        return self._advance(changed)
+
+    def _advance(self, taken: DataFrame) -> DataFrame:
+        if not taken.isEmpty():
+            times = self.marks.read().union(taken.select("feed", "modified_at"))
+            self.marks.replace(times.groupBy("feed").agg(F.max("mark").alias("mark")))
         next_marks = self.marks.read().withColumnRenamed("mark", "next_mark")
         return taken.join(F.broadcast(next_marks), "feed")

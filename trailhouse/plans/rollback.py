@@ -1,20 +1,17 @@
 """Taking a faulty batch back out of the lake."""
 
+import datetime as dt
 import logging
 import uuid
-from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.feeds import FEEDS, stack
+from trailhouse.feeds import SEARCHES, Feed, for_each_feed, stack
 from trailhouse.functions.filenames import batch_token
-from trailhouse.operators.cleaning import clean
-from trailhouse.operators.reports import report_for_dates
+from trailhouse.operators.reports import report_for_dates, undated_report
 from trailhouse.plans.lake import Lake
-from trailhouse.sources.paths import LakePath
 from trailhouse.sources.versioned import Load
-from trailhouse.sources.zones import CuratedZone, RawZone
 
 log = logging.getLogger(__name__)
 
@@ -22,48 +19,32 @@ log = logging.getLogger(__name__)
 def withdraw_batch(lake: Lake, token: str) -> None:
     """Take a batch out of both raw feeds, and out of the dates it touched in all lake tables.
 
-    The batch is kept below ``withdrawn/``, where it can be examined and where a run that stopped
-    before the repair finds it again. Withdrawing an absent batch changes nothing. Afterwards,
-    corrected files may be delivered under their old names.
+    The batch is kept below ``withdrawn/``, where it can be examined. A run that stopped can be
+    repeated, and withdrawing an absent batch changes nothing. Afterwards, corrected files may be
+    delivered under their old names. Live tables repair themselves at their next trigger.
     """
     shelf = lake.withdrawn / uuid.uuid4().hex
-    for feed, zone in lake.raw.items():
-        zone.catch_up()
-        folders = zone.partition_folders([token])
-        log.info("%s: batch %s %s", feed.name, token, "is withdrawn" if folders else "is absent")
-        for folder in folders:
-            folder.move_to(shelf / "raw" / feed.name / folder.name)
-    for withdrawal in lake.withdrawn.names():
-        if not lake.report.has(Load(withdrawal)):
-            _repair(lake, lake.withdrawn / withdrawal)
 
-
-def _repair(lake: Lake, shelf: LakePath) -> None:
-    """Repair the report last, since its load is what marks the withdrawal as done."""
-    load = Load(shelf.name)
-    batch = {feed: clean(feed, RawZone(lake.spark, f"{shelf}/raw", feed).read()) for feed in FEEDS}
-    # One batch of two feeds, so at most two rows per date.
-    touched = stack(batch).select("feed", "batch_ts", "date").distinct().collect()
-    for feed in FEEDS:
-        dates = [row.date for row in touched if row.feed == feed.name]
-        if dates:
-            is_kept = batch_token(F.col("source_file")) != touched[0].batch_ts
-            if (fact := lake.warehouse.facts[feed]).exists():
-                fact.replace(fact.read(dates).where(is_kept), dates, load)
-            if lake.curated[feed].folder.exists():
-                _filter_curated(lake.curated[feed], dates, is_kept, shelf)
-    dates = {row.date for row in touched}
-    lake.report.replace(report_for_dates(lake.read_raw(), dates), dates, load)
-
-
-def _filter_curated(zone: CuratedZone, dates: Collection, is_kept: Column, shelf: LakePath) -> None:
-    """Set the dates aside with the batch, and bring back the rows of all other batches."""
-    aside = CuratedZone(zone.spark, f"{shelf}/curated", zone.feed)
-    all_moved = aside.folder / "_all_moved"
-    zone.catch_up()
-    if not all_moved.exists():
-        for folder in zone.partition_folders(dates):
-            folder.move_to(aside.folder / folder.name)
-        all_moved.write_record("")
-    if not zone.partition_folders(dates):
-        zone.append(aside.read().where(is_kept))
+    def withdraw(feed: Feed) -> DataFrame:
+        was_there = lake.raw[feed].withdraw(token, shelf / "raw")
+        log.info("%s: batch %s %s", feed.name, token, "is withdrawn" if was_there else "is absent")
+        lake.curated[feed].withdraw(token, shelf / "curated")
+        return lake.raw[feed].manifest.read().where(batch_token(F.col("source_file")) == token)
+
+    gone = stack(for_each_feed(lake.spark, withdraw)).groupBy("date").count().collect()
+    lake.drop_withdrawn_facts()
+    # Each withdrawal of the batch adds to its rows in the manifests, so their number names it.
+    load = Load(f"withdrawal of {token}", sum(count for _, count in gone))
+    if gone and lake.report.refresh().exists() and not lake.report.has(load):
+        dates = [date for date, _ in gone]
+        lake.report.replace(_recomputed_report(lake, dates), dates, load)
+
+
+def _recomputed_report(lake: Lake, dates: list[dt.date | None]) -> DataFrame:
+    """The report's rows of some dates, from only the batches that have dated rows of them."""
+    days = [day for day in dates if day is not None]
+    raw = for_each_feed(lake.spark, lambda feed: lake.raw[feed].deliveries().on(days).rows())
+    report = report_for_dates(raw, days)
+    if None in dates:
+        report = report.unionByName(undated_report(lake.raw[SEARCHES].files()))
+    return report

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DoubleType,
     NullType,
     StringType,
     StructField,
@@ -17,8 +18,9 @@ from pyspark.sql.types import (
 )
 
 from trailhouse.feeds import Feed, for_each_feed
-from trailhouse.functions.json_lines import is_blank, parse_variant
+from trailhouse.functions.json_lines import REPEATED_KEYS_SETTING, is_blank, parse_variant
 from trailhouse.plans.ingest import ingest_feed
+from trailhouse.session import tuned
 from trailhouse.sources.landing import LandingFolder
 from trailhouse.sources.zones import RawZone
 
@@ -48,6 +50,9 @@ class SchemalessZone(RawZone):
             .drop("line_text")
         )
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("date", F.lit(None).cast("date"))
+
 
 def ingest_schemaless(
     spark: SparkSession, landing: str, raw: str, archive: str | None = None
@@ -62,11 +67,16 @@ def ingest_schemaless(
         ingest_feed(LandingFolder(spark, landing, feed), zone, archive)
         return zone.read()
 
-    return for_each_feed(spark, load)
+    with tuned(spark, REPEATED_KEYS_SETTING, "true"):
+        return for_each_feed(spark, load)
 
 
 def infer_schema(rows: DataFrame) -> StructType:
-    """Every field of every ``record``, nested ones too. A field whose types conflict is text."""
+    """Every field of every ``record``, nested ones too.
+
+    A field whose types conflict is text. So is one with a number that only a double could hold,
+    since a double would round the long numbers beside it.
+    """
     described = rows.agg(F.schema_of_variant_agg("record")).first()[0]
     ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda match: match[1] or "STRUCT<", described)
     return StructType() if ddl == "VOID" else _conflicts_as_text(DataType.fromDDL(ddl))
@@ -94,4 +104,4 @@ def _conflicts_as_text(kind: DataType) -> DataType:
         return StructType([StructField(f.name, _conflicts_as_text(f.dataType)) for f in kind])
     if isinstance(kind, ArrayType):
         return ArrayType(_conflicts_as_text(kind.elementType))
-    return StringType() if isinstance(kind, (VariantType, NullType)) else kind
+    return StringType() if isinstance(kind, (VariantType, NullType, DoubleType)) else kind

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.functions.places import PLACE, latest_place
-from trailhouse.sources.versioned import Load, VersionedTable
+from trailhouse.sources.versioned import CombiningTable, Load
 
 SCHEMA = (
     "visitor_id string, visit_rows bigint, first_visit timestamp, last_visit timestamp, "
@@ -16,11 +16,11 @@ class VisitorState:
     """Each visitor's number of visits, first and last visit, and the place of the last.
 
     A visit is itself a state, and states combine in any order. So a late load adds to the count
-    without overwriting a newer place.
+    without overwriting a newer place, and a load writes only the states of its own visitors.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, folder, SCHEMA)
+        self.table = CombiningTable(spark, folder, SCHEMA, _combined)
 
     def read(self) -> DataFrame:
         """The current row of every visitor."""
@@ -35,15 +35,18 @@ class VisitorState:
             F.col("visit_start").alias("last_visit"),
             *PLACE,
         )
-        merged = (
-            self.read()
-            .unionByName(arrivals)
-            .groupBy("visitor_id")
-            .agg(
-                F.sum("visit_rows").alias("visit_rows"),
-                F.min("first_visit").alias("first_visit"),
-                F.max("last_visit").alias("last_visit"),
-                latest_place(F.col("last_visit")).alias("place"),
-            )
+        self.table.append(arrivals, load)
+
+
+def _combined(states: DataFrame) -> DataFrame:
+    return (
+        states.groupBy("visitor_id")
+        .agg(
+            F.sum("visit_rows").alias("visit_rows"),
+            F.min("first_visit").alias("first_visit"),
+            F.max("last_visit").alias("last_visit"),
+            latest_place(F.col("last_visit")).alias("place"),
         )
-        self.table.replace(merged.select("*", "place.country", "place.region"), load=load)
+        .select("*", "place.country", "place.region")
+        .drop("place")
+    )

@@ -2,37 +2,64 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailhouse.feeds import FEEDS, Feed, PerFeed, for_each_feed
+from trailhouse.feeds import FEEDS, SEARCHES, VISITORS, Feed, PerFeed, for_each_feed
 from trailhouse.operators import dimensions
-from trailhouse.operators.cleaning import clean, clean_both
+from trailhouse.operators.cleaning import clean
 from trailhouse.operators.star import Star
-from trailhouse.quality.checks import require_keyed, require_row_count, require_unique
+from trailhouse.quality.checks import require_keyed, require_row_count
 from trailhouse.session import cut_lineage, run_together
+from trailhouse.sources.dimension import Dimension
+from trailhouse.sources.parquet import DIMENSION_RANGES
 from trailhouse.sources.versioned import Change, Load, VersionedTable
+from trailhouse.sources.zones import Deliveries
 
 VISITOR_DIMENSION = "visitor_id string, visitorkey bigint, inferred boolean"
 DATE_DIMENSION = "date date, datekey bigint"
-FACT_KEYS = "visitorkey bigint, datekey bigint"
+FACT_COLUMNS = "visitorkey bigint, datekey bigint, other_fields string"
+
+_ROWS = {VISITORS: "visit_rows", SEARCHES: "search_rows"}
+
+
+class Keyed(NamedTuple):
+    """A feed's cleaned ``rows`` with their keys, and the ``count`` of rows per visitor."""
+
+    rows: DataFrame
+    sizes: DataFrame
+
+
+class NewFacts(NamedTuple):
+    """Fact rows that are written and checked, but not yet published."""
+
+    change: Change
+    row_count: int
 
 
 class Warehouse:
     """A star schema that grows load by load. A key, once given, never changes.
 
-    Dimensions are committed before the facts that use them, so no fact ever refers to a missing
-    key. A named load may be repeated after a failure: each table takes it only once.
+    Each dimension is stored in ``ranges`` ranges of its key. Dimensions are committed before the
+    facts that use them, so no fact ever refers to a missing key. A named load may be repeated
+    after a failure: it finds its members there, and each fact takes it only once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, ranges: int = DIMENSION_RANGES) -> None:
         self.spark = spark
-        self.visitors = VersionedTable(
-            spark, f"{folder}/dim_visitor", VISITOR_DIMENSION, partition_by="inferred"
+        self.visitors = Dimension(
+            spark, f"{folder}/dim_visitor", VISITOR_DIMENSION, dimensions.key_visitors, ranges
+        )
+        self.dates = Dimension(
+            spark, f"{folder}/dim_date", DATE_DIMENSION, dimensions.key_dates, ranges
         )
-        self.dates = VersionedTable(spark, f"{folder}/dim_date", DATE_DIMENSION)
         self.facts = {
             feed: VersionedTable(
-                spark, f"{folder}/fact_{feed.name}", f"{feed.clean_schema}, {FACT_KEYS}", "date"
+                spark, f"{folder}/fact_{feed.name}", f"{feed.clean_schema}, {FACT_COLUMNS}", "date"
             )
             for feed in FEEDS
         }
@@ -44,67 +71,62 @@ class Warehouse:
 
     def load(self, raw: PerFeed, load: Load | None = None) -> None:
         """Clean raw rows of both feeds, extend the dimensions and append to the facts."""
-        for change in self.prepare(raw, load).values():
-            change.commit(load)
+        for new in self.prepare(raw, load).values():
+            new.change.commit(load)
 
-    def prepare(self, raw: PerFeed, load: Load | None = None) -> dict[Feed, Change]:
+    def prepare(self, raw: PerFeed, load: Load | None = None) -> dict[Feed, NewFacts]:
         """Do all of :meth:`load` except publishing the new fact rows.
 
         Fails if a lookup finds no key, or multiplies rows as a repeated dimension row would.
         """
-        self.extend_dimensions(*clean_both(raw), load)
-        changes = for_each_feed(self.spark, lambda feed: self._prepare_fact(feed, raw[feed], load))
-        return {feed: change for feed, change in changes.items() if change}
-
-    def extend_dimensions(
-        self, visits: DataFrame, searches: DataFrame, load: Load | None = None
-    ) -> None:
-        """Give keys to the ids and dates of cleaned rows that have none yet."""
-        run_together(
-            self.spark,
-            [
-                lambda: self.merge_visitors(visits, searches, load),
-                lambda: self.extend_dates(visits, searches, load),
-            ],
+        keyed = self.add_keys(raw)
+        written = for_each_feed(self.spark, lambda feed: self._write_fact(feed, keyed[feed], load))
+        return {feed: new for feed, new in written.items() if new}
+
+    def add_keys(self, raw: PerFeed) -> dict[Feed, Keyed]:
+        """Extend the dimensions by raw rows of both feeds, and look up the rows' keys.
+
+        One pass counts the rows per visitor and date. That gives the members of both dimensions,
+        the hot visitors and the totals, so the feeds are read again only for the lookup.
+        """
+        rows = {feed: clean(feed, raw[feed]) for feed in FEEDS}
+        days = cut_lineage(dimensions.member_rows(*rows.values(), "visitor_id", "date"))
+        active = [days.where(F.col(_ROWS[feed]) > 0) for feed in FEEDS]
+        visitors, dates = run_together(
+            self.spark, [lambda: self.merge_visitors(*active), lambda: self.extend_dates(*active)]
         )
 
+        def keyed(feed: Feed) -> Keyed:
+            sizes = days.groupBy("visitor_id").agg(F.sum(_ROWS[feed]).alias("count"))
+            return Keyed(dimensions.fact_table(feed, rows[feed], visitors, dates, sizes), sizes)
+
+        return {feed: keyed(feed) for feed in FEEDS}
+
     def merge_visitors(
-        self, visits: DataFrame, searches: DataFrame, load: Load | None = None, verify: bool = False
-    ) -> None:
-        """Add unseen ids to the visitor dimension and confirm those that have now visited.
+        self, visits: DataFrame, searches: DataFrame, verify: bool = False
+    ) -> DataFrame:
+        """Add unseen ids to the visitor dimension, and return the keys of these rows' ids.
 
-        An id that has only searched is a placeholder, marked ``inferred``. Placeholders lie in a
-        partition of their own, so a merge rewrites only them and appends to the confirmed rest.
+        An id that has only searched is a placeholder, marked ``inferred`` until it visits.
         ``verify`` checks the whole merged dimension for repeated ids and keys before publishing.
         """
-        if self.visitors.has(load):
-            return
-        observed = dimensions.observed_visitors(visits, searches)
-        if self.visitors.exists():
-            observed = cut_lineage(observed)
-            placeholders = dimensions.confirm_visitors(self.visitors.read([True]), observed)
-            rows = placeholders.unionByName(dimensions.new_visitors(observed, self.visitors.read()))
-        else:
-            rows = dimensions.key_visitors(observed)
-        change = self.visitors.prepare(rows, replacing=[True])
-        if verify:
-            require_unique("the visitor dimension", change.read(), "visitor_id", "visitorkey")
-        change.commit(load)
-
-    def extend_dates(
-        self, visits: DataFrame, searches: DataFrame, load: Load | None = None
-    ) -> None:
-        """Add unseen dates to the date dimension."""
-        stored = self.dates.read()
-        unseen = dimensions.new_dates(dimensions.observed_dates(visits, searches), stored)
-        self.dates.replace(stored.union(unseen.select(stored.columns)).hint("rebalance"), load=load)
-
-    def add_keys(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Cleaned rows with the keys that the stored dimensions give them."""
-        return dimensions.fact_table(feed, rows, self.visitors.read(), self.dates.read())
+        return self.visitors.extend(dimensions.observed_visitors(visits, searches), verify)
+
+    def extend_dates(self, visits: DataFrame, searches: DataFrame) -> DataFrame:
+        """Add unseen dates to the date dimension, and return the keys of these rows' dates."""
+        return self.dates.extend(dimensions.observed_dates(visits, searches))
+
+    def remove(self, files: Deliveries, load: Load) -> list[dt.date | None]:
+        """Take the rows of withdrawn files out of their fact; return the dates they were on."""
+        fact = self.facts[files.zone.feed]
+        dates = files.dates()
+        if dates:
+            names = files.listed.select("source_file")
+            fact.replace(fact.read(dates).join(names, "source_file", "left_anti"), dates, load)
+        return dates
 
     def require_complete(self, raw: PerFeed) -> None:
-        """Fail unless each fact has exactly as many rows as its raw feed."""
+        """Count everything, and fail unless each fact has exactly as many rows as its raw feed."""
         for_each_feed(
             self.spark,
             lambda feed: require_row_count(
@@ -112,14 +134,22 @@ class Warehouse:
             ),
         )
 
+    def rebalance(self, ranges: int | None = None) -> None:
+        """Store both dimensions in even ranges of their keys again, or in a new number of them."""
+        both = (self.visitors, self.dates)
+        run_together(self.spark, [partial(dimension.rebalance, ranges) for dimension in both])
+
     def compact(self) -> None:
         """Merge the small files that frequent loads leave behind."""
-        for table in (self.visitors, *self.facts.values()):
+        for table in (self.visitors.table, self.dates.table, *self.facts.values()):
             table.compact()
 
-    def _prepare_fact(self, feed: Feed, raw: DataFrame, load: Load | None) -> Change | None:
-        if self.facts[feed].has(load):
+    def _write_fact(self, feed: Feed, keyed: Keyed, load: Load | None) -> NewFacts | None:
+        fact = self.facts[feed]
+        if fact.has(load):
             return None
-        change = self.facts[feed].prepare(self.add_keys(feed, clean(feed, raw)), replacing=())
-        require_keyed(f"the {feed.name} fact", change.added(), raw.count())
-        return change
+        rows = fact.read([]).unionByName(keyed.rows, allowMissingColumns=True)
+        change = fact.prepare(rows, replacing=())
+        expected = keyed.sizes.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        require_keyed(f"the {feed.name} fact", change.added(), expected)
+        return NewFacts(change, expected)

@@ -55,6 +55,18 @@ def batch_contents(zone: PerFeed) -> DataFrame:
     )
 
 
+def with_stored_counts(files: DataFrame, zone: PerFeed) -> DataFrame:
+    """Each ``feed`` and ``source_file`` with its stored rows, malformed lines and raw ids."""
+    counts = {
+        "row_count": F.count("*"),
+        "corrupt_rows": F.count("corrupt_record"),
+        "raw_ids": F.count_distinct("visitor_id"),
+    }
+    per_file = stack(zone).groupBy("feed", "source_file")
+    stored = per_file.agg(*(count.alias(name) for name, count in counts.items()))
+    return files.join(stored, ["feed", "source_file"], "left").fillna(0, list(counts))
+
+
 def new_files(listing: DataFrame, raw: PerFeed) -> DataFrame:
     """The waiting deliveries for whose batch token and stem their feed has no rows yet."""
     name = F.col("file_name")
@@ -122,7 +134,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the waiting deliveries.
 
     ``lines`` has ``folder``, ``file_name`` and ``line_text``. A field is ``conflicting`` if its
-    feed sends it with several types besides null, and ``declared`` if the raw zone keeps it.
+    feed sends it with several types besides null, and ``declared`` if it has a column of its own.
     """
     feed, field = F.col("feed"), F.col("field")
     declared = [(feed == known.name) & field.isin(*known.fields) for known in FEEDS]

@@ -166,6 +166,48 @@ FROM events ANTI JOIN stored_date_dim ON date = calendar_date WHERE date IS NOT
 """
 
 
+def rebalance_dimensions(
+    spark: SparkSession, tables: str, ranges: int = DIMENSION_RANGES
+) -> DataFrame:
+    """Extend copies of both stored dimensions, store them in even ranges, and list the members."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), ranges)
+    stored = {
+        "visitor": (warehouse.visitors, read_table(spark, tables, "stored_visitor_dim")),
+        "date": (warehouse.dates, stored_dates(spark, tables)),
+    }
+    for dimension, members in stored.values():
+        dimension.replace(members)
+    warehouse.add_keys(raw_feeds(spark, tables))
+    warehouse.rebalance()
+
+    def listed(name: str) -> DataFrame:
+        dimension, before = stored[name]
+        known = before.select(dimension.member, F.lit(False).alias("is_new"))
+        return (
+            dimension.read_ranges()
+            .join(known, dimension.member, "left")
+            .select(
+                F.lit(name).alias("dimension"),
+                F.col(dimension.member).cast("string").alias("member"),
+                F.col("is_new").isNull().alias("is_new"),
+                F.col(dimension.key).alias("surrogate_key"),
+                "range_no",
+            )
+        )
+
+    return listed("visitor").union(listed("date"))
+
+
+EXTENDED_MEMBERS_SQL = f"""{WITH_CLEAN_FEEDS}
+SELECT DISTINCT 'visitor' AS dimension, visitor_id AS member, visitorkey IS NULL AS is_new
+FROM stored_visitor_dim FULL JOIN events USING (visitor_id)
+UNION ALL
+SELECT DISTINCT 'date', CAST(coalesce(calendar_date, date) AS VARCHAR), datekey IS NULL
+FROM stored_date_dim FULL JOIN events ON date = calendar_date
+WHERE coalesce(calendar_date, date) IS NOT NULL
+"""
+
+
 def fact_visitor_day(spark: SparkSession, tables: str) -> DataFrame:
     """Store and return the summary fact with one row per visitor and day."""
     folder = work_folder(spark, "visitor-days")
@@ -200,6 +242,5 @@ FROM stays WINDOW history AS (PARTITION BY visitor_id ORDER BY valid_from)
 
 def _facts(spark: SparkSession, tables: str, *feeds: Feed) -> dict[Feed, DataFrame]:
     """The facts of some feeds, keyed by stored dimensions that cover both."""
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.extend_dimensions(*clean_feeds(spark, tables))
-    return {feed: warehouse.add_keys(feed, clean_feed(spark, tables, feed)) for feed in feeds}
+    keyed = Warehouse(spark, work_folder(spark, "warehouse")).add_keys(raw_feeds(spark, tables))
+    return {feed: keyed[feed].rows for feed in feeds}

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailhouse.session import tuned
+from trailhouse.session import cut_lineage, tuned
 from trailhouse.sources.paths import escape_glob
 
 COMPRESSION = "snappy"
@@ -16,14 +16,18 @@ DIMENSION_RANGES = 20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, sort_by: str | None = None
+) -> None:
     """Write ``rows`` to a new folder, with one subfolder per value of ``partition_by``.
 
     Rebalancing gathers each value into files of a useful size and, unlike ``repartition``,
-    splits a value that holds much of the table over many tasks.
+    splits a value that holds much of the table over many tasks. ``sort_by`` orders these files.
     """
     if partition_by:
-        write_partitions(rows.hint("rebalance", partition_by), path, partition_by)
+        rows = rows.hint("rebalance", partition_by)
+        ordered = rows.sortWithinPartitions(partition_by, sort_by) if sort_by else rows
+        write_partitions(ordered, path, partition_by)
     else:
         rows.write.parquet(path, compression=COMPRESSION)
 
@@ -58,7 +62,9 @@ def store_dimension(
     dimension: DataFrame, key: str, path: str, ranges: int = DIMENSION_RANGES
 ) -> DataFrame:
     """Store a dimension as sorted ranges of its key, so that a lookup by key opens one range."""
-    return store_table(dimension.repartitionByRange(ranges, key).sortWithinPartitions(key), path)
+    # Finding the ranges is a pass of its own, which must not assign the keys a second time.
+    ranged = cut_lineage(dimension).repartitionByRange(ranges, key)
+    return store_table(ranged.sortWithinPartitions(key), path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -67,8 +73,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The distinct values of a partition column: one per folder, however many rows there are."""
+def partition_values(rows: DataFrame, column: Column | str) -> list:
+    """The distinct values of a column that names folders or files, however many rows there are."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 

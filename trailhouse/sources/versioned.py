@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -31,10 +31,11 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders, and each source's last load."""
+    """One state of a table: its data folders, each source's last load, and its writer's note."""
 
     folders: Folders = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    note: str | None = None
 
 
 class VersionedTable:
@@ -55,14 +56,26 @@ class VersionedTable:
         folder: str,
         schema: StructType | str,
         partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = LakePath(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._versions = Ledger(self.folder / "versions")
         self._seen: Version | None = None
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partitions that have rows, in a form that every ``partitions`` argument takes."""
+        return list(self._current().folders)
+
+    @property
+    def note(self) -> str | None:
+        """What the writer of the last change noted with it. Compaction keeps the note."""
+        return self._current().note
+
     def refresh(self) -> VersionedTable:
         """Move on to the newest version, and return the table."""
         record = self._versions.read_last()
@@ -75,7 +88,11 @@ class VersionedTable:
 
     def has(self, load: Load | None) -> bool:
         """Whether this load has been committed."""
-        return load is not None and load.number <= self._current().loads.get(load.source, -1)
+        return load is not None and load.number <= self.last(load.source)
+
+    def last(self, source: str) -> int:
+        """The number of the last load from ``source``, or -1."""
+        return self._current().loads.get(source, -1)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes don't affect the frame."""
@@ -100,7 +117,7 @@ class VersionedTable:
         base = self._current()
         target = f"write=v{self._versions.number + 1}-{uuid.uuid4().hex}"
         path = self.folder / "data" / target
-        write_table(rows.select(self.schema.names), str(path), self.partition_by)
+        write_table(rows.select(self.schema.names), str(path), self.partition_by, self.sort_by)
         if self.partition_by:
             names = [name for name in path.names() if "=" in name]
             written = {folder_partition(name): [f"{target}/{name}"] for name in names}
@@ -118,7 +135,7 @@ class VersionedTable:
         scattered = [part for part, held in folders.items() if len(held) > max_folders]
         if scattered:
             partitions = scattered if self.partition_by else None
-            self.replace(self.read(partitions), partitions)
+            self.prepare(self.read(partitions), partitions).commit(note=self.note)
 
     def data_folders(self) -> list[str]:
         """The folders of the current version. Any other below ``data/`` may be purged."""
@@ -141,6 +158,34 @@ class VersionedTable:
         return read_folders(self.spark, self.schema, f"{self.folder}/data", paths)
 
 
+class CombiningTable(VersionedTable):
+    """A table of partial states, which ``combine`` reduces to one row per key in any order.
+
+    An upsert appends just the states of its own rows, whatever the table's size. They are combined
+    with the stored ones on reading, and for good when the table is compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, folder, schema, partition_by)
+        self.combine = combine
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """One row per key."""
+        return self.combine(super().read(partitions))
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Upsert ``rows``, unless ``load`` was applied before."""
+        super().append(self.combine(rows), load)
+        self.compact()
+
+
 @dataclass(frozen=True)
 class Change:
     """Rows written for a :class:`VersionedTable`, invisible until they are committed."""
@@ -163,10 +208,10 @@ class Change:
         """The table as it will be after the commit."""
         return self.table._scan(self.folders, partitions)
 
-    def commit(self, load: Load | None = None) -> None:
+    def commit(self, load: Load | None = None, note: str | None = None) -> None:
         """Publish the change. This fails if the table has changed since it was prepared."""
         loads = self.base.loads | ({load.source: load.number} if load else {})
-        self.table._publish(Version(self.folders, loads), self.base)
+        self.table._publish(Version(self.folders, loads, note), self.base)
 
 
 def _among(folders: Folders, partitions: Collection | None) -> Folders:

@@ -1,41 +1,65 @@
-"""The lake's append-only zones: plain partitioned Parquet that holds each delivery once."""
+"""The lake's zones: plain partitioned Parquet that holds each delivery once, and a manifest."""
 
 from __future__ import annotations
 
+import copy
+import datetime as dt
+import json
 from collections.abc import Collection
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailhouse.errors import ConcurrentWriteError
 from trailhouse.feeds import Feed, text_schema
 from trailhouse.functions.filenames import batch_token
+from trailhouse.functions.times import is_among
 from trailhouse.operators.cleaning import clean
 from trailhouse.operators.joins import keep_matching
-from trailhouse.sources.landing import parse_lines
-from trailhouse.sources.ledger import Ledger
-from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
+from trailhouse.sources.landing import name_table, parse_lines
+from trailhouse.sources.parquet import (
+    folder_partition,
+    partition_text,
+    partition_values,
+    read_folders,
+    write_table,
+)
 from trailhouse.sources.paths import LakePath, StagingFolder
+from trailhouse.sources.versioned import Change, Load, VersionedTable
+
+# The rows of one delivered file and event date, and the changes that added and withdrew them.
+MANIFEST = "source_file string, date date, row_count bigint, added bigint, withdrawn bigint"
+
+_CHANGES = "changes"
+_REPLACES = "replaces"
 
 
 class Zone:
-    """A partitioned Parquet folder to which rows are added all or none.
+    """A partitioned Parquet folder that changes all or none, in numbered changes.
 
     Spark's own append can stop with only some of its files in place, and the next run would
-    take a half-loaded delivery for a loaded one. So rows are written aside, entered in a ledger
-    and then moved in. Of two runs that overlap, only the first to make its entry adds anything.
+    take a half-loaded delivery for a loaded one. So rows are written aside, entered in the
+    manifest and then moved in. Of two runs that overlap, only the first to make its entry changes
+    anything. Jobs ask the manifest what is new, and so never open the rest of the zone.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, partition_by: str
+        self, spark: SparkSession, folder: str, feed: Feed, schema: StructType, partition_by: str
     ) -> None:
         self.spark = spark
-        self.folder = LakePath(spark, folder)
+        self.feed = feed
+        self.folder = LakePath(spark, folder) / feed.name
         self.schema = schema
         self.partition_by = partition_by
-        self._appends = Ledger(self.folder / "_appends")
+        self.manifest = VersionedTable(spark, f"{self.folder}/_manifest", MANIFEST)
+        self._has_caught_up = False
+
+    @property
+    def last_change(self) -> int:
+        """The number of the newest change that this instance has seen, or -1."""
+        return self.manifest.last(_CHANGES)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions without even listing the others."""
@@ -46,45 +70,139 @@ class Zone:
         return read_folders(self.spark, self.schema, str(self.folder), list(map(str, paths)))
 
     def read_settled(self) -> DataFrame:
-        """All rows as of a moment at which no append was half in place."""
+        """All rows as of a moment at which no change was half in place."""
         while True:
             self.catch_up()
-            appends, rows = self._appends.number, self.read()
-            self._appends.read_last()
-            if self._appends.number == appends:
+            change, rows = self.last_change, self.read()
+            if self.manifest.refresh().last(_CHANGES) == change:
                 return rows
 
+    def files(self) -> DataFrame:
+        """The manifest's rows for the files that the zone holds."""
+        return self.manifest.read().where(F.col("withdrawn").isNull())
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have a folder, as text."""
+        return list(map(folder_partition, self._partition_names(self.folder)))
+
     def partition_folders(self, partitions: Collection) -> list[LakePath]:
         """The folders that exist for the given values of the partition column."""
         wanted = {partition_text(value) for value in partitions}
-        names = self._partition_names(self.folder)
+        names = self._partition_names(self.folder) if wanted else []
         return [self.folder / name for name in names if folder_partition(name) in wanted]
 
+    def catch_up(self) -> None:
+        """Finish the last change if it was interrupted. Call this before deciding on the next.
+
+        A zone that was written without a manifest gets one.
+        """
+        self._has_caught_up = True
+        if staging := self.manifest.refresh().note:
+            self._finish(self.folder / staging)
+        elif not self.manifest.exists() and self.partitions():
+            self.manifest.append(self.listing(self.read()), self._next_change())
+
+    def is_settled(self) -> bool:
+        """Move on to the newest change, and say whether its writer has put it in place."""
+        if name := self.manifest.refresh().note:
+            staging = self.folder / name
+            waiting = self._partition_names(staging / self.feed.name)
+            return not waiting and not (staging / _REPLACES).exists()
+        return True
+
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, unless another run has added any since this one last caught up."""
-        if self._appends.number is None:
+        """Add ``rows``, unless another run has changed the zone since this one last caught up."""
+        if not self._has_caught_up:
             self.catch_up()
         staging = StagingFolder(self.folder)
-        write_table(rows, str(staging), self.partition_by)
+        written = self.staged(staging).write(rows)
+        self._commit(staging, self.manifest.prepare(self.listing(written), replacing=()))
+
+    def withdraw(self, token: str, shelf: LakePath) -> bool:
+        """Take out a batch, if it is there. The folders that held it move below ``shelf``."""
+        self.catch_up()
+        is_faulty = batch_token(F.col("source_file")) == token
+        faulty = self._placed(self.files().where(is_faulty))
+        partitions = partition_values(faulty, self.partition_by)
+        if partitions:
+            staging = StagingFolder(self.folder)
+            self.staged(staging).write(self.read(partitions).where(~is_faulty))
+            self.swap(staging, partitions, self.marked_withdrawn(is_faulty), shelf)
+        return bool(partitions)
+
+    def staged(self, staging: StagingFolder) -> Zone:
+        """A zone of the same layout, in which to write and check the rows of a change."""
+        draft = copy.copy(self)
+        draft.folder = staging / self.feed.name
+        return draft
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Fill a :meth:`staged` zone, and return the rows as stored."""
+        write_table(self._placed(rows), str(self.folder), self.partition_by)
+        return self.read()
+
+    def swap(
+        self, staging: StagingFolder, partitions: Collection, manifest: DataFrame, shelf: LakePath
+    ) -> None:
+        """Put staged rows in the place of ``partitions``, whose folders move below ``shelf``."""
+        folders = [folder.name for folder in self.partition_folders(partitions)]
+        plan = {"folders": folders, "shelf": (shelf / self.feed.name).qualified()}
+        (staging / _REPLACES).write_record(json.dumps(plan))
+        self._commit(staging, self.manifest.prepare(manifest, replacing=None))
+
+    def listing(self, rows: DataFrame) -> DataFrame:
+        """What the manifest says of ``rows`` if the next change adds them."""
+        return (
+            self._dated(rows)
+            .groupBy("source_file", "date")
+            .agg(F.count("*").alias("row_count"))
+            .withColumn("added", F.lit(self._next_change().number).cast("long"))
+            .withColumn("withdrawn", F.lit(None).cast("long"))
+        )
+
+    def marked_withdrawn(self, condition: Column) -> DataFrame:
+        """The manifest as it is if the next change takes out the files that meet ``condition``."""
+        now = F.when(condition, self._next_change().number)
+        return self.manifest.read().withColumn("withdrawn", F.coalesce("withdrawn", now))
+
+    def inherit_manifest(self, original: Zone) -> None:
+        """Let a new copy of ``original`` go on with its manifest and its numbering of changes."""
+        self.manifest.replace(original.manifest.read(), load=Load(_CHANGES, original.last_change))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column."""
+        return rows
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their event ``date``."""
+        return rows
+
+    def _next_change(self) -> Load:
+        return Load(_CHANGES, self.last_change + 1)
+
+    def _commit(self, staging: StagingFolder, entry: Change) -> None:
         try:
-            self._appends.add(staging.name)
+            entry.commit(self._next_change(), staging.name)
         except ConcurrentWriteError:
             staging.discard()
             raise
-        self._move_in(staging)
+        self._finish(staging)
         staging.discard()
+        self.manifest.compact()
 
-    def catch_up(self) -> None:
-        """Finish the last append if it was interrupted. Call this before deciding what to add."""
-        if staging := self._appends.read_last():
-            self._move_in(self.folder / staging)
-
-    def _move_in(self, staging: LakePath) -> None:
-        written, present = set(self._partition_names(staging)), set(self.folder.names())
-        staging.move_children(written - present, self.folder)
+    def _finish(self, staging: LakePath) -> None:
+        if not staging.exists():
+            return
+        if (staging / _REPLACES).exists():
+            plan = json.loads((staging / _REPLACES).read_record())
+            shelf = LakePath(self.spark, plan["shelf"]).create_folder()
+            self.folder.move_children(set(plan["folders"]) - set(shelf.names()), shelf)
+            (staging / _REPLACES).move_to(staging / "replaced")
+        rows = staging / self.feed.name
+        written, present = set(self._partition_names(rows)), set(self.folder.names())
+        rows.move_children(written - present, self.folder)
         for partition in written & present:
-            source = staging / partition
-            source.move_children(source.names(), self.folder / partition)
+            (rows / partition).move_children((rows / partition).names(), self.folder / partition)
 
     def _partition_names(self, folder: LakePath) -> list[str]:
         return [name for name in folder.names() if name.startswith(f"{self.partition_by}=")]
@@ -94,9 +212,8 @@ class RawZone(Zone):
     """One feed's uncleaned rows at ``<folder>/<feed>/batch_ts=<token>/``."""
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
-        schema = text_schema(*feed.fields, "source_file", "corrupt_record", "batch_ts")
-        super().__init__(spark, f"{folder}/{feed.name}", schema, "batch_ts")
-        self.feed = feed
+        own_columns = ("source_file", "other_fields", "corrupt_record", "batch_ts")
+        super().__init__(spark, folder, feed, text_schema(*feed.fields, *own_columns), "batch_ts")
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of the given batch tokens."""
@@ -105,49 +222,95 @@ class RawZone(Zone):
 
     def read_range(self, first: str, last: str) -> DataFrame:
         """The batches whose token lies from ``first`` to ``last``, compared as text."""
-        tokens = map(folder_partition, self._partition_names(self.folder))
-        return self.read([token for token in tokens if first <= token <= last])
+        return self.read([token for token in self.partitions() if first <= token <= last])
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The rows that this zone keeps for ``source_file`` and ``line_text``."""
         return parse_lines(lines, self.feed)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, each to the batch that its ``source_file`` names."""
-        super().append(rows.withColumn("batch_ts", batch_token(F.col("source_file"))))
-
     def unloaded(self, file_names: Collection[str]) -> list[str]:
-        """Those of ``file_names`` that have no rows here. Only their own batches are read."""
+        """Those of ``file_names`` that have no rows here."""
         self.catch_up()
-        if not file_names or not self.folder.exists():
+        if not file_names or not self.manifest.exists():
             return sorted(file_names)
-        names = self.spark.createDataFrame(pa.table({"name": list(file_names)}))
-        tokens = {token for (token,) in names.select(batch_token(F.col("name"))).collect()}
-        own_rows = self.read(tokens).where(F.col("source_file").isin(list(file_names)))
-        loaded = {name for (name,) in own_rows.select("source_file").distinct().collect()}
-        return sorted(set(file_names) - loaded)
+        loaded = keep_matching(self.files(), name_table(self.spark, file_names), "source_file")
+        return sorted(set(file_names) - set(partition_values(loaded, "source_file")))
+
+    def deliveries(self, after: int = -1, up_to: int | None = None) -> Deliveries:
+        """The files that the changes after ``after``, up to ``up_to``, added and that are here."""
+        up_to = self.last_change if up_to is None else up_to
+        return Deliveries(self, self.files().where(F.col("added").between(after + 1, up_to)))
+
+    def withdrawals(self, after: int, up_to: int | None = None) -> Deliveries:
+        """The files that were here after change ``after``, and were taken out by ``up_to``."""
+        up_to = self.last_change if up_to is None else up_to
+        is_gone = (F.col("added") <= after) & F.col("withdrawn").between(after + 1, up_to)
+        return Deliveries(self, self.manifest.read().where(is_gone))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("batch_ts", batch_token(F.col("source_file")))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return clean(self.feed, rows)
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """Some files of a raw zone, as rows of its manifest."""
+
+    zone: RawZone
+    listed: DataFrame
+
+    def dates(self) -> list[dt.date | None]:
+        """The event dates of their rows."""
+        return partition_values(self.listed, "date")
+
+    def row_count(self) -> int:
+        """How many rows they brought."""
+        return self.listed.agg(F.zeroifnull(F.sum("row_count"))).first()[0]
+
+    def on(self, dates: Collection[dt.date | None]) -> Deliveries:
+        """Those that have rows of these dates."""
+        return Deliveries(self.zone, self.listed.where(is_among(F.col("date"), dates)))
+
+    def missing_from(self, other: Zone) -> Deliveries:
+        """Those that ``other`` doesn't hold."""
+        return Deliveries(self.zone, self.listed.join(other.files(), "source_file", "left_anti"))
+
+    def rows(self) -> DataFrame:
+        """All raw rows of these files. No other batch is listed or opened."""
+        names = self.listed.select("source_file").distinct()
+        tokens = partition_values(names, batch_token(F.col("source_file")))
+        batches = self.zone.read(tokens)
+        return keep_matching(batches, names, "source_file") if tokens else batches
 
 
 class CuratedZone(Zone):
     """One feed's cleaned rows at ``<folder>/<feed>/date=<event date>/``."""
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
-        schema = StructType.fromDDL(feed.clean_schema)
-        super().__init__(spark, f"{folder}/{feed.name}", schema, "date")
-        self.feed = feed
+        super().__init__(spark, folder, feed, StructType.fromDDL(feed.clean_schema), "date")
 
     def load(self, raw: DataFrame) -> None:
         """Clean and add the deliveries in ``raw`` that the zone doesn't hold yet.
 
         ``raw`` must hold whole files. Late rows become new files in the folder of their date,
-        so nothing stored is rewritten, and repeating a load adds nothing.
+        so nothing stored is read or rewritten, and repeating a load adds nothing.
         """
         self.catch_up()
-        if self.folder.exists():
-            raw = undelivered(raw, self.read())
+        if self.manifest.exists():
+            offered = raw.select("source_file").distinct()
+            missing = offered.join(self.files(), "source_file", "left_anti")
+            raw = keep_matching(raw, missing, "source_file")
         if not raw.isEmpty():
             self.append(clean(self.feed, raw).select(self.schema.names))
 
+    def load_from(self, raw: RawZone) -> None:
+        """:meth:`load` what a comparison of the two manifests shows to be missing."""
+        self.catch_up()
+        raw.catch_up()
+        self.load(raw.deliveries().missing_from(self).rows())
+
     def contents(self) -> DataFrame:
         """Per stored date: its rows, its visitors, and its first and last event time."""
         by_date = self.read().groupBy("date")
@@ -157,11 +320,3 @@ class CuratedZone(Zone):
             F.min(self.feed.time_column).alias("first_time"),
             F.max(self.feed.time_column).alias("last_time"),
         )
-
-
-def undelivered(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``raw`` whose ``source_file`` has no rows in ``stored``."""
-    batch = [name for name in raw.columns if name == "batch_ts"]
-    offered = raw.select("source_file", *batch).distinct()
-    missing = offered.join(stored.select("source_file").distinct(), "source_file", "left_anti")
-    return keep_matching(raw, missing, "source_file", implied=batch)

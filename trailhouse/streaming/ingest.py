@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailhouse.feeds import FEEDS, Feed
-from trailhouse.sources.landing import LandingFolder
+from trailhouse.operators.joins import keep_matching
+from trailhouse.plans.ingest import ingest_feed
+from trailhouse.sources.landing import LandingFolder, name_table
+from trailhouse.sources.parquet import partition_values
 from trailhouse.sources.paths import escape_glob
 from trailhouse.sources.zones import RawZone
-from trailhouse.streaming.job import DEFAULT_INTERVAL, cached, checkpointed
+from trailhouse.streaming.job import DEFAULT_INTERVAL, cached, checkpointed, ticks
 
 
 def watch_landing(
@@ -23,29 +25,33 @@ def watch_landing(
 ) -> list[StreamingQuery]:
     """Start or resume one stream per feed from its landing folder into the raw zone.
 
-    The checkpoint records the files that were seen, and the raw zone refuses a name that it
-    holds. So neither a repeated micro-batch nor a repeated delivery adds rows, and the batch job
-    can take over the same zone once the streams are stopped. If there is an ``archive``, a file
-    moves there during the micro-batch after its own, when Spark can no longer need it again.
+    It takes the same files as the batch job, and moves them to the ``archive``, if there is one.
+    The raw zone refuses a name that it holds, so neither a repeated micro-batch nor a repeated
+    delivery adds rows.
+
+    Spark's file stream passes over a path that it has seen before, such as the correction of a
+    withdrawn file, and over some names. So every trigger, even one without new paths, also loads
+    the other waiting files that the zone lacks.
     """
 
     def start(feed: Feed) -> StreamingQuery:
         folder, zone = LandingFolder(spark, landing, feed), RawZone(spark, raw, feed)
-        writer = checkpointed(folder.stream(), f"{checkpoint}/{feed.name}", every)
-        load = cached(lambda batch, _: _load(batch, folder, zone, archive))
-        return writer.foreachBatch(load).start()
+
+        def load(batch: DataFrame, _: int) -> None:
+            ingest_feed(folder, zone, archive, lambda names: _lines(batch, folder, names))
+
+        lines = folder.stream().unionByName(ticks(spark), allowMissingColumns=True)
+        writer = checkpointed(lines, f"{checkpoint}/{feed.name}", every)
+        return writer.foreachBatch(cached(load)).start()
 
     return [start(feed) for feed in FEEDS]
 
 
-def _load(batch: DataFrame, landing: LandingFolder, zone: RawZone, archive: str | None) -> None:
-    arrived = {name for (name,) in batch.select("source_file").distinct().collect()}
-    others = set(landing.waiting()) - arrived
-    unloaded = set(zone.unloaded(arrived | others if archive else arrived))
-    if fresh := sorted(arrived & unloaded):
-        if any(escape_glob(name) != name for name in arrived | others):
-            # Next to a name that looks like a pattern, Spark's file stream reads others twice.
-            batch = zone.parse(landing.lines(fresh))
-        zone.append(batch.where(F.col("source_file").isin(fresh)))
-    if archive:
-        landing.archive(sorted(others - unloaded), archive)
+def _lines(batch: DataFrame, landing: LandingFolder, names: list[str]) -> DataFrame:
+    """The lines of the named files: from the micro-batch, or else from the folder."""
+    if any(escape_glob(name) != name for name in landing.folder.names()):
+        # Next to a name that looks like a pattern, Spark's file stream reads others twice.
+        return landing.lines(names)
+    streamed = set(names) & set(partition_values(batch, "source_file"))
+    arrived = keep_matching(batch, name_table(batch.sparkSession, streamed), "source_file")
+    return landing.lines(sorted(set(names) - streamed)).unionByName(arrived)

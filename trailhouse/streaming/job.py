@@ -4,23 +4,30 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailhouse.feeds import FEEDS, Feed, PerFeed
+from trailhouse.functions.times import is_among
 from trailhouse.sources.landing import FILE_STREAM_OPTIONS
 from trailhouse.sources.paths import LakePath
-from trailhouse.sources.versioned import Load
+from trailhouse.sources.versioned import Load, VersionedTable
+from trailhouse.sources.zones import Deliveries
 
 DEFAULT_INTERVAL = "10 minutes"
 
-BatchHandler = Callable[[DataFrame, int], None]
+T = TypeVar("T")
 
 
-def stream_raw_zone(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
-    """Both feeds as streams of the Parquet files that appear below ``<folder>/<feed>/``."""
+def stream_inbox(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
+    """Both feeds as streams of the Parquet files that appear below ``<folder>/<feed>/``.
+
+    Every new file counts, so this doesn't suit the raw zone, whose files may be rewritten. Use
+    :func:`trailhouse.streaming.follow.follow_raw_zone` for that.
+    """
     return {
         feed: spark.readStream.schema(feed.raw_schema)
         .options(recursiveFileLookup=True, **FILE_STREAM_OPTIONS)
@@ -29,6 +36,12 @@ def stream_raw_zone(spark: SparkSession, folder: str) -> dict[Feed, DataFrame]:
     }
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row without columns per trigger, which makes every trigger run."""
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return clock.load().select()
+
+
 def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A resumable writer that runs at the interval ``every``, or for None over what is there."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
@@ -45,12 +58,12 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def cached(handle: BatchHandler) -> BatchHandler:
+def cached(handle: Callable[[DataFrame, T], None]) -> Callable[[DataFrame, T], None]:
     """Let ``handle`` use its micro-batch several times without reading the source again."""
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+    def handle_cached(batch: DataFrame, name: T) -> None:
         try:
-            handle(batch.persist(), batch_id)
+            handle(batch.persist(), name)
         finally:
             batch.unpersist()
 
@@ -66,7 +79,8 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.checkpoint = LakePath(spark, folder) / "checkpoint"
+        self.folder = LakePath(spark, folder)
+        self.checkpoint = self.folder / "checkpoint"
 
     @abstractmethod
     def select(self, raw: PerFeed) -> DataFrame:
@@ -76,6 +90,12 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Bring the tables up to date with one micro-batch of that stream."""
 
+    @abstractmethod
+    def withdraw(
+        self, gone: Mapping[Feed, Deliveries], held: Mapping[Feed, Deliveries], load: Load
+    ) -> None:
+        """Undo the files that are ``gone`` from the raw zone. ``held`` are the others applied."""
+
     def start(self, raw: PerFeed, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume the job. With ``every=None`` it ends when it has caught up."""
         writer = checkpointed(self.select(raw), str(self.checkpoint), every)
@@ -85,3 +105,27 @@ class StreamJob(ABC):
         # Batch ids start over with a new checkpoint, so the name includes the checkpoint's id.
         stream_id = json.loads((self.checkpoint / "metadata").read_text())["id"]
         self.apply(batch, Load(stream_id, batch_id))
+
+
+class DatedTableJob(StreamJob):
+    """A job whose ``table`` is partitioned by event date, with no date depending on another."""
+
+    table: VersionedTable
+
+    def read(self) -> DataFrame:
+        """The job's result so far."""
+        return self.table.read()
+
+    def tables(self) -> list[VersionedTable]:
+        """All tables that :meth:`apply` changes."""
+        return [self.table]
+
+    def withdraw(
+        self, gone: Mapping[Feed, Deliveries], held: Mapping[Feed, Deliveries], load: Load
+    ) -> None:
+        """Empty the dates that the files touched, and fill them from the other files."""
+        days = {day for files in gone.values() for day in files.dates()} - {None}
+        for table in self.tables():
+            table.replace(table.read([]), days, Load(f"before {load.source}", load.number))
+        rows = self.select({feed: files.on(days).rows() for feed, files in held.items()})
+        cached(self.apply)(rows.where(is_among(rows["date"], days)), load)

@@ -1,18 +1,21 @@
 """The daily search report, kept current as deliveries arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.feeds import SEARCHES, VISITORS, PerFeed, stack, unstack
+from trailhouse.feeds import SEARCHES, VISITORS, Feed, PerFeed, stack, unstack
 from trailhouse.functions.places import PLACE
 from trailhouse.operators.attribution import VISITOR_DAY, latest_visit_counts, searches_per_day
 from trailhouse.operators.cleaning import clean
-from trailhouse.operators.joins import split_by_keys
-from trailhouse.operators.reports import REPORT_KEY, REPORT_SCHEMA, count_by_place
+from trailhouse.operators.joins import likely_matches
+from trailhouse.operators.reports import REPORT_KEY, REPORT_SCHEMA, count_by_place, undated_report
 from trailhouse.session import cut_lineage, run_together
 from trailhouse.sources.parquet import partition_values
 from trailhouse.sources.versioned import Load, VersionedTable
-from trailhouse.streaming.job import StreamJob
+from trailhouse.sources.zones import Deliveries
+from trailhouse.streaming.job import DatedTableJob
 
 # A row sums up either searches or tied latest visits of one visitor, day and micro-batch.
 SUMMARY_SCHEMA = (
@@ -21,7 +24,7 @@ SUMMARY_SCHEMA = (
 )
 
 
-class LiveReport(StreamJob):
+class LiveReport(DatedTableJob):
     """After every micro-batch, the stored report equals the report over all rows so far.
 
     A late visit moves all of its visitor's searches of that day, so counts can't just be added.
@@ -46,7 +49,7 @@ class LiveReport(StreamJob):
         arrived = cut_lineage(searched.unionByName(visited, allowMissingColumns=True))
 
         def correct_report() -> None:
-            earlier, _ = split_by_keys(self.summaries.read(dates), arrived, VISITOR_DAY)
+            earlier = likely_matches(self.summaries.read(dates), arrived, VISITOR_DAY)
             self.table.replace(_corrected(self.table.read(dates), earlier, arrived), dates, load)
 
         appended, _ = run_together(
@@ -56,6 +59,17 @@ class LiveReport(StreamJob):
         appended.commit(load)
         self.summaries.compact()
 
+    def tables(self) -> list[VersionedTable]:
+        return [self.summaries, self.table]
+
+    def withdraw(
+        self, gone: Mapping[Feed, Deliveries], held: Mapping[Feed, Deliveries], load: Load
+    ) -> None:
+        super().withdraw(gone, held, load)
+        if None in gone[SEARCHES].dates():
+            undated = Load(f"undated {load.source}", load.number)
+            self.table.replace(undated_report(held[SEARCHES].listed), [None], undated)
+
 
 def _corrected(report: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """``report``, minus the report over ``earlier``, plus that over ``earlier`` and ``arrived``."""

@@ -2,63 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from trailhouse.feeds import SEARCHES, VISITORS, PerFeed, stack, unstack
+from trailhouse.feeds import SEARCHES, PerFeed, stack
 from trailhouse.functions.identifiers import MISSING_ID
 from trailhouse.operators.attribution import VISITOR_DAY, dated
 from trailhouse.operators.cleaning import clean, clean_searches
-from trailhouse.operators.joins import null_safe_join, split_by_keys
-from trailhouse.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
+from trailhouse.operators.joins import likely_matches, null_safe_join
 from trailhouse.sources.parquet import partition_values
-from trailhouse.sources.versioned import Load, VersionedTable
-from trailhouse.streaming.job import DEFAULT_INTERVAL, StreamJob
+from trailhouse.sources.versioned import CombiningTable, Load, VersionedTable
+from trailhouse.streaming.job import DatedTableJob
 
 
-class SearchWindows(StreamJob):
+class SearchWindows(DatedTableJob):
     """Searches per window of event time, corrected whenever a late row comes.
 
-    Spark's state store holds the counts. It needs no watermark to stay small, since it has one
-    entry per window however much traffic there is; the same goes for the stored table.
+    A micro-batch adds its counts to those of the dates it touches. A date has one row per window
+    however much traffic there is. ``length`` must divide a day.
     """
 
-    SCHEMA = "window_start timestamp, searches bigint, anonymous_searches bigint"
-    STATE_PARTITIONS = 4
+    COUNTS = ("searches", "anonymous_searches")
+    SCHEMA = "window_start timestamp, searches bigint, anonymous_searches bigint, date date"
 
     def __init__(self, spark: SparkSession, folder: str, length: str = "10 minutes") -> None:
         super().__init__(spark, folder)
         self.length = length
-        self.table = VersionedTable(spark, f"{folder}/search_windows", self.SCHEMA)
-
-    def start(self, raw: PerFeed, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        # A query copies the session's settings as it starts, and would otherwise keep a state
-        # store for every shuffle partition. Reading and counting still use all tasks.
-        usual = shuffle_partitions(self.spark)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.STATE_PARTITIONS)
-        try:
-            return super().start(raw, every)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        self.table = VersionedTable(spark, f"{folder}/search_windows", self.SCHEMA, "date")
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("date")
 
     def select(self, raw: PerFeed) -> DataFrame:
-        return (
-            clean_searches(raw[SEARCHES])
-            .groupBy(F.window("date_time", self.length))
-            .agg(
-                F.count("*").alias("searches"),
-                F.count_if(F.col("visitor_id") == MISSING_ID).alias("anonymous_searches"),
-            )
-            .select(F.col("window.start").alias("window_start"), "searches", "anonymous_searches")
+        return dated(clean_searches(raw[SEARCHES])).select(
+            F.window("date_time", self.length)["start"].alias("window_start"),
+            F.lit(1).alias("searches"),
+            (F.col("visitor_id") == MISSING_ID).cast("int").alias("anonymous_searches"),
+            "date",
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        # The state store commits only if the whole batch is computed, even when it is a repeat.
-        if batch.count():
-            unchanged = self.table.read().join(batch, "window_start", "left_anti")
-            self.table.replace(unchanged.unionByName(batch).hint("rebalance"), load=load)
+        dates = partition_values(batch, "date")
+        windows = self.table.read(dates).unionByName(batch).groupBy("window_start", "date")
+        totals = windows.agg(*(F.sum(name).alias(name) for name in self.COUNTS))
+        self.table.replace(totals, dates, load)
 
 
-class DistinctSearches(StreamJob):
+class DistinctSearches(DatedTableJob):
     """Each search once, however often and however much later it is delivered again.
 
     Copies share their time, so an arriving search is compared only with its own date.
@@ -76,14 +64,18 @@ class DistinctSearches(StreamJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         stored = self.table.read(partition_values(batch, "date")).select(*self.IDENTITY)
-        likely, _ = split_by_keys(stored, batch, self.IDENTITY)
+        likely = likely_matches(stored, batch, self.IDENTITY)
         unseen = null_safe_join(batch.distinct(), likely, self.IDENTITY, "left_anti")
         self.table.append(unseen, load)
         self.table.compact()
 
 
-class UnmatchedSearches(StreamJob):
-    """The visitor days that have searches but no visit yet. A visit releases its day for good."""
+class UnmatchedSearches(DatedTableJob):
+    """The visitor days that have searches but no visit yet. A visit releases its day for good.
+
+    A micro-batch appends one row per visitor day. A released day has null ``searches``, and
+    combining it with other rows of that day removes their searches too.
+    """
 
     SCHEMA = (
         "visitor_id string, date date, searches bigint, "
@@ -92,43 +84,28 @@ class UnmatchedSearches(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/waiting", self.SCHEMA, "date")
-        self.visited = VersionedTable(
-            spark, f"{folder}/visited", "visitor_id string, date date", "date"
-        )
+        self.table = CombiningTable(spark, f"{folder}/waiting", self.SCHEMA, _day_states, "date")
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("searches").isNotNull())
 
     def select(self, raw: PerFeed) -> DataFrame:
         both = stack({feed: dated(clean(feed, rows)) for feed, rows in raw.items()})
-        return both.select("feed", *VISITOR_DAY, "date_time")
-
-    def apply(self, batch: DataFrame, load: Load) -> None:
-        dates, feeds = partition_values(batch, "date"), unstack(batch)
-        visited_now = feeds[VISITORS].select(*VISITOR_DAY).distinct()
-        arrivals = feeds[SEARCHES].select(
+        return both.select(
             *VISITOR_DAY,
-            F.lit(1).alias("searches"),
+            F.when(F.col("feed") == SEARCHES.name, 1).alias("searches"),
             F.col("date_time").alias("first_search"),
             F.col("date_time").alias("last_search"),
         )
-        visited_before, _ = split_by_keys(self.visited.read(dates), arrivals, VISITOR_DAY)
-        waiting = (
-            self.table.read(dates)
-            .unionByName(arrivals)
-            .unionByName(visited_before.union(visited_now), allowMissingColumns=True)
-            .groupBy(*VISITOR_DAY)
-            .agg(
-                F.sum("searches").alias("searches"),
-                F.min("first_search").alias("first_search"),
-                F.max("last_search").alias("last_search"),
-                F.count_if(F.col("searches").isNull()).alias("visits"),
-            )
-            .where(F.col("visits") == 0)
-        )
-        run_together(
-            self.spark,
-            [
-                lambda: self.table.replace(waiting, dates, load),
-                lambda: self.visited.append(visited_now, load),
-            ],
-        )
-        self.visited.compact()
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        self.table.append(batch, load)
+
+
+def _day_states(states: DataFrame) -> DataFrame:
+    is_waiting = F.bool_and(F.col("searches").isNotNull())
+    return states.groupBy(*VISITOR_DAY).agg(
+        F.when(is_waiting, F.sum("searches")).alias("searches"),
+        F.when(is_waiting, F.min("first_search")).alias("first_search"),
+        F.when(is_waiting, F.max("last_search")).alias("last_search"),
+    )

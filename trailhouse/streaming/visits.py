@@ -7,10 +7,8 @@ from trailhouse.feeds import VISITORS, PerFeed
 from trailhouse.functions.places import PLACE, ranked_place
 from trailhouse.operators.attribution import VISITOR_DAY, dated, latest_visit_counts
 from trailhouse.operators.cleaning import clean_visitors
-from trailhouse.operators.joins import split_by_keys
-from trailhouse.sources.parquet import partition_values
-from trailhouse.sources.versioned import Load, VersionedTable
-from trailhouse.streaming.job import StreamJob
+from trailhouse.sources.versioned import CombiningTable, Load
+from trailhouse.streaming.job import DatedTableJob
 
 SCHEMA = (
     "visitor_id string, date date, date_time timestamp, country string, region string, "
@@ -18,29 +16,31 @@ SCHEMA = (
 )
 
 
-class LiveLatestVisits(StreamJob):
+class LiveLatestVisits(DatedTableJob):
     """One row per visitor and day: the latest visit, its place, and the rows tied with it.
 
-    A stored row stands for ``tied_rows`` visits and competes with the arriving ones as such, so
-    the order of arrival doesn't matter.
+    A micro-batch appends its own winners. Each stands for ``tied_rows`` visits and competes with
+    the others as such, so the order of arrival doesn't matter.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/latest_visits", SCHEMA, "date")
+        self.table = CombiningTable(spark, f"{folder}/latest_visits", SCHEMA, _winners, "date")
 
     def select(self, raw: PerFeed) -> DataFrame:
-        return dated(clean_visitors(raw[VISITORS])).select(*VISITOR_DAY, "visit_start", *PLACE)
+        visits = dated(clean_visitors(raw[VISITORS]))
+        time, one = F.col("visit_start").alias("date_time"), F.lit(1).alias("tied_rows")
+        return visits.select(*VISITOR_DAY, time, *PLACE, one)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        dates = partition_values(batch, "date")
-        changing, unchanged = split_by_keys(self.table.read(dates), batch, VISITOR_DAY)
-        stored = changing.withColumnRenamed("date_time", "visit_start")
-        contenders = stored.unionByName(batch.withColumn("tied_rows", F.lit(1)))
-        winners = (
-            latest_visit_counts(contenders, weight=F.col("tied_rows"))
-            .groupBy(*VISITOR_DAY, F.col("visit_start").alias("date_time"))
-            .agg(F.min(ranked_place()).alias("place"), F.sum("copies").alias("tied_rows"))
-            .select(*VISITOR_DAY, "date_time", "place.country", "place.region", "tied_rows")
-        )
-        self.table.replace(unchanged.unionByName(winners), dates, load)
+        self.table.append(batch, load)
+
+
+def _winners(contenders: DataFrame) -> DataFrame:
+    visits = contenders.withColumnRenamed("date_time", "visit_start")
+    return (
+        latest_visit_counts(visits, weight=F.col("tied_rows"))
+        .groupBy(*VISITOR_DAY, F.col("visit_start").alias("date_time"))
+        .agg(F.min(ranked_place()).alias("place"), F.sum("copies").alias("tied_rows"))
+        .select(*VISITOR_DAY, "date_time", "place.country", "place.region", "tied_rows")
+    )

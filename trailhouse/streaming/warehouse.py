@@ -1,10 +1,13 @@
 """The star schema, kept current as deliveries arrive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.feeds import PerFeed, stack, unstack
+from trailhouse.feeds import Feed, PerFeed, stack, unstack
 from trailhouse.plans.warehouse import Warehouse
 from trailhouse.sources.versioned import Load
+from trailhouse.sources.zones import Deliveries
 from trailhouse.streaming.job import StreamJob
 
 
@@ -22,6 +25,11 @@ class LiveWarehouse(StreamJob):
         return stack(raw)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        raw = {feed: rows.select(feed.raw_schema.names) for feed, rows in unstack(batch).items()}
-        self.warehouse.load(raw, load)
+        self.warehouse.load(unstack(batch), load)
         self.warehouse.compact()
+
+    def withdraw(
+        self, gone: Mapping[Feed, Deliveries], held: Mapping[Feed, Deliveries], load: Load
+    ) -> None:
+        for files in gone.values():
+            self.warehouse.remove(files, load)
