@@ -86,12 +86,13 @@ class LakePath:
 
     def names(self) -> list[str]:
         """The sorted names directly in this folder; none if it doesn't exist."""
-        if not self.exists():
+        if not (statuses := self._statuses()):
             return []
-        # Joined in the JVM, since each call into it costs more than listing a file.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._statuses())
-        joined = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        # Fetched as one text, "{path,path}", since a call into the JVM costs more than a listing.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        separator = f",{paths[0].getParent().toString().rstrip('/')}/"
+        return sorted(f",{listed[1:-1]}".split(separator)[1:])
 
     def entries(self) -> list[Entry]:
         """What lies directly in this folder; nothing if it doesn't exist."""
