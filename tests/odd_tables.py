@@ -18,6 +18,9 @@ SCHEMAS = {
     "feed_files": {"file_name": TEXT, "folder": TEXT, "modified_at": pa.timestamp("us", "UTC")},
     "stored_visitor_dim": {"visitor_id": TEXT, "visitorkey": pa.int64(), "inferred": pa.bool_()},
     "stored_date_dim": {"calendar_date": pa.date32(), "datekey": pa.int64()},
+    "partner_visitors": dict.fromkeys(VISITORS.raw_schema.names, TEXT),
+    "partner_searches": dict.fromkeys(SEARCHES.raw_schema.names, TEXT),
+    "visitor_labels": {"visitor_id": TEXT, "automated": pa.bool_()},
 }
 
 IDS = [None, "", "  ", "na", "NA", "42", " 42 ", "0042", "42.0", "4.2E1", "\t42", "42\xa0", "42.5"]
@@ -71,6 +74,12 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
             {"calendar_date": dt.date(2021, 3, 12), "datekey": 1 << 40},
             {"calendar_date": dt.date(2020, 1, 1), "datekey": 0},
         ],
+        "partner_visitors": _delivered(pick, visits),
+        "partner_searches": _delivered(pick, searches),
+        "visitor_labels": [
+            {"visitor_id": f"person {number}", "automated": pick.choice([True, False, None])}
+            for number in range(20, 70)
+        ],
     }
 
 

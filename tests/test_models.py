@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.helpers import day, frame, raw, rows, search, sql_rows, visit
 from trailhouse.errors import ConvergenceError
+from trailhouse.feeds import FEEDS
 from trailhouse.models import automation, k_means
 from trailhouse.models.forecast import forecast_searches
 from trailhouse.models.return_visits import predict_returns
 from trailhouse.models.search_location import impute_countries
 from trailhouse.models.segments import segment_visitors
-from trailhouse.operators.cleaning import clean_both
+from trailhouse.operators.cleaning import clean, clean_both
 from trailhouse.operators.reports import REPORT_SCHEMA, daily_search_report
 from trailhouse.queries import models
 from trailhouse.queries.common_sql import WITH_CLEAN_FEEDS
-from trailhouse.sources.tables import clean_feeds
+from trailhouse.sources.tables import clean_feeds, read_table
 
 
 def squared_distances(points, labels):
@@ -190,3 +191,11 @@ def test_the_busiest_searcher_is_the_only_machine_in_the_generated_data(spark, t
     busiest = sql_rows(tables, f"{WITH_CLEAN_FEEDS} SELECT mode(visitor_id) FROM searches")
     machines = models.detect_automated_visitors(spark, tables).where("automated")
     assert rows(machines.select("visitor_id")) == rows(busiest)
+
+
+def test_labels_find_held_out_machines_better_than_the_unlabelled_score(spark, medium):
+    feeds = [clean(feed, read_table(spark, medium, f"partner_{feed.name}")) for feed in FEEDS]
+    held_out = models.classify_partner_visitors(spark, medium).where("held_out").dropna()
+    found = held_out.join(automation.score_visitors(*feeds), "visitor_id").toPandas()
+    rival = area_under_curve(found.score, found.label)
+    assert area_under_curve(found.probability, found.label) > max(rival, 0.8)

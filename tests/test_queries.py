@@ -72,6 +72,7 @@ CASES = [
     (models.search_volume_forecast, models.FORECAST_WEEK_ACTUALS_SQL, "forecast"),
     (models.return_visit_model, models.RETURN_OUTCOMES_SQL, "probability"),
     (models.impute_search_location, models.SEARCH_DAY_COUNTRIES_SQL, "predicted_country"),
+    (models.classify_partner_visitors, models.PARTNER_LABELS_SQL, "held_out", "probability"),
 ]
 
 

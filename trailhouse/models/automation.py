@@ -26,7 +26,7 @@ def score_visitors(visits: DataFrame, searches: DataFrame) -> DataFrame:
     rhythm (searching every day, around the clock, or at even intervals) and page hits. It takes
     two of them to be ``automated``, so a keen person isn't. Ids that pool many people never are.
     """
-    measures = cut_lineage(_measures(visits, searches))
+    measures = cut_lineage(behaviour(visits, searches))
     quantiles = [F.percentile_approx(F.log1p(name), [0.5, 0.9]) for name in _MEASURES]
     volume, *rhythm, hits = map(_signal, _MEASURES, measures.agg(*quantiles).first())
     score = (volume + F.greatest(*rhythm) + hits) / 3
@@ -41,15 +41,8 @@ def report_without_automated(visits: DataFrame, searches: DataFrame) -> DataFram
     return count_by_place(searched.where(F.col("automated").isNull()), latest_visit_counts(visits))
 
 
-def _signal(measure: str, quantiles: list[float] | None) -> Column:
-    if quantiles is None:
-        return F.lit(0.0)
-    median, high = quantiles
-    spreads = (F.log1p(measure) - median) / max(high - median, MIN_SPREAD)
-    return F.zeroifnull((1 + F.tanh(spreads - SUSPICIOUS_SPREADS)) / 2)
-
-
-def _measures(visits: DataFrame, searches: DataFrame) -> DataFrame:
+def behaviour(visits: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each visitor's rows in both feeds, search volume and rhythm, and usual page hits."""
     # Searches shrink to distinct seconds, so the window holds at most 86,400 rows.
     second = F.col("second")
     before = F.lag(second).over(Window.partitionBy(*VISITOR_DAY).orderBy(second))
@@ -78,3 +71,11 @@ def _measures(visits: DataFrame, searches: DataFrame) -> DataFrame:
         .select("visitor_id", "visit_rows", "search_rows", *_MEASURES)
         .fillna({"visit_rows": 0, "search_rows": 0})
     )
+
+
+def _signal(measure: str, quantiles: list[float] | None) -> Column:
+    if quantiles is None:
+        return F.lit(0.0)
+    median, high = quantiles
+    spreads = (F.log1p(measure) - median) / max(high - median, MIN_SPREAD)
+    return F.zeroifnull((1 + F.tanh(spreads - SUSPICIOUS_SPREADS)) / 2)

@@ -4,14 +4,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailhouse.feeds import FEEDS
 from trailhouse.models.automation import report_without_automated, score_visitors
 from trailhouse.models.forecast import forecast_searches
+from trailhouse.models.labelled_machines import classify_visitors
 from trailhouse.models.return_visits import predict_returns
 from trailhouse.models.search_location import impute_countries
 from trailhouse.models.segments import segment_visitors
-from trailhouse.queries.common_sql import WITH_CLEAN_FEEDS
+from trailhouse.operators.cleaning import clean
+from trailhouse.queries.common_sql import WITH_CLEAN_FEEDS, with_clean_feeds
 from trailhouse.queries.reports import searches_by_location
-from trailhouse.sources.tables import clean_feeds
+from trailhouse.sources.tables import clean_feeds, read_table
 
 FORECAST_START = dt.date(2021, 5, 3)
 RETURN_CUT_OFF = dt.date(2021, 4, 26)
@@ -80,6 +83,18 @@ def detect_automated_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return score_visitors(*clean_feeds(spark, tables))
 
 
+def classify_partner_visitors(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each visitor of the partner site is a machine, learned from its labelled ids."""
+    feeds = [clean(feed, read_table(spark, tables, f"partner_{feed.name}")) for feed in FEEDS]
+    return classify_visitors(*feeds, read_table(spark, tables, "visitor_labels"))
+
+
+PARTNER_LABELS_SQL = f"""{with_clean_feeds("partner_visitors", "partner_searches")}
+SELECT DISTINCT visitor_id, automated AS label
+FROM events LEFT JOIN visitor_labels USING (visitor_id)
+"""
+
+
 def report_without_crawlers(spark: SparkSession, tables: str) -> DataFrame:
     """The daily search report without the searches of automated visitors."""
     return report_without_automated(*clean_feeds(spark, tables))

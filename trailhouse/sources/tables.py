@@ -12,6 +12,9 @@ SCHEMAS = {
     "feed_files": "file_name string, folder string, modified_at timestamp",
     "stored_visitor_dim": "visitor_id string, visitorkey bigint, inferred boolean",
     "stored_date_dim": "calendar_date date, datekey bigint",
+    "partner_visitors": VISITORS.raw_schema,
+    "partner_searches": SEARCHES.raw_schema,
+    "visitor_labels": "visitor_id string, automated boolean",
 }
 
 
