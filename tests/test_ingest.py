@@ -135,6 +135,16 @@ def test_later_jobs_never_see_half_an_append(site):
     assert rows(site.lake.read_raw()[SEARCHES].select(*COLUMNS)) == rows(LOADED)
 
 
+def test_a_change_is_settled_once_any_run_has_finished_it(site):
+    site.ingest()
+    deliver(site.searches, "z-0409.json", ["{}"])
+    with crash_at(LakePath, "_rename"):
+        site.ingest()
+    assert not site.lake.raw[SEARCHES].is_settled()
+    site.ingest()
+    assert site.lake.raw[SEARCHES].is_settled()
+
+
 def test_of_two_overlapping_runs_only_one_adds_rows(site, monkeypatch):
     def let_the_other_run_finish_first(landing, names):
         monkeypatch.undo()

@@ -68,7 +68,7 @@ def _step(flows: DataFrame, scores: DataFrame, name: str) -> DataFrame:
     earlier = scores.columns[1:]
     carried = [F.max(F.when(F.isnull("share"), F.col(old))).alias(old) for old in earlier]
     inflow = F.zeroifnull(F.sum(F.col("share") * F.col(earlier[-1])))
-    sent = flows.join(scores.withColumnRenamed("node", "source"), "source")
+    sent = flows.join(scores.withColumnRenamed("node", "source").hint("merge"), "source")
     return sent.groupBy(F.col("target").alias("node")).agg(*carried, (1 + inflow).alias(name))
 
 

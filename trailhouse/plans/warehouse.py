@@ -28,10 +28,10 @@ _ROWS = {VISITORS: "visit_rows", SEARCHES: "search_rows"}
 
 
 class Keyed(NamedTuple):
-    """A feed's cleaned ``rows`` with their keys, and the ``count`` of rows per visitor."""
+    """A feed's cleaned ``rows`` with their keys, and how many there were before the lookups."""
 
     rows: DataFrame
-    sizes: DataFrame
+    raw_count: int
 
 
 class NewFacts(NamedTuple):
@@ -92,13 +92,14 @@ class Warehouse:
         rows = {feed: clean(feed, raw[feed]) for feed in FEEDS}
         days = cut_lineage(dimensions.member_rows(*rows.values(), "visitor_id", "date"))
         active = [days.where(F.col(_ROWS[feed]) > 0) for feed in FEEDS]
-        visitors, dates = run_together(
-            self.spark, [lambda: self.merge_visitors(*active), lambda: self.extend_dates(*active)]
-        )
+        extensions = [partial(self.merge_visitors, *active), partial(self.extend_dates, *active)]
+        summed = days.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _ROWS.values()))
+        visitors, dates, totals = run_together(self.spark, [*extensions, summed.first])
 
         def keyed(feed: Feed) -> Keyed:
             sizes = days.groupBy("visitor_id").agg(F.sum(_ROWS[feed]).alias("count"))
-            return Keyed(dimensions.fact_table(feed, rows[feed], visitors, dates, sizes), sizes)
+            fact = dimensions.fact_table(feed, rows[feed], visitors, dates, sizes)
+            return Keyed(fact, totals[_ROWS[feed]])
 
         return {feed: keyed(feed) for feed in FEEDS}
 
@@ -150,6 +151,5 @@ class Warehouse:
             return None
         rows = fact.read([]).unionByName(keyed.rows, allowMissingColumns=True)
         change = fact.prepare(rows, replacing=())
-        expected = keyed.sizes.agg(F.zeroifnull(F.sum("count"))).first()[0]
-        require_keyed(f"the {feed.name} fact", change.added(), expected)
-        return NewFacts(change, expected)
+        require_keyed(f"the {feed.name} fact", change.added(), keyed.raw_count)
+        return NewFacts(change, keyed.raw_count)

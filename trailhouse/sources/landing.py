@@ -126,7 +126,7 @@ class LandingFolder:
         remaining = set(file_names)
         while remaining:
             target = (shelf / f"redelivered-{copy}" if copy else shelf).create_folder()
-            taken = remaining & set(target.names())
+            taken = {name for name in remaining if (target / name).exists()}
             self.folder.move_children(remaining - taken, target)
             remaining, copy = taken, copy + 1
 

@@ -104,10 +104,10 @@ class Zone:
 
     def is_settled(self) -> bool:
         """Move on to the newest change, and say whether its writer has put it in place."""
-        if name := self.manifest.refresh().note:
-            staging = self.folder / name
-            waiting = self._partition_names(staging / self.feed.name)
-            return not waiting and not (staging / _REPLACES).exists()
+        if staging := self.manifest.refresh().note:
+            rows = self.folder / staging / self.feed.name
+            is_waiting = any((rows / name).names() for name in self._partition_names(rows))
+            return not is_waiting and not (self.folder / staging / _REPLACES).exists()
         return True
 
     def append(self, rows: DataFrame) -> None:
