@@ -15,7 +15,7 @@ from trailhouse.plans import compaction
 from trailhouse.sources.paths import LakePath
 from trailhouse.sources.report_csv import REPORT_FILE, read_report, write_report
 from trailhouse.sources.tables import raw_feed
-from trailhouse.sources.versioned import Change, Load, VersionedTable
+from trailhouse.sources.versioned import Change, CombiningTable, Load, VersionedTable
 from trailhouse.sources.zones import CuratedZone, RawZone
 
 SCHEMA = "date date, value int"
@@ -72,6 +72,21 @@ def test_compacting_a_table_keeps_its_rows_and_loads(spark, table):
     assert table.has(Load("feed", 0))
 
 
+def test_compacting_combines_recent_states_and_leaves_the_bulk_alone(spark, tmp_path):
+    def combine(states):
+        return states.groupBy("date").agg(F.sum("value").cast("int").alias("value"))
+
+    table = CombiningTable(spark, str(tmp_path), SCHEMA, combine)
+    for appends in (4, 2):
+        bulk = table.data_folders()
+        for _ in range(appends):
+            table.append(frame(spark, SCHEMA, [(MONDAY, 1)] * 2))
+        table.compact(max_folders=1)
+    assert table.data_folders()[:-1] == bulk
+    assert rows(spark.read.parquet(*table.data_folders()).select("value")) == rows([(8,), (4,)])
+    assert table.read().collect() == [(MONDAY, 12)]
+
+
 def test_curated_loads_touch_only_their_dates_and_can_be_repeated(spark, tmp_path):
     early = [search(1, f"{date} 10:00:00", "a-1.json") for date in (MONDAY, TUESDAY)]
     late = [search(2, "2021-03-01 11:00:00", "a-2.json")] * 2 + [search(2, "junk", "a-2.json")]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,12 +132,14 @@ class VersionedTable:
         return Change(self, base, written, folders)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-        """Rewrite the partitions that many small appends have scattered."""
-        folders = self._current().folders
-        scattered = [part for part, held in folders.items() if len(held) > max_folders]
-        if scattered:
-            partitions = scattered if self.partition_by else None
-            self.prepare(self.read(partitions), partitions).commit(note=self.note)
+        """Merge the recent folders of the partitions that many small appends have scattered."""
+        current = self._current().folders
+        merging = {part: _recent(held) for part, held in current.items() if len(held) > max_folders}
+        if merging:
+            change = self.prepare(self._scan(merging), replacing=())
+            for part, merged in merging.items():
+                change.folders[part] = [name for name in change.folders[part] if name not in merged]
+            change.commit(note=self.note)
 
     def data_folders(self) -> list[str]:
         """The folders of the current version. Any other below ``data/`` may be purged."""
@@ -176,15 +180,14 @@ class CombiningTable(VersionedTable):
         super().__init__(spark, folder, schema, partition_by)
         self.combine = combine
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """One row per key."""
-        return self.combine(super().read(partitions))
-
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Upsert ``rows``, unless ``load`` was applied before."""
         super().append(self.combine(rows), load)
         self.compact()
 
+    def _scan(self, folders: Folders, partitions: Collection | None = None) -> DataFrame:
+        return self.combine(super()._scan(folders, partitions))
+
 
 @dataclass(frozen=True)
 class Change:
@@ -214,6 +217,16 @@ class Change:
         self.table._publish(Version(self.folders, loads, note), self.base)
 
 
+def _recent(held: list[str]) -> list[str]:
+    """The folders after those that each cover more versions than all later ones together.
+
+    Leaving those alone means that a row is rewritten only a logarithmic number of times.
+    """
+    versions = [0, *(int(re.match(r"write=v(\d+)", name)[1]) for name in held)]
+    is_large = (now - before > versions[-1] - now for before, now in pairwise(versions[:-2]))
+    return held[sum(takewhile(bool, is_large)) :]
+
+
 def _among(folders: Folders, partitions: Collection | None) -> Folders:
     if partitions is None:
         return folders
