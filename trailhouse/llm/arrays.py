@@ -36,14 +36,12 @@ def map_texts(
     return docs.mapInArrow(apply, schema)
 
 
-def text_batches(
-    batches: Iterator[pa.RecordBatch], size: int = BATCH_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``size`` bytes of ``text``, and null as empty text."""
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``BATCH_BYTES`` of ``text``, and null as empty text."""
     for batch in batches:
         texts = _filled(batch["text"])
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
-        for rows in slices(np.diff(offsets(texts)), size):
+        for rows in slices(np.diff(offsets(texts)), BATCH_BYTES):
             yield batch[rows]
 
 

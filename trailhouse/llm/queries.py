@@ -11,7 +11,8 @@ from trailhouse.llm.language_id import fit_language_identifier
 from trailhouse.llm.language_model import fit_language_model
 from trailhouse.llm.search import quantised, top_k
 from trailhouse.llm.simhash import near_duplicate_groups
-from trailhouse.llm.token_files import library_encoder, read_token_files, write_token_files
+from trailhouse.llm.token_files import read_token_files, write_token_files
+from trailhouse.llm.word_encoder import WordEncoder
 from trailhouse.session import work_folder
 
 QUERY_EVERY = 100
@@ -87,7 +88,7 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as compressed token files, and give each one's place and checksum."""
     folder = work_folder(spark, "token-files")
-    encode = library_encoder(tokenizer_file(corpus.WORD_TOKENIZER), by_word=True)
+    encode = WordEncoder(tokenizer_file(corpus.WORD_TOKENIZER))
     write_token_files(_documents(spark, tables), folder, encode, corpus.END_ID)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -18,19 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from trailhouse.llm.arrays import (
-    bounds,
-    cut_bytes,
-    lists,
-    offsets,
-    slices,
-    substitute,
-    text_batches,
-)
+
+from trailhouse.llm.arrays import bounds, cut_bytes, lists, offsets, slices, text_batches
 from trailhouse.llm.re_pair import Grammar, compress
-from trailhouse.llm.words import spaced_words
 
 SHARD_TOKENS = 1 << 19
 
@@ -41,33 +31,6 @@ _SHARDS = (
     "terminals long, rules binary, lengths binary, sequence binary"
 )
 _PARTS = "part long, start long"
-_ENCODED_BYTES = 24 << 20
-_WORDS_PER_CALL = 2_000
-
-
-def library_encoder(tokenizer_file: str, by_word: bool = False) -> Encoder:
-    """Encode with the ``tokenizers`` library, without special tokens, truncation or padding.
-
-    ``by_word`` encodes each distinct word of a batch once. That is several times faster, and right
-    for a tokenizer that drops white space and never merges across it.
-    """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(texts: pa.StringArray) -> pa.ListArray:
-        encoded = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_pylist()
-            results = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded.append(pa.array([result.ids for result in results], encoded[0].type))
-        return pa.concat_arrays(encoded)
-
-    def encode_words(texts: pa.StringArray) -> pa.ListArray:
-        words = spaced_words(texts)
-        return substitute(words.codes, words.edges, encode_each(words.distinct))
-
-    return encode_words if by_word else encode_each
 
 
 def write_token_files(
@@ -82,7 +45,7 @@ def write_token_files(
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for batch in text_batches(batches, _ENCODED_BYTES):
+        for batch in text_batches(batches):
             encoded = encode(batch["text"])
             for rows in slices(np.diff(offsets(encoded)) + 1, shard_tokens):
                 edges = offsets(encoded[rows])
