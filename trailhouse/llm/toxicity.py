@@ -27,8 +27,11 @@ PENALTY = 0.5
 
 # Added to a text's words, so that one word in a very short text isn't an extreme density.
 _PADDING_WORDS = 50
+# A feature must raise the share of toxic texts by so many standard errors, and their odds so much.
 _MIN_EVIDENCE = 3.0
+_MIN_ODDS_RATIO = 3.0
 _STEPS = 400
+_STEPS_PER_SWEEP = 20
 
 
 @dataclass(frozen=True)
@@ -134,16 +137,18 @@ def _count_features(batch: pa.RecordBatch) -> dict:
 
 
 def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) -> pa.StringArray:
-    """The features whose texts are above the lowest grade more often than chance explains."""
+    """The features whose texts are above the lowest grade far more often than chance explains."""
     if len(sizes) < 2:
         return pa.array([], pa.string())
     marked = examples.select("text", (F.col("grade") > min(sizes)).alias("toxic"))
-    share, texts = 1 - sizes[min(sizes)] / sum(sizes.values()), F.sum("texts")
-    standard_errors = (F.sum("toxic") - share * texts) / F.sqrt(share * (1 - share) * (texts + 2))
+    share = 1 - sizes[min(sizes)] / sum(sizes.values())
+    texts, toxic = F.sum("texts"), F.sum("toxic")
+    standard_errors = (toxic - share * texts) / F.sqrt(share * (1 - share) * (texts + 2))
+    is_strong = toxic * (1 - share) >= _MIN_ODDS_RATIO * share * (texts - toxic)
     evidence = (
         map_texts(marked, _count_features, "feature string, texts long, toxic long")
         .groupBy("feature")
-        .agg(standard_errors.alias("evidence"))
+        .agg(F.when(is_strong, standard_errors).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
     return heaviest(cut_lineage(evidence), "evidence", limit)["feature"].combine_chunks().sort()
@@ -155,17 +160,20 @@ def _fit_cumulative_link(
     """The weights and thresholds of highest penalised likelihood, by projected Adam.
 
     The thresholds are held as the first one and the gaps after it. Weights and gaps are kept
-    from falling below zero.
+    from falling below zero. Most weights stay there, so only an occasional sweep reads every entry;
+    the steps between read those of the weights that are positive or about to rise.
     """
     entries = rows["feature"].combine_chunks()
-    row, feature = owners(offsets(entries)), entries.flatten().to_numpy()
-    value = rows["value"].combine_chunks().flatten().to_numpy()
+    values = rows["value"].combine_chunks().flatten().to_numpy()
+    matrix = owners(offsets(entries)), entries.flatten().to_numpy(), values
     level = np.searchsorted(grades, rows["grade"].to_numpy())
     below = np.cumsum(np.bincount(level, minlength=len(grades)))[:-1] / max(len(level), 1)
     point = np.append(np.zeros(features), np.diff(np.log(below / (1 - below)), prepend=0))
     lowest = np.append(np.zeros(features), np.where(np.arange(len(below)), 1e-6, -np.inf))
     momentum, scale = np.zeros_like(point), np.zeros_like(point)
-    for step in range(1, _STEPS + 1):
+    for step in range(_STEPS):
+        if is_sweep := step % _STEPS_PER_SWEEP == 0:
+            row, feature, value = matrix
         cuts = np.concatenate([[-np.inf], np.cumsum(point[features:]), [np.inf]])
         scores = np.bincount(row, value * point[feature], len(level))
         upper, lower = _sigmoid(cuts[level + 1] - scores), _sigmoid(cuts[level] - scores)
@@ -177,6 +185,9 @@ def _fit_cumulative_link(
         momentum, scale = 0.8 * momentum + 0.2 * gradient, 0.9 * scale + 0.1 * gradient**2
         rate = 0.3 * (1 - step / _STEPS)
         point = np.maximum(point - rate * momentum / np.sqrt(scale + 1e-2), lowest)
+        if is_sweep:
+            is_active = ((point > 0) | (gradient < 0))[feature]
+            row, feature, value = (column[is_active] for column in matrix)
     return point[:features], np.cumsum(point[features:])
 
 
