@@ -1,15 +1,19 @@
 """Running array code in tasks on batches of bounded size, and working with lists of lists."""
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 6 << 20
 
+T = TypeVar("T")
+
 
 def text_function(
     function: Callable[[pa.StringArray], pa.Array], result: str, text: Column | str
@@ -45,6 +49,18 @@ def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Gives a task its Python worker's copy of ``value``, whose caches so outlive the task."""
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def copy() -> T:
+        if "copy" not in shared.value:
+            shared.value["copy"] = cloudpickle.loads(shared.value["packed"])
+        return shared.value["copy"]
+
+    return copy
+
+
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into even runs whose ``sizes`` add up to ``limit``, plus one row, at most."""
     if not len(sizes):

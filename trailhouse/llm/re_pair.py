@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from trailhouse.llm.arrays import ranges
+
 # A rule costs two symbols and a length, so it must stand for more pairs than that.
 MIN_PAIR_COUNT = 4
 
@@ -54,7 +56,7 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
     rules, lengths = [np.zeros((0, 2), np.int32)], np.ones(terminals, np.int64)
     # Counts of old pairs only fall, so a pair that was once too rare is never looked at again.
     is_live = np.ones(len(sequence), bool)
-    while len(at := np.flatnonzero(is_live[:-1])):
+    while len(at := _candidates(sequence, is_live)):
         at, counts = _frequent_pairs(sequence, at, len(lengths), min_count)
         is_live[:] = False
         is_live[at] = True
@@ -66,7 +68,6 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
         sequence[at] = np.repeat(len(lengths) + np.arange(len(counts), dtype=np.int32), counts)
         lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1))
         is_live[at - 1] = True
-        is_live[np.flatnonzero(sequence[1:] == sequence[:-1])] = True
         stays = np.ones(len(sequence), bool)
         stays[at + 1] = False
         stays = np.flatnonzero(stays)
@@ -74,27 +75,35 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
     return Grammar(terminals, np.concatenate(rules), lengths[terminals:], sequence)
 
 
+def _candidates(sequence: np.ndarray, is_live: np.ndarray) -> np.ndarray:
+    """The positions of live pairs. In a run of one symbol, every second pair is taken."""
+    twins = np.flatnonzero(sequence[1:] == sequence[:-1])
+    run_start = np.maximum.accumulate(np.where(np.diff(twins, prepend=-2) > 1, twins, 0))
+    is_live[twins] = (twins - run_start) % 2 == 0
+    return np.flatnonzero(is_live[:-1])
+
+
 def _frequent_pairs(
     sequence: np.ndarray, at: np.ndarray, symbols: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions among ``at`` of frequent pairs, pair after pair, and the pairs' counts."""
-    left, right = sequence[at], sequence[at + 1]
-    pairs = left * np.int64(symbols) + right
-    # In a run of one symbol, every second pair overlaps the one before it.
-    twins = np.flatnonzero(left == right)
-    run_start = np.maximum.accumulate(np.where(np.diff(at[twins], prepend=-2) > 1, twins, 0))
-    overlapping = twins[(twins - run_start) % 2 == 1]
-    pairs, at = np.delete(pairs, overlapping), np.delete(at, overlapping)
-
+    pairs = sequence[at] * np.int64(symbols)
+    pairs += sequence[1:][at]
     shift = len(sequence).bit_length()
     if symbols**2 << shift < 2**63:
-        packed = np.sort(pairs << shift | at)
-        pairs, at = packed >> shift, packed & (1 << shift) - 1
+        # Sorting pair and position as one number is several times faster than an argsort.
+        pairs <<= shift
+        pairs |= at
+        pairs.sort()
+        at = pairs & (1 << shift) - 1
+        pairs >>= shift
     else:
         order = np.argsort(pairs)
         pairs, at = pairs[order], at[order]
-    counts = np.diff(np.flatnonzero(pairs[1:] != pairs[:-1]), prepend=-1, append=len(pairs) - 1)
-    return at[np.repeat(counts >= min_count, counts)], counts[counts >= min_count]
+    edges = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+    frequent = np.flatnonzero(np.diff(edges) >= min_count)
+    counts = edges[frequent + 1] - edges[frequent]
+    return at[ranges(edges[frequent], counts)], counts
 
 
 def _winners(

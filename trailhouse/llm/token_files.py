@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.llm.arrays import bounds, cut_bytes, lists, offsets, slices, text_batches
+from trailhouse.llm.arrays import (
+    bounds,
+    cut_bytes,
+    lists,
+    offsets,
+    per_worker,
+    slices,
+    text_batches,
+)
 from trailhouse.llm.re_pair import Grammar, compress
 
 SHARD_TOKENS = 1 << 19
@@ -42,11 +50,13 @@ def write_token_files(
     all written, in the order of their texts. A document longer than ``shard_tokens`` makes its
     shard longer. Other columns are ignored, and no rows give an empty stream.
     """
+    spark = docs.sparkSession
+    encoder = per_worker(spark, encode)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in text_batches(batches):
-            encoded = encode(batch["text"])
+            encoded = encoder()(batch["text"])
             for rows in slices(np.diff(offsets(encoded)) + 1, shard_tokens):
                 edges = offsets(encoded[rows])
                 ids = np.insert(encoded[rows].flatten().to_numpy(), edges[1:], end_id)
@@ -54,7 +64,6 @@ def write_token_files(
                 yield _shard_row(place, batch["doc_id"][rows], np.diff(edges) + 1, compress(ids))
                 offset += len(ids)
 
-    spark = docs.sparkSession
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")

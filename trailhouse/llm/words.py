@@ -15,7 +15,7 @@ LETTER, MARK, NUMBER, WHITE_SPACE, OTHER = range(5)
 
 _WHITE_SPACE_PATTERN = r"[\t-\r\x{85}\pZ]"
 _LEVELS_PER_DOUBLING = 64
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 10 << 20
 _BYTES_PER_CALL = 1 << 17
 
 
@@ -38,7 +38,7 @@ class Words:
 
 
 class Encodings:
-    """The token ids that ``encode`` gives distinct words, remembered for a task's first words."""
+    """The token ids that ``encode`` gives distinct words, remembered until a bound is reached."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], kind: pa.DataType) -> None:
         self._encode = encode
@@ -46,7 +46,9 @@ class Encodings:
 
     def of(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
-        known = positions(words, self._words)
+        # The batch has fewer words than the memory, so the hash table is built of those.
+        asked, known = positions(self._words, words), np.full(len(words), -1)
+        known[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(known < 0)
         parts = (new[part] for part in slices(np.diff(offsets(new)), _BYTES_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._encode, parts)])
