@@ -77,8 +77,8 @@ class LogBilinear:
         by_mixing += joined.T @ back
         _add_rows(by_outputs, targets, real_error[:, None] * predicted)
         _add_rows(by_outputs, noise, fake_error.transpose(0, 2, 1) @ runs)
-        np.add.at(by_bias, targets, real_error)
-        np.add.at(by_bias, noise.ravel(), fake_error.sum(axis=1).ravel())
+        _add_rows(by_bias[:, None], targets, real_error)
+        _add_rows(by_bias[:, None], noise, fake_error.sum(axis=1))
         return gradient
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -114,9 +114,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at``, which is itself many times slower on arrays that have been unpickled."""
     width = table.shape[1]
     cells = rows.reshape(-1, 1) * np.int64(width) + np.arange(width)
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
 
 
 def _distinct_rows(rows: np.ndarray, values: int) -> tuple[np.ndarray, np.ndarray]:
