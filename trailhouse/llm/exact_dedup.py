@@ -48,7 +48,8 @@ class DigestIndex:
     def unseen(self, hashed: DataFrame) -> DataFrame:
         """Each ``digest`` of ``hashed`` that the index lacks, with its largest ``doc_id``."""
         candidates = hashed.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return self._merge_join(candidates, "left_anti")
+        # Otherwise Spark may join before it aggregates, with all copies of a text in one task.
+        return self._merge_join(cut_lineage(candidates), "left_anti")
 
     def deduplicate(self, docs: DataFrame, loads: int = 1) -> DataFrame:
         """Add the unseen texts of ``docs``, and say for each row whether it stays.
