@@ -1,6 +1,7 @@
 """Re-Pair, bit packing and the token files, by exact round trips."""
 
 import random
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from trailhouse.llm.token_files import (
 from trailhouse.llm.word_encoder import WordEncoder
 
 PIECES = ["The", "é", "Ü", "ß", "J", "̌", "İ", "Σ", "'s", "'", ".", ",", "!", "7", " ", "\n"]
-PIECES += ["\xa0", "\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "×", "中"]
+PIECES += ["\xa0", "\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "×", "中", "Œ", "#", "<", "̸"]
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,12 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(encoder, library, texts)
     assert encoder(pa.array(texts)).to_pylist() == expected
 
 
+def test_every_latin_letter_before_every_sign(encoder, library):
+    texts = [" ".join(f"a{chr(code)}{sign}" for sign in punctuation) for code in range(0x41, 0x190)]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(byte_tokenizer):
     with pytest.raises(ValueError, match="word-level"):
         WordEncoder(byte_tokenizer)

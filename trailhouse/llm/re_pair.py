@@ -115,7 +115,7 @@ def _winners(
     rank = np.empty(len(counts), np.int32)
     rank[np.argsort(counts + lot)] = np.arange(1, len(counts) + 1)
     priority = np.zeros(size, np.int32)
-    priority[at] = np.repeat(rank, counts)
-    wins = ((priority > np.roll(priority, 1)) & (priority > np.roll(priority, -1)))[at]
+    priority[at] = own = np.repeat(rank, counts)
+    wins = (own > priority[at - 1]) & (own > priority[1:][at])
     won = np.add.reduceat(wins, np.cumsum(counts) - counts, dtype=np.int64)
     return at[wins & np.repeat(won >= min_count, counts)], won[won >= min_count]

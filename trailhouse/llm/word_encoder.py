@@ -9,9 +9,9 @@ from trailhouse.llm.arrays import substitute
 from trailhouse.llm.bpe import byte_alphabet
 from trailhouse.llm.words import Encodings, spaced_words
 
-# Latin-1 letters, for which normalising means nothing but lower case.
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
-_PLAIN_WORD = f"^(?P<letters>{_LETTERS})(?P<stops>[.,:;!?]*)$"
+# The Latin letters for which normalising means nothing but lower case.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ſ]+"
+_PLAIN_WORD = f"^(?P<letters>{_LETTERS})(?P<signs>[[:punct:]]*)$"
 _PROBE = "The  Café's\n42 ÜBER-words, naïve!? e\u0301."
 _IDS = pa.list_(pa.int32())
 
@@ -35,8 +35,8 @@ class WordEncoder:
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         words = spaced_words(texts)
-        letters, stops = pc.extract_regex(words.distinct, _PLAIN_WORD).flatten()
-        parted = pc.binary_join_element_wise(pc.utf8_lower(letters), stops, " ")
+        letters, signs = pc.extract_regex(words.distinct, _PLAIN_WORD).flatten()
+        parted = pc.binary_join_element_wise(pc.utf8_lower(letters), signs, " ")
         parts = spaced_words(pc.coalesce(parted, words.distinct))
         ids = substitute(parts.codes, parts.edges, self._encodings.of(parts.distinct))
         return substitute(words.codes, words.edges, ids)
