@@ -46,3 +46,19 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, tmp_path):
         assert stored == sorted(stored)
     planned = plan(index.unseen(digests(docs)))
     assert "SortMergeJoin LeftAnti" in planned and "Bucketed: true" in planned
+
+
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_a_bucket_and_all_texts(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    index.deduplicate(load(spark, [(n, str(n)) for n in range(99)]), loads=2)
+    copy = index.compact_into(str(tmp_path / "new"), buckets)
+    assert [len(data_files(tmp_path / name)) for name in ("old", "new")] == [4, buckets or 2]
+    for file in data_files(tmp_path / "new"):
+        stored = pq.read_table(file)["digest"].to_pylist()
+        assert stored == sorted(stored)
+    later = [(200, "7"), (201, "new")]
+    assert verdicts(copy, later) == rows([(200, 7, 1, False), (201, 201, 1, True)])
+    assert (index.read().count(), copy.read().count()) == (99, 100)
+    with pytest.raises(FileExistsError):
+        index.compact_into(str(tmp_path / "new"))

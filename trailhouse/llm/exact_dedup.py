@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.operators.joins import salted_left_join
 from trailhouse.session import cut_lineage, shuffle_partitions
-from trailhouse.sources.paths import LakePath
+from trailhouse.sources.paths import LakePath, escape_glob
 
 _SCHEMA = "digest binary, keep_id bigint"
 
@@ -31,9 +31,9 @@ class DigestIndex:
         if not layout.exists():
             layout.write_record(str(buckets or shuffle_partitions(spark)))
         self.buckets = int(layout.read_record())
-        data = (LakePath(spark, folder) / "digests").create_folder().qualified()
-        self.table = f"digest_index_{hashlib.sha256(data.encode()).hexdigest()[:32]}"
-        location = data.replace("\\", "\\\\").replace("'", "\\'")
+        self._data = (LakePath(spark, folder) / "digests").create_folder().qualified()
+        self.table = f"digest_index_{hashlib.sha256(self._data.encode()).hexdigest()[:32]}"
+        location = self._data.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({_SCHEMA}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
@@ -76,6 +76,20 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the unused ``folder`` with one sorted file per bucket, to go on with.
+
+        Every load adds a file to each bucket, and one task merges a whole bucket. So copy the
+        index now and then, into more ``buckets`` as it grows. This index stays as it is.
+        """
+        if LakePath(self.spark, folder).names():
+            raise FileExistsError(f"{folder} is not empty")
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        # Read as plain files, or Spark would drop the exchange and then split buckets over tasks.
+        stored = self.spark.read.schema(_SCHEMA).parquet(escape_glob(self._data))
+        stored.repartition(copy.buckets, "digest").write.insertInto(copy.table)
+        return copy
+
     def _merge_join(self, per_digest: DataFrame, how: str) -> DataFrame:
         bucketed = per_digest.repartition(self.buckets, "digest")
         return bucketed.join(self.read().hint("merge"), "digest", how)
