@@ -1,6 +1,7 @@
 """From JSON files to the CSV report and back out again, mostly through the command line."""
 
 import json
+import shutil
 
 import pytest
 
@@ -205,6 +206,21 @@ def test_restoring_rewrites_only_damaged_batches_and_brings_back_no_withdrawn_on
     site.command("verify")
 
 
+def test_restoring_repairs_curated_rows_that_were_copied_from_damaged_ones(site):
+    site.deliver("searches", "s-20210129.json", [search(5, "2021-01-28T09:00:00.000Z")])
+    site.command("ingest", "landing", "archive")
+    for file in data_files(site.root / "lake" / "raw" / "searches" / "batch_ts=20210128"):
+        shutil.copy(file, file.with_name(f"doubled-{file.name}"))
+    site.command("curate")
+    assert site.lake.curated[SEARCHES].read().count() == 15
+    visits = data_files(site.root / "lake" / "curated" / "visitors")
+    for _ in range(2):
+        site.command("restore", "archive")
+        stored = site.lake.curated[SEARCHES].read().groupBy("source_file").count()
+        assert dict(stored.collect()) == {"s-20210128.json": 7, "s-20210129.json": 1}
+    assert data_files(site.root / "lake" / "curated" / "visitors") == visits
+
+
 def test_undeclared_fields_reach_the_facts(site):
     extra = {"device": {"width": 480}, "date": "mine", "visitorkey": [1.5, None]}
     site.deliver("visitors", "v-20210301.json", [{"visitor_id": 77} | extra])

@@ -44,7 +44,7 @@ class Lake:
         for_each_feed(self.spark, lambda feed: self.raw[feed].append(raw[feed]))
 
     def new_shelf(self) -> LakePath:
-        """An unused folder for the files that a rewrite of the raw zone replaces."""
+        """An unused folder for the files that a rewrite of a zone replaces."""
         return self.replaced / uuid.uuid4().hex
 
     def drop_withdrawn_facts(self) -> set[dt.date | None]:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.feeds import Feed, for_each_feed, stack
@@ -26,14 +26,21 @@ def restore_from_archive(lake: Lake, archive: str) -> DataFrame:
     withdrawn has no backup, since the archive's first copy is the faulty one.
 
     The archive is only read, and only the batches of restored files are rewritten. To the daily
-    job and the live tables, a restored file is withdrawn and delivered again.
+    job and the live tables, a restored file is withdrawn and delivered again. The curated zone
+    may have copied the damage, so it is loaded again too; if that step is stopped, its next load
+    makes up for it.
     """
 
     def restore(feed: Feed) -> DataFrame:
         zone, backup = lake.raw[feed], LandingFolder(lake.spark, archive, feed)
         zone.catch_up()
         outcomes = cut_lineage(_compare(zone, backup))
-        _reload(zone, backup, outcomes.where(F.col("outcome") == "restored"), lake.new_shelf())
+        damaged = outcomes.where(F.col("outcome") == "restored")
+        # Once the raw rows are sound nothing shows the damage, so its copies must go first.
+        was_curated = lake.curated[feed].withdraw_files(_is_among(damaged), lake.new_shelf())
+        _reload(zone, backup, damaged, lake.new_shelf())
+        if was_curated:
+            lake.curated[feed].load_from(zone)
         return outcomes
 
     return stack(for_each_feed(lake.spark, restore))
@@ -80,6 +87,10 @@ def _once_withdrawn(zone: RawZone) -> list[str]:
     return partition_values(taken_out.subtract(put_back), "source_file")
 
 
+def _is_among(files: DataFrame) -> Column:
+    return F.col("source_file").isin(files.select("source_file"))
+
+
 def _reload(zone: RawZone, backup: LandingFolder, damaged: DataFrame, shelf: LakePath) -> None:
     names = partition_values(damaged, "source_file")
     log.info("%s: restoring %d files", zone.feed.name, len(names))
@@ -89,6 +100,6 @@ def _reload(zone: RawZone, backup: LandingFolder, damaged: DataFrame, shelf: Lak
     sound = zone.read(tokens).join(damaged, "source_file", "left_anti").drop("batch_ts")
     staging = StagingFolder(zone.folder)
     written = zone.staged(staging).write(sound.unionByName(zone.parse(backup.lines(names))))
-    manifest = zone.marked_withdrawn(F.col("source_file").isin(damaged.select("source_file")))
+    manifest = zone.marked_withdrawn(_is_among(damaged))
     restored = zone.listing(keep_matching(written, damaged, "source_file"))
     zone.swap(staging, tokens, manifest.unionByName(restored), shelf)

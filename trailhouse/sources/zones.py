@@ -120,8 +120,11 @@ class Zone:
 
     def withdraw(self, token: str, shelf: LakePath) -> bool:
         """Take out a batch, if it is there. The folders that held it move below ``shelf``."""
+        return self.withdraw_files(batch_token(F.col("source_file")) == token, shelf)
+
+    def withdraw_files(self, is_faulty: Column, shelf: LakePath) -> bool:
+        """:meth:`withdraw` the files whose ``source_file`` meets a condition."""
         self.catch_up()
-        is_faulty = batch_token(F.col("source_file")) == token
         faulty = self._placed(self.files().where(is_faulty))
         partitions = partition_values(faulty, self.partition_by)
         if partitions:
