@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import plan, rows
 from tests.llm.corpora import table
-from trailhouse.llm.mixing import UnreachableMixWarning, mix
+from trailhouse.llm.mixing import UnreachableMixWarning, fit_mixture, mix
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
 
@@ -82,3 +83,22 @@ def test_nulls_repeats_and_rows_without_tokens_stay(spark):
 def test_too_many_cells_are_refused(docs):
     with pytest.raises(ValueError, match="more than 5 ways"):
         mix(docs, {"source": 1.0, "lang": 1.0}, max_cells=5)
+
+
+def test_whole_rows_are_sampled_without_a_shuffle_whatever_their_columns(docs):
+    targets, derived = {"source": 0.5, "topic": 0.9}, F.col("doc_id") % 3 == 0
+    with_topic = docs.withColumn("topic", derived)
+    drawn = mix(with_topic, targets, seed=7).where("sampled")
+    cluttered = docs.withColumns(dict.fromkeys(["_row", "_probability"], F.lit("junk")))
+    sample = fit_mixture(with_topic, targets).sample(cluttered, seed=7, topic=derived)
+    assert "hashpartitioning" not in plan(sample)
+    assert sample.dtypes == cluttered.dtypes
+    assert rows(sample) == rows(cluttered.join(drawn.select("doc_id"), "doc_id", "left_semi"))
+
+
+def test_a_cell_that_calibration_did_not_see_is_never_drawn(spark, docs):
+    records = [(1, "news", "en", "x", 5), (2, None, "en", "x", 5)]
+    later = table(spark, SCHEMA, records, clashing="probability _cell _probability")
+    drawn = fit_mixture(docs, {"source": 1.0}, token_share=1).draw(later)
+    assert drawn.columns == [*later.columns, "sampled"]
+    assert dict(drawn.select("doc_id", "sampled").collect()) == {1: False, 2: True}

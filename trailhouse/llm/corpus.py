@@ -4,11 +4,11 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import offsets, row_sums, text_bytes, text_function
-from trailhouse.llm.mixing import keyword_topic, mix
+from trailhouse.llm.mixing import fit_mixture, keyword_topic, mix
 from trailhouse.llm.toxicity import ToxicityModel, fit_toxicity_model
 from trailhouse.session import cut_lineage
 
@@ -58,9 +58,21 @@ def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
 
 def training_mix(docs: DataFrame) -> DataFrame:
     """The :func:`~trailhouse.llm.mixing.mix` to ``MIX_TARGETS``, with words as tokens."""
-    topic = keyword_topic("text", TOPIC_KEYWORDS, other="general").alias("topic")
-    words = text_function(_count_words, "long", "text").alias("n_tokens")
-    return mix(cut_lineage(docs.select("doc_id", "source", "lang", topic, words)), MIX_TARGETS)
+    return mix(cut_lineage(_mix_columns(docs)), MIX_TARGETS)
+
+
+def training_sample(docs: DataFrame) -> DataFrame:
+    """The whole rows that :func:`training_mix` marks as sampled, filtered where they lie."""
+    return fit_mixture(_mix_columns(docs), MIX_TARGETS).sample(docs, topic=_topic())
+
+
+def _mix_columns(docs: DataFrame) -> DataFrame:
+    words = text_function(_count_words, "long", "text")
+    return docs.select("doc_id", "source", "lang", _topic().alias("topic"), words.alias("n_tokens"))
+
+
+def _topic() -> Column:
+    return keyword_topic("text", TOPIC_KEYWORDS, other="general")
 
 
 def _count_words(texts: pa.StringArray) -> pa.Array:

@@ -7,6 +7,7 @@ A cell's raked share of its tokens is the probability with which its documents a
 
 import warnings
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -31,41 +32,77 @@ class UnreachableMixWarning(UserWarning):
     """The targets of different columns contradict each other, so they are met only in part."""
 
 
-def mix(
+@dataclass(frozen=True)
+class Mixture:
+    """What :func:`fit_mixture` calibrates: ``cells`` of the ``columns``, with a ``probability``.
+
+    Only the cells are broadcast, so documents are never shuffled. The draw depends only on
+    ``doc_id`` and ``seed``, so repeated rows and retried tasks decide alike. A row in a cell that
+    the calibration didn't see has probability 0.
+    """
+
+    columns: list[str]
+    cells: pa.Table
+
+    def draw(self, rows: DataFrame, seed: int = 0) -> DataFrame:
+        """``rows`` with ``probability`` and ``sampled``, which replace columns of those names."""
+        cell, cells = F.struct(*self.columns), rows.sparkSession.createDataFrame(self.cells)
+        lookup = cells.select(cell.alias("_cell"), F.col("probability").alias("_probability"))
+        lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(2**53)
+        return (
+            rows.join(F.broadcast(lookup), cell == lookup["_cell"], "left")
+            .withColumn("probability", F.zeroifnull(lookup["_probability"]))
+            .withColumn("sampled", lot < F.col("probability"))
+            .drop(lookup["_cell"], lookup["_probability"])
+        )
+
+    def sample(self, docs: DataFrame, seed: int = 0, **derived: Column) -> DataFrame:
+        """The drawn rows of ``docs``, unchanged. ``derived`` gives columns that they lack."""
+        values = (derived.get(name, F.col(name)).alias(name) for name in self.columns)
+        packed = docs.select("doc_id", *values, F.struct("*").alias("_row"))
+        return self.draw(packed, seed).where("sampled").select("_row.*")
+
+
+def fit_mixture(
     docs: DataFrame,
     targets: Mapping[str, Target],
     token_share: float = TOKEN_SHARE,
-    seed: int = 0,
     max_cells: int = MAX_CELLS,
-) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the target columns, with ``probability`` and ``sampled``.
+) -> Mixture:
+    """Rake the ``n_tokens`` of all rows to the ``targets`` of some of their columns.
 
-    In expectation the sample holds ``token_share`` of all tokens, divided as ``targets`` say. No
+    In expectation a sample holds ``token_share`` of all tokens, divided as ``targets`` say. No
     document is repeated: a value with too few tokens gives all it has, and the others make up for
     it in proportion. A value that a mapping doesn't list has weight 0. Contradictory targets give
     an :class:`UnreachableMixWarning`, and the first column has the last word.
 
     Null is a value like any other, and null or negative ``n_tokens`` count as 0; a cell without
-    tokens is raked along with the others. The draw depends only on ``doc_id`` and ``seed``, so
-    repeated rows and retried tasks decide alike. Other columns are ignored.
-
-    Only the table of cells is fetched and broadcast, so ``docs``, which is read twice, is never
-    shuffled. More than ``max_cells`` cells raise ``ValueError``.
+    tokens is raked along with the others. Other columns are ignored. Only the table of cells is
+    fetched, and more than ``max_cells`` of them raise ``ValueError``.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("give at least one target, and a token_share above 0 and up to 1")
-    rows = docs.select("doc_id", *targets, "n_tokens")
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("n_tokens")
-    cells = rows.groupBy(*targets).agg(tokens).orderBy(*targets).limit(max_cells + 1).toArrow()
+    cells = docs.groupBy(*targets).agg(tokens).orderBy(*targets).limit(max_cells + 1).toArrow()
     if len(cells) > max_cells:
         raise ValueError(f"{', '.join(targets)} combine in more than {max_cells} ways")
-    cells = cells.append_column("probability", [calibrate(cells, targets, token_share)])
-    cell = F.struct(*targets)
-    lookup = docs.sparkSession.createDataFrame(cells).select(cell.alias("_cell"), "probability")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(2**53)
-    return rows.join(F.broadcast(lookup), cell == F.col("_cell")).select(
-        *rows.columns, "probability", (draw < F.col("probability")).alias("sampled")
-    )
+    probabilities = calibrate(cells, targets, token_share)
+    return Mixture(list(targets), cells.append_column("probability", [probabilities]))
+
+
+def mix(
+    docs: DataFrame,
+    targets: Mapping[str, Target],
+    token_share: float = TOKEN_SHARE,
+    seed: int = 0,
+    max_cells: int = MAX_CELLS,
+) -> DataFrame:
+    """``doc_id``, the target columns and ``n_tokens``, with ``probability`` and ``sampled``.
+
+    Every row is drawn by the :func:`fit_mixture` of all rows, so ``docs`` is read twice.
+    """
+    rows = docs.select("doc_id", *targets, "n_tokens")
+    return fit_mixture(rows, targets, token_share, max_cells).draw(rows, seed)
 
 
 def calibrate(cells: pa.Table, targets: Mapping[str, Target], token_share: float) -> np.ndarray:
