@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.helpers import rows
+from tests.helpers import plan, rows
 from tests.llm.corpora import ODD_TEXTS, prose, table
-from trailhouse.llm import golay
+from trailhouse.llm import golay, simhash
 from trailhouse.llm.simhash import near_duplicate_groups, near_links
+from trailhouse.session import cut_lineage
 
 
 def fingerprint(text):
@@ -85,3 +86,23 @@ def test_groups_of_odd_and_nearly_equal_texts(spark):
 def test_a_distance_that_the_keys_do_not_cover_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         near_links(table(spark, "fingerprint long", []), max_distance=4)
+
+
+@pytest.fixture
+def key_joins(monkeypatch):
+    """The kinds of join on bucket keys that have run."""
+    kinds = set()
+
+    def recording(frame):
+        stored = cut_lineage(frame)
+        kinds.update(re.findall(r"(\w+Join).*\nLeft keys \[\d+\]: \[key#\w+, _salt", plan(frame)))
+        return stored
+
+    monkeypatch.setattr(simhash, "cut_lineage", recording)
+    return kinds
+
+
+def test_the_many_keys_of_few_fingerprints_are_not_broadcast(spark, key_joins):
+    links = near_links(table(spark, "fingerprint long", [(0,), (1,), (-1,)]))
+    assert set(links.collect()) == {(1, 0)}
+    assert key_joins == {"SortMergeJoin"}

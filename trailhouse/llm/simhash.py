@@ -84,7 +84,8 @@ def near_links(
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
     keyed = spread.mapInArrow(_keyed, "key long, fingerprint long")
     buckets = cut_lineage(keyed.groupBy("key").count().where(F.col("count") > 1))
-    members = salted_left_join(keyed, buckets, ["key"], "fingerprint", sizes=buckets)
+    # Spark takes the keys to be as few as their fingerprints, and would broadcast them all.
+    members = salted_left_join(keyed, buckets, ["key"], "fingerprint", sizes=buckets, merge=True)
     blocks = cut_lineage(
         members.where(F.col("count").isNotNull())
         .withColumn("blocks", F.ceil(F.col("count") / block_size))

@@ -40,6 +40,7 @@ def salted_left_join(
     spread_by: Column | str,
     sizes: DataFrame | None = None,
     by_split: bool = True,
+    merge: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, "left")`` with each hot key of ``rows`` spread over many tasks.
 
@@ -49,6 +50,9 @@ def salted_left_join(
     A row's salt comes from ``spread_by`` and the input split it lies in, so identical rows spread
     too and a retried task repeats itself. Without ``by_split``, identical rows are left to
     adaptive execution, and in return filters on the result reach the scan.
+
+    With ``merge`` neither side is broadcast, which suits sides that Spark takes for far smaller
+    than they are.
     """
     hot = F.broadcast(hot_keys(rows.groupBy(*keys).count() if sizes is None else sizes, keys))
     is_same, slices = F.xxhash64(*keys) == F.col("_hash"), F.coalesce("_slices", F.lit(1))
@@ -59,6 +63,7 @@ def salted_left_join(
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     lot = F.hash(spread_by, F.spark_partition_id()) if by_split else F.hash(spread_by)
     spread = salted(rows, F.pmod(lot, slices))
+    copied = copied.hint("merge") if merge else copied
     return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
