@@ -106,3 +106,12 @@ def test_the_many_keys_of_few_fingerprints_are_not_broadcast(spark, key_joins):
     links = near_links(table(spark, "fingerprint long", [(0,), (1,), (-1,)]))
     assert set(links.collect()) == {(1, 0)}
     assert key_joins == {"SortMergeJoin"}
+
+
+def test_grouping_documents_does_not_broadcast_their_keys(spark, key_joins):
+    pick = random.Random(1)
+    original = prose(pick, 300)
+    texts = [f"{original} {prose(pick, n)}" for n in range(12)]
+    docs = table(spark, "doc_id long, text string", list(enumerate(texts)))
+    assert near_duplicate_groups(docs).count() == len(texts)
+    assert key_joins == {"SortMergeJoin"}
