@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import re
+import threading
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -18,6 +20,7 @@ from trailhouse.feeds import SEARCHES, VISITORS
 from trailhouse.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
+_EXPLAINING = threading.Lock()
 
 
 class Crash(Exception):
@@ -115,6 +118,26 @@ def plan(result: DataFrame) -> str:
     return printed.call_args.args[0]
 
 
+@contextmanager
+def written_plans():
+    """Collect the path and the physical plan of everything that is written as Parquet."""
+    original, plans = DataFrameWriter.parquet, {}
+
+    def recording(writer, path, *args, **kwargs):
+        with _EXPLAINING:
+            plans[path] = plan(writer._df)
+        original(writer, path, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def shuffles_of(column: str, plans: dict[str, str]) -> int:
+    """How many shuffles in these plans carry ``column``."""
+    inputs = re.findall(r"\) Exchange\nInput.*", "".join(plans.values()))
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
 def data_files(folder: Path) -> set[Path]:
     """The files of the tables below ``folder``, without manifests and the log of runs."""
     files = folder.rglob("*.parquet")

@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.feeds import Feed
 from trailhouse.functions.places import PLACE
-from trailhouse.operators.attribution import daily_places
+from trailhouse.operators.attribution import VISITOR_DAY, daily_places
 from trailhouse.operators.joins import null_safe_join, salted_left_join
 from trailhouse.operators.keys import assign_keys
+from trailhouse.session import cut_lineage
+
+FACT_SLICE_ROWS = 500_000
+
+
+class FeedSizes(NamedTuple):
+    """A feed's ``count`` of rows per visitor and date and per date, its rows, and its top count."""
+
+    days: DataFrame
+    dates: DataFrame
+    total: int
+    busiest_visitor_day: int
 
 
 def member_rows(visits: DataFrame, searches: DataFrame, *keys: str) -> DataFrame:
@@ -86,6 +100,53 @@ def add_visitor_key(
     return keyed.select(*rows.columns, "visitorkey")
 
 
+def add_visitor_key_by_date(
+    rows: DataFrame,
+    visitors: DataFrame,
+    time: str,
+    sizes: FeedSizes,
+    slice_rows: int = FACT_SLICE_ROWS,
+) -> DataFrame:
+    """Look up ``visitorkey``, and leave the rows where they can be written by date as they lie.
+
+    Each date is cut by visitor into slices of about ``slice_rows`` rows, and a key is sent to the
+    slices that need it. So the wide rows are shuffled once for both the lookup and the write, and
+    more rows mean more tasks instead of larger ones. A visitor who would fill a quarter of a slice
+    is spread over several.
+    """
+    cores, hot_rows = rows.sparkSession.sparkContext.defaultParallelism, slice_rows / 4
+    tasks = max(math.ceil(sizes.total / slice_rows), cores)
+
+    def with_parts(side: DataFrame, name: str, counts: DataFrame, size: float) -> DataFrame:
+        """``side`` with the number of parts of ``size`` rows that its group in ``counts`` needs."""
+        if sizes.total <= size:
+            return side.withColumn(name, F.lit(1))
+        group = F.xxhash64(*(key for key in VISITOR_DAY if key in counts.columns))
+        large = counts.where(F.col("count") > size).groupBy(group.alias("_group"))
+        parts = large.agg(F.ceil(F.max("count") / size).cast("int").alias(name))
+        marked = side.join(F.broadcast(parts), group == F.col("_group"), "left")
+        return marked.drop("_group").fillna({name: 1})
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        if sizes.busiest_visitor_day > hot_rows:
+            salted = with_parts(side, "_salts", sizes.days, hot_rows).withColumn("_salt", salt)
+        else:
+            salted = side.withColumn("_salt", F.lit(0))
+        part = F.pmod(F.hash("visitor_id").cast("long") + F.col("_salt"), "_slices")
+        task = F.pmod(F.hash("date") + part, F.lit(tasks)).cast("int").alias("_task")
+        sliced = with_parts(salted, "_slices", sizes.dates, slice_rows)
+        return sliced.select(*side.columns, "_salt", task).repartitionById(tasks, "_task")
+
+    keys = visitors.select("visitor_id", "visitorkey").hint("merge")
+    needed = sizes.days.select(*VISITOR_DAY).join(keys, "visitor_id", "left")
+    lookup = dealt(needed, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    lookup = lookup.toDF(*(f"_key_{name}" for name in lookup.columns)).hint("shuffle_hash")
+    spread = dealt(rows, F.pmod(F.hash(time, "source_file", F.spark_partition_id()), "_salts"))
+    equal = [F.col(name) == F.col(f"_key_{name}") for name in ("_task", "_salt", "visitor_id")]
+    keyed = spread.join(lookup, [*equal, F.col("date").eqNullSafe(F.col("_key_date"))], "left")
+    return keyed.select(*rows.columns, F.col("_key_visitorkey").alias("visitorkey"))
+
+
 def add_date_key(rows: DataFrame, dates: DataFrame) -> DataFrame:
     """Look up ``datekey``, which is null for a null date.
 
@@ -101,10 +162,21 @@ def add_geo_key(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def fact_table(
-    feed: Feed, rows: DataFrame, visitors: DataFrame, dates: DataFrame, sizes: DataFrame
+    feed: Feed,
+    rows: DataFrame,
+    visitors: DataFrame,
+    dates: DataFrame,
+    sizes: FeedSizes,
+    by_date: bool = False,
 ) -> DataFrame:
-    """A cleaned feed with both surrogate keys, one row for each of its rows."""
-    return add_date_key(add_visitor_key(rows, visitors, feed.time_column, sizes), dates)
+    """A cleaned feed with both surrogate keys, one row for each of its rows.
+
+    ``by_date`` also gathers each date's rows, for a fact that is to be stored.
+    """
+    if by_date:
+        return add_date_key(add_visitor_key_by_date(rows, visitors, feed.time_column, sizes), dates)
+    per_visitor = sizes.days.groupBy("visitor_id").agg(F.sum("count").alias("count"))
+    return add_date_key(add_visitor_key(rows, visitors, feed.time_column, per_visitor), dates)
 
 
 def location_history(visits: DataFrame) -> DataFrame:

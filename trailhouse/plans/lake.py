@@ -41,7 +41,7 @@ class Lake:
 
     def import_raw(self, raw: PerFeed) -> None:
         """Add rows that were loaded elsewhere, such as an export of an older raw zone."""
-        for_each_feed(self.spark, lambda feed: self.raw[feed].append(raw[feed]))
+        for_each_feed(self.spark, lambda feed: self.raw[feed].import_rows(raw[feed]))
 
     def new_shelf(self) -> LakePath:
         """An unused folder for the files that a rewrite of a zone replaces."""

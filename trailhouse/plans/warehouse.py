@@ -79,27 +79,32 @@ class Warehouse:
 
         Fails if a lookup finds no key, or multiplies rows as a repeated dimension row would.
         """
-        keyed = self.add_keys(raw)
+        keyed = self.add_keys(raw, by_date=True)
         written = for_each_feed(self.spark, lambda feed: self._write_fact(feed, keyed[feed], load))
         return {feed: new for feed, new in written.items() if new}
 
-    def add_keys(self, raw: PerFeed) -> dict[Feed, Keyed]:
+    def add_keys(self, raw: PerFeed, by_date: bool = False) -> dict[Feed, Keyed]:
         """Extend the dimensions by raw rows of both feeds, and look up the rows' keys.
 
         One pass counts the rows per visitor and date. That gives the members of both dimensions,
-        the hot visitors and the totals, so the feeds are read again only for the lookup.
+        the hot visitors and the totals, so the feeds are read again only for the lookup. With
+        ``by_date`` the lookup also gathers the rows as the stored facts hold them.
         """
         rows = {feed: clean(feed, raw[feed]) for feed in FEEDS}
         days = cut_lineage(dimensions.member_rows(*rows.values(), "visitor_id", "date"))
-        active = [days.where(F.col(_ROWS[feed]) > 0) for feed in FEEDS]
-        extensions = [partial(self.merge_visitors, *active), partial(self.extend_dates, *active)]
-        summed = days.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _ROWS.values()))
-        visitors, dates, totals = run_together(self.spark, [*extensions, summed.first])
+
+        def by_visitor() -> DataFrame:
+            return self.merge_visitors(*(_counts_of(feed, days) for feed in FEEDS))
+
+        def by_day() -> tuple[DataFrame, dict[Feed, dimensions.FeedSizes]]:
+            sizes = _feed_sizes(days)
+            return self.extend_dates(*(sizes[feed].dates for feed in FEEDS)), sizes
+
+        visitors, (dates, sizes) = run_together(self.spark, [by_visitor, by_day])
 
         def keyed(feed: Feed) -> Keyed:
-            sizes = days.groupBy("visitor_id").agg(F.sum(_ROWS[feed]).alias("count"))
-            fact = dimensions.fact_table(feed, rows[feed], visitors, dates, sizes)
-            return Keyed(fact, totals[_ROWS[feed]])
+            fact = dimensions.fact_table(feed, rows[feed], visitors, dates, sizes[feed], by_date)
+            return Keyed(fact, sizes[feed].total)
 
         return {feed: keyed(feed) for feed in FEEDS}
 
@@ -150,6 +155,25 @@ class Warehouse:
         if fact.has(load):
             return None
         rows = fact.read([]).unionByName(keyed.rows, allowMissingColumns=True)
-        change = fact.prepare(rows, replacing=())
+        change = fact.prepare(rows, replacing=(), gather=False)
         require_keyed(f"the {feed.name} fact", change.added(), keyed.raw_count)
         return NewFacts(change, keyed.raw_count)
+
+
+def _counts_of(feed: Feed, counts: DataFrame) -> DataFrame:
+    """The groups in which a feed has rows, with their number as ``count``."""
+    return counts.withColumn("count", F.col(_ROWS[feed])).where(F.col("count") > 0)
+
+
+def _feed_sizes(days: DataFrame) -> dict[Feed, dimensions.FeedSizes]:
+    """Both feeds' sizes, from one pass over their rows per visitor and date."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _ROWS.values()]
+    peaks = [F.max(name).alias(feed.name) for feed, name in _ROWS.items()]
+    dates = cut_lineage(days.groupBy("date").agg(*sums, *peaks))
+    whole = dates.agg(*sums, *(F.max(feed.name).alias(feed.name) for feed in FEEDS)).first()
+    return {
+        feed: dimensions.FeedSizes(
+            _counts_of(feed, days), _counts_of(feed, dates), whole[name], whole[feed.name] or 0
+        )
+        for feed, name in _ROWS.items()
+    }

@@ -1,6 +1,7 @@
 """How the lake lays out its Parquet files."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from trailhouse.sources.paths import escape_glob
 
 COMPRESSION = "snappy"
 DIMENSION_RANGES = 20
+USEFUL_FILE_ROWS = 10_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,6 +41,21 @@ def write_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
         rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
 
 
+def is_scattered(rows: DataFrame, partition_by: str) -> bool:
+    """Whether :func:`write_partitions` would leave many tiny files that a shuffle could merge."""
+    placed = rows.select(F.spark_partition_id().alias("task"), F.col(partition_by).alias("value"))
+    pieces = placed.groupBy("task", "value").count()
+    files, tasks, values, total = pieces.agg(
+        F.count("*"), F.count_distinct("task"), F.count_distinct("value"), F.sum("count")
+    ).first()
+    return files > 2 * (tasks + values) and total < files * USEFUL_FILE_ROWS
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, read files in pieces that a task can sort by partition without spilling."""
+    return tuned(spark, "spark.sql.files.maxPartitionBytes", "32m")
+
+
 def read_folders(
     spark: SparkSession, schema: StructType, root: str, folders: Sequence[str]
 ) -> DataFrame:

@@ -15,7 +15,13 @@ from pyspark.sql.types import StructType
 
 from trailhouse.errors import ConcurrentWriteError
 from trailhouse.sources.ledger import Ledger
-from trailhouse.sources.parquet import folder_partition, partition_text, read_folders, write_table
+from trailhouse.sources.parquet import (
+    folder_partition,
+    partition_text,
+    read_folders,
+    write_partitions,
+    write_table,
+)
 from trailhouse.sources.paths import LakePath
 
 MAX_FOLDERS_PER_PARTITION = 48
@@ -111,15 +117,19 @@ class VersionedTable:
         if not self.has(load):
             self.prepare(rows, partitions).commit(load)
 
-    def prepare(self, rows: DataFrame, replacing: Collection | None) -> Change:
+    def prepare(self, rows: DataFrame, replacing: Collection | None, gather: bool = True) -> Change:
         """Write a change that readers don't see yet, so that it can be checked first.
 
         It empties the partitions in ``replacing``, or all of them for None, and adds ``rows``.
+        Without ``gather`` they aren't shuffled: each task writes a file per partition that it has.
         """
         base = self._current()
         target = f"write=v{self._versions.number + 1}-{uuid.uuid4().hex}"
         path = self.folder / "data" / target
-        write_table(rows.select(self.schema.names), str(path), self.partition_by, self.sort_by)
+        if gather:
+            write_table(rows.select(self.schema.names), str(path), self.partition_by, self.sort_by)
+        else:
+            write_partitions(rows.select(self.schema.names), str(path), self.partition_by)
         if self.partition_by:
             names = [name for name in path.names() if "=" in name]
             written = {folder_partition(name): [f"{target}/{name}"] for name in names}

@@ -21,9 +21,12 @@ from trailhouse.operators.joins import keep_matching
 from trailhouse.sources.landing import name_table, parse_lines
 from trailhouse.sources.parquet import (
     folder_partition,
+    is_scattered,
     partition_text,
     partition_values,
     read_folders,
+    small_splits,
+    write_partitions,
     write_table,
 )
 from trailhouse.sources.paths import LakePath, StagingFolder
@@ -110,12 +113,15 @@ class Zone:
             return not is_waiting and not (self.folder / staging / _REPLACES).exists()
         return True
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, unless another run has changed the zone since this one last caught up."""
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add ``rows``, unless another run has changed the zone since this one last caught up.
+
+        Without ``gather`` they aren't shuffled: each task writes a file per partition that it has.
+        """
         if not self._has_caught_up:
             self.catch_up()
         staging = StagingFolder(self.folder)
-        written = self.staged(staging).write(rows)
+        written = self.staged(staging).write(rows, gather)
         self._commit(staging, self.manifest.prepare(self.listing(written), replacing=()))
 
     def withdraw(self, token: str, shelf: LakePath) -> bool:
@@ -139,9 +145,10 @@ class Zone:
         draft.folder = staging / self.feed.name
         return draft
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Fill a :meth:`staged` zone, and return the rows as stored."""
-        write_table(self._placed(rows), str(self.folder), self.partition_by)
+        write = write_table if gather else write_partitions
+        write(self._placed(rows), str(self.folder), self.partition_by)
         return self.read()
 
     def swap(
@@ -231,6 +238,11 @@ class RawZone(Zone):
         """The rows that this zone keeps for ``source_file`` and ``line_text``."""
         return parse_lines(lines, self.feed)
 
+    def import_rows(self, rows: DataFrame) -> None:
+        """:meth:`append` rows in any order. They are shuffled only to avoid many tiny files."""
+        with small_splits(rows.sparkSession):
+            self.append(rows, gather=is_scattered(self._placed(rows), self.partition_by))
+
     def unloaded(self, file_names: Collection[str]) -> list[str]:
         """Those of ``file_names`` that have no rows here."""
         self.catch_up()
