@@ -1,13 +1,20 @@
 """Rewriting a raw zone of many small files into few large ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.errors import IntegrityError
 from trailhouse.functions.filenames import batch_token
 from trailhouse.operators.joins import MAX_BROADCAST_KEYS
-from trailhouse.session import cut_lineage, shuffle_partitions
-from trailhouse.sources.parquet import write_partitions
+from trailhouse.session import cut_lineage, run_together, shuffle_partitions
+from trailhouse.sources.parquet import (
+    COMPRESSION,
+    USEFUL_FILE_ROWS,
+    folder_partition,
+    write_partitions,
+)
 from trailhouse.sources.paths import LakePath, StagingFolder
 from trailhouse.sources.zones import RawZone
 
@@ -15,20 +22,34 @@ MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def compact(rows: DataFrame, target: RawZone, rows_per_file: int | None = None) -> DataFrame:
+def compact(
+    rows: DataFrame,
+    target: RawZone,
+    rows_per_file: int | None = None,
+    source: RawZone | None = None,
+) -> DataFrame:
     """Write one feed's raw ``rows`` into the new zone ``target``; return its batches' sizes.
 
     A batch gets as many files as its size calls for, each written by its own task, but never
     more than were delivered. The source is left as it is. Fails if a batch's row count changes.
+
+    If ``rows`` were read from the zone ``source``, a batch that is worth a job of its own is merged
+    straight from its folder. Only the other batches are gathered by a shuffle.
     """
     if rows_per_file is None:
         fair_share = rows.count() // shuffle_partitions(rows.sparkSession)
         rows_per_file = min(max(fair_share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
-    batched = rows.withColumn("batch_ts", batch_token(F.col("source_file")))
+    token = batch_token(F.col("source_file"))
+    is_filed = F.bool_and(F.col("batch_ts") == token if source else F.lit(False))
     wanted = F.least(F.ceil(F.count("*") / rows_per_file), F.count_distinct("source_file"))
     plan = cut_lineage(
-        batched.groupBy("batch_ts").agg(F.count("*").alias("expected"), wanted.alias("files"))
+        rows.groupBy(token.alias("token"))
+        .agg(F.count("*").alias("expected"), wanted.alias("files"), is_filed.alias("is_filed"))
+        .withColumnRenamed("token", "batch_ts")
     )
+    merged = _mergeable(plan) if source else {}
+    others = rows.where(~F.col("batch_ts").isin(list(merged))) if merged else rows
+    batched = others.withColumn("batch_ts", token)
     large = plan.where(F.col("files") > 1)
     if large.count() <= MAX_BROADCAST_KEYS:
         large = F.broadcast(large)
@@ -36,6 +57,9 @@ def compact(rows: DataFrame, target: RawZone, rows_per_file: int | None = None)
     planned = batched.withColumn("spread", spread).join(large, "batch_ts", "left")
     by_file = planned.repartition("batch_ts", F.pmod("spread", "files"))
     write_partitions(by_file.select(batched.columns), str(target.folder), "batch_ts")
+    if merged:
+        folders = [target.folder / folder.name for folder in source.partition_folders(merged)]
+        run_together(rows.sparkSession, [partial(_merge, rows, merged, to) for to in folders])
     sizes = cut_lineage(batch_sizes(target))
     compared = plan.join(sizes, "batch_ts", "full")
     wrong = compared.where(~F.col("expected").eqNullSafe(F.col("row_count"))).first()
@@ -52,14 +76,14 @@ def compact_in_place(zone: RawZone, shelf: LakePath) -> DataFrame:
     The manifest stays as it is, so no job takes the new files for deliveries.
     """
     rows, staging = zone.read_settled(), StagingFolder(zone.folder)
-    sizes = compact(rows, zone.staged(staging))
+    sizes = compact(rows, zone.staged(staging), source=zone)
     zone.swap(staging, zone.partitions(), zone.manifest.read(), shelf)
     return sizes
 
 
 def compact_copy(zone: RawZone, target: RawZone) -> DataFrame:
     """Write a :func:`compact` copy with the zone's manifest, so that it can take its place."""
-    sizes = compact(zone.read_settled(), target)
+    sizes = compact(zone.read_settled(), target, source=zone)
     target.inherit_manifest(zone)
     return sizes
 
@@ -81,3 +105,19 @@ def batch_sizes(zone: RawZone) -> DataFrame:
         .agg(F.count("*").alias("data_files"), F.sum("file_size").alias("stored_bytes"))
     )
     return delivered.join(stored, "batch_ts")
+
+
+def _mergeable(plan: DataFrame) -> dict[str, int]:
+    """The files planned for each sizeable batch; none if any row lies in a wrong folder."""
+    if not plan.where(~F.col("is_filed")).isEmpty():
+        return {}
+    sizeable = plan.where(F.col("expected") >= USEFUL_FILE_ROWS)
+    return dict(sizeable.select("batch_ts", "files").collect())
+
+
+def _merge(rows: DataFrame, files: dict[str, int], folder: LakePath) -> None:
+    """Write the batch that ``folder`` is named after, opening no file of another."""
+    token = folder_partition(folder.name)
+    batch = rows.where(F.col("batch_ts") == token).drop("batch_ts").coalesce(files[token])
+    writer = batch.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(str(folder), compression=COMPRESSION)

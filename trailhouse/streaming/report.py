@@ -78,7 +78,9 @@ def _corrected(report: DataFrame, earlier: DataFrame, arrived: DataFrame) -> Dat
     )
     keys = ("sign", *VISITOR_DAY)
     searched = signed.dropna(subset="searches").select(*keys, "searches")
-    latest = latest_visit_counts(signed.dropna(subset="copies"), keys, weight=F.col("copies"))
+    # Copies are counted already, so one shuffle can serve the sum, the ranking and the join.
+    visited = signed.dropna(subset="copies").repartition(*keys)
+    latest = latest_visit_counts(visited, keys, weight=F.col("copies"))
     return (
         count_by_place(searched, latest, keys, group_by=("sign", *REPORT_KEY))
         .unionByName(report.withColumn("sign", F.lit(1)))
