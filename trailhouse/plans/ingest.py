@@ -50,7 +50,8 @@ def ingest_feed(
     waiting = landing.waiting()
     fresh = zone.unloaded(waiting)
     if fresh:
-        zone.append(zone.parse((lines or landing.lines)(fresh)))
+        # A file belongs to one batch, so its rows are together already.
+        zone.append(zone.parse((lines or landing.lines)(fresh)), gather=False)
     if archive:
         landing.archive(waiting, archive)
     log.info("%s: loaded %d of %d waiting files", zone.feed.name, len(fresh), len(waiting))
