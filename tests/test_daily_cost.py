@@ -1,7 +1,11 @@
-"""How often the daily job moves the rows that it loads."""
+"""How often the daily job moves the rows that it loads, and how tightly it stores them."""
 
-from tests.helpers import day, deliver, rows, shuffles_of, written_plans
+import pyarrow.parquet as pq
+
+from tests import sample
+from tests.helpers import data_files, day, deliver, raw, rows, shuffles_of, written_plans
 from trailhouse.plans.daily import run_daily_job
+from trailhouse.plans.warehouse import Warehouse
 
 SEARCH = {"visitor_id": 1, "date_time": "2021-03-01T10:00:00.000Z", "search_text": "rome"}
 
@@ -13,3 +17,9 @@ def test_a_delivered_row_is_shuffled_once_on_its_way_to_the_report(spark, tmp_pa
         report = run_daily_job(spark, *folders)
     assert rows(report) == rows([(day("2021-03-01"), None, None, 1)])
     assert shuffles_of("search_text", plans) == 1
+
+
+def test_facts_are_stored_with_zstandard(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).load(raw(spark, searches=sample.SEARCH_ROWS))
+    files = map(pq.read_metadata, data_files(tmp_path / "fact_searches"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

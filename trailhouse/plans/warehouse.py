@@ -23,6 +23,8 @@ from trailhouse.sources.zones import Deliveries
 VISITOR_DIMENSION = "visitor_id string, visitorkey bigint, inferred boolean"
 DATE_DIMENSION = "date date, datekey bigint"
 FACT_COLUMNS = "visitorkey bigint, datekey bigint, other_fields string"
+# The facts are the largest tables, and their ids and texts shrink little under Snappy.
+FACT_COMPRESSION = "zstd"
 
 _ROWS = {VISITORS: "visit_rows", SEARCHES: "search_rows"}
 
@@ -59,7 +61,11 @@ class Warehouse:
         )
         self.facts = {
             feed: VersionedTable(
-                spark, f"{folder}/fact_{feed.name}", f"{feed.clean_schema}, {FACT_COLUMNS}", "date"
+                spark,
+                f"{folder}/fact_{feed.name}",
+                f"{feed.clean_schema}, {FACT_COLUMNS}",
+                "date",
+                compression=FACT_COMPRESSION,
             )
             for feed in FEEDS
         }

@@ -19,7 +19,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, sort_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    sort_by: str | None = None,
+    compression: str = COMPRESSION,
 ) -> None:
     """Write ``rows`` to a new folder, with one subfolder per value of ``partition_by``.
 
@@ -29,16 +33,18 @@ def write_table(
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
         ordered = rows.sortWithinPartitions(partition_by, sort_by) if sort_by else rows
-        write_partitions(ordered, path, partition_by)
+        write_partitions(ordered, path, partition_by, compression)
     else:
-        rows.write.parquet(path, compression=COMPRESSION)
+        rows.write.parquet(path, compression=compression)
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def write_partitions(
+    rows: DataFrame, path: str, partition_by: str, compression: str = COMPRESSION
+) -> None:
     """Write rows that are already spread over tasks as they should be over files."""
     # Spark merges tasks by bytes alone, which would leave one task to create every small file.
     with tuned(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
+        rows.write.parquet(path, partitionBy=partition_by, compression=compression)
 
 
 def is_scattered(rows: DataFrame, partition_by: str) -> bool:

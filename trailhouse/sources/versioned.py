@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from trailhouse.errors import ConcurrentWriteError
 from trailhouse.sources.ledger import Ledger
 from trailhouse.sources.parquet import (
+    COMPRESSION,
     folder_partition,
     partition_text,
     read_folders,
@@ -65,12 +66,14 @@ class VersionedTable:
         schema: StructType | str,
         partition_by: str | None = None,
         sort_by: str | None = None,
+        compression: str = COMPRESSION,
     ) -> None:
         self.spark = spark
         self.folder = LakePath(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self.compression = compression
         self._versions = Ledger(self.folder / "versions")
         self._seen: Version | None = None
 
@@ -126,10 +129,11 @@ class VersionedTable:
         base = self._current()
         target = f"write=v{self._versions.number + 1}-{uuid.uuid4().hex}"
         path = self.folder / "data" / target
+        rows = rows.select(self.schema.names)
         if gather:
-            write_table(rows.select(self.schema.names), str(path), self.partition_by, self.sort_by)
+            write_table(rows, str(path), self.partition_by, self.sort_by, self.compression)
         else:
-            write_partitions(rows.select(self.schema.names), str(path), self.partition_by)
+            write_partitions(rows, str(path), self.partition_by, self.compression)
         if self.partition_by:
             names = [name for name in path.names() if "=" in name]
             written = {folder_partition(name): [f"{target}/{name}"] for name in names}
