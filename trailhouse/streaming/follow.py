@@ -11,7 +11,7 @@ from trailhouse.feeds import FEEDS, Feed, for_each_feed
 from trailhouse.sources.ledger import Ledger
 from trailhouse.sources.versioned import Load
 from trailhouse.sources.zones import RawZone
-from trailhouse.streaming.job import DEFAULT_INTERVAL, StreamJob, cached, checkpointed, ticks
+from trailhouse.streaming.job import DEFAULT_INTERVAL, StreamJob, checkpointed, ticks
 
 # For each feed's name, the number of a change of its zone.
 Position = dict[str, int]
@@ -58,4 +58,4 @@ def _step(
     new = {feed: zone.deliveries(*span[feed]) for feed, zone in zones.items()}
     if not all(files.listed.isEmpty() for files in new.values()):
         rows = for_each_feed(job.spark, lambda feed: new[feed].rows())
-        cached(job.apply)(job.select(rows), Load("deliveries", number))
+        job.take(job.select(rows), Load("deliveries", number))

@@ -77,6 +77,8 @@ class StreamJob(ABC):
     tables that had already taken it skip it and the others catch up.
     """
 
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = LakePath(spark, folder)
@@ -99,12 +101,16 @@ class StreamJob(ABC):
     def start(self, raw: PerFeed, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume the job. With ``every=None`` it ends when it has caught up."""
         writer = checkpointed(self.select(raw), str(self.checkpoint), every)
-        return writer.outputMode("update").foreachBatch(cached(self._on_batch)).start()
+        return writer.outputMode("update").foreachBatch(self._on_batch).start()
+
+    def take(self, batch: DataFrame, load: Load) -> None:
+        """:meth:`apply` a micro-batch, which is cached meanwhile if the job gains by that."""
+        (cached(self.apply) if self.caches_batches else self.apply)(batch, load)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start over with a new checkpoint, so the name includes the checkpoint's id.
         stream_id = json.loads((self.checkpoint / "metadata").read_text())["id"]
-        self.apply(batch, Load(stream_id, batch_id))
+        self.take(batch, Load(stream_id, batch_id))
 
 
 class DatedTableJob(StreamJob):
@@ -128,4 +134,4 @@ class DatedTableJob(StreamJob):
         for table in self.tables():
             table.replace(table.read([]), days, Load(f"before {load.source}", load.number))
         rows = self.select({feed: files.on(days).rows() for feed, files in held.items()})
-        cached(self.apply)(rows.where(is_among(rows["date"], days)), load)
+        self.take(rows.where(is_among(rows["date"], days)), load)

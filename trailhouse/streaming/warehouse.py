@@ -17,6 +17,9 @@ class LiveWarehouse(StreamJob):
     Both feeds run in one query, so that only one writer ever hands out keys.
     """
 
+    # A load reads each feed just twice, which costs less than caching the wide raw rows.
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.warehouse = Warehouse(spark, folder)
