@@ -7,6 +7,8 @@ from trailhouse.errors import IntegrityError
 from trailhouse.feeds import PerFeed, stack
 from trailhouse.session import cut_lineage
 
+VALUES_PER_TASK = 500_000
+
 
 def require_row_count(what: str, found: int, expected: int) -> None:
     """Fail unless the two counts are equal."""
@@ -24,13 +26,19 @@ def require_keyed(what: str, fact: DataFrame, expected_rows: int) -> None:
 
 
 def require_unique(what: str, rows: DataFrame, *columns: str) -> None:
-    """Fail if any of ``columns``, taken by itself, holds a value twice."""
+    """Fail if any of ``columns``, taken by itself, holds a value twice.
+
+    Counting before the shuffle can't shrink distinct values, and would hold a whole input split
+    in memory. So they are dealt out first, to as many tasks as their number calls for.
+    """
     cells = [
         F.struct(F.lit(name).alias("column"), F.col(name).cast("string").alias("value"))
         for name in columns
     ]
-    counts = rows.select(F.inline(F.array(*cells))).groupBy("column", "value").count()
-    repeated = counts.where(F.col("count") > 1).first()
+    tasks = rows.count() * len(columns) // VALUES_PER_TASK + 1
+    values = rows.select(F.inline(F.array(*cells))).repartition(tasks, "column", "value")
+    counts = values.groupBy("column", "value").count()
+    (repeated,) = counts.where(F.col("count") > 1).agg(F.min(F.struct("column", "value"))).first()
     if repeated:
         raise IntegrityError(f"{what} repeats {repeated['column']} {repeated['value']!r}")
 
