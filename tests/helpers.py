@@ -5,6 +5,7 @@ import json
 import re
 import threading
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from trailhouse.feeds import SEARCHES, VISITORS
+from trailhouse.session import cut_lineage
 from trailhouse.sources.tables import SCHEMAS
 
+HOT_KEY_COLUMNS = {"_hash", "_slices"}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 _EXPLAINING = threading.Lock()
 
@@ -132,6 +136,16 @@ def written_plans():
         yield plans
 
 
+def broadcast_columns(spark, compute: Callable[[], DataFrame]) -> set[str]:
+    """The columns of all that is broadcast for a result, and for the checkpoints on its way."""
+    kind = type(spark.range(0))
+    with mock.patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as cut:
+        cut_lineage(compute())
+    plans = "".join(plan(call.args[0]) for call in cut.call_args_list)
+    inputs = re.findall(r"\) BroadcastExchange\nInput.*", plans)
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
 def shuffles_of(column: str, plans: dict[str, str]) -> int:
     """How many shuffles in these plans carry ``column``."""
     inputs = re.findall(r"\) Exchange\nInput.*", "".join(plans.values()))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.helpers import plan, rows
+from tests.helpers import HOT_KEY_COLUMNS, broadcast_columns, plan, rows
 from tests.llm.corpora import ODD_TEXTS, prose, table
 from trailhouse.llm import golay, simhash
 from trailhouse.llm.simhash import near_duplicate_groups, near_links
@@ -115,3 +115,16 @@ def test_grouping_documents_does_not_broadcast_their_keys(spark, key_joins):
     docs = table(spark, "doc_id long, text string", list(enumerate(texts)))
     assert near_duplicate_groups(docs).count() == len(texts)
     assert key_joins == {"SortMergeJoin"}
+
+
+def test_the_blocks_of_a_large_bucket_are_not_broadcast(spark):
+    prints = table(spark, "fingerprint long", [(1 << bit,) for bit in range(12)])
+    assert broadcast_columns(spark, lambda: near_links(prints, block_size=3)) == HOT_KEY_COLUMNS
+
+
+def test_grouping_documents_broadcasts_only_the_list_of_hot_keys(spark):
+    pick = random.Random(1)
+    original = prose(pick, 300)
+    texts = [f"{original} {prose(pick, n)}" for n in range(12)]
+    docs = table(spark, "doc_id long, text string", list(enumerate(texts)))
+    assert broadcast_columns(spark, lambda: near_duplicate_groups(docs)) == HOT_KEY_COLUMNS

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.helpers import frame, sql_rows
+from tests.helpers import HOT_KEY_COLUMNS, broadcast_columns, frame, sql_rows
 from trailhouse.operators.graphs import connected_components, page_rank
 from trailhouse.queries.audience import location_flow_rank
 from trailhouse.queries.common_sql import with_clean_feeds
@@ -27,6 +27,11 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert roots == dict.fromkeys(range(1, 100), 0) | {201: 200, 202: 200}
 
 
+def test_components_broadcast_only_the_list_of_hot_keys(spark):
+    edges = frame(spark, "source int, target int", [(1, 2), (2, 3), (3, 4)])
+    assert broadcast_columns(spark, lambda: connected_components(edges)) == HOT_KEY_COLUMNS
+
+
 @pytest.mark.parametrize("shape", ["random", "chain into a ring"])
 def test_page_rank_at_its_defaults(spark, shape):
     pick, names = random.Random(0), [f"node {number}" for number in range(25)]

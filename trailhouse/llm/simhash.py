@@ -3,6 +3,9 @@
 Equal fingerprints are merged first, so any number of copies costs as much as one document. The
 distinct ones meet in the buckets of :mod:`trailhouse.llm.golay`. A large bucket is cut into blocks
 that are verified in different tasks, and each task emits only a spanning forest of its links.
+
+Keys, blocks, links and groups all grow with the corpus, so they meet in merge joins. Otherwise
+Spark would broadcast those that look small, as hash tables of several times their size.
 """
 
 from collections.abc import Iterator
@@ -60,15 +63,14 @@ def near_duplicate_groups(
     classes = cut_lineage(marked.groupBy("fingerprint").agg(first, size))
     roots = connected_components(near_links(classes, max_distance, block_size))
     linked = cut_lineage(
-        classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        classes.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
             "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
         )
     )
     components = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = salted_left_join(linked, components, ["root"], "fingerprint")
-    return salted_left_join(marked, named, ["fingerprint"], "doc_id", sizes=classes).select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    named = salted_left_join(linked, components, ["root"], "fingerprint", merge=True)
+    grouped = salted_left_join(marked, named, ["fingerprint"], "doc_id", sizes=classes, merge=True)
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def near_links(
@@ -96,7 +98,7 @@ def near_links(
     across = (
         blocks.where(F.col("block") + 1 < F.col("blocks"))
         .select("key", later, F.col("left").alias("right"))
-        .join(blocks.where(F.col("block") > 0), ["key", "block"])
+        .join(blocks.where(F.col("block") > 0).hint("merge"), ["key", "block"])
     )
     within = blocks.select("left", F.col("left").alias("right"))
     tiles = within.union(across.select("left", "right"))

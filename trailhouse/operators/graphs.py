@@ -18,6 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is the large-star, small-star method of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Chains shorten geometrically and the edges never multiply.
+    Its joins are merge joins, so that no pass gathers a row per node in one place to broadcast it.
     """
     source, target = F.col("source"), F.col("target")
     links = edges.where(source != target).select(
@@ -84,7 +85,7 @@ def _best_blend(steps: DataFrame, residuals: list[Column]) -> Column:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node at the smallest neighbour of its smaller neighbour."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = salted_left_join(links, lowest, ["root"], "node")
+    moved = salted_left_join(links, lowest, ["root"], "node", merge=True)
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
@@ -92,7 +93,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and all its smaller neighbours at the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(lowest, "node")
+    moved = links.join(lowest.hint("merge"), "node")
     return moved.select(member.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
